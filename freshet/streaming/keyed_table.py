@@ -1,0 +1,61 @@
+"""A table that takes upserts at a cost proportional to the rows that change."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from freshet.operators.combine import lookup
+from freshet.operators.picking import last_per_key
+from freshet.sources.store import Table
+from freshet.streaming.job import batch_part
+
+_BATCH = "_batch"
+_WHOLE = "-whole"
+
+
+class KeyedTable:
+    """Each batch stores only its changed rows; reading takes every key's newest row.
+
+    After ``compact_after`` batches the current rows are stored as one part, and reads start there.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        compact_after: int = 32,
+    ):
+        self._table = Table(spark, path, f"{schema}, {_BATCH} bigint")
+        self._key = list(key)
+        self._compact_after = compact_after
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert ``rows`` (one per key), or put them in place of those with the same key."""
+        stamped = F.lit(batch_id).cast("bigint")
+        self._table.write(rows.withColumn(_BATCH, stamped), batch_part(batch_id))
+        if len(self._live_parts()) > self._compact_after:
+            self._table.write(self.read().withColumn(_BATCH, stamped), batch_part(batch_id) + _WHOLE)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self._table.read(self._live_parts()))
+
+    def groups_changed_by(self, batch_id: int, group: Sequence[str]) -> DataFrame:
+        """All current rows of the groups that a batch touched. A key must never change group.
+
+        Other groups are discarded before the newest rows are picked.
+        """
+        touched = self._table.read([batch_part(batch_id)]).select(*group).distinct()
+        history = self._table.read(self._live_parts())
+        return self._newest(lookup(history, touched, group, "left_semi"))
+
+    def _live_parts(self) -> list[str]:
+        parts = self._table.parts()
+        compacted = [index for index, part in enumerate(parts) if part.endswith(_WHOLE)]
+        return parts[max(compacted, default=0) :]
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        return last_per_key(history, self._key, [_BATCH]).drop(_BATCH)
