@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freshet.cleaning.environment import clean_environment
 from freshet.cleaning.features import numeric_features
 from freshet.cleaning.incidents import clean_incidents
-from freshet.cleaning.weather import clean_readings, daily_weather
+from freshet.cleaning.weather import SITE, count_readings, daily_weather, usable_readings
 from freshet.session import map_concurrently
 from freshet.sources.extract import ENVIRONMENT, INCIDENTS, WEATHER, SourceFolder
 from freshet.sources.snapshots import Snapshots
@@ -56,9 +56,14 @@ def read_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_environment(SourceFolder(spark, data_dir).read(ENVIRONMENT))
 
 
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A folder's usable weather readings, cleaned but not rolled up."""
-    return clean_readings(SourceFolder(spark, data_dir).read(WEATHER))
+def read_usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's raw weather readings that count towards a day."""
+    return usable_readings(SourceFolder(spark, data_dir).read(WEATHER, spread=False))
+
+
+def read_weather_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The villages and coordinates in a folder's daily weather, found without rolling it up."""
+    return count_readings(read_usable_readings(spark, data_dir), SITE)
 
 
 def read_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:

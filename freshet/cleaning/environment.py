@@ -1,8 +1,9 @@
 """Monthly environment records: plausible values, a date, a season and a risk level for each."""
 
 import logging
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.columns import named
@@ -30,21 +31,7 @@ SUBDISTRICT = ("kabupaten", "kecamatan")
 
 def clean_environment(records: DataFrame) -> DataFrame:
     """Clean a table or stream of extracted records row by row. None is dropped."""
-    measures = {name: clip(F.col(name), *bounds) for name, bounds in MEASURE_RANGES.items()}
-    return records.select(
-        "record_no",
-        *named(standard_names(*SUBDISTRICT)),
-        finite(F.col("latitude")).alias("latitude"),
-        finite(F.col("longitude")).alias("longitude"),
-        *named(measures),
-        *named(standard_names("landcover_class")),
-        "tahun",
-        "bulan",
-        first_of_month(F.col("tahun"), F.col("bulan")).alias("tanggal"),
-        season(F.col("bulan")).alias("musim"),
-        F.coalesce(F.col("banjir") != 0, F.lit(False)).alias("label_banjir"),
-        risk_level(measures["avg_rainfall"]).alias("status_risiko"),
-    )
+    return records.select("record_no", *_cleaned_columns())
 
 
 def publish_environment(records: DataFrame, snapshots: Snapshots, stamp: str) -> DataFrame:
@@ -53,3 +40,24 @@ def publish_environment(records: DataFrame, snapshots: Snapshots, stamp: str) ->
     (classes,) = environment.agg(F.count_distinct("landcover_class")).first()
     log.info("environment records have %d land-cover classes", classes)
     return environment
+
+
+@cache
+def _cleaned_columns() -> list[Column]:
+    year, month = F.col("tahun"), F.col("bulan")
+    measures = {name: clip(F.col(name), *bounds) for name, bounds in MEASURE_RANGES.items()}
+    return named(
+        {
+            **standard_names(*SUBDISTRICT),
+            "latitude": finite(F.col("latitude")),
+            "longitude": finite(F.col("longitude")),
+            **measures,
+            **standard_names("landcover_class"),
+            "tahun": year,
+            "bulan": month,
+            "tanggal": first_of_month(year, month),
+            "musim": season(month),
+            "label_banjir": F.coalesce(F.col("banjir") != 0, F.lit(False)),
+            "status_risiko": risk_level(measures["avg_rainfall"]),
+        }
+    )

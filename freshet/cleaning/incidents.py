@@ -1,8 +1,9 @@
 """Disaster reports to typed flood events, one per day and district."""
 
 import logging
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from freshet.functions.columns import named
@@ -49,16 +50,22 @@ def publish_incidents(reports: DataFrame, snapshots: Snapshots, stamp: str) -> D
     return events
 
 
-def _first_reports(reports: DataFrame) -> DataFrame:
-    typed = reports.where(mentions_flood(F.col("kejadian"))).select(
-        "report_no",
-        parse_day_first(F.col("tanggal_kejadian")).alias("tanggal"),
-        *named(standard_names("kejadian", "kabupaten", "provinsi")),
-        *named({impact: parse_count(F.col(column)) for impact, column in IMPACTS.items()}),
+@cache
+def _typed_columns() -> list[Column]:
+    return named(
+        {
+            "tanggal": parse_day_first(F.col("tanggal_kejadian")),
+            **standard_names("kejadian", "kabupaten", "provinsi"),
+            **{impact: parse_count(F.col(column)) for impact, column in IMPACTS.items()},
+        }
     )
+
+
+def _first_reports(reports: DataFrame) -> DataFrame:
+    typed = reports.where(mentions_flood(F.col("kejadian"))).select("report_no", *_typed_columns())
     return first_per_key(typed, EVENT_KEY, ["report_no"], reports=F.count("*"))
 
 
 def _as_events(first_reports: DataFrame) -> DataFrame:
     dated = first_reports.where(F.col("tanggal").isNotNull()).drop("reports")
-    return dated.withColumns({**year_month_season(F.col("tanggal")), "terjadi_banjir": F.lit(True)})
+    return dated.withColumns({**year_month_season("tanggal"), "terjadi_banjir": F.lit(True)})

@@ -10,7 +10,9 @@ from freshet.cleaning.landcover import indicator_rows
 from freshet.cleaning.places import spelling_dictionary
 from freshet.cleaning.weather import publish_weather
 from freshet.sources.extract import ENVIRONMENT, INCIDENTS, WEATHER, SourceFolder
+from freshet.sources.sheets import sheet_reports
 from freshet.sources.snapshots import Snapshots, new_stamp
+from freshet.sources.tables import read_table
 from freshet.sources.workspace import run_folder
 
 
@@ -27,6 +29,12 @@ def incident_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_incidents(reports, _new_snapshots(spark), new_stamp())
 
 
+def sheet_flood_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the typed flood events of the spreadsheet exports."""
+    reports = sheet_reports(read_table(spark, data_dir, "incident_sheets"))
+    return publish_incidents(reports, _new_snapshots(spark), new_stamp())
+
+
 def environment_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the monthly records with their date, season, label and risk level."""
     records = SourceFolder(spark, data_dir).read(ENVIRONMENT)

@@ -1,13 +1,14 @@
 """Three-hourly weather readings to one row per village and day."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.columns import named
+from freshet.functions.columns import all_present, computed_here, named
 from freshet.functions.dates import parse_local_time, year_month_season
-from freshet.functions.numbers import clip, is_finite, round_half_even
+from freshet.functions.numbers import clip, finite, is_finite, round_half_even
 from freshet.functions.text import standard_names
 from freshet.sources.snapshots import Snapshots
 
@@ -19,33 +20,48 @@ MEASURE_RANGES = {
     "kecepatan_angin_kmh": (0, None),
 }
 VILLAGE = ("provinsi", "kota_kabupaten", "kecamatan", "kelurahan_desa")
-DAY_KEY = (*VILLAGE, "latitude", "longitude", "tanggal", "label_banjir")
+SITE = (*VILLAGE, "latitude", "longitude")
+DAY_KEY = (*SITE, "tanggal", "label_banjir")
 DECIMALS = 3
 
+# The parts of the key that a reading must have. They tell rows apart faster than names do, so
+# grouping starts with them.
+_REQUIRED = ("latitude", "tanggal", "longitude", "label_banjir")
 
+
+@cache
 def reading_time() -> Column:
-    """When a reading was taken; null if its time is unreadable."""
+    """When a raw reading was taken; null if its time is unreadable."""
     return parse_local_time(F.col("waktu_lokal"))
 
 
+@cache
 def has_position_and_label() -> Column:
     """Whether a raw reading has the coordinates and flood label that identify its daily row."""
     placed = is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
     return F.coalesce(placed, F.lit(False)) & F.col("label_banjir").isNotNull()
 
 
+def usable_readings(readings: DataFrame) -> DataFrame:
+    """The raw readings that count towards a day, with that day as ``tanggal``."""
+    usable = readings.where(reading_time().isNotNull() & has_position_and_label())
+    return usable.withColumn("tanggal", _cleaned_columns()["tanggal"])
+
+
 def clean_readings(readings: DataFrame) -> DataFrame:
-    """The usable readings, with standard names, plausible values and their date as ``tanggal``."""
-    return readings.where(reading_time().isNotNull() & has_position_and_label()).withColumns(
-        {
-            **standard_names(*VILLAGE),
-            **{name: clip(F.col(name), *bounds) for name, bounds in MEASURE_RANGES.items()},
-            "latitude": round_half_even(F.col("latitude"), DECIMALS),
-            "longitude": round_half_even(F.col("longitude"), DECIMALS),
-            "tanggal": reading_time().cast("date"),
-            "label_banjir": F.col("label_banjir") != 0,
-        }
-    )
+    """Raw readings with standard names, plausible values and their date. None is dropped."""
+    return readings.withColumns(_cleaned_columns())
+
+
+def count_readings(usable: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count usable ``readings`` by names, coordinates or label, and then clean those.
+
+    Cleaning once per spelling instead of once per reading saves most of the work. In return, a
+    place has a row for each way it was spelled.
+    """
+    cleaned = {name: _cleaned_columns().get(name, F.col(name)) for name in by}
+    spellings = usable.groupBy(*by).agg(F.count("*").alias("readings"))
+    return spellings.select(computed_here(cleaned), "readings")
 
 
 def daily_weather(readings: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
@@ -55,17 +71,39 @@ def daily_weather(readings: DataFrame, apart_by: Sequence[str] = ()) -> DataFram
     The flood label is part of the key, so a day with both labels gives two rows. Readings that
     differ in an ``apart_by`` column are rolled up separately.
     """
-    measures = {name: F.avg(name) for name in MEASURE_RANGES}
-    measures["curah_hujan_mm"] = F.coalesce(F.sum("curah_hujan_mm"), F.lit(0.0))
-    rounded = {name: round_half_even(value, DECIMALS) for name, value in measures.items()}
+    # Unusable readings are dropped as groups, since a filter would parse every time twice.
+    is_usable = F.bool_and(all_present(_REQUIRED)).alias("is_usable")
     return (
         clean_readings(readings)
-        .groupBy(*DAY_KEY, *apart_by)
-        .agg(*named(rounded), F.mode("kondisi_cuaca", deterministic=True).alias("kondisi_cuaca"))
-        .withColumns(year_month_season(F.col("tanggal")))
+        .groupBy(*_REQUIRED, *VILLAGE, *apart_by)
+        .agg(is_usable, *named(_daily_measures()))
+        .where("is_usable")
+        .select(*DAY_KEY, *apart_by, *_daily_measures(), *named(year_month_season("tanggal")))
     )
 
 
 def publish_weather(readings: DataFrame, snapshots: Snapshots, stamp: str) -> DataFrame:
     """Store the daily weather as a snapshot."""
     return snapshots.publish("weather", daily_weather(readings), stamp)
+
+
+@cache
+def _cleaned_columns() -> dict[str, Column]:
+    return {
+        **standard_names(*VILLAGE),
+        **{name: clip(F.col(name), *bounds) for name, bounds in MEASURE_RANGES.items()},
+        "latitude": round_half_even(finite(F.col("latitude")), DECIMALS),
+        "longitude": round_half_even(finite(F.col("longitude")), DECIMALS),
+        "tanggal": reading_time().cast("date"),
+        "label_banjir": F.col("label_banjir") != 0,
+    }
+
+
+@cache
+def _daily_measures() -> dict[str, Column]:
+    measures = {name: F.avg(name) for name in MEASURE_RANGES}
+    measures["curah_hujan_mm"] = F.zeroifnull(F.sum("curah_hujan_mm"))
+    return {
+        **{name: round_half_even(value, DECIMALS) for name, value in measures.items()},
+        "kondisi_cuaca": F.mode("kondisi_cuaca", deterministic=True),
+    }

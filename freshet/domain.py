@@ -10,6 +10,9 @@ EMERGENCY_LEVELS = ("tinggi", "kritis")
 ALERT_SCORE_LIMITS = {"Normal": 0.3, "Waspada": 0.5, "Siaga": 0.75, "Awas": 1.01}
 ALARM_THRESHOLD = 0.5
 
+# The caption of each flood label.
+FLOOD_STATUS = {False: "Tidak Banjir", True: "Banjir"}
+
 # Seasons: rainy, dry, and the transition between them, with the code that the models see.
 SEASON_MONTHS = {"Hujan": (11, 12, 1, 2, 3), "Kemarau": (5, 6, 7, 8, 9)}
 TRANSITION_SEASON = "Peralihan"

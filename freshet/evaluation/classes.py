@@ -20,7 +20,7 @@ _RATES = ("precision_rate", "recall_rate", "f1")
 def confusion_counts(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The cases in each of the sixteen pairs of true and predicted level."""
     grid = {"actual": RISK_LEVELS, "predicted": RISK_LEVELS}
-    return sums_on_grid(_usable(predictions), keys, grid, {"cases": F.lit(1)})
+    return sums_on_grid(_usable(predictions, RISK_LEVELS), keys, grid, {"cases": F.lit(1)})
 
 
 def detection_rates(hits: Column, predicted: Column, actual: Column) -> dict[str, Column]:
@@ -32,17 +32,19 @@ def detection_rates(hits: Column, predicted: Column, actual: Column) -> dict[str
     }
 
 
-def class_scores(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall and F1 for each level, then their 'macro' and 'weighted' means."""
+def class_scores(
+    predictions: DataFrame, keys: Sequence[str] = (), classes: Sequence[str] = RISK_LEVELS
+) -> DataFrame:
+    """Precision, recall and F1 for each class, then their 'macro' and 'weighted' means."""
     counts = {"cases": F.count("*")}
-    for level in RISK_LEVELS:
+    for level in classes:
         is_actual, is_predicted = F.col("actual") == level, F.col("predicted") == level
         counts[f"{level}_actual"] = F.count_if(is_actual)
         counts[f"{level}_predicted"] = F.count_if(is_predicted)
         counts[f"{level}_hits"] = F.count_if(is_actual & is_predicted)
 
     levels = []
-    for level in RISK_LEVELS:
+    for level in classes:
         support = F.col(f"{level}_actual")
         rates = detection_rates(F.col(f"{level}_hits"), F.col(f"{level}_predicted"), support)
         levels.append({"class_name": level, "support": support, **rates})
@@ -53,12 +55,10 @@ def class_scores(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         macro[rate] = sum(row[rate] for row in levels) / len(levels)
         weighted[rate] = F.try_divide(sum(row[rate] * row["support"] for row in levels), cases)
 
-    accuracy = F.try_divide(sum(F.col(f"{level}_hits") for level in RISK_LEVELS), cases)
-    counted = _usable(predictions).groupBy(*keys).agg(*named(counts)).where(cases > 0)
+    accuracy = F.try_divide(sum(F.col(f"{level}_hits") for level in classes), cases)
+    counted = _usable(predictions, classes).groupBy(*keys).agg(*named(counts)).where(cases > 0)
     return counted.select(*keys, as_rows([*levels, macro, weighted]), accuracy.alias("accuracy"))
 
 
-def _usable(predictions: DataFrame) -> DataFrame:
-    return predictions.where(
-        F.col("actual").isin(*RISK_LEVELS) & F.col("predicted").isin(*RISK_LEVELS)
-    )
+def _usable(predictions: DataFrame, classes: Sequence[str]) -> DataFrame:
+    return predictions.where(F.col("actual").isin(*classes) & F.col("predicted").isin(*classes))

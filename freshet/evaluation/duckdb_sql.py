@@ -20,31 +20,43 @@ GROUP BY model_name, truth, guess
 """
 
 
-def _level_scores(keys: str) -> str:
+def _level_scores(keys: str, predictions: str = _CLASSES, classes: str = _LEVELS) -> str:
     return f"""
     SELECT {keys}, class_name, count(*) FILTER (actual = class_name) AS support,
            coalesce(avg(hit) FILTER (predicted = class_name), 0) AS precision_rate,
            coalesce(avg(hit) FILTER (actual = class_name), 0) AS recall_rate,
            {_HARMONIC_MEAN} AS f1, avg(hit) AS accuracy
-    FROM (SELECT *, (actual = predicted)::INTEGER AS hit, unnest({_LEVELS}) AS class_name
-          FROM ({_CLASSES}))
+    FROM (SELECT *, (actual = predicted)::INTEGER AS hit, unnest({classes}) AS class_name
+          FROM ({predictions}))
     GROUP BY {keys}, class_name
     """
 
 
-CLASS_SCORES = f"""
-WITH levels AS ({_level_scores("model_name")})
-SELECT * FROM levels
-UNION ALL
-SELECT model_name, 'macro', sum(support)::BIGINT, avg(precision_rate), avg(recall_rate), avg(f1),
-       min(accuracy)
-FROM levels GROUP BY model_name
-UNION ALL
-SELECT model_name, 'weighted', sum(support)::BIGINT, weighted_avg(precision_rate, support),
-       weighted_avg(recall_rate, support), weighted_avg(f1, support), min(accuracy)
-FROM levels GROUP BY model_name
+def _with_means(level_scores: str) -> str:
+    return f"""
+    WITH levels AS ({level_scores})
+    SELECT * FROM levels
+    UNION ALL
+    SELECT model_name, 'macro', sum(support)::BIGINT, avg(precision_rate), avg(recall_rate),
+           avg(f1), min(accuracy)
+    FROM levels GROUP BY model_name
+    UNION ALL
+    SELECT model_name, 'weighted', sum(support)::BIGINT, weighted_avg(precision_rate, support),
+           weighted_avg(recall_rate, support), weighted_avg(f1, support), min(accuracy)
+    FROM levels GROUP BY model_name
+    """
+
+
+CLASS_SCORES = _with_means(_level_scores("model_name"))
+
+_ALARMS = f"""
+SELECT model_name, if(label_banjir = 1, 'Banjir', 'Tidak Banjir') AS actual,
+       if(score >= 0.5, 'Banjir', 'Tidak Banjir') AS predicted
+FROM ({_SCORES})
 """
 
+ALARM_CLASS_SCORES = _with_means(_level_scores("model_name", _ALARMS, "['Tidak Banjir', 'Banjir']"))
+
 ALARM_OUTCOMES = f"""
 SELECT model_name,
        count(*) FILTER (score >= 0.5 AND label_banjir = 1) AS true_pos,

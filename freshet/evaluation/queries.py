@@ -24,6 +24,11 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.alarm_outcomes(_score_log(spark, data_dir), _PER_MODEL)
 
 
+def binary_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flood model's precision, recall and F1 for floods and for calm, and on average."""
+    return scores.alarm_class_scores(_score_log(spark, data_dir), _PER_MODEL)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each flood model's ROC curve."""
     counts = scores.threshold_counts(_score_log(spark, data_dir), _PER_MODEL)

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshet.domain import ALARM_THRESHOLD
-from freshet.evaluation.classes import detection_rates
+from freshet.domain import ALARM_THRESHOLD, FLOOD_STATUS
+from freshet.evaluation.classes import class_scores, detection_rates
 from freshet.functions.columns import named
+from freshet.functions.levels import flood_status
 from freshet.functions.numbers import is_probability
 from freshet.operators.ordered import OrderedGroups
 
@@ -33,6 +34,19 @@ def alarm_outcomes(
     return _usable(scored, keys).groupBy(*keys).agg(*named(outcomes)).withColumns(rates)
 
 
+def alarm_class_scores(
+    scored: DataFrame, keys: Sequence[str] = (), threshold: float = ALARM_THRESHOLD
+) -> DataFrame:
+    """Precision, recall and F1 of the alarms and of the all-clears, and their two means."""
+    predictions = _usable(scored, keys).withColumns(
+        {
+            "actual": flood_status(F.col("flooded")),
+            "predicted": flood_status(F.col("score") >= threshold),
+        }
+    )
+    return class_scores(predictions, keys, tuple(FLOOD_STATUS.values()))
+
+
 def threshold_counts(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score, unrounded: what the curves and the exact areas are made from.
 

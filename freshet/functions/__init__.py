@@ -1 +1,5 @@
-"""Column expressions built from Spark's own functions."""
+"""Column expressions built from Spark's own functions.
+
+Building a large expression takes thousands of calls from Python into the JVM. Columns are
+immutable and belong to no session, so those that depend only on column names are cached.
+"""

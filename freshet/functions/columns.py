@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 def named(columns: Mapping[str, object]) -> list[Column]:
     """Columns aliased by their keys. Plain Python values become literals."""
-    return [F.lit(value).alias(name) for name, value in columns.items()]
+    return [
+        (value if isinstance(value, Column) else F.lit(value)).alias(name)
+        for name, value in columns.items()
+    ]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -20,12 +23,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this can be pushed down to a scan."""
-    return all_of(F.col(column).isNotNull() for column in columns)
+    return F.expr(" AND ".join(["true", *[f"`{column}` IS NOT NULL" for column in columns]]))
 
 
 def nulls_last(column: str) -> list[Column]:
     """Two ascending sort keys that order ``column`` with its nulls last, also inside a struct."""
-    return [F.col(column).isNull(), F.col(column)]
+    return [F.isnull(column), F.col(column)]
 
 
 def sort_key(parts: Iterable[Column | str]) -> Column:
@@ -40,3 +43,12 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     After conditional counts, this lays out a fixed grid with its zeros, and needs no join.
     """
     return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
+
+
+def computed_here(columns: Mapping[str, Column]) -> Column:
+    """Select ``columns`` so that later filters use their values.
+
+    After a plain projection, Spark moves a filter towards the scan with its own copy of the
+    expression. That is a loss if the expression is costly and there are more rows down there.
+    """
+    return as_rows([columns])

@@ -1,5 +1,7 @@
 """Strict date parsing that gives null instead of failing, and calendar attributes."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,8 +43,9 @@ def season_code(name: Column) -> Column:
     return F.coalesce(*codes, F.lit(SEASON_CODES[TRANSITION_SEASON]))
 
 
-def year_month_season(date: Column) -> dict[str, Column]:
-    """The columns ``tahun``, ``bulan`` and ``musim`` of a date."""
+@cache
+def year_month_season(date: str) -> dict[str, Column]:
+    """The columns ``tahun``, ``bulan`` and ``musim`` of a date column."""
     return {"tahun": F.year(date), "bulan": F.month(date), "musim": season(F.month(date))}
 
 

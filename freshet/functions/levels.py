@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from freshet.domain import ALERT_SCORE_LIMITS, CRITICAL, RISK_LEVELS, RISK_RAIN_LIMITS
+from freshet.domain import ALERT_SCORE_LIMITS, CRITICAL, FLOOD_STATUS, RISK_LEVELS, RISK_RAIN_LIMITS
 
 
 def risk_level(rain: Column) -> Column:
@@ -23,7 +23,7 @@ def alert_level(score: Column) -> Column:
 
 def flood_status(flooded: Column) -> Column:
     """The caption that charts show for a flood label."""
-    return F.when(flooded, "Banjir").otherwise("Tidak Banjir")
+    return F.when(flooded, FLOOD_STATUS[True]).otherwise(FLOOD_STATUS[False])
 
 
 def _first_band(value: Column, upper_limits: dict[str, float]) -> Column:

@@ -42,7 +42,7 @@ def parse_count(text: Column) -> Column:
 
     Anything that is not a plain decimal number, or is negative or too large for an int, gives 0.
     """
-    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
+    number = F.nullif(F.regexp_extract(text, _DECIMAL, 1), F.lit("")).cast("double")
     return F.greatest(number.try_cast("int"), F.lit(0))
 
 

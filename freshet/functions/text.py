@@ -1,5 +1,7 @@
 """Standard spelling for place names and other hand-typed labels."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,7 +34,17 @@ def standard_name(name: Column) -> Column:
 
 def standard_names(*columns: str) -> dict[str, Column]:
     """:func:`standard_name` of several columns, in the form that ``withColumns`` takes."""
-    return {column: standard_name(F.col(column)) for column in columns}
+    return {column: _standard_column(column) for column in columns}
+
+
+def mentions_flood(kind: Column) -> Column:
+    """Whether a kind of disaster contains 'banjir' (flood) in any case; false for null."""
+    return F.coalesce(F.lower(kind).contains("banjir"), F.lit(False))
+
+
+@cache
+def _standard_column(column: str) -> Column:
+    return standard_name(F.col(column))
 
 
 def _capitalise_runs(text: Column) -> Column:
@@ -42,8 +54,3 @@ def _capitalise_runs(text: Column) -> Column:
 
     runs = F.regexp_extract_all(text, F.lit(_RUNS), 0)
     return F.array_join(F.transform(runs, capitalise), "")
-
-
-def mentions_flood(kind: Column) -> Column:
-    """Whether a kind of disaster contains 'banjir' (flood) in any case; false for null."""
-    return F.coalesce(F.lower(kind).contains("banjir"), F.lit(False))

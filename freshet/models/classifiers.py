@@ -26,8 +26,6 @@ from freshet.session import map_concurrently
 from freshet.sources import files
 from freshet.sources.workspace import checkpointed
 
-# Tree fitting runs thousands of short stages, so tasks that are too small cost more than they help.
-_FEWEST_ROWS_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -37,6 +35,8 @@ class Classifier(ABC):
     kind: ClassVar[str]
     model_type: ClassVar[type[Model]]
     classes: ClassVar[tuple] = (False, True)
+    # Fitting runs many short stages, so tasks that are too small cost more than they help.
+    fewest_rows_per_task: ClassVar[int] = 15_000
 
     def __init__(self, model: Model, features: Sequence[str]):
         self.model = model.setRawPredictionCol("").setPredictionCol("")
@@ -91,7 +91,7 @@ class Classifier(ABC):
         weights = weigh(sizes) if len(sizes) > 1 else {}
         label = F.array_position(F.lit(list(cls.classes)), F.col(train.target)).cast("int") - 1
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(cls.classes)}}
-        tasks = _task_count(spark, sum(sizes.values()))
+        tasks = _task_count(spark, sum(sizes.values()), cls.fewest_rows_per_task)
         laid_out = train.rows.repartition(tasks, *train.ids).sortWithinPartitions(*train.ids)
         return checkpointed(
             laid_out.select(
@@ -108,7 +108,14 @@ class RiskForest(Classifier):
     kind = "forest"
     model_type = RandomForestClassificationModel
     classes = RISK_LEVELS
-    PARAMS = {"numTrees": 200, "maxDepth": 15, "minInstancesPerNode": 2, "maxBins": 64, "seed": SEED}
+    fewest_rows_per_task = 2_500
+    PARAMS = {
+        "numTrees": 200,
+        "maxDepth": 15,
+        "minInstancesPerNode": 2,
+        "cacheNodeIds": True,
+        "seed": SEED,
+    }
 
     @classmethod
     def fit(cls, train: Examples, **params) -> Self:
@@ -136,6 +143,7 @@ class AnomalyBooster(Classifier):
         "subsamplingRate": 0.8,
         "featureSubsetStrategy": "0.8",
         "minInstancesPerNode": 5,
+        "checkpointInterval": 5,
         "seed": SEED,
     }
 
@@ -146,16 +154,20 @@ class AnomalyBooster(Classifier):
 
 
 class SequenceRegression(Classifier):
-    """Logistic regression on a flattened ``history``, forecasting a flood in the next record."""
+    """Logistic regression that forecasts a flood in the record after a ``history``.
+
+    Each value enters both as it is and on a log scale. Rain and slope are strongly skewed, and a
+    degree matters more on a plain than on a mountain side.
+    """
 
     kind = "sequence"
     model_type = LogisticRegressionModel
-    PENALTIES = (0.003, 0.03, 0.3)
+    PENALTIES = (0.002, 0.02, 0.2)
 
     @property
     def window(self) -> int:
         """The number of steps in the histories that the model takes."""
-        return self.model.numFeatures // len(self.features)
+        return self.model.numFeatures // (2 * len(self.features))
 
     @classmethod
     def fit(cls, train: Examples, validation: Examples | None = None, **params) -> Self:
@@ -179,20 +191,25 @@ class SequenceRegression(Classifier):
         A freshly fitted model holds its training summary, and through it the session, which Spark
         cannot always send to tasks.
         """
-        coefficients = F.lit(self.model.coefficients.toArray().tolist())
-        terms = F.zip_with(F.flatten("history"), coefficients, lambda value, weight: value * weight)
+        coefficients = F.lit(self.model.coefficients.toArray())
+        terms = F.zip_with(_on_two_scales(), coefficients, lambda value, weight: value * weight)
         log_odds = F.aggregate(terms, F.lit(self.model.intercept), lambda total, term: total + term)
         return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
     @classmethod
     def vector(cls, features: Sequence[str]) -> Column:
-        return array_to_vector(F.flatten("history"))
+        return array_to_vector(_on_two_scales())
 
     def description(self) -> dict:
         return {**super().description(), "window": self.window}
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
+def _on_two_scales() -> Column:
+    values = F.flatten("history")
+    return F.concat(values, F.transform(values, lambda value: F.sign(value) * F.log1p(F.abs(value))))
+
+
+def _task_count(spark: SparkSession, rows: int, fewest_rows_per_task: int) -> int:
     cores = spark.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+    worthwhile = min(cores, math.ceil(rows / fewest_rows_per_task))
     return max(2, worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))

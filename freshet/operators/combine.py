@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from freshet.functions.columns import all_of
-
 
 def lookup(
     rows: DataFrame,
@@ -28,14 +26,19 @@ def lookup(
     table = table.hint("rebalance")
     if not nulls_equal:
         return rows.join(table, list(on), how)
-    aliases = {key: f"_lookup_{key}" for key in on}
-    matches = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    return join_with_equal_nulls(rows, table, on, how)
+
+
+def join_with_equal_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join on equally named columns in which null matches null."""
+    aliases = {key: f"_right_{key}" for key in on}
+    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` are not in ``stored``. Null keys are equal."""
-    return lookup(rows, stored.select(*keys), keys, "left_anti", nulls_equal=True)
+    return join_with_equal_nulls(rows, stored.select(*keys), keys, "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

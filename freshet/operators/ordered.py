@@ -49,21 +49,23 @@ class OrderedGroups:
         return self._cut_count > 0
 
     def running_totals(self, rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-        """Add each measure's running sum as ``<name>`` and its group's sum as ``<name>_total``."""
+        """Add each non-null measure's running sum as ``<name>``, its group's as ``<name>_total``."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        running = {name: F.sum(value).over(so_far) for name, value in measures.items()}
+        within = {name: F.sum(value).over(so_far) for name, value in measures.items()}
+        within |= {f"{name}_total": F.sum(value).over(whole) for name, value in measures.items()}
         if not self.is_split:
-            totals = {f"{name}_total": F.sum(value).over(whole) for name, value in measures.items()}
-            return rows.withColumns(running | totals)
-
+            return rows.withColumns(within)
+
+        across, combined = {}, {}
+        for name in measures:
+            across[f"_before_{name}"] = F.sum(name).over(_earlier_blocks())
+            across[f"_all_{name}"] = F.sum(name).over(Window.partitionBy(_GROUP))
+            combined[name] = within[name] + F.zeroifnull(f"_before_{name}")
+            combined[f"{name}_total"] = F.coalesce(f"_all_{name}", within[f"{name}_total"])
         blocks = self._in_blocks(rows)
         sums = self._summarise(blocks, {name: F.sum(value) for name, value in measures.items()})
-        before = {f"_before_{name}": F.sum(name).over(_earlier_blocks()) for name in measures}
-        totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(_GROUP)) for name in measures}
-        shifted = {name: running[name] + F.zeroifnull(f"_before_{name}") for name in measures}
-        joined = _attach(blocks, sums, before | totals)
-        return joined.withColumns(shifted).drop(_GROUP, _BLOCK, *before)
+        return _attach(blocks, sums, across).withColumns(combined).drop(_GROUP, _BLOCK, *across)
 
     def fill_forward(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace each null in ``columns`` with the group's last earlier value, if there is one."""

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from freshet.cleaning.environment import clean_environment
 from freshet.cleaning.incidents import clean_incidents
-from freshet.cleaning.weather import clean_readings, has_position_and_label, reading_time
+from freshet.cleaning.weather import (
+    SITE,
+    count_readings,
+    has_position_and_label,
+    reading_time,
+    usable_readings,
+)
 from freshet.functions.columns import named
 from freshet.functions.dates import parse_day_first
 from freshet.functions.text import mentions_flood
@@ -29,12 +35,12 @@ def audit_drops(sources: SourceFolder, folder: str, stamp: str) -> DataFrame:
 
     A row is charged to the first check that it fails.
     """
-    reports = sources.read(INCIDENTS)
+    reports, readings = sources.read(INCIDENTS), sources.read(WEATHER, spread=False)
     events = clean_incidents(reports)
-    places = seen_places(events, clean_readings(sources.read(WEATHER)))
+    places = seen_places(events, count_readings(usable_readings(readings), SITE))
     judged = {
         "incidents": _judge_reports(reports, events),
-        "weather": _judge_readings(sources.read(WEATHER, spread=False)),
+        "weather": _judge_readings(readings),
         "facts": _judge_records(clean_environment(sources.read(ENVIRONMENT)), places),
     }
 

@@ -18,7 +18,7 @@ from freshet.plans.stages import Outputs
 from freshet.plans.train_all import train_models
 from freshet.plans.transform import run_transform, transform_report
 from freshet.session import run_concurrently
-from freshet.sources.extract import ISLANDS, SourceFolder
+from freshet.sources.extract import SourceFolder
 from freshet.sources.snapshots import new_stamp
 from freshet.sources.workspace import materialize, run_folder
 from freshet.warehouse import schema
@@ -52,7 +52,7 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     for attempt, tables in enumerate((interrupted, schema.TABLES, schema.TABLES), start=1):
         outputs = Outputs(spark, root)
         data = Datasets.from_snapshots(outputs.snapshots, stamp)
-        load_warehouse(outputs.warehouse, data, sources.read(ISLANDS), stamp, tables)
+        load_warehouse(outputs.warehouse, data, sources.islands(), stamp, tables)
         counts.append(outputs.warehouse.row_counts().withColumn("attempt", F.lit(attempt)))
     before = F.lag("row_count", default=0).over(Window.partitionBy("table_name").orderBy("attempt"))
     rows_added = (F.col("row_count") - before).alias("rows_added")
@@ -97,7 +97,7 @@ def early_warning_run(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(train_risk_model, risk_examples(features), outputs.models),
         partial(train_anomaly_model, anomaly_examples(features), outputs.models),
     )
-    return publish_warnings(features, outputs.models, outputs.snapshots, new_stamp())
+    return publish_warnings(features, outputs.models, outputs.warnings, new_stamp())
 
 
 def fact_model_writeback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """One-pass estimates from mergeable sketches, for groups too large to sort or deduplicate."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.cleaning.environment import TERRAIN_MEASURES
-from freshet.cleaning.weather import VILLAGE
+from freshet.cleaning.weather import VILLAGE, count_readings
 from freshet.functions.columns import all_present, named
 from freshet.operators.combine import union_all
 from freshet.reports.charts import QUARTILES
@@ -33,26 +33,24 @@ def daily_rain_quartiles(daily: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def reporting_places(readings: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
-    """About how many fully named districts and villages reported, and flooded, in each month.
+def reporting_places(usable: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    """About how many fully named districts and villages sent usable readings, and flooded, monthly.
 
     The row with a null ``month_start`` covers all months; it merges the monthly sketches.
     """
-    # Deciding this inside the aggregates keeps the names from being standardised for a filter too.
-    fully_named = all_present(VILLAGE)
-
-    def sketch(condition: Column, *names: str) -> Column:
-        return F.hll_sketch_agg(F.when(condition, F.xxhash64(*names)), bits)
-
-    sketches = {
-        "districts": sketch(fully_named, "provinsi", "kota_kabupaten"),
-        "villages": sketch(fully_named, *VILLAGE),
-        "flooded_villages": sketch(fully_named & F.col("label_banjir"), *VILLAGE),
+    village = F.xxhash64(*VILLAGE)
+    counted = {
+        "districts": F.xxhash64("provinsi", "kota_kabupaten"),
+        "villages": village,
+        "flooded_villages": F.when(F.col("label_banjir"), village),
     }
+    sketches = {name: F.hll_sketch_agg(place, bits) for name, place in counted.items()}
+    by_month = usable.withColumn("month_start", F.trunc("tanggal", "month"))
     monthly = (
-        readings.groupBy(F.trunc("tanggal", "month").alias("month_start"))
-        .agg(F.count_if(fully_named).alias("readings"), *named(sketches))
-        .where(F.col("readings") > 0)
+        count_readings(by_month, ["month_start", *VILLAGE, "label_banjir"])
+        .where(all_present(VILLAGE))
+        .groupBy("month_start")
+        .agg(F.sum("readings").alias("readings"), *named(sketches))
     )
     overall = monthly.agg(
         F.zeroifnull(F.sum("readings")).alias("readings"),

@@ -8,7 +8,7 @@ from freshet.cleaning.datasets import (
     read_daily_weather,
     read_environment,
     read_incidents,
-    read_readings,
+    read_usable_readings,
 )
 from freshet.cleaning.features import numeric_features
 from freshet.reports import alerts, charts, detail, estimates, fact_summaries, overview
@@ -133,7 +133,7 @@ def approx_rain_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of reporting districts and villages, per month and overall."""
-    return estimates.reporting_places(read_readings(spark, data_dir))
+    return estimates.reporting_places(read_usable_readings(spark, data_dir))
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The three sources, cut down to the rows and columns that later stages need."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,29 +9,37 @@ from pyspark.sql.types import StructType
 
 from freshet.functions.columns import as_rows, named
 from freshet.functions.text import mentions_flood
-from freshet.operators.combine import union_all
+from freshet.operators.combine import constant_rows, union_all
 from freshet.sources import files
 from freshet.sources.csv_files import read_csv_by_header
+from freshet.sources.islands import INDONESIAN_ISLANDS
 from freshet.sources.schemas import SCHEMAS
+from freshet.sources.sheets import sheet_reports
+from freshet.sources.spreadsheet_files import READERS
 from freshet.sources.tables import read_table, spread_scan
 
 
 @dataclass(frozen=True)
 class Source:
-    """An input table, the columns that no job uses, and those that get a clearer name."""
+    """An input table, the columns that no job uses, and those that get a clearer name.
+
+    ``entry_order`` is the column that says when a row was entered. CSV files may leave it out.
+    """
 
     table: str
+    entry_order: str | None = None
     unused: tuple[str, ...] = ()
     renamed: Mapping[str, str] = field(default_factory=dict)
 
 
-INCIDENTS = Source("incident_reports", unused=("penyebab", "kronologi"))
+INCIDENTS = Source("incident_reports", "report_no", unused=("penyebab", "kronologi"))
 ENVIRONMENT = Source(
     "environment_monthly",
+    "record_no",
     unused=("map_image", "name_3_clean"),
     renamed={"name_2": "kabupaten", "name_3": "kecamatan", "lat": "latitude", "lon": "longitude"},
 )
-WEATHER = Source("weather_readings", unused=("kategori_wilayah",))
+WEATHER = Source("weather_readings", "received_at", unused=("kategori_wilayah",))
 ISLANDS = Source("province_islands")
 MAIN_SOURCES = {"incidents": INCIDENTS, "environment": ENVIRONMENT, "weather": WEATHER}
 
@@ -50,19 +58,27 @@ def needed_columns(rows: DataFrame, source: Source) -> DataFrame:
 
 @dataclass(frozen=True)
 class SourceFolder:
-    """A folder with one file, or folder of files, per source: ``<table>.<file_format>``."""
+    """A folder with one file, or folder of files, per source: ``<table>.<file_format>``.
+
+    With a ``sheet_format`` ('xlsx', 'csv' or 'json'), the disaster reports are taken from the
+    spreadsheet exports in ``incident_sheets.<sheet_format>`` instead.
+    """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    sheet_format: str | None = None
 
     def path(self, source: Source) -> str:
         """Where a source is expected."""
+        if self._is_in_sheets(source):
+            return f"{self.folder}/incident_sheets.{self.sheet_format}"
         return f"{self.folder}/{source.table}.{self.file_format}"
 
-    def require(self, sources: Iterable[Source] = MAIN_SOURCES.values()) -> None:
-        """Fail with one error that names every absent source."""
-        missing = [path for path in map(self.path, sources) if not files.exists(self.spark, path)]
+    def require(self) -> None:
+        """Fail with one error that names each of the three main sources that is absent."""
+        paths = map(self.path, MAIN_SOURCES.values())
+        missing = [path for path in paths if not files.exists(self.spark, path)]
         if missing:
             raise MissingSources(f"missing source files: {', '.join(missing)}")
 
@@ -72,17 +88,32 @@ class SourceFolder:
         Weather packs many rows into few bytes, so it is spread over the cores for cleaning. Turn
         ``spread`` off for work that is lighter than that shuffle.
         """
+        if self._is_in_sheets(source):
+            return sheet_reports(READERS[self.sheet_format](self.spark, self.path(source)))
         if self.file_format == "csv":
             return needed_columns(self._read_csv(source), source)
         scan = read_table(self.spark, self.folder, source.table)
         return needed_columns(spread_scan(scan) if spread and source is WEATHER else scan, source)
 
+    def islands(self) -> DataFrame:
+        """The folder's table of provinces and island groups, or else Indonesia's."""
+        if files.exists(self.spark, self.path(ISLANDS)):
+            return self.read(ISLANDS)
+        return constant_rows(self.spark, INDONESIAN_ISLANDS.items(), SCHEMAS[ISLANDS.table])
+
+    def _is_in_sheets(self, source: Source) -> bool:
+        return source is INCIDENTS and self.sheet_format is not None
+
     def _read_csv(self, source: Source) -> DataFrame:
         declared = StructType.fromDDL(SCHEMAS[source.table])
         rows = read_csv_by_header(self.spark, self.path(source), declared, _HEADER_ALIASES)
-        lacking = [name for name in declared.names if name not in (*rows.columns, *source.unused)]
+        tolerated = (*rows.columns, *source.unused, source.entry_order)
+        lacking = [name for name in declared.names if name not in tolerated]
         if lacking:
             raise ValueError(f"{self.path(source)} lacks the columns {', '.join(lacking)}")
+        if source in (INCIDENTS, ENVIRONMENT) and source.entry_order not in rows.columns:
+            # One task reads a file from top to bottom, so these numbers follow its lines.
+            return rows.select(F.monotonically_increasing_id().alias(source.entry_order), "*")
         return rows
 
 

@@ -1,12 +1,13 @@
 """Disaster reports in spreadsheet exports: a title line, then a header, then data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.columns import named
 from freshet.functions.text import mentions_flood
 from freshet.operators.combine import lookup
-from freshet.sources.schemas import SCHEMAS
+from freshet.operators.ordered import OrderedGroups
+from freshet.sources.workspace import materialize
 
 # Each report column and the header it has in a sheet.
 SHEET_HEADERS = {
@@ -22,13 +23,9 @@ SHEET_HEADERS = {
     "fasum_rusak": "Fasum Rusak",
 }
 
-
-def read_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read sheets exported as JSON lines of ``line_no`` and ``cells`` under ``sheet_id=<n>/``.
-
-    Every line carries its number, so a very long sheet is read by many tasks.
-    """
-    return spark.read.schema(SCHEMAS["incident_sheets"]).json(folder, mode="FAILFAST")
+# Spreadsheets store a date as the days since this one, with the time of day as a fraction.
+_SERIAL_EPOCH = "1899-12-30"
+_SERIAL_DATE = r"\A(\d{5})(\.\d+)?\z"
 
 
 def flood_reports_in_sheets(lines: DataFrame) -> DataFrame:
@@ -49,6 +46,24 @@ def flood_reports_in_sheets(lines: DataFrame) -> DataFrame:
     )
 
 
+def sheet_reports(lines: DataFrame) -> DataFrame:
+    """The sheets' flood reports in the form that cleaning takes.
+
+    ``report_no`` numbers them by sheet and line. Reports from a sheet without kinds are called
+    floods, and dates stored as serial numbers are written out.
+    """
+    reports = materialize(flood_reports_in_sheets(lines))
+    in_order = OrderedGroups(reports, [], ["sheet_id", "line_no"])
+    serial = F.nullif(F.regexp_extract("tanggal_kejadian", _SERIAL_DATE, 1), F.lit("")).cast("int")
+    written_out = F.date_format(F.date_add(F.lit(_SERIAL_EPOCH), serial), "dd/MM/yyyy")
+    return (
+        in_order.running_totals(reports, {"report_no": F.lit(1)})
+        .withColumn("tanggal_kejadian", F.coalesce(written_out, "tanggal_kejadian"))
+        .fillna({"kejadian": "Banjir"})
+        .select("report_no", *SHEET_HEADERS)
+    )
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per sheet, its header's line number and each column's index, -1 if it is absent.
 

@@ -7,9 +7,8 @@ from freshet.domain import ALERT_SCORE_LIMITS
 from freshet.functions.columns import named
 from freshet.functions.levels import alert_level
 from freshet.functions.numbers import is_probability
-from freshet.sources.store import Table
-from freshet.streaming.job import StreamJob, batch_part
-from freshet.streaming.keyed_table import KeyedTable
+from freshet.streaming.job import StreamJob
+from freshet.streaming.tables import BatchLog, KeyedTable
 
 _LEVEL_COUNTS = {f"{level.lower()}_count": level for level in ALERT_SCORE_LIMITS}
 _SCORE_SCHEMA = "record_no bigint, skor_anomali double"
@@ -29,8 +28,8 @@ class AlertBoardStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, records: DataFrame):
         super().__init__(spark, folder)
-        self._districts = records.select("record_no", "kabupaten")
-        self._arrived = Table(spark, f"{folder}/arrived", _SCORE_SCHEMA)
+        self._districts = records.select("record_no", "kabupaten").dropna()
+        self._arrived = BatchLog(spark, f"{folder}/arrived", _SCORE_SCHEMA)
         self._scores = KeyedTable(
             spark, f"{folder}/scores", f"{_SCORE_SCHEMA}, kabupaten string", ["record_no"]
         )
@@ -43,10 +42,10 @@ class AlertBoardStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Once stored, the batch has a known size, so a small one spares the records a shuffle.
-        self._arrived.write(batch, batch_part(batch_id))
-        arrived = self._arrived.read([batch_part(batch_id)])
+        self._arrived.append(batch, batch_id)
+        arrived = self._arrived.read_batch(batch_id)
         self._scores.upsert(arrived.join(self._districts, "record_no"), batch_id)
-        current = self._scores.groups_changed_by(batch_id, ["kabupaten"])
+        current = self._scores.groups_touched_by(batch_id, ["kabupaten"])
         self._board.upsert(_count_levels(current), batch_id)
 
     def result(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet.cleaning.incidents import EVENT_KEY, IMPACTS, clean_incidents
 from freshet.streaming.job import StreamJob
-from freshet.streaming.keyed_table import KeyedTable
+from freshet.streaming.tables import KeyedTable
 from freshet.warehouse.facts import DISTRICT_MONTH, impacts_by_month
 
 _MONTH = "kabupaten string, tahun int, bulan int"
@@ -30,7 +30,7 @@ class MonthlyImpactStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._events.upsert(batch, batch_id)
-        events = self._events.groups_changed_by(batch_id, DISTRICT_MONTH)
+        events = self._events.groups_touched_by(batch_id, DISTRICT_MONTH)
         self._totals.upsert(impacts_by_month(events), batch_id)
 
     def result(self) -> DataFrame:

@@ -13,11 +13,6 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def batch_part(batch_id: int) -> str:
-    """The table part that a micro-batch writes. A replayed batch takes the place of its own."""
-    return f"{batch_id:012d}"
-
-
 class StreamJob(ABC):
     """A stream that maintains tables in ``folder`` and resumes from the progress stored there."""
 

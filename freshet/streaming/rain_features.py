@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from freshet.cleaning.environment import SUBDISTRICT, clean_environment
 from freshet.cleaning.features import RAIN_DEPTH, RAIN_FEATURES, rain_features, subdistrict_series
-from freshet.operators.combine import lookup
 from freshet.sources.extract import ENVIRONMENT, needed_columns
-from freshet.sources.store import Table
-from freshet.streaming.job import StreamJob, batch_part
-from freshet.streaming.keyed_table import KeyedTable
+from freshet.streaming.job import StreamJob
+from freshet.streaming.tables import BatchLog, KeyedTable
 
 _RECORD_SCHEMA = """
     record_no bigint, kabupaten string, kecamatan string, tahun int, bulan int, avg_rainfall double
@@ -26,7 +24,7 @@ class RainFeatureStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._records = Table(spark, f"{folder}/records", f"{_RECORD_SCHEMA}, batch_id bigint")
+        self._records = BatchLog(spark, f"{folder}/records", _RECORD_SCHEMA)
         self._features = KeyedTable(spark, f"{folder}/features", _FEATURE_SCHEMA, ["record_no"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -38,10 +36,8 @@ class RainFeatureStream(StreamJob):
             newest_input = F.max("batch_id").over(series.rowsBetween(-RAIN_DEPTH, 0))
             return {**rain_features(series), "is_revised": newest_input == batch_id}
 
-        part = batch_part(batch_id)
-        self._records.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), part)
-        touched = self._records.read([part]).select(*SUBDISTRICT).distinct()
-        records = lookup(self._records.read(), touched, SUBDISTRICT, "left_semi", nulls_equal=True)
+        self._records.append(batch, batch_id)
+        records = self._records.groups_touched_by(batch_id, SUBDISTRICT)
         computed = subdistrict_series(records).with_neighbours(records, columns, back=RAIN_DEPTH)
         self._features.upsert(computed.where("is_revised").drop("is_revised", "batch_id"), batch_id)
 

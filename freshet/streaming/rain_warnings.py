@@ -3,78 +3,85 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.cleaning.weather import DECIMALS, VILLAGE, clean_readings, reading_time
+from freshet.cleaning.weather import DECIMALS, VILLAGE, clean_readings, reading_time, usable_readings
 from freshet.domain import RISK_RAIN_LIMITS
 from freshet.functions.columns import as_rows
-from freshet.functions.numbers import round_half_even
+from freshet.functions.numbers import finite, round_half_even
 from freshet.operators.ordered import OrderedGroups
 from freshet.operators.picking import first_per_key
-from freshet.sources.store import Table
-from freshet.streaming.job import StreamJob, batch_part
-from freshet.streaming.keyed_table import KeyedTable
+from freshet.sources.schemas import SCHEMAS
+from freshet.streaming.job import StreamJob
+from freshet.streaming.tables import BatchLog, KeyedTable
 
 # A level is reached once the day's rain exceeds the limit of the level below it.
 WARNING_LIMITS = {"tinggi": RISK_RAIN_LIMITS["sedang"], "kritis": RISK_RAIN_LIMITS["tinggi"]}
 STALE_AFTER_HOURS = 24
+# No fresh reading can arrive for a day this long past, with a day to spare for a disordered feed.
+_DAYS_OPEN = 2
 
-_VILLAGE_DAY = (*VILLAGE, "tanggal")
-_VILLAGE_DAY_SCHEMA = ", ".join([*[f"{name} string" for name in VILLAGE], "tanggal date"])
-_RAIN_SCHEMA = f"{_VILLAGE_DAY_SCHEMA}, received_at timestamp_ntz, rain double, batch_id bigint"
-_LOG_SCHEMA = f"{_VILLAGE_DAY_SCHEMA}, status_risiko string, raised_at timestamp_ntz, rain_mm double"
+_VILLAGE_DAY = ("tanggal", *VILLAGE)
+_READING_SCHEMA = f"{SCHEMAS['weather_readings']}, tanggal date"
+_LOG_SCHEMA = """
+    provinsi string, kota_kabupaten string, kecamatan string, kelurahan_desa string, tanggal date,
+    status_risiko string, raised_at timestamp_ntz, rain_mm double
+"""
 
 
 class RainWarningStream(StreamJob):
     """Follows each village-day's running rain total over readings in order of arrival.
 
     Exact copies count once, and readings older than a day on arrival are ignored. A day therefore
-    closes for good, which bounds both the state and the stored readings that a batch has to read.
+    closes for good, so a batch needs only the wet readings of the last few days. They are kept in
+    a table, where copies and very busy villages are reduced before any shuffle.
 
-    A warning is logged at once. It is written again only to correct its total, if readings with
-    the very same arrival time are still to come in the next delivery.
+    A warning is logged at once. It is written again only to correct it, when a later delivery
+    brings readings that arrived no later than the warning was raised.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._rain = Table(spark, f"{folder}/rain", _RAIN_SCHEMA)
+        self._wet = BatchLog(spark, f"{folder}/wet_readings", _READING_SCHEMA, _of_open_days)
         self._log = KeyedTable(spark, f"{folder}/log", _LOG_SCHEMA, [*_VILLAGE_DAY, "status_risiko"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         deadline = reading_time() + F.expr(f"INTERVAL {STALE_AFTER_HOURS} HOURS")
-        wet_and_fresh = (F.col("curah_hujan_mm") > 0) & (F.col("received_at") <= deadline)
-        distinct = (
-            stream.withColumn("arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("arrival", f"{STALE_AFTER_HOURS} hours")
-            .where(wet_and_fresh)
-            .dropDuplicates()
-        )
-        rain = F.zeroifnull("curah_hujan_mm").alias("rain")
-        return clean_readings(distinct).select(*_VILLAGE_DAY, "received_at", rain)
+        wet = stream.where(finite(F.col("curah_hujan_mm")) > 0)
+        return usable_readings(wet).where(F.col("received_at") <= deadline)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = Observation()
-        rows = batch.observe(arrived, F.min("tanggal").cast("string").alias("first_day"))
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if self._rain.write(stamped, batch_part(batch_id)):
-            open_days = self._rain.read().where(F.col("tanggal") >= arrived.get["first_day"])
-            raised = _first_crossings(open_days).where(F.col("batch_id") == batch_id)
-            self._log.upsert(raised.drop("batch_id"), batch_id)
+        first_day = F.min("tanggal").cast("string").alias("first_day")
+        if self._wet.append(batch.observe(arrived, first_day), batch_id):
+            recent = self._wet.read().where(F.col("tanggal") >= arrived.get["first_day"])
+            self._log.upsert(_warnings_due_to(batch_id, recent), batch_id)
 
     def result(self) -> DataFrame:
         return self._log.read()
 
 
-def _first_crossings(rain: DataFrame) -> DataFrame:
-    """Per village-day and level: the arrival that took the total past it, and its latest batch."""
-    arrivals = rain.groupBy(*_VILLAGE_DAY, "received_at").agg(
-        F.sum("rain").alias("rain"), F.max("batch_id").alias("batch_id")
+def _of_open_days(readings: DataFrame) -> DataFrame:
+    today = readings.agg(F.to_date(F.max("received_at"))).scalar()
+    return readings.where(F.col("tanggal") >= F.date_sub(today, _DAYS_OPEN))
+
+
+def _warnings_due_to(batch_id: int, readings: DataFrame) -> DataFrame:
+    """The first arrival past each limit, if a reading new in this batch is part of its total."""
+    is_new = (F.min("batch_id") == batch_id).alias("is_new")
+    distinct = readings.groupBy(*readings.drop("batch_id").columns).agg(is_new)
+    arrivals = (
+        clean_readings(distinct)
+        .groupBy(*_VILLAGE_DAY, "received_at")
+        .agg(F.sum("curah_hujan_mm").alias("rain"), F.count_if("is_new").alias("new"))
     )
-    in_order = OrderedGroups(rain, _VILLAGE_DAY, ["received_at"])
-    totals = in_order.running_totals(arrivals, {"so_far": F.col("rain")}).select(
-        *_VILLAGE_DAY,
+    in_order = OrderedGroups(clean_readings(readings), _VILLAGE_DAY, ["received_at"])
+    totals = in_order.running_totals(arrivals, {"rain_so_far": F.col("rain"), "new_so_far": F.col("new")})
+    past_limit = totals.select(
+        *VILLAGE,
+        "tanggal",
         as_rows({"status_risiko": level, "limit_mm": mm} for level, mm in WARNING_LIMITS.items()),
         F.col("received_at").alias("raised_at"),
-        round_half_even(F.col("so_far"), DECIMALS).alias("rain_mm"),
-        "batch_id",
-    )
-    past_limit = totals.where(F.col("rain_mm") > F.col("limit_mm")).drop("limit_mm")
-    return first_per_key(past_limit, [*_VILLAGE_DAY, "status_risiko"], ["raised_at"])
+        round_half_even(F.col("rain_so_far"), DECIMALS).alias("rain_mm"),
+        "new_so_far",
+    ).where(F.col("rain_mm") > F.col("limit_mm"))
+    first = first_per_key(past_limit, [*_VILLAGE_DAY, "status_risiko"], ["raised_at"])
+    return first.where(F.col("new_so_far") > 0).drop("limit_mm", "new_so_far")

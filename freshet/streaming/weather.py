@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet.cleaning.weather import DAY_KEY, daily_weather
 from freshet.streaming.job import StreamJob
-from freshet.streaming.keyed_table import KeyedTable
+from freshet.streaming.tables import KeyedTable
 
 _DAILY_SCHEMA = """
     provinsi string, kota_kabupaten string, kecamatan string, kelurahan_desa string,

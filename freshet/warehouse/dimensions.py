@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from freshet.cleaning.environment import SUBDISTRICT, TERRAIN_MEASURES
 from freshet.functions.columns import nulls_last
 from freshet.functions.dates import day_name, monday_week, month_name, year_month_season
-from freshet.operators.combine import lookup, union_all
+from freshet.operators.combine import join_with_equal_nulls, union_all
 from freshet.operators.picking import first_per_key
 from freshet.operators.statistics import typical_values
 from freshet.warehouse.schema import DIM_DATE, DIM_ENVIRONMENT, DIM_LOCATION, DIM_WEATHER, PLACE
@@ -22,7 +22,7 @@ def calendar_days(*datasets: DataFrame) -> DataFrame:
     return dates.where(day.isNotNull()).withColumns(
         {
             "id_waktu": F.year(day) * 10_000 + F.month(day) * 100 + F.day(day),
-            **year_month_season(day),
+            **year_month_season("tanggal"),
             "hari": F.day(day),
             "kuartal": F.quarter(day),
             "nama_bulan": month_name(day),
@@ -34,7 +34,7 @@ def calendar_days(*datasets: DataFrame) -> DataFrame:
 
 
 def seen_places(incidents: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each place with a province in the flood events or the weather (daily rows or readings).
+    """Each place with a province in the flood events or the weather (daily rows or sites).
 
     Events take precedence and have no coordinates. Other places get their first village's.
     """
@@ -51,7 +51,7 @@ def seen_places(incidents: DataFrame, weather: DataFrame) -> DataFrame:
 
 def with_island(places: DataFrame, islands: DataFrame) -> DataFrame:
     """Add ``pulau``, the province's island group; null if the lookup doesn't list the province."""
-    return lookup(places, islands, ["provinsi"])
+    return places.join(islands, "provinsi", "left")
 
 
 def district_locations(locations: DataFrame) -> DataFrame:
@@ -71,9 +71,12 @@ def district_locations(locations: DataFrame) -> DataFrame:
 
 def location_weather(daily: DataFrame, *apart_by: str) -> DataFrame:
     """The daily row of one village, the first by name, to stand for each place and date."""
-    placed = daily.withColumnsRenamed(_WEATHER_NAMES).where(F.col("provinsi").isNotNull())
+    rows = daily.withColumnsRenamed(_WEATHER_NAMES).drop("tahun", "bulan", "musim")
     order = [*nulls_last("kelurahan_desa"), "latitude", "longitude", "label_banjir"]
-    return first_per_key(placed.drop("tahun", "bulan", "musim"), ["tanggal", *PLACE, *apart_by], order)
+    # As an aggregate, this test is not pushed down to standardise every reading's province again.
+    has_province = F.count("provinsi") > 0
+    firsts = first_per_key(rows, ["tanggal", *PLACE, *apart_by], order, has_province=has_province)
+    return firsts.where("has_province").drop("has_province")
 
 
 def terrain_profiles(environment: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def load_locations(
 def load_weather(warehouse: Warehouse, daily: DataFrame) -> int:
     """Insert the weather of new pairs of date and stored location."""
     keys = warehouse.read(DIM_LOCATION).select("id_lokasi", *PLACE)
-    keyed = lookup(location_weather(daily), keys, PLACE, "inner", nulls_equal=True)
+    keyed = join_with_equal_nulls(location_weather(daily), keys, PLACE, "inner")
     return warehouse.insert_absent(DIM_WEATHER, keyed)
 
 
@@ -111,4 +114,4 @@ def load_environment(warehouse: Warehouse, environment: DataFrame) -> int:
 
 def with_place_names(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Add the names of the stored location that each row refers to."""
-    return lookup(rows, warehouse.read(DIM_LOCATION).select("id_lokasi", *PLACE), ["id_lokasi"])
+    return rows.join(warehouse.read(DIM_LOCATION).select("id_lokasi", *PLACE), "id_lokasi", "left")

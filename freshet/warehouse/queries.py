@@ -1,6 +1,7 @@
 """Warehouse jobs over a folder of Parquet sources. Each starts a warehouse of its own."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,15 @@ from freshet.cleaning.datasets import (
     read_daily_weather,
     read_environment,
     read_incidents,
-    read_readings,
+    read_usable_readings,
+    read_weather_sites,
 )
 from freshet.cleaning.environment import TERRAIN_MEASURES
 from freshet.cleaning.features import RAIN_FEATURES
 from freshet.cleaning.incidents import IMPACTS
-from freshet.cleaning.weather import clean_readings
 from freshet.operators.combine import union_all
-from freshet.session import map_concurrently
-from freshet.sources.extract import ISLANDS, WEATHER, SourceFolder
+from freshet.session import map_concurrently, run_concurrently
+from freshet.sources.extract import WEATHER, SourceFolder
 from freshet.sources.snapshots import new_stamp
 from freshet.sources.store import Table
 from freshet.sources.tables import read_table
@@ -45,7 +46,8 @@ def loaded_warehouse(
 
 def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of a folder's flood events and weather, found without the daily roll-up."""
-    return dimensions.seen_places(read_incidents(spark, data_dir), read_readings(spark, data_dir))
+    sites = read_weather_sites(spark, data_dir)
+    return dimensions.seen_places(read_incidents(spark, data_dir), sites)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +74,14 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse,
         read_incidents(spark, data_dir),
         read_environment(spark, data_dir),
-        clean_readings(read_table(spark, data_dir, WEATHER.table)),
+        read_usable_readings(spark, data_dir),
     )
     return warehouse.read(schema.DIM_DATE).drop("created_at")
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and return the location dimension, with coordinates and island groups."""
-    warehouse = _with_locations(spark, data_dir, read_readings(spark, data_dir))
+    warehouse = _with_locations(spark, data_dir, read_weather_sites(spark, data_dir))
     return warehouse.read(schema.DIM_LOCATION).drop("created_at")
 
 
@@ -94,7 +96,7 @@ def dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and return the environment dimension: one terrain profile for each district."""
-    warehouse = _with_locations(spark, data_dir, read_readings(spark, data_dir))
+    warehouse = _with_locations(spark, data_dir, read_weather_sites(spark, data_dir))
     dimensions.load_environment(warehouse, read_environment(spark, data_dir))
     stored = dimensions.with_place_names(warehouse, warehouse.read(schema.DIM_ENVIRONMENT))
     return stored.select(
@@ -156,8 +158,11 @@ def fact_score_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the facts, merge the delivered scores into them, and return the stored scores."""
     warehouse = loaded_warehouse(spark, data_dir)
     deliveries = read_table(spark, data_dir, "score_deliveries")
-    steps = (scores.merge_scores, scores.set_aside_unmatched)
-    map_concurrently(spark, lambda step: step(warehouse, deliveries), steps)
+    run_concurrently(
+        spark,
+        partial(scores.merge_scores, warehouse, deliveries),
+        partial(scores.set_aside_unmatched, warehouse, deliveries),
+    )
     return facts.readable_facts(warehouse).select(
         "record_no",
         "tanggal",
@@ -205,7 +210,7 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def _islands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SourceFolder(spark, data_dir).read(ISLANDS)
+    return SourceFolder(spark, data_dir).islands()
 
 
 def _with_locations(spark: SparkSession, data_dir: str, weather: DataFrame) -> Warehouse:

@@ -2,13 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from freshet.cleaning.environment import MEASURE_RANGES, TERRAIN_MEASURES
 from freshet.cleaning.features import RAIN_FEATURES
 from freshet.cleaning.incidents import IMPACTS
-from freshet.functions.numbers import finite
 
 PLACE = ("provinsi", "kabupaten", "kecamatan")
 WEATHER_MEASURES = ("suhu_celcius", "kelembapan_persen", "curah_hujan_mm", "kecepatan_angin")
@@ -24,16 +22,16 @@ class Field:
     default: str | None = None
     width: int | None = None
 
-    def stored_value(self, value: Column) -> Column:
-        """``value`` as it is stored: typed, finite, cut to the width, and defaulted if null."""
-        value = value.cast(self.data_type)
+    def stored_from(self, source: str) -> str:
+        """SQL for ``source`` as it is stored: typed, finite, cut to width, and defaulted if null."""
+        value = f"CAST({source} AS {self.data_type})"
         if self.data_type == "double":
-            value = finite(value)
+            value = f"if(abs({value}) < double('inf'), {value}, NULL)"
         if self.width is not None:
-            value = F.substring(value, 1, self.width)
+            value = f"left({value}, {self.width})"
         if self.default is not None:
-            value = F.coalesce(value, F.expr(self.default))
-        return value.alias(self.name)
+            value = f"coalesce({value}, {self.default})"
+        return f"{value} AS {self.name}"
 
 
 @dataclass(frozen=True)
@@ -48,8 +46,7 @@ class TableSpec:
     @property
     def ddl(self) -> str:
         """The table's columns as a schema string."""
-        columns = [f"{field.name} {field.data_type}" for field in self.fields]
-        return ", ".join([f"{self.key} bigint", *columns])
+        return ", ".join(f"{field.name} {field.data_type}" for field in self._all_fields)
 
     @property
     def widths(self) -> dict[str, int]:
@@ -59,11 +56,13 @@ class TableSpec:
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns. Those it lacks take their default."""
         given = set(rows.columns)
-        values = [
-            field.stored_value(F.col(field.name) if field.name in given else F.lit(None))
-            for field in self.fields
-        ]
-        return rows.select(F.col(self.key).cast("bigint"), *values)
+        return rows.selectExpr(
+            *[f.stored_from(f.name if f.name in given else "NULL") for f in self._all_fields]
+        )
+
+    @property
+    def _all_fields(self) -> tuple[Field, ...]:
+        return (Field(self.key, "bigint"), *self.fields)
 
 
 def _fields(data_type: str, *names: str, **options) -> list[Field]:

@@ -1,7 +1,7 @@
 """Helpers for building small frames and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from freshet.sources.schemas import SCHEMAS
@@ -28,6 +28,12 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str)
     return spark.createDataFrame(arrow_table(rows, ddl), StructType.fromDDL(ddl))
 
 
+def evaluate(spark: SparkSession, function: Callable, values: Iterable, data_type: str) -> list:
+    """What a column function gives for each of ``values``, in order."""
+    rows = frame(spark, [(value,) for value in values], f"value {data_type}")
+    return [result for (result,) in tuples(rows.select(function(rows["value"])))]
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     """Write all input tables into ``folder``; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -59,11 +65,10 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
         assert _close(row, other), f"{row} instead of {other}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(found: pa.Table, sql: str, data_dir: str) -> None:
     """Compare a result's column names, types and rows with those that DuckDB computes."""
-    found, wanted = actual.toArrow(), run_sql(sql, data_dir)
-    assert found.column_names == wanted.column_names
-    assert found.schema.types == wanted.schema.types
+    wanted = run_sql(sql, data_dir)
+    assert _columns(found) == _columns(wanted), f"{_columns(found)} instead of {_columns(wanted)}"
     assert_same_rows(tuples(found), tuples(wanted))
 
 
@@ -98,6 +103,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+
+
 def _sort_key(row: tuple) -> list:
     return [repr(round(value, 6) + 0.0 if isinstance(value, float) else value) for value in row]
 
