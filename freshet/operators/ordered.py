@@ -12,14 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from freshet.functions.columns import named, sort_key
+from freshet.functions.columns import computed_here, named, sort_key
+from freshet.sources.workspace import materialize
 
 BLOCK_ROWS_SETTING = "spark.freshet.minRowsPerBlock"
 _DEFAULT_BLOCK_ROWS = 100_000
 _BLOCKS_PER_PARTITION = 4
-_SAMPLED_PER_BLOCK = 32
+_SAMPLED_PER_BLOCK = 256
+_MAX_REACH = 32
 
-_GROUP, _BLOCK, _BORROWED = "_group", "_block", "_borrowed"
+_PLACE, _GROUP, _BLOCK, _SHIFT = "_place", "_group", "_block", "_shift"
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -39,14 +45,16 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._group = sort_key(keys or [F.lit(0)])
-        self._place = F.struct(self._group.alias("group"), sort_key(order).alias("position"))
-        self._cuts, self._cut_count = self._find_cuts(rows)
+        self._place = F.struct(
+            sort_key(keys or [F.lit(0)]).alias("group"), sort_key(order).alias("position")
+        )
+        self._sample, self._sampled_per_block = self._take_sample(rows)
+        self._cuts = [] if self._sample is None else self._sampled_near_cuts(0)
 
     @property
     def is_split(self) -> bool:
         """Whether any group is cut into blocks."""
-        return self._cut_count > 0
+        return bool(self._cuts)
 
     def running_totals(self, rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
         """Add each non-null measure's running sum as ``<name>``, its group's as ``<name>_total``."""
@@ -91,40 +99,38 @@ class OrderedGroups:
     ) -> DataFrame:
         """Add window ``columns`` that read at most ``back`` earlier and ``ahead`` later rows.
 
-        Each block borrows those rows from the blocks beside it. Every block that ends in a cut has
-        enough, provided the order is unique and ``rows`` has all the rows that were sampled.
+        Rows near a cut are copied into the block across it. 'Near' is counted in sampled rows,
+        which are never more than the real ones, provided ``rows`` has all that were sampled.
         """
-        if max(back, ahead) > _SAMPLED_PER_BLOCK:
-            raise ValueError(f"a window may reach at most {_SAMPLED_PER_BLOCK} rows either way")
+        if max(back, ahead) > _MAX_REACH:
+            raise ValueError(f"a window may reach at most {_MAX_REACH} rows either way")
         if not self.is_split:
             return rows.withColumns(columns(self._window()))
 
-        blocks = self._in_blocks(rows)
-        padded = blocks.withColumn(_BORROWED, F.lit(False))
-        for count, towards in ((back, 1), (ahead, -1)):
-            if count:
-                padded = padded.unionByName(self._lent(blocks, count, towards))
-        computed = padded.withColumns(columns(self._window()))
-        return computed.where(~F.col(_BORROWED)).drop(_GROUP, _BLOCK, _BORROWED)
-
-    def _lent(self, blocks: DataFrame, count: int, towards: int) -> DataFrame:
-        """Copies of the ``count`` rows nearest to the next (1) or previous (-1) block, put in it."""
-        cut, nearest = (F.col(_BLOCK), F.desc) if towards > 0 else (F.col(_BLOCK) - 1, F.asc)
-        from_cut = Window.partitionBy(_BLOCK).orderBy(*map(nearest, self._order))
+        block = F.col(_BLOCK)
+        first_shift = last_shift = F.lit(0)
+        if back:
+            needed_from = F.get(self._literal(self._sampled_near_cuts(1 - back)), block)
+            last_shift = F.when(self._place >= needed_from, 1).otherwise(0)
+        if ahead:
+            needed_to = F.get(self._literal(self._sampled_near_cuts(ahead)), block - 1)
+            is_needed = needed_to.isNull() | (self._place <= needed_to)
+            first_shift = F.when(self._cut_in_group(block - 1) & is_needed, -1).otherwise(0)
         return (
-            blocks.where(self._cut_in_group(cut))
-            .withColumn("_distance", F.row_number().over(from_cut))
-            .where(F.col("_distance") <= count)
-            .drop("_distance")
-            .withColumns({_BLOCK: F.col(_BLOCK) + towards, _BORROWED: F.lit(True)})
+            self._in_blocks(rows)
+            .withColumn(_SHIFT, F.explode(F.sequence(first_shift, last_shift)))
+            .withColumn(_BLOCK, block + F.col(_SHIFT))
+            .withColumns(columns(self._window()))
+            .where(F.col(_SHIFT) == 0)
+            .drop(_GROUP, _BLOCK, _SHIFT)
         )
 
     def _window(self) -> WindowSpec:
         partition = [_BLOCK, *self._keys] if self.is_split else self._keys
         return Window.partitionBy(*partition).orderBy(*self._order)
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[Column | None, int]:
-        """The sorted places after which a new block starts, as an array literal, and their number.
+    def _take_sample(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+        """The places of some rows, and how many of them make a block; None if the rows are few.
 
         Blocks grow with the data, so the number of cuts and the size of the sample are bounded by
         the number of shuffle partitions.
@@ -134,32 +140,45 @@ class OrderedGroups:
         if total <= min_block_rows(spark):
             return None, 0
         most_blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        block_rows = max(min_block_rows(spark), total / most_blocks, _SAMPLED_PER_BLOCK)
-        places = rows.select(self._place.alias("place"))
-        in_group = Window.partitionBy("place.group").orderBy("place.position")
-        cuts = F.sort_array(F.collect_set("place"))
-        as_json, count = (
-            places.sample(_SAMPLED_PER_BLOCK / block_rows, seed=0)
+        block_rows = max(min_block_rows(spark), total // most_blocks, _MAX_REACH)
+        per_block = min(_SAMPLED_PER_BLOCK, block_rows)
+        sample = rows.sample(per_block / block_rows, seed=0).select(self._place.alias(_PLACE))
+        return materialize(sample), per_block
+
+    def _sampled_near_cuts(self, offset: int) -> list[str]:
+        """For each cut in order, the place ``offset`` sampled rows after it, as JSON."""
+        in_group = Window.partitionBy(f"{_PLACE}.group").orderBy(f"{_PLACE}.position")
+        near = F.coalesce(F.to_json("near", _EXACT_TIMES), F.lit("null")).alias("near")
+        (places,) = (
+            self._sample.withColumn("near", F.lead(_PLACE, offset).over(in_group))
             .withColumn("number", F.row_number().over(in_group))
-            .where(F.col("number") % _SAMPLED_PER_BLOCK == 0)
-            .agg(F.to_json(cuts), F.size(cuts))
+            .where(F.col("number") % self._sampled_per_block == 0)
+            .agg(F.sort_array(F.collect_list(F.struct(_PLACE, near)))["near"])
             .first()
         )
-        return F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType)), count
+        return places
 
-    def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Number each row's block: the count of cuts before the row, found by binary search."""
+    def _literal(self, places: Sequence[str]) -> Column:
+        array_type = ArrayType(self._sample.schema[_PLACE].dataType)
+        return F.from_json(F.lit(f"[{','.join(places)}]"), array_type, _EXACT_TIMES)
 
-        def advance(passed: Column, step: Column) -> Column:
-            cut = F.get(self._cuts, passed + step - 1)
-            return F.when(cut < self._place, passed + step).otherwise(passed)
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Number each row's block: the count of cuts before the row, found by binary search.
 
-        steps = [2**power for power in reversed(range(self._cut_count.bit_length()))]
-        block = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return rows.withColumns({_GROUP: self._group, _BLOCK: block})
+        Each step of the search is a projection over one level of the search tree. Spark compiles
+        these, whereas it would interpret a loop written with ``aggregate``.
+        """
+        node = F.col("_node")
+        searched = rows.withColumns({_PLACE: self._place, "_node": F.lit(0)})
+        for height in reversed(range(len(self._cuts).bit_length())):
+            level = self._literal(self._cuts[2**height - 1 :: 2 ** (height + 1)])
+            is_past = F.when(F.get(level, node) < F.col(_PLACE), 1).otherwise(0)
+            searched = searched.withColumn("_node", 2 * node + is_past)
+        found = computed_here({_GROUP: F.col(_PLACE)["group"], _BLOCK: node})
+        return searched.select("*", found).drop(_PLACE, "_node")
 
     def _cut_in_group(self, index: Column) -> Column:
-        return F.get(self._cuts, index)["group"] == F.col(_GROUP)
+        return F.get(self._literal(self._cuts), index)["group"] == F.col(_GROUP)
 
     def _summarise(self, blocks: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """One row per block of the groups that are cut: at most two rows per cut."""

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.columns import named
-from freshet.operators.combine import constant_rows, union_all
+from freshet.operators.combine import absent_from, constant_rows, join_with_equal_nulls, union_all
 from freshet.operators.ordered import OrderedGroups, min_block_rows
 from freshet.operators.picking import commonest
+from freshet.sources.workspace import materialize
 
 
 def exact_quantiles(
@@ -39,21 +40,22 @@ def typical_values(
     """Per key: its ``records``, the exact median of each measure, and the commonest category.
 
     The built-in aggregates need one shuffle but keep a group's values in memory, so they are used
-    only when every group is known to be small.
+    only for the groups that are known to be small.
     """
     records = F.count("*").alias("records")
+    medians = [F.median(measure).alias(measure) for measure in measures]
+    built_in = [records, *medians, F.mode(category, deterministic=True).alias(category)]
     sizes = rows.groupBy(*keys).agg(records)
-    if sizes.where(F.col("records") > min_block_rows(rows.sparkSession)).isEmpty():
-        medians = [F.median(measure).alias(measure) for measure in measures]
-        mode = F.mode(category, deterministic=True).alias(category)
-        return rows.groupBy(*keys).agg(records, *medians, mode)
+    large = sizes.where(F.col("records") > min_block_rows(rows.sparkSession))
+    if large.isEmpty():
+        return rows.groupBy(*keys).agg(*built_in)
 
-    values = rows.unpivot(list(keys), list(measures), "measure", "value")
-    medians = exact_quantiles(values, [*keys, "measure"], "value", {"median": 0.5})
-    by_name = {name: F.when(F.col("measure") == name, F.col("median")) for name in measures}
-    pieces = [sizes, medians.select(*keys, *named(by_name)), commonest(rows, keys, category)]
+    rows, large = rows.select(*keys, *measures, category), materialize(large)
+    of_small = absent_from(rows, large, keys).groupBy(*keys).agg(*built_in)
+    in_large = materialize(join_with_equal_nulls(rows, large.select(*keys), keys, "left_semi"))
+    pieces = [large, _ranked_medians(in_large, keys, measures), commonest(in_large, keys, category)]
     merged = {name: F.max(name) for name in ("records", *measures, category)}
-    return union_all(pieces).groupBy(*keys).agg(*named(merged))
+    return of_small.unionByName(union_all(pieces).groupBy(*keys).agg(*named(merged)))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,3 +78,11 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "cell int, feature_a string, feature_b string",
     )
     return grid.join(measured, "cell", "left").fillna({"pairs": 0}).drop("cell")
+
+
+def _ranked_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per key and measure, with the median in that measure's column."""
+    values = rows.unpivot(list(keys), list(measures), "measure", "value")
+    medians = exact_quantiles(values, [*keys, "measure"], "value", {"median": 0.5})
+    by_name = {name: F.when(F.col("measure") == name, F.col("median")) for name in measures}
+    return medians.select(*keys, *named(by_name))
