@@ -4,17 +4,18 @@ import json
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.ml import Model
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
-    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import PolynomialExpansion, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,11 @@ from freshet.sources import files
 from freshet.sources.workspace import checkpointed
 
 _MOST_ROWS_PER_TASK = 1_000_000
+# Every output column of a Spark ML model costs a call per row, and only the probability is needed.
+_COLUMNS = {"weightCol": "weight", "rawPredictionCol": "", "predictionCol": ""}
 
 
+@dataclass(frozen=True)
 class Classifier(ABC):
     """A fitted model that finds its features among a frame's columns by name."""
 
@@ -38,9 +42,8 @@ class Classifier(ABC):
     # Fitting runs many short stages, so tasks that are too small cost more than they help.
     fewest_rows_per_task: ClassVar[int] = 15_000
 
-    def __init__(self, model: Model, features: Sequence[str]):
-        self.model = model.setRawPredictionCol("").setPredictionCol("")
-        self.features = tuple(features)
+    model: Model
+    features: tuple[str, ...]
 
     @classmethod
     @abstractmethod
@@ -58,15 +61,17 @@ class Classifier(ABC):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its description in a new folder."""
-        self.model.write().session(spark).save(f"{folder}/model")
+        self.model.save(f"{folder}/model")
         files.write_text(spark, f"{folder}/description.json", json.dumps(self.description()))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model that :meth:`save` stored."""
         description = json.loads(files.read_text(spark, f"{folder}/description.json"))
-        model = cls.model_type.read().session(spark).load(f"{folder}/model")
-        return cls(model, description["fitur_cols"])
+        features, classes = description.pop("fitur_cols"), description.pop("classes")
+        if tuple(classes) != cls.classes:
+            raise ValueError(f"the model in {folder} was trained on other classes: {classes}")
+        return cls(cls.model_type.load(f"{folder}/model"), tuple(features), **description)
 
     @classmethod
     def vector(cls, features: Sequence[str]) -> Column:
@@ -119,7 +124,7 @@ class RiskForest(Classifier):
 
     @classmethod
     def fit(cls, train: Examples, **params) -> Self:
-        forest = RandomForestClassifier(weightCol="weight", **(cls.PARAMS | params))
+        forest = RandomForestClassifier(**_COLUMNS, **(cls.PARAMS | params))
         return cls(forest.fit(cls._training_frame(train, balanced_weights)), train.features)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -149,64 +154,80 @@ class AnomalyBooster(Classifier):
 
     @classmethod
     def fit(cls, train: Examples, **params) -> Self:
-        booster = GBTClassifier(weightCol="weight", **(cls.PARAMS | params))
+        booster = GBTClassifier(**_COLUMNS, **(cls.PARAMS | params))
         return cls(booster.fit(cls._training_frame(train, flood_weights)), train.features)
 
 
+@dataclass(frozen=True)
 class SequenceRegression(Classifier):
-    """Logistic regression that forecasts a flood in the record after a ``history``.
+    """Quadratic logistic regression that forecasts a flood in the record after a ``history``.
 
-    Each value enters both as it is and on a log scale. Rain and slope are strongly skewed, and a
-    degree matters more on a plain than on a mountain side.
+    A history of ``window`` steps is summed up by each feature's median, which describes the place
+    and shrugs off a faulty record, and by the latest state of the features that change quickly.
+    Their products let wet months weigh more on a plain than on a mountain side.
     """
 
     kind = "sequence"
-    model_type = LogisticRegressionModel
-    PENALTIES = (0.002, 0.02, 0.2)
+    model_type = PipelineModel
+    PENALTIES = (0.005, 0.05)
+    QUICK_FEATURES = ("avg_rainfall", "soil_moisture", "musim_encoded")
 
-    @property
-    def window(self) -> int:
-        """The number of steps in the histories that the model takes."""
-        return self.model.numFeatures // (2 * len(self.features))
+    window: int
 
     @classmethod
     def fit(cls, train: Examples, validation: Examples | None = None, **params) -> Self:
         """Fit with each ridge penalty, and keep the model that ranks ``validation`` best."""
         frame = cls._training_frame(train, flood_weights)
+        (window,) = train.rows.select(F.size("history")).first()
+        scale = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+        multiply = PolynomialExpansion(inputCol="scaled", outputCol="terms", degree=2)
+        expansion = Pipeline(stages=[scale, multiply]).fit(frame)
+
+        def fit_with(penalty: float) -> Self:
+            regression = LogisticRegression(featuresCol="terms", weightCol="weight", tol=1e-4)
+            regression.setParams(**({"regParam": penalty} | params))
+            stages = [*expansion.stages, regression.fit(expansion.transform(frame))]
+            return cls(PipelineModel(stages), train.features, window)
 
         def attempt(penalty: float) -> tuple[float, Self]:
-            regression = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4)
-            candidate = cls(regression.setParams(**params).fit(frame), train.features)
-            if validation is None:
-                return 0.0, candidate
-            return ranking_quality(candidate.score(validation.rows)).first().roc_auc or 0.0, candidate
-
-        penalties = cls.PENALTIES if validation is not None else cls.PENALTIES[:1]
-        attempts = map_concurrently(frame.sparkSession, attempt, penalties)
+            candidate = fit_with(penalty)
+            quality = ranking_quality(candidate.score(validation.rows)).first()
+            return quality.roc_auc or 0.0, candidate
+
+        if validation is None:
+            return fit_with(cls.PENALTIES[0])
+        attempts = map_concurrently(frame.sparkSession, attempt, cls.PENALTIES)
         return max(attempts, key=lambda attempted: attempted[0])[1]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score`` from the coefficients alone.
+        """Add ``score``, taking only the coefficients from the regression.
 
-        A freshly fitted model holds its training summary, and through it the session, which Spark
+        A freshly fitted one holds its training summary, and through it the session, which Spark
         cannot always send to tasks.
         """
-        coefficients = F.lit(self.model.coefficients.toArray())
-        terms = F.zip_with(_on_two_scales(), coefficients, lambda value, weight: value * weight)
-        log_odds = F.aggregate(terms, F.lit(self.model.intercept), lambda total, term: total + term)
-        return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        *expansion, regression = self.model.stages
+        vectors = rows.withColumn("features", self.vector(self.features))
+        weights = F.lit(regression.coefficients.toArray())
+        parts = F.zip_with(vector_to_array("terms"), weights, lambda term, weight: term * weight)
+        log_odds = F.aggregate(parts, F.lit(regression.intercept), lambda total, part: total + part)
+        score = (1 / (1 + F.exp(-log_odds))).alias("score")
+        return PipelineModel(expansion).transform(vectors).select(*rows.columns, score)
 
     @classmethod
     def vector(cls, features: Sequence[str]) -> Column:
-        return array_to_vector(_on_two_scales())
+        """The summary of a ``history``, on a log scale since rain and slope are strongly skewed."""
 
-    def description(self) -> dict:
-        return {**super().description(), "window": self.window}
+        def median(index: int) -> Column:
+            values = F.sort_array(F.transform("history", lambda step: step[index]))
+            return values[F.shiftright(F.size("history"), 1)]
 
+        last_step = F.element_at("history", -1)
+        latest = [last_step[features.index(name)] for name in cls.QUICK_FEATURES]
+        summary = [*map(median, range(len(features))), *latest]
+        return array_to_vector(F.array(*map(F.asinh, summary)))
 
-def _on_two_scales() -> Column:
-    values = F.flatten("history")
-    return F.concat(values, F.transform(values, lambda value: F.sign(value) * F.log1p(F.abs(value))))
+    def description(self) -> dict:
+        return {**super().description(), "window": self.window}
 
 
 def _task_count(spark: SparkSession, rows: int, fewest_rows_per_task: int) -> int:

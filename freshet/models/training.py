@@ -12,6 +12,7 @@ from freshet.evaluation import classes, scores
 from freshet.evaluation.folds import auc_by_fold, weighted_f1_by_fold
 from freshet.models.classifiers import AnomalyBooster, RiskForest, SequenceRegression
 from freshet.models.examples import Examples, NoExamples
+from freshet.models.explain import split_importance
 from freshet.models.sequences import WINDOW
 from freshet.models.store import ModelStore, StorableModel
 from freshet.operators.combine import constant_rows, union_all
@@ -81,15 +82,22 @@ def train_risk_model(examples: Examples, store: ModelStore, folds: int = 0, **pa
         "f1_macro": means.get("macro", {}).get("f1"),
         **dict(zip(("cv_mean", "cv_std"), spread)),
     }
-    reports = {"confusion_matrix": classes.confusion_counts(tested), "class_report": report}
-    return publish(store, model, split, metrics, reports)
+    reports = {
+        "confusion_matrix": classes.confusion_counts(tested),
+        "class_report": report,
+        "feature_importance": split_importance(store.spark, model),
+    }
+    return _publish(store, model, split, metrics, reports)
 
 
-def train_anomaly_model(examples: Examples, store: ModelStore, folds: int = 0, **params) -> Training:
+def train_anomaly_model(
+    examples: Examples, store: ModelStore, folds: int = 0, **params
+) -> Training:
     """Train and publish the anomaly booster; with ``folds``, cross-validate it at the same time."""
+    fit = partial(AnomalyBooster.fit, **params)
     split = hold_out(examples)
-    model, spread = _fit_and_validate(split, partial(AnomalyBooster.fit, **params), auc_by_fold, folds)
-    quality, counts = flood_model_quality(model, split)
+    model, spread = _fit_and_validate(split, fit, auc_by_fold, folds)
+    quality, reports = _test_flood_model(model, split)
     metrics = {
         "accuracy": quality["accuracy"],
         "f1": quality["f1"],
@@ -97,59 +105,64 @@ def train_anomaly_model(examples: Examples, store: ModelStore, folds: int = 0, *
         "avg_precision": quality["average_precision"],
         **dict(zip(("cv_auc_mean", "cv_auc_std"), spread)),
     }
-    reports = {
-        "roc_curve": scores.roc_points(counts),
-        "precision_recall_curve": scores.precision_recall_points(counts),
-    }
-    return publish(store, model, split, metrics, reports)
+    reports["feature_importance"] = split_importance(store.spark, model)
+    return _publish(store, model, split, metrics, reports)
 
 
 def train_sequence_model(examples: Examples, store: ModelStore) -> Training:
     """Train and publish the sequence model. Validation rows only choose among fitted models."""
     split = hold_out_sequences(examples)
     model = SequenceRegression.fit(side(split, TRAIN), side(split, VALIDATION))
-    return publish(store, model, split, sequence_metrics(model, split), {})
+    return publish_forecaster(store, model, split)
+
+
+def publish_forecaster(
+    store: ModelStore, model: StorableModel, split: Examples, **more_reports: DataFrame
+) -> Training:
+    """Test a fitted model of sequences, and publish it with its metrics and reports."""
+    quality, reports = _test_flood_model(model, split)
+    metrics = {"accuracy": quality["accuracy"], "f1": quality["f1"], "auc": quality["roc_auc"]}
+    return _publish(store, model, split, metrics, reports | more_reports)
+
+
+def cross_validate_risk_model(examples: Examples, folds: int = FOLDS, **params) -> CrossValidation:
+    """Score every example with a forest that never saw it, and each fold by weighted F1."""
+    return _cross_validate(examples, partial(RiskForest.fit, **params), _f1_by_fold, folds)
+
+
+def cross_validate_anomaly_model(examples: Examples, folds: int = FOLDS, **params) -> CrossValidation:
+    """Score every example with a booster that never saw it, and each fold by ROC AUC."""
+    return _cross_validate(examples, partial(AnomalyBooster.fit, **params), auc_by_fold, folds)
 
 
-def flood_model_quality(model: StorableModel, split: Examples) -> tuple[dict, DataFrame]:
-    """All measures of a flood model on the test side, and the counts behind its curves."""
+def _test_flood_model(model: StorableModel, split: Examples) -> tuple[dict, dict[str, DataFrame]]:
+    """All measures of a flood model on the test side, and the reports to store with it."""
     tested = materialize(model.score(side(split, TEST).rows).select(split.target, "score"))
-    counts = scores.threshold_counts(tested)
+    alarms, counts = scores.alarm_outcomes(tested), scores.threshold_counts(tested)
     outcomes, areas = run_concurrently(
-        tested.sparkSession, scores.alarm_outcomes(tested).first, scores.curve_areas(counts).first
+        tested.sparkSession, alarms.first, scores.curve_areas(counts).first
     )
-    return outcomes.asDict() | areas.asDict(), counts
-
-
-def sequence_metrics(model: StorableModel, split: Examples) -> Metrics:
-    """The test metrics that are stored with a sequence model."""
-    quality, _ = flood_model_quality(model, split)
-    return {"accuracy": quality["accuracy"], "f1": quality["f1"], "auc": quality["roc_auc"]}
+    reports = {
+        "alarm_outcomes": alarms,
+        "class_report": scores.alarm_class_scores(tested),
+        "roc_curve": scores.roc_points(counts),
+        "precision_recall_curve": scores.precision_recall_points(counts),
+    }
+    return outcomes.asDict() | areas.asDict(), reports
 
 
-def publish(
+def _publish(
     store: ModelStore,
     model: StorableModel,
     split: Examples,
     metrics: Metrics,
     reports: Mapping[str, DataFrame],
 ) -> Training:
-    """Store a tested model and log how it did."""
     store.publish(model, metrics, reports)
     log.info("%s model published with %s", model.kind, metrics)
     return Training(model, split, metrics)
 
 
-def cross_validate_risk_model(examples: Examples, folds: int = FOLDS, **params) -> CrossValidation:
-    """Score every example with a forest that never saw it, and each fold by weighted F1."""
-    return _cross_validate(examples, partial(RiskForest.fit, **params), _f1_by_fold, folds)
-
-
-def cross_validate_anomaly_model(examples: Examples, folds: int = FOLDS, **params) -> CrossValidation:
-    """Score every example with a booster that never saw it, and each fold by ROC AUC."""
-    return _cross_validate(examples, partial(AnomalyBooster.fit, **params), auc_by_fold, folds)
-
-
 def _cross_validate(examples: Examples, fit: Fit, judge: Judge, folds: int) -> CrossValidation:
     spark = examples.rows.sparkSession
     dealt = materialize(deal_folds(examples.rows, examples.ids, examples.target, folds))
