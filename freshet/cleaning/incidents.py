@@ -50,22 +50,31 @@ def publish_incidents(reports: DataFrame, snapshots: Snapshots, stamp: str) -> D
     return events
 
 
-@cache
-def _typed_columns() -> list[Column]:
-    return named(
-        {
-            "tanggal": parse_day_first(F.col("tanggal_kejadian")),
-            **standard_names("kejadian", "kabupaten", "provinsi"),
-            **{impact: parse_count(F.col(column)) for impact, column in IMPACTS.items()},
-        }
-    )
-
-
 def _first_reports(reports: DataFrame) -> DataFrame:
-    typed = reports.where(mentions_flood(F.col("kejadian"))).select("report_no", *_typed_columns())
-    return first_per_key(typed, EVENT_KEY, ["report_no"], reports=F.count("*"))
+    """Each day and place's first flood report. Only its key is cleaned before it has won."""
+    floods = reports.where(mentions_flood(F.col("kejadian")))
+    keyed = floods.select("report_no", *_key_columns(), "kejadian", *IMPACTS.values())
+    return first_per_key(keyed, EVENT_KEY, ["report_no"], reports=F.count("*"))
 
 
 def _as_events(first_reports: DataFrame) -> DataFrame:
-    dated = first_reports.where(F.col("tanggal").isNotNull()).drop("reports")
-    return dated.withColumns({**year_month_season("tanggal"), "terjadi_banjir": F.lit(True)})
+    return first_reports.where(F.col("tanggal").isNotNull()).select(*_event_columns())
+
+
+@cache
+def _key_columns() -> list[Column]:
+    date = parse_day_first(F.col("tanggal_kejadian"))
+    return named({"tanggal": date, **standard_names("kabupaten", "provinsi")})
+
+
+@cache
+def _event_columns() -> list[Column | str]:
+    impacts = {impact: parse_count(F.col(column)) for impact, column in IMPACTS.items()}
+    return [
+        "report_no",
+        "tanggal",
+        *named(standard_names("kejadian")),
+        "kabupaten",
+        "provinsi",
+        *named({**impacts, **year_month_season("tanggal"), "terjadi_banjir": True}),
+    ]

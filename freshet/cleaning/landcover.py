@@ -1,6 +1,6 @@
 """0/1 indicators for the commonest land-cover classes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.columns import as_rows
@@ -22,9 +22,12 @@ def with_indicators(records: DataFrame, names: dict[str, str]) -> DataFrame:
     labelled = records.withColumn("lc_column", F.coalesce(*matches, F.lit(None).cast("string")))
     # A class called 'Column' must not take the place of lc_column itself.
     columns = {name: f"{name}_" if name == "lc_column" else name for name in names.values()}
-    return labelled.withColumns(
-        {column: F.col("lc_column").eqNullSafe(name).cast("int") for name, column in columns.items()}
-    )
+    return labelled.withColumns({column: indicator(name) for name, column in columns.items()})
+
+
+def indicator(name: str) -> Column:
+    """1 for the records whose ``lc_column`` is ``name``, else 0."""
+    return F.col("lc_column").eqNullSafe(name).cast("int")
 
 
 def indicator_rows(environment: DataFrame) -> DataFrame:

@@ -13,22 +13,21 @@ WHITE_SPACE = (
 
 _MISSING = r"\A\p{IsWhite_Space}*+(?i:nan|none)?\p{IsWhite_Space}*+\z"
 _ALREADY_STANDARD = r"\A(?!Nan\z|None\z)[A-Z][a-z]*+(?:[ .'0-9-]++[A-Z][a-z]*+)*+\z"
-_PLAIN_WORDS = r"\A[A-Za-z ]*+\z"
-_RUNS = r"\p{L}++|\P{L}++"
+# A run of letters, or a symbol such as a Roman numeral that must keep its upper case.
+_WORD = r"\p{L}++|\p{IsUppercase}"
+_ADDED_MARKS = r"\A_|(?<= )_| (?!_)"
 
 
 def standard_name(name: Column) -> Column:
     """Trim ``name`` and capitalise each run of letters. Blank, 'nan' and 'None' give null.
 
-    Unlike ``initcap``, any non-letter starts a new word: "ma'ruve d.k. 2b" gives
-    "Ma'Ruve D.K. 2B". Splitting text into runs is slow, so the common spellings are recognised
-    first and take a cheaper route to the same result.
+    Unlike with ``initcap``, any non-letter starts a new word: "ma'ruve d.k. 2b" gives
+    "Ma'Ruve D.K. 2B". Most names need no change, so those are recognised first.
     """
     return (
         F.when(name.rlike(_ALREADY_STANDARD), name)
         .when(name.rlike(_MISSING), None)
-        .when(name.rlike(_PLAIN_WORDS), F.initcap(F.trim(name)))
-        .otherwise(_capitalise_runs(F.btrim(name, F.lit(WHITE_SPACE))))
+        .otherwise(_capitalise_words(F.btrim(name, F.lit(WHITE_SPACE))))
     )
 
 
@@ -47,10 +46,12 @@ def _standard_column(column: str) -> Column:
     return standard_name(F.col(column))
 
 
-def _capitalise_runs(text: Column) -> Column:
-    def capitalise(run: Column) -> Column:
-        word = F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
-        return F.when(run.rlike(r"\A\p{L}"), word).otherwise(run)
+def _capitalise_words(text: Column) -> Column:
+    """``initcap`` capitalises what follows a space, so let words, and only words, follow one.
 
-    runs = F.regexp_extract_all(text, F.lit(_RUNS), 0)
-    return F.array_join(F.transform(runs, capitalise), "")
+    Splitting the text and using ``transform`` would be plainer, but a higher-order function takes
+    its whole projection out of whole-stage code generation.
+    """
+    shielded = F.concat(F.lit("_"), F.replace(text, F.lit(" "), F.lit(" _")))
+    capitalised = F.initcap(F.regexp_replace(shielded, _WORD, " $0"))
+    return F.regexp_replace(capitalised, _ADDED_MARKS, "")

@@ -3,10 +3,12 @@
 import logging
 from datetime import date
 
+import pytest
+
 from freshet.cleaning import queries
 from freshet.cleaning.datasets import read_daily_weather, read_environment
 from freshet.cleaning.features import all_features, numeric_features
-from freshet.cleaning.weather import daily_weather
+from freshet.cleaning.weather import COUNTED_CONDITIONS, daily_weather
 from freshet.models.sequences import forecast_windows, labelled_windows
 from freshet.reports.queries import risk_distribution
 from freshet.sources.tables import read_table
@@ -44,9 +46,20 @@ def test_a_day_with_both_labels_gives_two_rows(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("rare", [0, COUNTED_CONDITIONS], ids=["counters", "mode"])
+def test_commonest_condition_is_the_same_by_either_route(spark, tmp_path, rare):
+    conditions = ["É", "É", "z", "z", "Z", None, None, None, *map(str, range(rare))]
+    readings = [reading(kondisi_cuaca=condition) for condition in conditions]
+    days = read_daily_weather(spark, write_tables(tmp_path, weather_readings=readings))
+    assert ("ObjectHashAggregate" in final_plan(days)) == bool(rare)
+    assert tuples(days.select("kondisi_cuaca")) == [("z",)]
+
+
 def test_lags_count_rows_and_rolling_means_skip_nulls(spark, tmp_path):
     months_and_rain = [(1, 1.0), (2, None), (7, 3.0), (None, 5.0)]
-    records = [record(-at, bulan=month, avg_rainfall=mm) for at, (month, mm) in enumerate(months_and_rain)]
+    records = [
+        record(-at, bulan=month, avg_rainfall=mm) for at, (month, mm) in enumerate(months_and_rain)
+    ]
     features = queries.feature_set(spark, write_tables(tmp_path, environment_monthly=records))
     assert_same_rows(
         features.select("bulan", "hujan_lag1", "rolling_avg_3", "risiko_index"),
@@ -66,7 +79,9 @@ def test_indicator_columns_survive_clashing_class_names(spark, tmp_path):
 
 def test_windows_need_seven_rows_and_fill_gaps_forward(spark, tmp_path):
     slopes = [None, 4.0, None, None, 5.0, 6.0, 7.0, 8.0]
-    records = [record(at, bulan=at, slope=slope, banjir=at // 8) for at, slope in enumerate(slopes, 1)]
+    records = [
+        record(at, bulan=at, slope=slope, banjir=at // 8) for at, slope in enumerate(slopes, 1)
+    ]
     records += [record(20 + at, bulan=at, name_3=None) for at in range(1, 8)]
     folder = write_tables(tmp_path, environment_monthly=records)
     features = numeric_features(read_environment(spark, folder))
@@ -85,4 +100,6 @@ def test_roll_up_and_sequences_each_shuffle_once(spark, small_dir):
 
 
 def test_a_report_scans_only_the_columns_it_uses(spark, small_dir):
-    assert "ReadSchema: struct<avg_rainfall:double>" in final_plan(risk_distribution(spark, small_dir))
+    assert "ReadSchema: struct<avg_rainfall:double>" in final_plan(
+        risk_distribution(spark, small_dir)
+    )

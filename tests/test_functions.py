@@ -40,7 +40,7 @@ def test_all_routes_of_standard_name_agree_with_its_definition(spark):
         return None if titled in ("", "Nan", "None") else titled
 
     draw = random.Random(1)
-    pieces = [*"aaNn Z.'-2é\t\xa0", "Nan", "Kota", "one"]
+    pieces = [*"aaNn Z.'-2é\t\xa0_$Ⅳⅳ", "Nan", "Kota", "one"]
     names = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3000)]
     once = evaluate(spark, text.standard_name, names, "string")
     assert once == [by_definition(name) for name in names]
@@ -99,7 +99,9 @@ def test_seasons_and_their_codes(spark):
 
 
 def test_monday_week_equals_strftime_around_new_year(spark):
-    days = [date(year, 1, 1) + timedelta(shift) for year in range(2018, 2030) for shift in range(-8, 8)]
+    days = [
+        date(year, 1, 1) + timedelta(shift) for year in range(2018, 2030) for shift in range(-8, 8)
+    ]
     check(spark, dates.monday_week, "date", [(day, int(day.strftime("%W"))) for day in days])
 
 
