@@ -2,24 +2,17 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-
-from freshet.cleaning.features import without_indicators
+from freshet import commands
+from freshet.domain import RISK_LEVELS, SEASON_CODES
+from freshet.models.recurrent_training import Schedule
 from freshet.operators.sampling import FOLDS
-from freshet.plans.audit import audit_drops
-from freshet.plans.early_warning import publish_warnings, score_facts
-from freshet.plans.export import CHECK_SUMS, export_reports, export_totals
-from freshet.plans.stages import STAGES, Outputs, run_stages
-from freshet.plans.train_all import TrainingOptions
+from freshet.plans.stages import STAGES, Outputs
+from freshet.plans.streams import STREAM_NAMES
 from freshet.session import session_builder
-from freshet.sources.extract import SourceFolder
-from freshet.sources.snapshots import new_stamp
 from freshet.sources.spreadsheet_files import READERS
-from freshet.warehouse.integrity import check_references
-from freshet.warehouse.schema import FACT_FLOOD, SCORES, TABLES
-from freshet.warehouse.view import VIEW_NAME, register_analysis_view
+from freshet.warehouse.view import VIEW_NAME
 
 log = logging.getLogger("freshet")
 
@@ -41,75 +34,56 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def run(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
-    """Clean the sources, load the warehouse, train the models and refresh the charts."""
-    sources = _sources(options, outputs) if options.sources else None
-    training = TrainingOptions(skip_sequence=options.skip_sequence, folds=options.folds)
-    return run_stages(sources, outputs, options.stage, options.skip_load, training, options.stamp)
-
-
-def audit(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
-    """Set aside the source rows that cleaning and loading drop, and count them by reason."""
-    return audit_drops(_sources(options, outputs), f"{outputs.root}/dropped", new_stamp())
-
-
-def export(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
-    """Write the newest flood events, features and daily weather as CSV reports."""
-    reports = {name: outputs.snapshots.read(name) for name in CHECK_SUMS}
-    reports["features"] = without_indicators(reports["features"])
-    export_reports(outputs.spark, reports, outputs.exports)
-    return export_totals(outputs.spark, outputs.exports).orderBy("report", "tahun")
-
-
-def warn(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
-    """Publish each sub-district's current warning from the stored models."""
-    features = outputs.snapshots.read("features")
-    return publish_warnings(features, outputs.models, outputs.warnings, new_stamp()).where("emergency")
-
-
-def score(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
-    """Write the stored models' scores into the warehouse's facts."""
-    score_facts(outputs.warehouse, outputs.snapshots.read("features"), outputs.models)
-    return outputs.warehouse.read(FACT_FLOOD).select("record_no", *SCORES).summary("count")
-
-
-def check(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
-    """Validate the warehouse's foreign keys."""
-    return check_references(outputs.warehouse).orderBy("child_table", "parent_table")
-
-
-def sql(options: argparse.Namespace, outputs: Outputs) -> DataFrame:
-    """Run a Spark SQL statement over the warehouse's tables and its analysis view."""
-    for spec in TABLES:
-        outputs.warehouse.read(spec).createOrReplaceTempView(spec.name)
-    register_analysis_view(outputs.warehouse)
-    return outputs.spark.sql(options.statement)
-
-
-def _sources(options: argparse.Namespace, outputs: Outputs) -> SourceFolder:
-    return SourceFolder(outputs.spark, options.sources, options.format, options.sheets)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("freshet", description="Flood-hazard analytics on Spark.")
     choices = parser.add_subparsers(required=True)
-    commands = {}
-    for command in (run, audit, export, warn, score, check, sql):
-        own = choices.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+
+    def declare(command: Callable) -> Callable:
+        purpose = command.__doc__
+        own = choices.add_parser(command.__name__, help=purpose, description=purpose)
         own.set_defaults(command=command)
         own.add_argument("--output", required=True, help="shared folder that holds all outputs")
         own.add_argument("--show", type=int, default=50, help="rows of the report to print")
-        commands[command] = own
-    for command in (run, audit):
-        add = commands[command].add_argument
-        add("--sources", required=command is audit, help="folder of source files")
-        add("--format", choices=("parquet", "csv"), default="parquet", help="format of the sources")
-        add("--sheets", choices=READERS, help="take the reports from spreadsheets in this format")
-    add = commands[run].add_argument
+        return own.add_argument
+
+    add = declare(commands.run)
+    _add_source_options(add, required=False)
     add("--stage", choices=STAGES, default="all")
+    add("--stamp", help="yyyyMMdd_HHmm of an interrupted run to resume")
     add("--skip-load", action="store_true", help="leave the warehouse alone")
     add("--skip-sequence", action="store_true", help="don't train the sequence model")
+    add("--recurrent", action="store_const", const=Schedule(), help="forecast with the network")
+    add("--explain", action="store_true", help="store explanations of the anomaly model")
     add("--folds", type=int, default=FOLDS, help="cross-validation folds; 0 for none")
-    add("--stamp", help="yyyyMMdd_HHmm of an interrupted run to resume")
-    commands[sql].add_argument("statement", help=f"for example: SELECT count(*) FROM {VIEW_NAME}")
+
+    _add_source_options(declare(commands.audit), required=True)
+
+    for command in (commands.charts, commands.figures):
+        add = declare(command)
+        add("--years", type=int, nargs=2, metavar=("FROM", "TO"), help="both ends count")
+        add("--provinces", nargs="+", default=(), metavar="NAME")
+
+    add = declare(commands.detail)
+    add("--district")
+    add("--season", choices=SEASON_CODES)
+    add("--risk", choices=RISK_LEVELS)
+    add("--flooded", action=argparse.BooleanOptionalAction)
+    add("--summary", action="store_true", help="give totals instead of records")
+
+    for command in (commands.export, commands.compare, commands.warn, commands.forecast):
+        declare(command)
+    declare(commands.score)("--deliveries", help="Parquet files of scores made elsewhere")
+    declare(commands.check)
+    declare(commands.sql)("statement", help=f"for example: SELECT count(*) FROM {VIEW_NAME}")
+
+    add = declare(commands.stream)
+    add("job", choices=STREAM_NAMES)
+    add("--inbox", required=True, help="folder in which Parquet deliveries appear")
+    add("--every", metavar="INTERVAL", help="keep running and look this often, such as '1 minute'")
     return parser
+
+
+def _add_source_options(add: Callable, required: bool) -> None:
+    add("--sources", required=required, help="folder of source files")
+    add("--format", choices=("parquet", "csv"), default="parquet", help="format of the sources")
+    add("--sheets", choices=READERS, help="take the reports from spreadsheets in this format")

@@ -61,7 +61,9 @@ def threshold_counts(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     counts = from_highest.running_totals(
         tally, {"true_pos": F.col("floods"), "false_pos": F.col("others")}
     )
-    return counts.withColumnsRenamed({"true_pos_total": "positives", "false_pos_total": "negatives"})
+    return counts.withColumnsRenamed(
+        {"true_pos_total": "positives", "false_pos_total": "negatives"}
+    )
 
 
 def roc_points(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -126,7 +128,8 @@ def estimated_auc(scored: DataFrame, keys: Sequence[str], points: int = 1000) ->
     """
     ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / points}D' for step in range(points))})")
     sketches = _usable(scored, keys).groupBy(*keys, "flooded").agg(
-        F.count("*").alias("cases"), F.percentile_approx("score", ranks, 10 * points).alias("scores")
+        F.count("*").alias("cases"),
+        F.percentile_approx("score", ranks, 10 * points).alias("scores"),
     )
     flooded = F.col("flooded")
     # With a RANGE frame, 'up to here' includes ties. Going up and going down counts them twice.

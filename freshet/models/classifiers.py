@@ -28,8 +28,6 @@ from freshet.sources import files
 from freshet.sources.workspace import checkpointed
 
 _MOST_ROWS_PER_TASK = 1_000_000
-# Every output column of a Spark ML model costs a call per row, and only the probability is needed.
-_COLUMNS = {"weightCol": "weight", "rawPredictionCol": "", "predictionCol": ""}
 
 
 @dataclass(frozen=True)
@@ -124,8 +122,9 @@ class RiskForest(Classifier):
 
     @classmethod
     def fit(cls, train: Examples, **params) -> Self:
-        forest = RandomForestClassifier(**_COLUMNS, **(cls.PARAMS | params))
-        return cls(forest.fit(cls._training_frame(train, balanced_weights)), train.features)
+        forest = RandomForestClassifier(weightCol="weight", **(cls.PARAMS | params))
+        fitted = forest.fit(cls._training_frame(train, balanced_weights))
+        return cls(_giving_only_probability(fitted), train.features)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest level as ``prediksi_risiko``, and ``prob_<level>`` for each level."""
@@ -154,8 +153,9 @@ class AnomalyBooster(Classifier):
 
     @classmethod
     def fit(cls, train: Examples, **params) -> Self:
-        booster = GBTClassifier(**_COLUMNS, **(cls.PARAMS | params))
-        return cls(booster.fit(cls._training_frame(train, flood_weights)), train.features)
+        booster = GBTClassifier(weightCol="weight", **(cls.PARAMS | params))
+        fitted = booster.fit(cls._training_frame(train, flood_weights))
+        return cls(_giving_only_probability(fitted), train.features)
 
 
 @dataclass(frozen=True)
@@ -230,6 +230,10 @@ class SequenceRegression(Classifier):
         return {**super().description(), "window": self.window}
 
 
+def _giving_only_probability(model: Model) -> Model:
+    return model.setRawPredictionCol("").setPredictionCol("")
+
+
 def _task_count(spark: SparkSession, rows: int, fewest_rows_per_task: int) -> int:
     cores = spark.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(rows / fewest_rows_per_task))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from freshet.cleaning import weather
 from freshet.cleaning.environment import MEASURE_RANGES
 from freshet.cleaning.features import RAIN_FEATURES
+from freshet.cleaning.landcover import indicator
 from freshet.domain import RISK_LEVELS
 from freshet.functions.columns import all_present
 from freshet.functions.levels import risk_ordinal
 from freshet.models.sequences import STEP_FEATURES, labelled_windows
 from freshet.operators.combine import constant_rows
+from freshet.operators.sampling import fixed_sample
 from freshet.session import map_concurrently
 
 # The features of each model, in the order in which it sees them.
@@ -74,6 +76,10 @@ class Examples:
         """The examples that meet a condition."""
         return self.with_rows(self.rows.where(condition))
 
+    def sample(self, size: int) -> "Examples":
+        """A repeatable random choice of ``size`` examples, or all if there are fewer."""
+        return self.with_rows(fixed_sample(self.rows, self.ids, size))
+
     def class_sizes(self) -> dict[object, int]:
         """The number of examples of each class that occurs. A target has at most four."""
         return dict(self.rows.groupBy(self.target).count().collect())
@@ -81,14 +87,16 @@ class Examples:
 
 def with_risk_features(features: DataFrame) -> DataFrame:
     """The rows of a feature table that the risk model can score, with its land-cover columns."""
-    indicators = {name: F.col("lc_column").eqNullSafe(name).cast("int") for name in LANDCOVER_FEATURES}
+    indicators = {name: indicator(name) for name in LANDCOVER_FEATURES}
     return features.withColumns(indicators).where(all_present(RISK_FEATURES))
 
 
 def risk_examples(features: DataFrame) -> Examples:
     """Complete records with their risk level, also coded from 0 as ``class_index``."""
     class_index = risk_ordinal(F.col("status_risiko")).alias("class_index")
-    rows = with_risk_features(features).select("record_no", *RISK_FEATURES, "status_risiko", class_index)
+    rows = with_risk_features(features).select(
+        "record_no", *RISK_FEATURES, "status_risiko", class_index
+    )
     return Examples(rows, RISK_FEATURES, target="status_risiko")
 
 
@@ -148,7 +156,9 @@ def class_balance(features: DataFrame) -> DataFrame:
         examples_of, classes, weigh = tasks[task]
         sizes = examples_of(features).class_sizes()
         total, weights = sum(sizes.values()), weigh(sizes)
-        counted = [(name, sizes.get(value, 0), weights.get(value)) for name, value in classes.items()]
+        counted = [
+            (name, sizes.get(value, 0), weights.get(value)) for name, value in classes.items()
+        ]
         return [
             (task, name, size, 100 * size / total if total else None, weight)
             for name, size, weight in counted

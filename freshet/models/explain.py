@@ -95,7 +95,9 @@ def shapley_contributions(model: AnomalyBooster, leaves: Leaves, records: Exampl
             F.inline(F.arrays_zip("feature", "feature_value", "contribution")),
         )
     )
-    sizes = explained.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
+    sizes = explained.groupBy("feature").agg(
+        F.avg(F.abs("contribution")).alias("mean_abs_contribution")
+    )
     ranking = top_ranked(sizes, "mean_abs_contribution", "feature", len(model.features))
     ranked = explained.join(F.broadcast(ranking), "feature")
     return ranked.select(*explained.columns, "mean_abs_contribution", "rank_no")

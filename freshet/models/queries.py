@@ -10,7 +10,7 @@ from freshet.cleaning.features import all_features, numeric_features
 from freshet.domain import ALARM_THRESHOLD
 from freshet.functions.columns import all_present
 from freshet.models import examples, explain, scoring, training
-from freshet.models.classifiers import AnomalyBooster, RiskForest, SequenceRegression
+from freshet.models.classifiers import AnomalyBooster, RiskForest
 from freshet.models.examples import Examples
 from freshet.models.recurrent_training import train_recurrent_model
 from freshet.models.store import ModelStore
@@ -66,7 +66,8 @@ def stable_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences split into train, validation and test sets with equal shares of floods."""
     labels = _sequence_examples(spark, data_dir).rows.select("record_no", "label_banjir")
-    return sampling.stratified_split(labels, ["record_no"], "label_banjir", *training.SEQUENCE_SHARES)
+    shares = training.SEQUENCE_SHARES
+    return sampling.stratified_split(labels, ["record_no"], "label_banjir", *shares)
 
 
 def risk_forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,9 @@ def anomaly_batch_score(
 def anomaly_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold anomaly scores from five boosters, with each fold's ROC AUC."""
     validation = training.cross_validate_anomaly_model(_anomaly_examples(spark, data_dir))
-    return _fold_report(validation, "label_banjir", F.col("score").alias("skor_anomali"), "fold_auc")
+    return _fold_report(
+        validation, "label_banjir", F.col("score").alias("skor_anomali"), "fold_auc"
+    )
 
 
 def sequence_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +137,7 @@ def sequence_batch_score(
     """Train and save the sequence model, load it, and forecast after every seven records."""
     store, features = new_store(spark), _features(spark, data_dir)
     training.train_sequence_model(examples.sequence_examples(features), store)
-    return scoring.flood_forecasts(store.load(SequenceRegression), features, threshold)
+    return scoring.flood_forecasts(scoring.load_forecaster(store), features, threshold)
 
 
 def recurrent_network_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +146,15 @@ def recurrent_network_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_examples(trained, "prob_banjir", trained.metrics["auc"])
 
 
+def recurrent_batch_score(
+    spark: SparkSession, data_dir: str, threshold: float = ALARM_THRESHOLD
+) -> DataFrame:
+    """Train and save the recurrent network, load it, and forecast after every seven records."""
+    store, features = new_store(spark), _features(spark, data_dir)
+    train_recurrent_model(examples.sequence_examples(features), store)
+    return scoring.flood_forecasts(scoring.load_forecaster(store), features, threshold)
+
+
 def sequence_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the recurrent network and return its stored losses and AUCs, epoch by epoch."""
     store = new_store(spark)
@@ -174,8 +186,7 @@ def anomaly_shapley_values(
     """Train the booster and explain a sample of its test scores by exact Shapley values."""
     store = new_store(spark)
     trained = training.train_anomaly_model(_anomaly_examples(spark, data_dir), store)
-    test = training.side(trained.examples, sampling.TEST)
-    sample = test.with_rows(sampling.fixed_sample(test.rows, test.ids, records))
+    sample = training.side(trained.examples, sampling.TEST).sample(records)
     leaves = explain.stored_leaves(store, trained.model)
     return explain.shapley_contributions(trained.model, leaves, sample)
 

@@ -1,7 +1,7 @@
 """Trained models on shared storage, each with its metric file and test reports."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import ClassVar, Protocol, Self, TypeVar
 
@@ -48,11 +48,19 @@ class ModelStore:
     ) -> None:
         """Make ``model`` the current one of its kind, once it and all its papers are stored."""
         with self._revisions(model.kind).publish() as folder:
-            writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in reports.items()]
-            run_concurrently(self.spark, partial(model.save, self.spark, folder), *writes)
+            save = partial(model.save, self.spark, folder)
+            run_concurrently(self.spark, save, *_report_writes(reports, folder))
             metric_file = json.dumps({**model.description(), **metrics}, indent=2, allow_nan=False)
             files.write_text(self.spark, f"{folder}/metrics.json", metric_file)
 
+    def add_reports(self, kind: str, reports: Mapping[str, DataFrame]) -> None:
+        """Store further reports with the current model of a kind."""
+        run_concurrently(self.spark, *_report_writes(reports, self.folder(kind)))
+
+    def has(self, kind: str) -> bool:
+        """Whether a model of a kind has been published."""
+        return self._revisions(kind).exists()
+
     def folder(self, kind: str) -> str:
         """Where the current model of a kind is."""
         return self._revisions(kind).current()
@@ -80,3 +88,7 @@ class ModelStore:
 
     def _revisions(self, kind: str) -> Revisions:
         return Revisions(self.spark, f"{self.root}/{kind}")
+
+
+def _report_writes(reports: Mapping[str, DataFrame], folder: str) -> list[Callable[[], None]]:
+    return [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in reports.items()]

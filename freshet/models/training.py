@@ -48,9 +48,13 @@ class CrossValidation:
     std: float | None
 
 
-def hold_out(examples: Examples, test_share: float = 0.2, validation_share: float = 0.0) -> Examples:
+def hold_out(
+    examples: Examples, test_share: float = 0.2, validation_share: float = 0.0
+) -> Examples:
     """Store the examples with a stratified ``split``, so that they are computed only once."""
-    rows = stratified_split(examples.rows, examples.ids, examples.target, test_share, validation_share)
+    rows = stratified_split(
+        examples.rows, examples.ids, examples.target, test_share, validation_share
+    )
     return examples.with_rows(materialize(rows))
 
 
@@ -130,7 +134,9 @@ def cross_validate_risk_model(examples: Examples, folds: int = FOLDS, **params)
     return _cross_validate(examples, partial(RiskForest.fit, **params), _f1_by_fold, folds)
 
 
-def cross_validate_anomaly_model(examples: Examples, folds: int = FOLDS, **params) -> CrossValidation:
+def cross_validate_anomaly_model(
+    examples: Examples, folds: int = FOLDS, **params
+) -> CrossValidation:
     """Score every example with a booster that never saw it, and each fold by ROC AUC."""
     return _cross_validate(examples, partial(AnomalyBooster.fit, **params), auc_by_fold, folds)
 
@@ -196,7 +202,9 @@ def _fit_and_validate(
             return ()
         return validation.mean, validation.std
 
-    return tuple(run_concurrently(split.rows.sparkSession, partial(fit, side(split, TRAIN)), spread))
+    return tuple(
+        run_concurrently(split.rows.sparkSession, partial(fit, side(split, TRAIN)), spread)
+    )
 
 
 def _as_predictions(scored: DataFrame) -> DataFrame:

@@ -29,7 +29,9 @@ def lookup(
     return join_with_equal_nulls(rows, table, on, how)
 
 
-def join_with_equal_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def join_with_equal_nulls(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str
+) -> DataFrame:
     """An inner or left join on equally named columns in which null matches null."""
     aliases = {key: f"_right_{key}" for key in on}
     matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))

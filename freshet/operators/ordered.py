@@ -57,7 +57,7 @@ class OrderedGroups:
         return bool(self._cuts)
 
     def running_totals(self, rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-        """Add each non-null measure's running sum as ``<name>``, its group's as ``<name>_total``."""
+        """Add each non-null measure's sum so far as ``<name>``, and in all as ``<name>_total``."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         within = {name: F.sum(value).over(so_far) for name, value in measures.items()}

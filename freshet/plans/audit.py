@@ -53,7 +53,9 @@ def audit_drops(sources: SourceFolder, folder: str, stamp: str) -> DataFrame:
         return [(name, *step) for step in _funnel(seen.get, reasons)]
 
     funnels = map_concurrently(sources.spark, set_aside, judged)
-    return constant_rows(sources.spark, [step for steps in funnels for step in steps], _FUNNEL_SCHEMA)
+    return constant_rows(
+        sources.spark, [step for steps in funnels for step in steps], _FUNNEL_SCHEMA
+    )
 
 
 def _judge_reports(reports: DataFrame, events: DataFrame) -> tuple[DataFrame, Sequence[str]]:

@@ -8,7 +8,7 @@ from freshet.cleaning.duckdb_sql import (
     READING_TIME,
     clean_readings,
 )
-from freshet.warehouse.duckdb_sql import FACTS, TABLE_COUNTS
+from freshet.warehouse.duckdb_sql import DISTRICT_LOCATIONS, FACTS, TABLE_COUNTS
 
 # Per source: its rows, then those that are left after each check.
 _SURVIVORS = {
@@ -58,8 +58,9 @@ _WITH_DATASETS = f"""
 WITH incidents AS ({FLOOD_EVENTS}), features AS ({CLEAN_ENVIRONMENT}), weather AS ({DAILY_WEATHER})
 """
 _PLOTTABLE = "elevation IS NOT NULL AND avg_rainfall IS NOT NULL AND kabupaten IS NOT NULL"
+_BOXES = "count(DISTINCT label_banjir) FILTER (avg_rainfall >= 0)"
 
-CHART_SIZES = _WITH_DATASETS + " UNION ALL ".join(
+_CHART_SIZES = " UNION ALL ".join(
     f"""SELECT '{chart}' AS chart, '{dataset}' AS dataset, count(*) AS source_rows,
                if(count(*) = 0, 0, {size})::BIGINT AS row_count
         FROM {dataset}"""
@@ -67,13 +68,28 @@ CHART_SIZES = _WITH_DATASETS + " UNION ALL ".join(
         ("top_flood_provinces", "incidents", "least(15, count(DISTINCT provinsi))"),
         ("yearly_flood_trend", "incidents", "count(DISTINCT tahun)"),
         ("risk_distribution", "features", "4"),
-        ("rain_box_by_flood", "features", "count(DISTINCT label_banjir) FILTER (avg_rainfall >= 0)"),
+        ("rain_box_by_flood", "features", _BOXES),
         ("feature_correlation", "features", "81"),
         ("elevation_rain_sample", "features", f"least(3000, count(*) FILTER ({_PLOTTABLE}))"),
         ("daily_weather_series", "weather", "count(DISTINCT tanggal)"),
     )
 )
 
+CHART_SIZES = _WITH_DATASETS + _CHART_SIZES
+
+_SELECTED = """
+    tahun BETWEEN 2021 AND 2023 AND provinsi IN ('D.K. Jelvara', 'Tarumbe Barat', 'Selavi Barat')
+"""
+FILTERED_CHART_SIZES = f"""
+WITH incidents AS (SELECT * FROM ({FLOOD_EVENTS}) WHERE {_SELECTED}),
+weather AS (SELECT * FROM ({DAILY_WEATHER}) WHERE {_SELECTED}),
+features AS (
+    SELECT records.*
+    FROM ({CLEAN_ENVIRONMENT}) records JOIN ({DISTRICT_LOCATIONS}) USING (kabupaten)
+    WHERE {_SELECTED})
+{_CHART_SIZES}
+"""
+
 EXPORT_TOTALS = _WITH_DATASETS + " UNION ALL ".join(
     f"""SELECT '{report}' AS report, tahun, count(*) AS row_count,
                count(DISTINCT {district}) AS districts, sum({measure})::DOUBLE AS measure_total

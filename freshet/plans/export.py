@@ -12,7 +12,9 @@ from freshet.sources.csv_files import read_csv, write_csv
 from freshet.sources.store import Revisions, published_schema
 
 # Each report and the column whose yearly total serves as its check sum.
-CHECK_SUMS = {"incidents": "rumah_terendam", "features": "avg_rainfall", "weather": "curah_hujan_mm"}
+CHECK_SUMS = {
+    "incidents": "rumah_terendam", "features": "avg_rainfall", "weather": "curah_hujan_mm"
+}
 
 
 def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> None:

@@ -17,6 +17,8 @@ from freshet.plans.export import export_reports, export_totals
 from freshet.plans.stages import Outputs
 from freshet.plans.train_all import train_models
 from freshet.plans.transform import run_transform, transform_report
+from freshet.reports.filters import GlobalFilter
+from freshet.reports.queries import PRESET_FILTERS
 from freshet.session import run_concurrently
 from freshet.sources.extract import SourceFolder
 from freshet.sources.snapshots import new_stamp
@@ -29,7 +31,8 @@ from freshet.warehouse.view import register_analysis_view
 
 def transform_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the sources, publish the four snapshots, and describe each as read back."""
-    sources, snapshots, stamp = SourceFolder(spark, data_dir), _outputs(spark).snapshots, new_stamp()
+    sources = SourceFolder(spark, data_dir)
+    snapshots, stamp = _outputs(spark).snapshots, new_stamp()
     run_transform(sources, snapshots, stamp)
     return transform_report(sources, snapshots, stamp)
 
@@ -61,9 +64,16 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the snapshots, then the data of all seven charts from those alone."""
+    return filtered_dashboard_refresh(spark, data_dir, GlobalFilter())
+
+
+def filtered_dashboard_refresh(
+    spark: SparkSession, data_dir: str, choice: GlobalFilter = PRESET_FILTERS["selection"]
+) -> DataFrame:
+    """Publish the snapshots, then all seven charts for a range of years and some provinces."""
     outputs = _outputs(spark)
     run_transform(SourceFolder(spark, data_dir), outputs.snapshots, new_stamp())
-    return refresh_dashboard(outputs.snapshots, outputs.charts)
+    return refresh_dashboard(outputs.snapshots, outputs.charts, choice)
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,15 @@ def investigation_rows(records: DataFrame, choice: DetailFilter) -> DataFrame:
     )
 
 
+def investigation_summary(rows: DataFrame) -> DataFrame:
+    """The figures shown above :func:`investigation_rows`: records, mean rain and districts."""
+    return rows.agg(
+        F.count("*").alias("records"),
+        F.avg("avg_rainfall").alias("mean_rain"),
+        F.count_distinct("kabupaten").alias("districts"),
+    )
+
+
 def summaries_for_all_filters(records: DataFrame) -> DataFrame:
     """Records, mean rain and districts for each combination of filters; null means 'not set'.
 

@@ -50,6 +50,12 @@ FROM (SELECT *, mm BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS insi
 GROUP BY status, q1, median_rain, q3
 """
 
+RAIN_OUTLIERS = f"""
+SELECT record_no, kabupaten, kecamatan, tanggal, status, avg_rainfall
+FROM ({CLEAN_ENVIRONMENT}) JOIN ({RAIN_BOXES}) ON (status = 'Banjir') = label_banjir
+WHERE avg_rainfall NOT BETWEEN lower_whisker AND upper_whisker
+"""
+
 _CORRELATED = (
     "avg_rainfall, max_rainfall, avg_temperature, elevation, ndvi, slope, soil_moisture, "
     "rolling_avg_7, risiko_index"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freshet.domain import CRITICAL
 from freshet.functions.columns import named
+from freshet.functions.levels import risk_level
 from freshet.operators.combine import constant_rows, union_all
 from freshet.reports.filters import GlobalFilter
 from freshet.sources.workspace import materialize
@@ -35,6 +36,18 @@ def key_figures(
     return passing.groupBy("filter_name").agg(*named(figures))
 
 
+def headline(incidents: DataFrame, facts: DataFrame, choice: GlobalFilter) -> DataFrame:
+    """One filter's key figures with its warning badge: the mean rain and its risk level."""
+    mean_rain = facts.where(choice.passes()).agg(F.avg("avg_rainfall")).scalar()
+    rain = F.col("mean_rain")
+    return (
+        key_figures(incidents, facts, {"choice": choice})
+        .drop("filter_name")
+        .withColumn("mean_rain", mean_rain)
+        .withColumn("status_risiko", F.when(rain.isNotNull(), risk_level(rain)))
+    )
+
+
 def rankings_for_all_year_ranges(incidents: DataFrame) -> DataFrame:
     """The province ranking for every range between two years that have events.
 

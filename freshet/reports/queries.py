@@ -46,6 +46,11 @@ def rain_box_by_flood(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.rain_boxes(read_environment(spark, data_dir))
 
 
+def rain_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose rain lies beyond the whiskers of their box plot."""
+    return charts.rain_outliers(read_environment(spark, data_dir))
+
+
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of nine numeric features."""
     return charts.feature_correlations(numeric_features(read_environment(spark, data_dir)))

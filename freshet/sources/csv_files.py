@@ -41,6 +41,8 @@ def read_csv_by_header(
     headers = spark.read.options(**_DIALECT, **_READING).csv(path).columns
     names = [aliases.get(header.lower(), header.lower()) for header in headers]
     types = {field.name: field.dataType for field in declared}
-    fields = [StructField(head, types.get(name, StringType())) for head, name in zip(headers, names)]
+    fields = [
+        StructField(head, types.get(name, StringType())) for head, name in zip(headers, names)
+    ]
     rows = read_csv(spark, path, StructType(fields)).toDF(*names)
     return rows.select(*[name for name in declared.names if name in names])

@@ -30,6 +30,10 @@ SCHEMAS = {
         prediksi_lstm double, skor_anomali double
     """,
     "holdout_scores": "case_id bigint, model_name string, fold int, label_banjir int, score double",
-    "holdout_classes": "case_id bigint, model_name string, fold int, actual string, predicted string",
-    "model_meta_files": "file_id bigint, model_kind string, saved_at timestamp_ntz, meta_json string",
+    "holdout_classes": """
+        case_id bigint, model_name string, fold int, actual string, predicted string
+    """,
+    "model_meta_files": """
+        file_id bigint, model_kind string, saved_at timestamp_ntz, meta_json string
+    """,
 }

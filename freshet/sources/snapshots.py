@@ -36,7 +36,9 @@ class Snapshots:
         """The stamp that sorts last, whenever it was written. No data is opened to find it."""
         stamps = self.stamps(dataset)
         if not stamps:
-            raise NothingStored(f"no snapshot of '{dataset}' in {self.root}; run the etl stage first")
+            raise NothingStored(
+                f"no snapshot of '{dataset}' in {self.root}; run the etl stage first"
+            )
         return stamps[-1]
 
     def read(self, dataset: str, stamp: str | None = None) -> DataFrame:

@@ -44,6 +44,10 @@ class Revisions:
         yield folder
         files.write_text(self.spark, f"{folder}/{_MARKER}", schema.json() if schema else "")
 
+    def exists(self) -> bool:
+        """Whether any revision has been published."""
+        return bool(self._published())
+
     def current(self) -> str:
         """The folder of the newest published revision."""
         published = self._published()

@@ -12,9 +12,8 @@ from freshet.streaming.tables import BatchLog, KeyedTable
 
 _LEVEL_COUNTS = {f"{level.lower()}_count": level for level in ALERT_SCORE_LIMITS}
 _SCORE_SCHEMA = "record_no bigint, skor_anomali double"
-_BOARD_SCHEMA = ", ".join(
-    ["kabupaten string", *[f"{n} bigint" for n in ("scored_records", *_LEVEL_COUNTS)], "max_score double"]
-)
+_COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in ("scored_records", *_LEVEL_COUNTS))
+_BOARD_SCHEMA = f"kabupaten string, {_COUNTS_SCHEMA}, max_score double"
 
 
 class AlertBoardStream(StreamJob):

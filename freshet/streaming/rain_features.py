@@ -16,7 +16,7 @@ _FEATURE_SCHEMA = ", ".join([_RECORD_SCHEMA, *[f"{name} double" for name in RAIN
 
 
 class RainFeatureStream(StreamJob):
-    """Puts each record in its place in its series and upserts it with the rows that look back at it.
+    """Places each record in its series, and upserts it with the rows that look back at it.
 
     A late month can land anywhere, so whole series must be kept. They are in a table rather than
     in per-key state, where one very long series would have to fit in a task.

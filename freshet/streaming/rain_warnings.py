@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.cleaning.weather import DECIMALS, VILLAGE, clean_readings, reading_time, usable_readings
+from freshet.cleaning.weather import (
+    DECIMALS,
+    VILLAGE,
+    clean_readings,
+    reading_time,
+    usable_readings,
+)
 from freshet.domain import RISK_RAIN_LIMITS
 from freshet.functions.columns import as_rows
 from freshet.functions.numbers import finite, round_half_even
@@ -41,7 +47,9 @@ class RainWarningStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._wet = BatchLog(spark, f"{folder}/wet_readings", _READING_SCHEMA, _of_open_days)
-        self._log = KeyedTable(spark, f"{folder}/log", _LOG_SCHEMA, [*_VILLAGE_DAY, "status_risiko"])
+        self._log = KeyedTable(
+            spark, f"{folder}/log", _LOG_SCHEMA, [*_VILLAGE_DAY, "status_risiko"]
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         deadline = reading_time() + F.expr(f"INTERVAL {STALE_AFTER_HOURS} HOURS")
@@ -74,7 +82,9 @@ def _warnings_due_to(batch_id: int, readings: DataFrame) -> DataFrame:
         .agg(F.sum("curah_hujan_mm").alias("rain"), F.count_if("is_new").alias("new"))
     )
     in_order = OrderedGroups(clean_readings(readings), _VILLAGE_DAY, ["received_at"])
-    totals = in_order.running_totals(arrivals, {"rain_so_far": F.col("rain"), "new_so_far": F.col("new")})
+    totals = in_order.running_totals(
+        arrivals, {"rain_so_far": F.col("rain"), "new_so_far": F.col("new")}
+    )
     past_limit = totals.select(
         *VILLAGE,
         "tanggal",

@@ -23,7 +23,7 @@ class Field:
     width: int | None = None
 
     def stored_from(self, source: str) -> str:
-        """SQL for ``source`` as it is stored: typed, finite, cut to width, and defaulted if null."""
+        """SQL for ``source`` as stored: typed, finite, cut to width, and defaulted if null."""
         value = f"CAST({source} AS {self.data_type})"
         if self.data_type == "double":
             value = f"if(abs({value}) < double('inf'), {value}, NULL)"

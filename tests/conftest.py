@@ -4,12 +4,14 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from freshet.operators.ordered import BLOCK_ROWS_SETTING
+from freshet.plans.stages import Outputs, run_stages
 from freshet.session import session_builder
+from freshet.sources.extract import SourceFolder
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
+from tests.support import QUICK, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +53,13 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def finished(spark, small_dir, tmp_path_factory) -> tuple[Outputs, list[Row]]:
+    """The outputs of a whole run with small ensembles, and its listing."""
+    outputs = Outputs(spark, str(tmp_path_factory.mktemp("outputs")))
+    return outputs, run_stages(SourceFolder(spark, small_dir), outputs, training=QUICK).collect()
+
+
 @pytest.fixture
 def tiny_blocks(spark) -> Iterator[None]:
     """Treat groups of a few dozen rows as too large for one task."""

@@ -11,7 +11,9 @@ from freshet.sources.sheets import SHEET_HEADERS
 
 _MISSING_NAMES = [None, "", " \t", "nan", "NONE\xa0"]
 _PROVINCES = ["D.K. Jelvara", "Tarumbe Barat", "Élora-Timur", "Zuwa"]
-_DISTRICTS = ["Kota Jelvara Raya", "Ma'Ruve 2B", 'Dua, "Tiga"', "Hulu\nHilir", "Ångso", "Panjang" * 30]
+_DISTRICTS = [
+    "Kota Jelvara Raya", "Ma'Ruve 2B", 'Dua, "Tiga"', "Hulu\nHilir", "Ångso", "Panjang" * 30
+]
 _SUBDISTRICTS = ["Satu", "Dua  Dua", "Ⅳ Koto", "Wéda"]
 _COVERS = ["Built-up", "Built up", "Tree cover", "Cropland", "Unknown", "Column", "Rawa " * 20]
 _BROKEN_NUMBERS = [None, math.nan, math.inf, -math.inf, -9999.0, -0.0, 6200.0]

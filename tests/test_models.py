@@ -61,6 +61,7 @@ def test_forest_metrics_describe_its_held_out_predictions(forest, store):
     assert stored_metrics(store, "forest") == pytest.approx(forest.metrics | {"accuracy": accuracy})
     assert store.report("forest", "confusion_matrix").agg(F.sum("cases")).first()[0] == len(tested)
     assert store.report("forest", "class_report").count() == 6
+    assert store.report("forest", "feature_importance").count() == 21
 
 
 def test_loaded_forest_matches_columns_by_name_and_labels_its_probabilities(forest, store):
@@ -88,6 +89,7 @@ def test_booster_auc_is_that_of_its_held_out_scores(booster, store):
     assert auc > 0.8
     assert stored_metrics(store, "booster") == pytest.approx(booster.metrics | {"auc_roc": auc})
     assert store.report("booster", "roc_curve").agg(F.max("tpr")).first()[0] == 1
+    assert sum(store.report("booster", "alarm_outcomes").first()[:4]) == tested.count()
 
 
 def test_fit_does_not_depend_on_the_layout_of_its_rows(booster):
@@ -158,11 +160,17 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(booster, store):
 
 def test_learning_curve_follows_the_model_tree_by_tree(booster, store):
     leaves = explain.stored_leaves(store, booster.model)
-    curve = explain.learning_curve(booster.model, leaves, booster.examples).orderBy("round_no").collect()
-    test = tuples(side(booster.examples, "test").rows.select("label_banjir", *booster.model.features))
+    curve = sorted(explain.learning_curve(booster.model, leaves, booster.examples).collect())
+    test = tuples(
+        side(booster.examples, "test").rows.select("label_banjir", *booster.model.features)
+    )
     first_tree = booster.model.model.trees[0]
-    first_auc = pairwise_auc((label, first_tree.predict(Vectors.dense(row))) for label, *row in test)
-    assert [(row.round_no, row.test_rows) for row in curve] == [(n + 1, len(test)) for n in range(ROUNDS)]
+    first_auc = pairwise_auc(
+        (label, first_tree.predict(Vectors.dense(row))) for label, *row in test
+    )
+    assert [(row.round_no, row.test_rows) for row in curve] == [
+        (n + 1, len(test)) for n in range(ROUNDS)
+    ]
     assert curve[0].test_auc == pytest.approx(first_auc, abs=0.0012)
     assert curve[-1].test_auc == pytest.approx(booster.metrics["auc_roc"], abs=0.0012)
     assert curve[-1].train_auc > curve[0].train_auc
@@ -176,7 +184,9 @@ def test_cross_validation_scores_agree_with_the_out_of_fold_predictions(features
     folds = [rows for _, rows in predictions.groupby("fold")]
     aucs = [pairwise_auc(zip(rows.label_banjir, rows.score)) for rows in folds]
     assert [rows.fold_score.iloc[0] for rows in folds] == pytest.approx(aucs)
-    assert (len(aucs), validation.mean, validation.std) == pytest.approx((5, np.mean(aucs), np.std(aucs)))
+    assert (len(aucs), validation.mean, validation.std) == pytest.approx(
+        (5, np.mean(aucs), np.std(aucs))
+    )
 
 
 def test_cross_validation_cannot_memorise_random_labels(features):
@@ -189,7 +199,9 @@ def test_cross_validation_cannot_memorise_random_labels(features):
 def test_sequence_model_forecasts_the_next_record(spark, medium_dir):
     trained = queries.sequence_model_train(spark, medium_dir).toPandas()
     test = trained[trained.split == "test"]
-    assert pairwise_auc(zip(test.label_banjir, test.prob_banjir)) == pytest.approx(test.test_auc.max())
+    assert pairwise_auc(zip(test.label_banjir, test.prob_banjir)) == pytest.approx(
+        test.test_auc.max()
+    )
     assert test.test_auc.min() > 0.7
 
     forecasts = queries.sequence_batch_score(spark, medium_dir, threshold=0.80005).toPandas()

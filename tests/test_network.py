@@ -9,7 +9,7 @@ from freshet.models.examples import sequence_examples
 from freshet.models.network import Network
 from freshet.models.recurrent import RecurrentModel
 from freshet.models.recurrent_training import Epoch, Schedule, train_recurrent_model
-from freshet.models.scoring import flood_forecasts
+from freshet.models.scoring import flood_forecasts, load_forecaster
 from freshet.models.store import ModelStore
 from freshet.models.training import side
 from tests.support import pairwise_auc, tuples
@@ -54,13 +54,15 @@ def test_best_epoch_is_published_and_forecasts_after_loading(spark, medium_dir,
     store = ModelStore(spark, str(tmp_path))
     features = numeric_features(read_environment(spark, medium_dir))
     trained = train_recurrent_model(sequence_examples(features), store, Schedule(max_epochs=4))
-    history = store.report("recurrent", "history").orderBy("epoch_no").collect()
+    history = store.report("sequence", "history").orderBy("epoch_no").collect()
     (best,) = [epoch for epoch in history if epoch.is_best]
     assert [epoch.epoch_no for epoch in history] == [1, 2, 3, 4]
     assert best.val_auc == max(epoch.val_auc for epoch in history) > 0.6
 
-    model = store.load(RecurrentModel)
-    scored = tuples(model.score(side(trained.examples, "validation").rows).select("label_banjir", "score"))
+    model = load_forecaster(store)
+    assert isinstance(model, RecurrentModel)
+    validation = side(trained.examples, "validation").rows
+    scored = tuples(model.score(validation).select("label_banjir", "score"))
     assert pairwise_auc(scored) == pytest.approx(best.val_auc)
     losses = [-np.log(score if flooded else 1 - score) for flooded, score in scored]
     assert np.mean(losses) == pytest.approx(best.val_loss)

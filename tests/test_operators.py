@@ -25,13 +25,17 @@ def examples(spark):
 
 
 def test_first_row_wins_whole_and_null_keys_are_equal(spark):
-    rows = frame(spark, [(None, 2, "x"), (None, 1, None), (None, None, "y")], "k int, n int, v string")
+    rows = frame(
+        spark, [(None, 2, "x"), (None, 1, None), (None, None, "y")], "k int, n int, v string"
+    )
     firsts = first_per_key(rows, ["k"], nulls_last("n"), rivals=F.count("*"))
     assert tuples(firsts) == [(None, 1, None, 3)]
 
 
 def test_commonest_ignores_nulls_and_takes_the_smallest_on_ties(spark):
-    rows = frame(spark, [(1, value) for value in ["b", "b", "a", "a", None, None, None]], "k int, v string")
+    rows = frame(
+        spark, [(1, value) for value in ["b", "b", "a", "a", None, None, None]], "k int, v string"
+    )
     assert tuples(commonest(rows, ["k"], "v")) == [(1, "a")]
 
 
@@ -81,7 +85,10 @@ def test_exact_quantiles_equal_numpy(spark, tiny_blocks):
     records = [(key, value) for key, values in groups.items() for value in [*values, None]]
     fractions = {"min": 0.0, "q1": 0.25, "q3": 0.75, "max": 1.0}
     found = exact_quantiles(frame(spark, records, "k string, v double"), ["k"], "v", fractions)
-    expected = [(key, *np.quantile(values, list(fractions.values())).tolist()) for key, values in groups.items()]
+    expected = [
+        (key, *np.quantile(values, list(fractions.values())).tolist())
+        for key, values in groups.items()
+    ]
     assert_same_rows(found, expected)
 
 

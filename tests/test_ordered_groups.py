@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from freshet.operators.ordered import OrderedGroups
-from tests.support import assert_same_rows, frame, tuples
+from freshet.operators.ordered import BLOCK_ROWS_SETTING, OrderedGroups
+from tests.support import assert_same_rows, final_plan, frame, settings, tuples
 
 KEYS = ["left", "right"]
 
@@ -78,6 +78,28 @@ def test_neighbours_on_both_sides(rows, groups):
     assert_same_rows(found, tuples(rows.withColumns(columns(plain_window()))))
 
 
+def test_neighbours_are_exact_when_the_cuts_come_from_a_thin_sample(spark):
+    def columns(window):
+        return {"earlier": F.lag("id", 32).over(window), "later": F.lead("id", 5).over(window)}
+
+    rows = spark.range(20_000).selectExpr(
+        "id",
+        "if(id % 3 = 0, NULL, id % 7) AS left",
+        "'x' AS right",
+        "timestamp_micros(id * 7919 % 20011) AS step",
+    )
+    with settings(spark, {BLOCK_ROWS_SETTING: "1500"}):
+        groups = OrderedGroups(rows, KEYS, ["step"])
+    assert groups.is_split
+    found = groups.with_neighbours(rows, columns, back=32, ahead=5)
+    assert_same_rows(found, tuples(rows.withColumns(columns(plain_window()))))
+
+
+def test_blocks_with_their_neighbours_take_one_shuffle(rows, groups):
+    lagged = groups.with_neighbours(rows, lambda window: {"lag": F.lag("step").over(window)}, 1)
+    assert final_plan(lagged).count("Exchange") == 1
+
+
 def test_reaching_further_than_a_block_is_refused(rows, groups):
     with pytest.raises(ValueError, match="at most 32 rows"):
         groups.with_neighbours(rows, lambda window: {}, back=33)

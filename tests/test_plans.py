@@ -1,39 +1,35 @@
-"""The end-to-end jobs and the command line. Ensembles are kept small to keep the fits short."""
+"""The end-to-end jobs. Ensembles are kept small to keep the fits short."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from freshet.cleaning.duckdb_sql import CLEAN_ENVIRONMENT
-from freshet.cli import main
-from freshet.models.duckdb_sql import LABELLED_WINDOWS, RISK_EXAMPLES
+from freshet.models.duckdb_sql import RISK_EXAMPLES
+from freshet.models.recurrent import RecurrentModel
+from freshet.models.recurrent_training import Schedule
+from freshet.models.scoring import load_forecaster
 from freshet.plans import queries, train_all
 from freshet.plans.audit import audit_drops
 from freshet.plans.dashboard import read_chart, refresh_dashboard
-from freshet.plans.early_warning import publish_warnings
+from freshet.plans.early_warning import publish_warnings, score_facts
 from freshet.plans.export import export_reports, read_export
 from freshet.plans.stages import Outputs, run_stages
 from freshet.plans.train_all import TrainingOptions, train_models
 from freshet.plans.transform import newest_weather_totals, run_transform
+from freshet.reports.filters import GlobalFilter
 from freshet.sources.extract import SourceFolder
 from freshet.sources.store import NothingStored, Table
-from freshet.warehouse.duckdb_sql import FACTS, TABLE_COUNTS
-from freshet.warehouse.schema import FACT_FLOOD
+from freshet.warehouse.duckdb_sql import TABLE_COUNTS
+from freshet.warehouse.schema import FACT_FLOOD, SCORES
 from tests.rows import reading, record, report
-from tests.support import assert_same_rows, run_sql, tuples, write_tables
+from tests.support import QUICK, assert_same_rows, run_sql, tuples, write_tables
 
-QUICK = TrainingOptions(folds=2, forest={"numTrees": 10, "maxDepth": 6}, booster={"maxIter": 2})
 STAMP = "20240101_0000"
 
 
-@pytest.fixture(scope="module")
-def finished(spark, small_dir, tmp_path_factory):
-    """The outputs of a whole run, and its listing."""
-    outputs = Outputs(spark, str(tmp_path_factory.mktemp("outputs")))
-    return outputs, run_stages(SourceFolder(spark, small_dir), outputs, training=QUICK).collect()
-
-
 @pytest.fixture
 def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "out"))
@@ -46,7 +42,8 @@ def transform(outputs, folder, stamp=STAMP, **tables):
 
 def test_whole_run_lists_every_output(finished, small_dir):
     _, listing = finished
-    assert Counter(row.stage for row in listing) == {"transform": 4, "load": 8, "ml": 3, "dashboard": 7}
+    stages = Counter(row.stage for row in listing)
+    assert stages == {"transform": 4, "load": 8, "ml": 3, "dashboard": 7}
     loaded = {row.output_name: row.row_count for row in listing if row.stage == "load"}
     assert loaded == {name: rows for name, rows, _ in tuples(run_sql(TABLE_COUNTS, small_dir))}
     assert all((row.accuracy is not None) == (row.stage == "ml") for row in listing)
@@ -76,30 +73,6 @@ def test_warnings_cover_each_subdistricts_latest_complete_record(finished, small
     assert outputs.warnings.read("risk_counts").count() == 4
 
 
-def test_facts_are_scored_by_each_model_that_has_them_as_examples(finished, small_dir):
-    outputs, _ = finished
-    assert main(["score", "--output", outputs.root]) == 0
-    facts = outputs.warehouse.read(FACT_FLOOD)
-    for score, examples in (("prediksi_rf", RISK_EXAMPLES), ("prediksi_lstm", LABELLED_WINDOWS)):
-        expected = f"SELECT record_no FROM ({FACTS}) SEMI JOIN ({examples}) USING (record_no)"
-        scored = facts.dropna(subset=score).select("record_no")
-        assert_same_rows(scored, tuples(run_sql(expected, small_dir)))
-    assert facts.where("is_anomali").count() == facts.where("skor_anomali >= 0.5").count() > 0
-
-
-def test_sql_command_sees_the_tables_and_the_view(finished, capsys):
-    outputs, _ = finished
-    statement = "SELECT count(*) = (SELECT count(*) FROM fact_flood) AS whole FROM v_analisis_banjir"
-    assert main(["sql", statement, "--output", outputs.root]) == 0
-    assert "true" in capsys.readouterr().out
-
-
-def test_missing_sources_fail_the_command_before_any_write(spark, tmp_path, caplog):
-    assert main(["run", "--sources", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
-    assert "environment_monthly.parquet" in caplog.text and "weather_readings.parquet" in caplog.text
-    assert not (tmp_path / "out").exists()
-
-
 def test_switches_skip_the_load_and_empty_models(spark, empty_dir, outputs):
     options = TrainingOptions(skip_sequence=True)
     listing = run_stages(SourceFolder(spark, empty_dir), outputs, skip_load=True, training=options)
@@ -118,7 +91,9 @@ def test_a_failing_sequence_model_does_not_stop_the_others(outputs, tmp_path, mo
         raise MemoryError
 
     monkeypatch.setattr(train_all, "train_sequence_model", fail)
-    transform(outputs, tmp_path / "in", environment_monthly=[record(n, banjir=1) for n in range(60)])
+    transform(
+        outputs, tmp_path / "in", environment_monthly=[record(n, banjir=1) for n in range(60)]
+    )
     statuses = train_models(outputs.snapshots, outputs.models, QUICK)
     assert_same_rows(
         statuses.select("model_kind", "status", "examples", "accuracy", "auc"),
@@ -130,10 +105,43 @@ def test_a_failing_sequence_model_does_not_stop_the_others(outputs, tmp_path, mo
     )
 
 
+def test_options_choose_the_network_and_store_explanations(outputs, tmp_path):
+    records = [record(n, avg_rainfall=n % 4 * 40.0, banjir=n % 4 // 3) for n in range(80)]
+    transform(outputs, tmp_path / "in", environment_monthly=records)
+    options = replace(QUICK, folds=0, recurrent=Schedule(max_epochs=1), explain=True)
+    statuses = train_models(outputs.snapshots, outputs.models, options)
+    assert tuples(statuses.select("status").distinct()) == [("trained",)]
+    assert isinstance(load_forecaster(outputs.models), RecurrentModel)
+    sizes = {"permutation_importance": 12, "shapley_values": 16 * 12, "learning_curve": 2}
+    assert {name: outputs.models.report("booster", name).count() for name in sizes} == sizes
+
+
+def test_the_forest_alone_scores_when_the_other_models_cannot(spark, outputs, tmp_path):
+    measured = {"kelembapan_persen": 80.0, "kecepatan_angin_kmh": 5.0}
+    folder = write_tables(
+        tmp_path / "in",
+        environment_monthly=[record(n) for n in range(10)],
+        weather_readings=[reading(latitude=float(n), **measured) for n in range(20)],
+    )
+    options = replace(QUICK, folds=0, skip_sequence=True)
+    for stage in ("etl", "ml"):
+        run_stages(SourceFolder(spark, folder), outputs, stage, training=options)
+    assert outputs.models.has("booster")
+
+    features = outputs.snapshots.read("features")
+    score_facts(outputs.warehouse, features, outputs.models)
+    facts = outputs.warehouse.read(FACT_FLOOD)
+    assert tuples(facts.select(*SCORES)) == [("sedang", None, None)] * 10
+    alerts = publish_warnings(features, outputs.models, outputs.warnings, STAMP)
+    assert tuples(alerts.select("prediksi_risiko", "level_alert")) == [("sedang", None)]
+
+
 def test_snapshots_are_described_as_read_back(spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        incident_reports=[report(1), report(2), report(3, kabupaten=None, tanggal_kejadian="1/2/2020")],
+        incident_reports=[
+            report(1), report(2), report(3, kabupaten=None, tanggal_kejadian="1/2/2020")
+        ],
         environment_monthly=[record(1, bulan=13)],
     )
     described = queries.transform_snapshots(spark, folder)
@@ -159,6 +167,22 @@ def test_refresh_replaces_charts_from_the_newest_snapshot(spark, outputs, tmp_pa
     assert tuples(newest_weather_totals(outputs.snapshots)) == [(date(2024, 1, 1), stamp, 1, 4.0)]
 
 
+def test_filters_reach_every_chart_and_an_emptied_chart_is_withdrawn(spark, outputs, tmp_path):
+    reports = [report(1), report(2, provinsi="Timur", kabupaten="Hilir")]
+    records = [record(1), record(2, name_2="Hilir"), record(3, name_2="Hilir", tahun=2020)]
+    tables = {"incident_reports": reports, "environment_monthly": records}
+    transform(outputs, tmp_path / "in", weather_readings=[reading()], **tables)
+    for choice in (GlobalFilter(), GlobalFilter((2023, 2024), (" TIMUR",))):
+        refresh_dashboard(outputs.snapshots, outputs.charts, choice)
+
+    def shown(chart, column):
+        return tuples(read_chart(spark, outputs.charts, chart).select(column))
+
+    assert shown("top_flood_provinces", "provinsi") == [("Timur",)]
+    assert shown("elevation_rain_sample", "record_no") == [(2,)]
+    assert shown("daily_weather_series", "tanggal") == []
+
+
 def test_an_export_replaces_the_one_before(spark, outputs):
     for size in (5, 2):
         export_reports(spark, {"incidents": spark.range(size)}, outputs.exports)

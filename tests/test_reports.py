@@ -36,7 +36,8 @@ def test_detail_filters_are_each_optional(spark, tmp_path):
         DetailFilter(district="nan"): set(),
     }
     for choice, expected in passing.items():
-        assert {row.record_no for row in queries.detail_table(spark, folder, choice).collect()} == expected
+        shown = queries.detail_table(spark, folder, choice).collect()
+        assert {row.record_no for row in shown} == expected
 
 
 def test_key_figures_are_zero_when_nothing_passes(spark, tmp_path):
@@ -55,7 +56,9 @@ def test_scatter_sample_resembles_the_eligible_records(spark, medium_dir):
     records = run_sql(duckdb_sql.CLEAN_ENVIRONMENT, medium_dir).to_pandas()
     eligible = records.dropna(subset=["kabupaten", "elevation", "avg_rainfall"])
     assert sample.record_no.nunique() == len(sample.merge(eligible)) == 3000
-    assert (sample.status == "Banjir").mean() == pytest.approx(eligible.label_banjir.mean(), abs=0.04)
+    assert (sample.status == "Banjir").mean() == pytest.approx(
+        eligible.label_banjir.mean(), abs=0.04
+    )
     assert (sample.record_no < eligible.record_no.median()).mean() == pytest.approx(0.5, abs=0.04)
 
 
@@ -65,7 +68,9 @@ def test_district_medians_are_within_their_rank_error(spark, medium_dir):
     assert {row.kabupaten: row.records for row in profiles} == records.size().to_dict()
     for row in profiles:
         for measure in ("elevation", "slope", "ndvi", "soil_moisture"):
-            assert_rank_is_near(row[measure], records.get_group(row.kabupaten)[measure].dropna(), 0.5)
+            assert_rank_is_near(
+                row[measure], records.get_group(row.kabupaten)[measure].dropna(), 0.5
+            )
 
 
 def test_rain_quartiles_are_within_their_rank_error(spark, odd_dir):
@@ -74,7 +79,9 @@ def test_rain_quartiles_are_within_their_rank_error(spark, odd_dir):
         rain[day["provinsi"], day["label_banjir"]].append(day["curah_hujan_mm"])
     for row in queries.approx_rain_quartiles(spark, odd_dir).collect():
         values = rain.pop((row.provinsi, row.label_banjir))
-        assert (row.daily_rows, row.min_rain, row.max_rain) == (len(values), min(values), max(values))
+        assert (row.daily_rows, row.min_rain, row.max_rain) == (
+            len(values), min(values), max(values)
+        )
         for estimate, fraction in ((row.q1, 0.25), (row.median_rain, 0.5), (row.q3, 0.75)):
             assert_rank_is_near(estimate, values, fraction)
     assert not rain
@@ -92,7 +99,9 @@ def test_few_places_are_counted_exactly(request, spark, tables):
         WHERE list_count(village) = 4
         GROUP BY ROLLUP (month_start)
     """
-    assert_same_rows(queries.approx_distinct_places(spark, data_dir), tuples(run_sql(exact, data_dir)))
+    assert_same_rows(
+        queries.approx_distinct_places(spark, data_dir), tuples(run_sql(exact, data_dir))
+    )
 
 
 def test_many_places_are_counted_within_five_percent(spark):

@@ -92,7 +92,9 @@ def test_each_sheet_is_read_by_its_own_header(spark):
         2: [["Rekap"], ["Provinsi", "Kabupaten"], ["P", ""], []],
         3: [["Rekap"], ["Kejadian"]],
     }
-    lines = [(sheet, 10 * at, cells) for sheet, rows in sheets.items() for at, cells in enumerate(rows)]
+    lines = [
+        (sheet, 10 * at, cells) for sheet, rows in sheets.items() for at, cells in enumerate(rows)
+    ]
     reports = flood_reports_in_sheets(frame(spark, reversed(lines), "incident_sheets"))
     assert_same_rows(
         reports.select("sheet_id", "line_no", "kejadian", "kabupaten", "provinsi"),

@@ -26,7 +26,8 @@ def test_a_write_that_stops_before_publishing_is_invisible(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     table.write(spark.range(1), "a")
     for part in ("a", "b"):
-        with pytest.raises(InterruptedError), Revisions(spark, f"{tmp_path}/{part}").publish() as folder:
+        revisions = Revisions(spark, f"{tmp_path}/{part}")
+        with pytest.raises(InterruptedError), revisions.publish() as folder:
             spark.range(7).write.parquet(folder)
             raise InterruptedError
     assert table.parts() == ["a"]

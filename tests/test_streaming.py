@@ -69,7 +69,9 @@ def test_disorder_and_a_replayed_batch_leave_no_trace(
         feed.deliver(rows[100:-5], doomed)
 
     result = feed.deliver(rows[-5:])
-    assert_matches_sql(result.toArrow(), f"SELECT {', '.join(result.columns)} FROM ({sql})", odd_dir)
+    assert_matches_sql(
+        result.toArrow(), f"SELECT {', '.join(result.columns)} FROM ({sql})", odd_dir
+    )
 
 
 def test_rain_warnings_are_raised_once_at_the_crossing(spark, tmp_path):
@@ -108,7 +110,9 @@ def test_a_replaced_score_leaves_the_alert_board(spark, tmp_path):
     def board_after(*scores):
         return feed.deliver([delivery(*origin, skor_anomali=score) for *origin, score in scores])
 
-    first = board_after((1, 1, 5, 0.9), (2, 2, 5, 0.3), (3, 3, 5, 0.0), (4, 4, 5, 1.0), (5, 9, 5, 1.0))
+    first = board_after(
+        (1, 1, 5, 0.9), (2, 2, 5, 0.3), (3, 3, 5, 0.0), (4, 4, 5, 1.0), (5, 9, 5, 1.0)
+    )
     assert_same_rows(first, [("Hulu", 2, 1, 0, 0, 1, 0.9), ("Hilir", 1, 0, 0, 0, 0, 0.0)])
     second = board_after((6, 1, 5, 0.5), (7, 1, 4, 0.99), (8, 1, 9, 1.5))
     assert_same_rows(second, [("Hulu", 2, 1, 1, 0, 0, 0.5), ("Hilir", 1, 0, 0, 0, 0, 0.0)])

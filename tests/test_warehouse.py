@@ -26,8 +26,12 @@ from tests.support import assert_same_rows, frame, tuples, write_tables
 JANUARY, FEBRUARY = "20240131_0000", "20240229_0000"
 PLACE_SCHEMA = "provinsi string, kabupaten string, kecamatan string"
 SOURCES = {
-    "incident_reports": [report(1, meninggal="2"), report(2, tanggal_kejadian="9/1/2024", meninggal="1")],
-    "environment_monthly": [record(1), record(2, bulan=2), record(3, bulan=13), record(4, name_2="X")],
+    "incident_reports": [
+        report(1, meninggal="2"), report(2, tanggal_kejadian="9/1/2024", meninggal="1")
+    ],
+    "environment_monthly": [
+        record(1), record(2, bulan=2), record(3, bulan=13), record(4, name_2="X")
+    ],
     "weather_readings": [reading(suhu_celcius=None, kondisi_cuaca="Terik")],
 }
 
@@ -126,7 +130,9 @@ def test_absent_tables_are_flagged_and_changed_declarations_refused(warehouse):
 
 def test_reference_check_finds_orphans(spark, warehouse):
     warehouse.insert(schema.DIM_LOCATION, frame(spark, [(1,), (2,)], "id_lokasi bigint"))
-    warehouse.insert(schema.DIM_WEATHER, frame(spark, [(1,), (9,), (9,), (None,)], "id_lokasi bigint"))
+    warehouse.insert(
+        schema.DIM_WEATHER, frame(spark, [(1,), (9,), (9,), (None,)], "id_lokasi bigint")
+    )
     findings = check_references(warehouse).where(F.col("child_table") == "dim_weather")
     assert tuples(findings) == [("dim_weather", "dim_location", 4, 1, 2, 1, 1)]
 
@@ -145,7 +151,9 @@ def test_register_is_matched_in_any_spelling_and_never_changed(spark, warehouse)
 
 def test_weather_places_fall_back_to_district_then_province(spark):
     stored = [(1, "A", "B", "C"), (5, "A", "B"), (2, "a", "b"), (3, "A"), (4, "nan")]
-    places = [("a", "b", "c"), ("A", "B", "X"), ("A", "X", "C"), ("X", "B", "C"), (None, None, None)]
+    places = [
+        ("a", "b", "c"), ("A", "B", "X"), ("A", "X", "C"), ("X", "B", "C"), (None, None, None)
+    ]
     resolved = resolve_weather_places(
         frame(spark, places, PLACE_SCHEMA).withColumnRenamed("kabupaten", "kota_kabupaten"),
         frame(spark, stored, "location_register"),
