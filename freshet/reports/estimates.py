@@ -11,7 +11,7 @@ from freshet.reports.charts import QUARTILES
 
 # A quantile's rank is off by at most 1 / accuracy of its group, whatever the group's size.
 QUANTILE_ACCURACY = 1000
-# 2**14 registers give distinct counts a standard error below 1%.
+# Distinct counts are exact up to 2**14, and beyond that have a standard error below 1%.
 SKETCH_BITS = 14
 
 
@@ -36,7 +36,8 @@ def daily_rain_quartiles(daily: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
 def reporting_places(usable: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """About how many fully named districts and villages sent usable readings, and flooded, monthly.
 
-    The row with a null ``month_start`` covers all months; it merges the monthly sketches.
+    The row with a null ``month_start`` covers all months; it merges the monthly sketches. These
+    are theta sketches, whose estimates, unlike HyperLogLog's, don't depend on the order of rows.
     """
     village = F.xxhash64(*VILLAGE)
     counted = {
@@ -44,7 +45,7 @@ def reporting_places(usable: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
         "villages": village,
         "flooded_villages": F.when(F.col("label_banjir"), village),
     }
-    sketches = {name: F.hll_sketch_agg(place, bits) for name, place in counted.items()}
+    sketches = {name: F.theta_sketch_agg(place, bits) for name, place in counted.items()}
     by_month = usable.withColumn("month_start", F.trunc("tanggal", "month"))
     monthly = (
         count_readings(by_month, ["month_start", *VILLAGE, "label_banjir"])
@@ -54,7 +55,7 @@ def reporting_places(usable: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     )
     overall = monthly.agg(
         F.zeroifnull(F.sum("readings")).alias("readings"),
-        *named({name: F.hll_union_agg(name) for name in sketches}),
+        *named({name: F.theta_union_agg(name) for name in sketches}),
     )
-    estimates = {name: F.hll_sketch_estimate(name) for name in sketches}
+    estimates = {name: F.theta_sketch_estimate(name) for name in sketches}
     return union_all([monthly, overall]).withColumns(estimates)

@@ -15,7 +15,15 @@ from freshet.reports import estimates, queries
 from freshet.reports.filters import DetailFilter, GlobalFilter
 from freshet.sources.store import Table
 from tests.rows import record, report
-from tests.support import assert_same_rows, frame, pairwise_auc, run_sql, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    pairwise_auc,
+    run_sql,
+    settings,
+    tuples,
+    write_tables,
+)
 
 
 def assert_rank_is_near(estimate, values, fraction):
@@ -115,6 +123,10 @@ def test_many_places_are_counted_within_five_percent(spark):
     )
     overall = estimates.reporting_places(readings).where(F.isnull("month_start")).first()
     assert overall[1:] == pytest.approx((120_000, 20_000, 60_000, 30_000), rel=0.05)
+    shouted = readings.withColumn("kelurahan_desa", F.upper("kelurahan_desa")).union(readings)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        again = estimates.reporting_places(shouted).where(F.isnull("month_start")).first()
+    assert again[2:] == overall[2:]
 
 
 def test_auc_is_exact_and_its_estimate_holds_for_bunched_scores(spark, tiny_blocks):
