@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freshet.cleaning.environment import SUBDISTRICT, clean_environment
 from freshet.cleaning.features import RAIN_DEPTH, RAIN_FEATURES, rain_features, subdistrict_series
 from freshet.sources.extract import ENVIRONMENT, needed_columns
+from freshet.sources.workspace import checkpointed
 from freshet.streaming.job import StreamJob
 from freshet.streaming.tables import BatchLog, KeyedTable
 
@@ -37,7 +38,7 @@ class RainFeatureStream(StreamJob):
             return {**rain_features(series), "is_revised": newest_input == batch_id}
 
         self._records.append(batch, batch_id)
-        records = self._records.groups_touched_by(batch_id, SUBDISTRICT)
+        records = checkpointed(self._records.groups_touched_by(batch_id, SUBDISTRICT))
         computed = subdistrict_series(records).with_neighbours(records, columns, back=RAIN_DEPTH)
         self._features.upsert(computed.where("is_revised").drop("is_revised", "batch_id"), batch_id)
 

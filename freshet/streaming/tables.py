@@ -1,4 +1,4 @@
-"""Tables that micro-batches write to at a cost proportional to the rows that change."""
+"""Tables to which each micro-batch writes only the rows that change."""
 
 from collections.abc import Callable, Sequence
 

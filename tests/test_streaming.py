@@ -19,7 +19,7 @@ from freshet.streaming.tables import BatchLog, KeyedTable
 from freshet.streaming.weather import DailyWeatherStream
 from freshet.warehouse.duckdb_sql import MONTHLY_IMPACTS
 from tests.odd_tables import odd_tables
-from tests.rows import delivery, reading
+from tests.rows import delivery, reading, report
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, tuples
 
 
@@ -74,6 +74,14 @@ def test_disorder_and_a_replayed_batch_leave_no_trace(
     )
 
 
+def test_a_late_first_report_replaces_its_follow_up(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "incident_reports", MonthlyImpactStream)
+    assert feed.deliver([report(9, kejadian="Gempa")]).isEmpty()
+    feed.deliver([report(5, meninggal="7"), report(6, tanggal_kejadian="6/1/2024", meninggal="1")])
+    totals = feed.deliver([report(2, meninggal="3")])
+    assert tuples(totals.select("flood_events", "korban_meninggal")) == [(2, 4)]
+
+
 def test_rain_warnings_are_raised_once_at_the_crossing(spark, tmp_path):
     feed = Feed(spark, tmp_path, "weather_readings", RainWarningStream)
     early = reading("2024-01-01 03:00:00", curah_hujan_mm=50.0)
