@@ -74,7 +74,10 @@ def _parser() -> argparse.ArgumentParser:
         declare(command)
     declare(commands.score)("--deliveries", help="Parquet files of scores made elsewhere")
     declare(commands.check)
-    declare(commands.sql)("statement", help=f"for example: SELECT count(*) FROM {VIEW_NAME}")
+
+    add = declare(commands.sql)
+    add("statement", help=f"for example: SELECT count(*) FROM {VIEW_NAME}")
+    add("--stamp", help="yyyyMMdd_HHmm of the only load that the view is to show")
 
     add = declare(commands.stream)
     add("job", choices=STREAM_NAMES)

@@ -24,9 +24,9 @@ from freshet.streaming.job import read_inbox
 from freshet.warehouse.dimensions import seen_places
 from freshet.warehouse.facts import located_records
 from freshet.warehouse.integrity import check_references
-from freshet.warehouse.schema import FACT_FLOOD, SCORES, TABLES
+from freshet.warehouse.schema import FACT_FLOOD, SCORES
 from freshet.warehouse.scores import merge_scores, set_aside_unmatched
-from freshet.warehouse.view import register_analysis_view
+from freshet.warehouse.view import register_analysis_view, register_tables
 
 
 def run(options: Namespace, outputs: Outputs) -> DataFrame:
@@ -114,9 +114,8 @@ def check(options: Namespace, outputs: Outputs) -> DataFrame:
 
 def sql(options: Namespace, outputs: Outputs) -> DataFrame:
     """Run a Spark SQL statement over the warehouse's tables and its analysis view."""
-    for spec in TABLES:
-        outputs.warehouse.read(spec).createOrReplaceTempView(spec.name)
-    register_analysis_view(outputs.warehouse)
+    register_tables(outputs.warehouse)
+    register_analysis_view(outputs.warehouse, stamp=options.stamp)
     return outputs.spark.sql(options.statement)
 
 

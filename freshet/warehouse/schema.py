@@ -69,6 +69,7 @@ def _fields(data_type: str, *names: str, **options) -> list[Field]:
     return [Field(name, data_type, **options) for name in names]
 
 
+_SNAPSHOT = Field("snapshot", "string")
 _LOADED_AT = Field("loaded_at", "timestamp_ntz", default="localtimestamp()")
 _CREATED_AT = Field("created_at", "timestamp_ntz", default="localtimestamp()")
 
@@ -82,6 +83,7 @@ STG_INCIDENTS = TableSpec(
         Field("kabupaten", "string", width=150),
         Field("provinsi", "string", width=120),
         *_fields("int", *IMPACTS, default="0"),
+        _SNAPSHOT,
         _LOADED_AT,
     ),
 )
@@ -96,6 +98,7 @@ STG_ENVIRONMENT = TableSpec(
         Field("landcover_class", "string", width=60),
         *_fields("int", "tahun", "bulan"),
         Field("label_banjir", "boolean"),
+        _SNAPSHOT,
         _LOADED_AT,
     ),
 )
@@ -112,6 +115,7 @@ STG_WEATHER = TableSpec(
         Field("kecepatan_angin_kmh", "double"),
         Field("kondisi_cuaca", "string", width=60),
         Field("label_banjir", "boolean"),
+        _SNAPSHOT,
         _LOADED_AT,
     ),
 )
@@ -191,6 +195,7 @@ FACT_FLOOD = TableSpec(
             *[f"{score}_origin" for score in SCORES],
         ),
         Field("sumber_data", "string", default="'incidents+environment+weather'"),
+        _SNAPSHOT,
         _CREATED_AT,
     ),
 )

@@ -55,7 +55,8 @@ class Warehouse:
 
     def append_snapshot(self, spec: TableSpec, rows: DataFrame, stamp: str) -> int:
         """Store one snapshot's rows beside those of other snapshots and return their number."""
-        written = self.table(spec).write(self._ready_to_store(spec, rows), stamp)
+        stamped = rows.withColumn("snapshot", F.lit(stamp))
+        written = self.table(spec).write(self._ready_to_store(spec, stamped), stamp)
         log.info("%s: %d rows stored for snapshot %s", spec.name, written, stamp)
         return written
 

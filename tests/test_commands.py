@@ -47,6 +47,11 @@ def test_sql_command_sees_the_tables_and_the_view(finished, capsys):
     assert "true" in capsys.readouterr().out
 
 
+def test_tables_answer_to_their_indonesian_names_too(printed):
+    joined = printed("sql", "SELECT count(*) FROM fact_banjir JOIN dim_waktu USING (id_waktu)")
+    assert joined == printed("sql", "SELECT count(*) FROM fact_flood")
+
+
 def test_missing_sources_fail_the_command_before_any_write(spark, tmp_path, caplog):
     assert main(["run", "--sources", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
     assert "environment_monthly.parquet" in caplog.text

@@ -87,6 +87,11 @@ def test_later_loads_keep_every_stored_row_and_key(warehouse, tmp_path):
     assert added == [0, 1, 1, 1, 2]
     assert warehouse.row_counts().where("row_count != distinct_ids OR is_absent").isEmpty()
 
+    stamps = warehouse.read(schema.FACT_FLOOD).select("record_no", "snapshot")
+    assert_same_rows(stamps, [(1, JANUARY), (2, JANUARY), (5, FEBRUARY), (6, FEBRUARY)])
+    one_load = register_analysis_view(warehouse, stamp=FEBRUARY)
+    assert_same_rows(one_load.select("record_no"), [(5,), (6,)])
+
 
 def test_scores_merge_in_any_order_and_change_nothing_else(spark, warehouse, tmp_path):
     load(warehouse, tmp_path / "in", JANUARY, **SOURCES)
