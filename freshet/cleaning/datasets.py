@@ -58,7 +58,7 @@ def read_environment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder's raw weather readings that count towards a day."""
-    return usable_readings(SourceFolder(spark, data_dir).read(WEATHER, spread=False))
+    return usable_readings(SourceFolder(spark, data_dir).read(WEATHER))
 
 
 def read_weather_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,7 @@ from freshet.sources.workspace import run_folder
 def place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a place name in the sources, with the standard form that joins use."""
     sources = SourceFolder(spark, data_dir)
-    readings = sources.read(WEATHER, spread=False)
-    return spelling_dictionary(sources.read(INCIDENTS), sources.read(ENVIRONMENT), readings)
+    return spelling_dictionary(*map(sources.read, (INCIDENTS, ENVIRONMENT, WEATHER)))
 
 
 def incident_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from freshet.evaluation.scores import ranking_quality
 from freshet.models.examples import Examples, NoExamples, balanced_weights, flood_weights
 from freshet.session import map_concurrently
 from freshet.sources import files
-from freshet.sources.workspace import checkpointed
+from freshet.sources.workspace import checkpointed, materialize
 
 _MOST_ROWS_PER_TASK = 1_000_000
 
@@ -191,8 +191,8 @@ class SequenceRegression(Classifier):
 
         def attempt(penalty: float) -> tuple[float, Self]:
             candidate = fit_with(penalty)
-            quality = ranking_quality(candidate.score(validation.rows)).first()
-            return quality.roc_auc or 0.0, candidate
+            scored = materialize(candidate.score(validation.rows).select(train.target, "score"))
+            return ranking_quality(scored).first().roc_auc or 0.0, candidate
 
         if validation is None:
             return fit_with(cls.PENALTIES[0])

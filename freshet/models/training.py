@@ -51,11 +51,13 @@ class CrossValidation:
 def hold_out(
     examples: Examples, test_share: float = 0.2, validation_share: float = 0.0
 ) -> Examples:
-    """Store the examples with a stratified ``split``, so that they are computed only once."""
-    rows = stratified_split(
-        examples.rows, examples.ids, examples.target, test_share, validation_share
-    )
-    return examples.with_rows(materialize(rows))
+    """Store the examples with a stratified ``split``, so that they are computed only once.
+
+    The split leaves them grouped by class. They are evened out, as scoring them is slow.
+    """
+    shares = (test_share, validation_share)
+    rows = stratified_split(examples.rows, examples.ids, examples.target, *shares)
+    return examples.with_rows(materialize(rows.hint("rebalance")))
 
 
 def hold_out_sequences(examples: Examples) -> Examples:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from freshet.functions.columns import computed_here, named, sort_key
-from freshet.sources.workspace import materialize
+from freshet.sources.workspace import checkpointed
 
 BLOCK_ROWS_SETTING = "spark.freshet.minRowsPerBlock"
 _DEFAULT_BLOCK_ROWS = 100_000
@@ -143,7 +143,7 @@ class OrderedGroups:
         block_rows = max(min_block_rows(spark), total // most_blocks, _MAX_REACH)
         per_block = min(_SAMPLED_PER_BLOCK, block_rows)
         sample = rows.sample(per_block / block_rows, seed=0).select(self._place.alias(_PLACE))
-        return materialize(sample), per_block
+        return checkpointed(sample.hint("rebalance")), per_block
 
     def _sampled_near_cuts(self, offset: int) -> list[str]:
         """For each cut in order, the place ``offset`` sampled rows after it, as JSON."""

@@ -35,7 +35,7 @@ def audit_drops(sources: SourceFolder, folder: str, stamp: str) -> DataFrame:
 
     A row is charged to the first check that it fails.
     """
-    reports, readings = sources.read(INCIDENTS), sources.read(WEATHER, spread=False)
+    reports, readings = sources.read(INCIDENTS), sources.read(WEATHER)
     events = clean_incidents(reports)
     places = seen_places(events, count_readings(usable_readings(readings), SITE))
     judged = {

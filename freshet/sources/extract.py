@@ -16,7 +16,7 @@ from freshet.sources.islands import INDONESIAN_ISLANDS
 from freshet.sources.schemas import SCHEMAS
 from freshet.sources.sheets import sheet_reports
 from freshet.sources.spreadsheet_files import READERS
-from freshet.sources.tables import read_table, spread_scan
+from freshet.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -82,18 +82,13 @@ class SourceFolder:
         if missing:
             raise MissingSources(f"missing source files: {', '.join(missing)}")
 
-    def read(self, source: Source, spread: bool = True) -> DataFrame:
-        """All of a source's rows, uncleaned, with its needed columns.
-
-        Weather packs many rows into few bytes, so it is spread over the cores for cleaning. Turn
-        ``spread`` off for work that is lighter than that shuffle.
-        """
+    def read(self, source: Source) -> DataFrame:
+        """All of a source's rows, uncleaned, with its needed columns."""
         if self._is_in_sheets(source):
             return sheet_reports(READERS[self.sheet_format](self.spark, self.path(source)))
         if self.file_format == "csv":
             return needed_columns(self._read_csv(source), source)
-        scan = read_table(self.spark, self.folder, source.table)
-        return needed_columns(spread_scan(scan) if spread and source is WEATHER else scan, source)
+        return needed_columns(read_table(self.spark, self.folder, source.table), source)
 
     def islands(self) -> DataFrame:
         """The folder's table of provinces and island groups, or else Indonesia's."""

@@ -1,26 +1,10 @@
 """Input tables kept as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freshet.sources.schemas import SCHEMAS
 
-_ROWS_PER_RUN = 2048
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-
-
-def spread_scan(scan: DataFrame) -> DataFrame:
-    """Share a Parquet scan among the cores if it has too few splits to occupy them.
-
-    Well compressed files can hold much work in a single split. Runs of neighbouring rows stay
-    together, which keeps partial aggregation effective. Larger tables are not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    run = F.floor(F.col("_metadata.row_index") / _ROWS_PER_RUN) + F.hash("_metadata.file_name")
-    return scan.repartitionById(cores, F.pmod(run, cores).cast("int"))

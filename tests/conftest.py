@@ -13,6 +13,8 @@ from freshet.sources.extract import SourceFolder
 from tests.odd_tables import odd_tables
 from tests.support import QUICK, settings, write_tables
 
+_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -21,6 +23,7 @@ def spark() -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _FOR_SHORT_JOBS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
