@@ -31,7 +31,8 @@ SUBDISTRICT = ("kabupaten", "kecamatan")
 
 def clean_environment(records: DataFrame) -> DataFrame:
     """Clean a table or stream of extracted records row by row. None is dropped."""
-    return records.select("record_no", *_cleaned_columns())
+    cleaned = records.select("record_no", *_cleaned_columns())
+    return cleaned.withColumn("status_risiko", risk_level(F.col("avg_rainfall")))
 
 
 def publish_environment(records: DataFrame, snapshots: Snapshots, stamp: str) -> DataFrame:
@@ -58,6 +59,5 @@ def _cleaned_columns() -> list[Column]:
             "tanggal": first_of_month(year, month),
             "musim": season(month),
             "label_banjir": F.coalesce(F.col("banjir") != 0, F.lit(False)),
-            "status_risiko": risk_level(measures["avg_rainfall"]),
         }
     )

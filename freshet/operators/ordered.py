@@ -172,8 +172,8 @@ class OrderedGroups:
         searched = rows.withColumns({_PLACE: self._place, "_node": F.lit(0)})
         for height in reversed(range(len(self._cuts).bit_length())):
             level = self._literal(self._cuts[2**height - 1 :: 2 ** (height + 1)])
-            is_past = F.when(F.get(level, node) < F.col(_PLACE), 1).otherwise(0)
-            searched = searched.withColumn("_node", 2 * node + is_past)
+            is_past = (F.get(level, node) < F.col(_PLACE)).eqNullSafe(True).cast("int")
+            searched = searched.withColumn("_node", F.shiftleft(node, 1).bitwiseOR(is_past))
         found = computed_here({_GROUP: F.col(_PLACE)["group"], _BLOCK: node})
         return searched.select("*", found).drop(_PLACE, "_node")
 

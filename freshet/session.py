@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     # Jobs repeat the same expressions, so let all of them share the code compiled for those.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets longer methods, so have Spark split the stages that would need one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
