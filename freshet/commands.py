@@ -17,12 +17,12 @@ from freshet.plans.train_all import MODEL_KINDS, TrainingOptions
 from freshet.reports.detail import investigation_rows, investigation_summary
 from freshet.reports.filters import DetailFilter, GlobalFilter
 from freshet.reports.overview import headline
+from freshet.reports.subtotals import Facts
 from freshet.sources.extract import SourceFolder
 from freshet.sources.schemas import SCHEMAS
 from freshet.sources.snapshots import new_stamp
 from freshet.streaming.job import read_inbox
 from freshet.warehouse.dimensions import seen_places
-from freshet.warehouse.facts import located_records
 from freshet.warehouse.integrity import check_references
 from freshet.warehouse.schema import FACT_FLOOD, SCORES
 from freshet.warehouse.scores import merge_scores, set_aside_unmatched
@@ -54,8 +54,7 @@ def charts(options: Namespace, outputs: Outputs) -> DataFrame:
 def figures(options: Namespace, outputs: Outputs) -> DataFrame:
     """Show the key figures and the rain warning for a range of years and a choice of provinces."""
     events, records, weather = map(outputs.snapshots.read, ("incidents", "environment", "weather"))
-    facts = located_records(records, seen_places(events, weather))
-    return headline(events, facts, _global_filter(options))
+    return headline(events, Facts(records, seen_places(events, weather)), _global_filter(options))
 
 
 def detail(options: Namespace, outputs: Outputs) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from freshet.domain import ALARM_THRESHOLD, ALERT_SCORE_LIMITS, EMERGENCY_LEVELS, RISK_LEVELS
 from freshet.functions.levels import alert_level, risk_level
 from freshet.operators.grids import sums_on_grid
-from freshet.reports.detail import rain_subtotals, rain_totals
+from freshet.reports.subtotals import Facts, rain_totals
 
 
-def rain_badges(facts: DataFrame) -> DataFrame:
+def rain_badges(facts: Facts) -> DataFrame:
     """Mean rain and its risk level per province and year. A null stands for 'all of them'."""
-    cells = facts.groupBy("provinsi", "tahun").agg(*rain_subtotals())
-    means = cells.cube("provinsi", "tahun").agg(*rain_totals())
+    means = facts.per_district("tahun").cube("provinsi", "tahun").agg(*rain_totals())
     return means.withColumn("status_risiko", risk_level(F.col("mean_rain")))
 
 

@@ -1,9 +1,10 @@
 """The investigation table and its summary figures."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.reports.filters import DetailFilter
+from freshet.reports.subtotals import rain_totals, subtotals
 
 _FILTERED_COLUMNS = ("kabupaten", "musim", "status_risiko", "label_banjir")
 
@@ -41,9 +42,9 @@ def summaries_for_all_filters(records: DataFrame) -> DataFrame:
     The cube repeats its input sixteen times, so it is fed subtotals rather than records. Records
     without a district count only where that filter is not set.
     """
-    subtotals = records.groupBy(*_FILTERED_COLUMNS).agg(*rain_subtotals())
     return (
-        subtotals.withColumn("district", F.col("kabupaten"))
+        subtotals(records, *_FILTERED_COLUMNS)
+        .withColumn("district", F.col("kabupaten"))
         .cube(*_FILTERED_COLUMNS)
         .agg(
             *rain_totals(),
@@ -53,18 +54,3 @@ def summaries_for_all_filters(records: DataFrame) -> DataFrame:
         .where(F.col("any_district") | F.col("kabupaten").isNotNull())
         .drop("any_district")
     )
-
-
-def rain_subtotals() -> list[Column]:
-    """Aggregates of records that :func:`rain_totals` can combine further."""
-    return [
-        F.count("*").alias("records"),
-        F.sum("avg_rainfall").alias("rain_sum"),
-        F.count("avg_rainfall").alias("rain_values"),
-    ]
-
-
-def rain_totals() -> list[Column]:
-    """``records`` and ``mean_rain`` from rows of :func:`rain_subtotals`."""
-    mean_rain = F.try_divide(F.sum("rain_sum"), F.sum("rain_values"))
-    return [F.sum("records").alias("records"), mean_rain.alias("mean_rain")]

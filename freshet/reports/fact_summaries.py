@@ -1,31 +1,42 @@
-"""Standing questions about the facts. Each takes the analysis view, or rows with its columns."""
+"""Standing questions about the facts, answered as the analysis view would answer them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import round_half_even
 from freshet.operators.picking import top_ranked
+from freshet.reports.subtotals import Facts, overall_mean
+from freshet.warehouse.facts import DISTRICT_MONTH, impacts_by_month
 
 
-def most_affected_provinces(view: DataFrame, shown: int = 10) -> DataFrame:
+def most_affected_provinces(incidents: DataFrame, facts: Facts, shown: int = 10) -> DataFrame:
     """The provinces with the most records in flooded district-months.
 
-    ``korban`` sums a column that repeats a district's monthly deaths on each of its records.
+    As in the view, ``korban`` counts a district's monthly deaths once for each of its records.
     """
-    flooded = view.where("terjadi_banjir").groupBy("provinsi")
-    totals = flooded.agg(F.count("*").alias("total"), F.sum("korban_meninggal").alias("korban"))
+    totals = (
+        facts.per_district("tahun", "bulan")
+        .join(impacts_by_month(incidents), list(DISTRICT_MONTH))
+        .groupBy("provinsi")
+        .agg(
+            F.sum("records").alias("total"),
+            F.sum(F.col("records") * F.col("korban_meninggal")).alias("korban"),
+        )
+    )
     ranking = top_ranked(totals, "total", "provinsi", shown)
     return ranking.select("provinsi", "rank_no", "total", "korban")
 
 
-def means_by_flood_label(view: DataFrame) -> DataFrame:
+def means_by_flood_label(facts: Facts) -> DataFrame:
     """Mean rain and elevation of flooded and of unflooded records."""
-    return view.groupBy("label_banjir").agg(
-        round_half_even(F.avg("avg_rainfall"), 2).alias("avg_hujan"),
-        round_half_even(F.avg("elevation"), 2).alias("avg_elevasi"),
+    by_label = facts.per_district("label_banjir").groupBy("label_banjir")
+    return by_label.agg(
+        round_half_even(overall_mean("avg_rainfall"), 2).alias("avg_hujan"),
+        round_half_even(overall_mean("elevation"), 2).alias("avg_elevasi"),
     )
 
 
-def counts_by_season_and_risk(view: DataFrame) -> DataFrame:
+def counts_by_season_and_risk(facts: Facts) -> DataFrame:
     """Records per pair of season and risk level that occurs."""
-    return view.groupBy("musim", "status_risiko").agg(F.count("*").alias("total"))
+    pair = ("musim", "status_risiko")
+    return facts.per_district(*pair).groupBy(*pair).agg(F.sum("records").alias("total"))

@@ -10,19 +10,21 @@ from freshet.functions.columns import named
 from freshet.functions.levels import risk_level
 from freshet.operators.combine import constant_rows, union_all
 from freshet.reports.filters import GlobalFilter
+from freshet.reports.subtotals import Facts, overall_mean
 from freshet.sources.workspace import materialize
 
 _HEADLINE_IMPACTS = ("korban_meninggal", "rumah_terendam")
 
 
 def key_figures(
-    incidents: DataFrame, facts: DataFrame, filters: Mapping[str, GlobalFilter]
+    incidents: DataFrame, facts: Facts, filters: Mapping[str, GlobalFilter]
 ) -> DataFrame:
     """The five key figures for each named filter, from one pass over the events and the facts."""
     passed = F.array(*[F.when(choice.passes(), name) for name, choice in filters.items()])
     filter_name = F.explode(passed).alias("filter_name")
     events = incidents.select(filter_name, "report_no", "provinsi", *_HEADLINE_IMPACTS)
-    critical = facts.where(F.col("status_risiko") == CRITICAL).select(filter_name, "kabupaten")
+    levels = facts.per_district("tahun", "status_risiko")
+    critical = levels.where(F.col("status_risiko") == CRITICAL).select(filter_name, "kabupaten")
     every_filter = constant_rows(
         incidents.sparkSession, [(name,) for name in filters], "filter_name string"
     )
@@ -36,14 +38,14 @@ def key_figures(
     return passing.groupBy("filter_name").agg(*named(figures))
 
 
-def headline(incidents: DataFrame, facts: DataFrame, choice: GlobalFilter) -> DataFrame:
+def headline(incidents: DataFrame, facts: Facts, choice: GlobalFilter) -> DataFrame:
     """One filter's key figures with its warning badge: the mean rain and its risk level."""
-    mean_rain = facts.where(choice.passes()).agg(F.avg("avg_rainfall")).scalar()
+    passing = facts.per_district("tahun").where(choice.passes())
     rain = F.col("mean_rain")
     return (
         key_figures(incidents, facts, {"choice": choice})
         .drop("filter_name")
-        .withColumn("mean_rain", mean_rain)
+        .withColumn("mean_rain", passing.agg(overall_mean("avg_rainfall")).scalar())
         .withColumn("status_risiko", F.when(rain.isNotNull(), risk_level(rain)))
     )
 

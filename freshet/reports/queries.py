@@ -13,8 +13,8 @@ from freshet.cleaning.datasets import (
 from freshet.cleaning.features import numeric_features
 from freshet.reports import alerts, charts, detail, estimates, fact_summaries, overview
 from freshet.reports.filters import DetailFilter, GlobalFilter
+from freshet.reports.subtotals import Facts
 from freshet.sources.tables import read_table
-from freshet.warehouse.facts import located_records, with_impacts
 from freshet.warehouse.queries import read_places
 
 # The filter settings that the dashboard opens with.
@@ -68,8 +68,8 @@ def daily_weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten provinces with the most flood-affected facts."""
-    facts = with_impacts(_facts(spark, data_dir), read_incidents(spark, data_dir))
-    return fact_summaries.most_affected_provinces(facts)
+    incidents = read_incidents(spark, data_dir)
+    return fact_summaries.most_affected_provinces(incidents, _facts(spark, data_dir))
 
 
 def view_rain_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,5 +141,5 @@ def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.reporting_places(read_usable_readings(spark, data_dir))
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return located_records(read_environment(spark, data_dir), read_places(spark, data_dir))
+def _facts(spark: SparkSession, data_dir: str) -> Facts:
+    return Facts(read_environment(spark, data_dir), read_places(spark, data_dir))
