@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 _DIALECT = {
     "header": True,
@@ -40,9 +41,16 @@ def read_csv_by_header(
     """
     headers = spark.read.options(**_DIALECT, **_READING).csv(path).columns
     names = [aliases.get(header.lower(), header.lower()) for header in headers]
-    types = {field.name: field.dataType for field in declared}
+    integers = [field.name for field in declared if field.dataType == IntegerType()]
+    types = {field.name: field.dataType for field in declared if field.name not in integers}
     fields = [
         StructField(head, types.get(name, StringType())) for head, name in zip(headers, names)
     ]
     rows = read_csv(spark, path, StructType(fields)).toDF(*names)
-    return rows.select(*[name for name in declared.names if name in names])
+    typed = rows.withColumns({name: _integer(F.col(name)) for name in integers if name in names})
+    return typed.select(*[name for name in declared.names if name in names])
+
+
+def _integer(text: Column) -> Column:
+    """Exports write a whole number as 1.0 if its column has gaps, and a 0/1 label as True."""
+    return F.coalesce(text.try_cast("double").try_cast("int"), text.try_cast("boolean").cast("int"))

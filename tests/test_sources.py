@@ -5,10 +5,11 @@ import zipfile
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql.types import StructType
 
 from freshet.cleaning.incidents import clean_incidents
 from freshet.cleaning.queries import sheet_flood_events
-from freshet.sources.csv_files import read_csv, write_csv
+from freshet.sources.csv_files import read_csv, read_csv_by_header, write_csv
 from freshet.sources.extract import (
     ENVIRONMENT,
     INCIDENTS,
@@ -70,6 +71,13 @@ def test_csv_export_with_other_headers_and_no_record_numbers(spark, tmp_path):
     assert found == [("Z", 1.0, 2, 107.25), ("A", None, 1, 107.25)]
 
 
+def test_csv_labels_may_be_written_as_decimals_or_truth_values(spark, tmp_path):
+    (tmp_path / "labels.csv").write_text("banjir\n1\n1.0\nTrue\nFalse\nNaN\nbanyak\n")
+    declared = StructType.fromDDL("banjir int")
+    labels = read_csv_by_header(spark, str(tmp_path / "labels.csv"), declared, {})
+    assert tuples(labels) == [(1,), (1,), (1,), (0,), (None,), (None,)]
+
+
 def test_csv_that_lacks_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "incident_reports.csv").write_text("kejadian,kabupaten\nBanjir,A\n")
     with pytest.raises(ValueError, match="lacks the columns tanggal_kejadian, provinsi"):
