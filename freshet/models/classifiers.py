@@ -230,6 +230,11 @@ class SequenceRegression(Classifier):
         return {**super().description(), "window": self.window}
 
 
+def fits_at_once(spark: SparkSession, rows: int) -> int:
+    """How many fits on ``rows`` examples the cluster has room for. Each caches its own copy."""
+    return max(1, spark.sparkContext.defaultParallelism * _MOST_ROWS_PER_TASK // rows)
+
+
 def _giving_only_probability(model: Model) -> Model:
     return model.setRawPredictionCol("").setPredictionCol("")
 

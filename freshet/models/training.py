@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from freshet.evaluation import classes, scores
 from freshet.evaluation.folds import auc_by_fold, weighted_f1_by_fold
-from freshet.models.classifiers import AnomalyBooster, RiskForest, SequenceRegression
+from freshet.models.classifiers import AnomalyBooster, RiskForest, SequenceRegression, fits_at_once
 from freshet.models.examples import Examples, NoExamples
 from freshet.models.explain import split_importance
 from freshet.models.sequences import WINDOW
@@ -174,7 +174,7 @@ def _publish(
 def _cross_validate(examples: Examples, fit: Fit, judge: Judge, folds: int) -> CrossValidation:
     spark = examples.rows.sparkSession
     dealt = materialize(deal_folds(examples.rows, examples.ids, examples.target, folds))
-    (filled,) = dealt.agg(F.collect_set("fold")).first()
+    filled, total = dealt.agg(F.collect_set("fold"), F.count("*")).first()
     if len(filled) < 2:
         raise NoExamples("cross-validation needs a class with at least two examples")
 
@@ -182,7 +182,8 @@ def _cross_validate(examples: Examples, fit: Fit, judge: Judge, folds: int) -> C
         model = fit(examples.with_rows(dealt.where(F.col("fold") != fold)))
         return materialize(model.score(dealt.where(F.col("fold") == fold)).drop(*examples.features))
 
-    predictions = union_all(map_concurrently(spark, predict, sorted(filled)))
+    at_most = fits_at_once(spark, total)
+    predictions = union_all(map_concurrently(spark, predict, sorted(filled), at_most))
     judged = judge(predictions).collect()
     fold_scores = [(row.fold, row.fold_score) for row in judged]
     per_fold = F.broadcast(constant_rows(spark, fold_scores, "fold int, fold_score double"))

@@ -33,15 +33,19 @@ def session_builder(app_name: str = "freshet") -> SparkSession.Builder:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_most: int | None = None,
 ) -> list[Result]:
     """Apply ``action`` to a handful of items at once, so that their Spark jobs share the cluster.
 
-    Results keep the order of ``items``. The first failure is raised once all have ended.
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
+    ``at_most`` limits how many run at the same time. Results keep the order of ``items``, and the
+    first failure is raised once all have ended. The threads inherit the caller's job group and
+    tags, so cancelling the caller cancels them.
     """
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_most or max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
 

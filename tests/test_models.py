@@ -16,7 +16,7 @@ from freshet.cleaning.features import all_features
 from freshet.cleaning.weather import DAY_KEY
 from freshet.evaluation.metric_files import metric_rows
 from freshet.models import examples, explain, queries, scoring, training
-from freshet.models.classifiers import AnomalyBooster, RiskForest
+from freshet.models.classifiers import AnomalyBooster, RiskForest, fits_at_once
 from freshet.models.store import ModelStore
 from freshet.models.training import side
 from freshet.operators.sampling import fixed_sample
@@ -189,6 +189,11 @@ def test_cross_validation_scores_agree_with_the_out_of_fold_predictions(features
     )
 
 
+def test_folds_are_fitted_one_by_one_once_each_fills_the_cluster(spark):
+    assert fits_at_once(spark, 10**12) == 1
+    assert fits_at_once(spark, 10**5) >= 5
+
+
 def test_cross_validation_cannot_memorise_random_labels(features):
     noise = F.when(F.hash("record_no") > 0, "rendah").otherwise("kritis")
     unlearnable = examples.risk_examples(features.limit(1500).withColumn("status_risiko", noise))
