@@ -3,7 +3,7 @@
 A plain window sends a whole group to one task. :class:`OrderedGroups` first looks for oversized
 groups in a bounded sample. Without any, it uses the plain window. Otherwise it cuts those groups
 into consecutive blocks, runs the window in each block, and hands every block the little it needs
-from the blocks before it. The sample only places the cuts; results are exact either way.
+from the blocks around it. The sample only places the cuts; results are exact either way.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -31,7 +31,7 @@ WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
 def min_block_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a group is always left in one piece."""
+    """The number of rows of one group that a single task can always be trusted with."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
 
 
