@@ -79,7 +79,7 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
         rows = sorted((row["signals"], row["count"]) for row in tally if row["kind"] == number)
         patterns, counts = np.array(rows, np.int64).reshape(-1, 2).T
         signals = patterns[:, None] >> np.arange(len(SIGNALS)) & 1
-        model = fit_label_model(signals[:, : len(VOTES)], counts, list(VOTES.values()))
+        model = fit_label_model(signals[:, : len(VOTES)], counts, kind.votes)
         weights[kind.name] = fit_classifier(signals, counts, model).tolist()
         reliabilities[kind.name] = dict(zip(VOTES, model.reliabilities.tolist()))
     return SpanClassifier(weights, reliabilities)

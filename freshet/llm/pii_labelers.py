@@ -108,6 +108,11 @@ class Kind:
     base: bool = False
     in_prose: bool = False
 
+    @property
+    def votes(self) -> list[int]:
+        """The :data:`VOTES` of the labelers, with 0 for those that this kind lacks."""
+        return [0 if getattr(self, name, None) is _never else vote for name, vote in VOTES.items()]
+
 
 _MARKS = r"[0-9@=:_(\[]"
 

@@ -12,7 +12,7 @@ import numpy as np
 # What is assumed before seeing data, and for how many candidates that counts. The rates are the
 # chances that a labeler fires on a negative and on a positive candidate, by the vote it casts.
 _PRIOR_SHARE = 0.1
-_PRIOR_RATES = {1: (0.02, 0.6), -1: (0.3, 0.02)}
+_PRIOR_RATES = {1: (0.02, 0.6), -1: (0.3, 0.02), 0: (0.02, 0.02)}
 _PRIOR_WEIGHT = 20.0
 _RIDGE = 0.1
 _MAX_ROUNDS = 500
@@ -50,8 +50,9 @@ class LabelModel:
 def fit_label_model(fired: np.ndarray, counts: np.ndarray, votes: Sequence[int]) -> LabelModel:
     """Estimate the labelers' reliabilities by expectation-maximisation.
 
-    A labeler that seems to speak against its own vote is taken to say nothing. That keeps the two
-    classes from swapping or from standing for some other division of the candidates.
+    ``votes`` are 1 for, -1 against and 0 for neither class. A labeler that seems to speak against
+    its own vote is taken to say nothing. That keeps the two classes from swapping or from standing
+    for some other division of the candidates.
     """
     votes = np.array(votes)
     prior_rates = np.array([_PRIOR_RATES[vote] for vote in votes]).T
