@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import logging
-import tempfile
+import os
 import uuid
 from collections.abc import Sequence
 
@@ -11,15 +11,21 @@ from freshet.sources import files
 
 log = logging.getLogger(__name__)
 
+SHARED_FOLDER_VARIABLE = "FRESHET_SHARED_DIR"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder, which all executors must be able to reach.
+
+    A session without one gets ``$FRESHET_SHARED_DIR``, or else a folder in its SQL warehouse.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="freshet-")
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or os.environ.get(SHARED_FOLDER_VARIABLE)
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/freshet-work"
+    )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -16,12 +16,19 @@ from tests.support import QUICK, settings, write_tables
 _FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+def _generated_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         session_builder("freshet-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", _FOR_SHORT_JOBS)
         .config("spark.ui.showConsoleProgress", "false")
@@ -35,13 +42,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest set of generated tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Generated tables with enough records to judge a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
