@@ -26,8 +26,9 @@ def stream_job(outputs: Outputs, name: str) -> tuple[StreamJob, StructType | str
     """The job called ``name`` and the schema of the deliveries it takes."""
     spark, folder = outputs.spark, f"{outputs.streams}/{name}"
     if name == "alert-board":
-        records = outputs.snapshots.read("environment")
-        return AlertBoardStream(spark, folder, records), SCHEMAS["score_deliveries"]
+        stamp = outputs.snapshots.newest_stamp("environment")
+        records = outputs.snapshots.read("environment", stamp)
+        return AlertBoardStream(spark, folder, records, stamp), SCHEMAS["score_deliveries"]
     if name == "anomaly-scores":
         schema = outputs.snapshots.read("features").schema
         return AnomalyScoreStream(spark, folder, outputs.models), schema

@@ -8,17 +8,22 @@ Superseded revisions stay until the storage's own retention rules remove them.
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freshet.functions.columns import named
 from freshet.operators.combine import constant_rows
 from freshet.sources import files
 
 _MARKER = "_PUBLISHED"
+_PARTITION = "partition_no"
+
+#: Chooses partitions by their number.
+Wanted = Callable[[int], bool]
 
 
 class NothingStored(FileNotFoundError):
@@ -33,16 +38,18 @@ class Revisions:
         self.path = path
 
     @contextmanager
-    def publish(self, schema: StructType | None = None) -> Iterator[str]:
+    def publish(self, schema: StructType | None = None, notes: dict | None = None) -> Iterator[str]:
         """Yield a new folder to fill. It becomes current if the block ends without an error.
 
-        The ``schema`` of its rows is kept for :func:`published_schema`.
+        The ``schema`` of its rows is kept for :func:`published_schema`, and the ``notes`` as the
+        block leaves them for :func:`published_notes`.
         """
         published = self._published()
         previous = int(posixpath.basename(published[-1]).partition("-")[0]) if published else 0
         folder = f"{self.path}/{previous + 1:08d}-{uuid.uuid4().hex[:8]}"
         yield folder
-        files.write_text(self.spark, f"{folder}/{_MARKER}", schema.json() if schema else "")
+        marker = {**(notes or {}), "schema": schema.jsonValue() if schema else None}
+        files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
 
     def exists(self) -> bool:
         """Whether any revision has been published."""
@@ -60,48 +67,118 @@ class Revisions:
         return [posixpath.dirname(marker) for marker in markers]
 
 
+def published_notes(spark: SparkSession, folder: str) -> dict:
+    """The notes that a revision was published with."""
+    return json.loads(files.read_text(spark, f"{folder}/{_MARKER}"))
+
+
 def published_schema(spark: SparkSession, folder: str) -> StructType:
     """The schema that a revision was published with."""
-    return StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{_MARKER}")))
+    return StructType.fromJson(published_notes(spark, folder)["schema"])
+
+
+def write_partitions(rows: DataFrame, partition: Column, folder: str, *order: str) -> list[str]:
+    """Write one subfolder per number that ``partition`` gives, with each file sorted by ``order``.
+
+    Returns the subfolders' names.
+    """
+    numbered = rows.withColumn(_PARTITION, partition).sortWithinPartitions(_PARTITION, *order)
+    numbered.write.partitionBy(_PARTITION).parquet(folder)
+    return list(map(posixpath.basename, files.find(rows.sparkSession, folder, f"{_PARTITION}=*")))
+
+
+def partition_number(folder: str) -> int:
+    """The number of the partition that :func:`write_partitions` put in a folder."""
+    return int(folder.rpartition("=")[2])
+
+
+def read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    """The rows of some Parquet folders, of which there may be none."""
+    if not folders:
+        return constant_rows(spark, [], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 class Table:
     """A Parquet table made of named parts, each of which is written whole or not at all.
 
     With a declared ``schema`` (DDL), a table without parts reads as empty. Without one, the
-    columns are those of the last part read.
+    columns are those of the last part read. With a ``partition``, an integer expression that is
+    never null, each part is divided further, and reads and updates can keep to some partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partition: Column | None = None,
+        order: Iterable[str] = (),
+    ):
         self.spark = spark
         self.path = path
+        self.partition = partition
         self._schema = schema
+        self._order = order
 
     def parts(self) -> list[str]:
         """The names of the stored parts, sorted."""
         return sorted(self._folders())
 
-    def write(self, rows: DataFrame, part: str) -> int:
-        """Store ``rows`` as ``part``, in place of any part of that name, and count them."""
-        written = Observation()
-        with Revisions(self.spark, f"{self.path}/{part}").publish(rows.schema) as folder:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-        return written.get["rows"]
+    def write(self, rows: DataFrame, part: str, **figures: Column) -> int:
+        """Store ``rows`` as ``part``, in place of any part of that name, and count them.
 
-    def append(self, rows: DataFrame) -> int:
+        Numeric aggregates given as ``figures`` are measured on the way and kept with the part.
+        """
+        written, notes = Observation(), {}
+        with Revisions(self.spark, f"{self.path}/{part}").publish(rows.schema, notes) as folder:
+            observed = rows.observe(written, *named({"rows": F.count("*"), **figures}))
+            if self.partition is None:
+                observed.write.parquet(folder)
+            else:
+                notes["partitions"] = self._write_partitions(observed, folder)
+            notes["figures"] = written.get
+        return notes["figures"]["rows"]
+
+    def append(self, rows: DataFrame, **figures: Column) -> int:
         """Store ``rows`` as the next numbered part, and count them."""
-        return self.write(rows, f"{len(self.parts()):08d}")
+        return self.write(rows, f"{len(self.parts()):08d}", **figures)
+
+    def update(self, part: str, wanted: Wanted, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite some partitions of a part through ``change``; the others' files stay in use.
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        The change must leave each row in its partition, and the part's figures true.
+        """
+        revisions, stored = Revisions(self.spark, f"{self.path}/{part}"), self.read([part], wanted)
+        notes = published_notes(self.spark, revisions.current())
+        with revisions.publish(stored.schema, notes) as folder:
+            kept = [name for name in notes["partitions"] if not wanted(partition_number(name))]
+            changed = change(stored).select(*stored.columns)
+            notes["partitions"] = kept + self._write_partitions(changed, folder)
+
+    def figures(self, name: str) -> list:
+        """One of the figures that :meth:`write` kept, for each part. No rows are read."""
+        return [published_notes(self.spark, at)["figures"][name] for at in self._folders().values()]
+
+    def read(self, parts: Iterable[str] | None = None, wanted: Wanted | None = None) -> DataFrame:
         """The rows of ``parts`` (all by default) as stored now; later writes don't change them."""
         stored = self._folders()
         folders = [stored[part] for part in sorted(stored if parts is None else parts)]
-        if folders:
-            schema = self._schema or published_schema(self.spark, folders[-1])
-            return self.spark.read.schema(schema).parquet(*folders)
-        if self._schema is None:
+        if not folders and self._schema is None:
             raise NothingStored(f"nothing has been stored in {self.path}")
-        return constant_rows(self.spark, [], self._schema)
+        schema = self._schema or published_schema(self.spark, folders[-1]).toDDL()
+        if self.partition is not None:
+            folders = [
+                f"{posixpath.dirname(folder)}/{name}"
+                for folder in folders
+                for name in published_notes(self.spark, folder)["partitions"]
+                if wanted is None or wanted(partition_number(name))
+            ]
+        return read_folders(self.spark, folders, schema)
+
+    def _write_partitions(self, rows: DataFrame, folder: str) -> list[str]:
+        names = write_partitions(rows, self.partition, folder, *self._order)
+        return [f"{posixpath.basename(folder)}/{name}" for name in names]
 
     def _folders(self) -> dict[str, str]:
         """Each part's current folder. Later revisions sort later and so take the entry."""

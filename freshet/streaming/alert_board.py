@@ -7,32 +7,47 @@ from freshet.domain import ALERT_SCORE_LIMITS
 from freshet.functions.columns import named
 from freshet.functions.levels import alert_level
 from freshet.functions.numbers import is_probability
+from freshet.sources.workspace import checkpointed
 from freshet.streaming.job import StreamJob
-from freshet.streaming.tables import BatchLog, KeyedTable
+from freshet.streaming.tables import BatchLog, KeyedTable, by_hash
+
+RECORDS_PER_RANGE = 1_000_000
 
 _LEVEL_COUNTS = {f"{level.lower()}_count": level for level in ALERT_SCORE_LIMITS}
-_SCORE_SCHEMA = "record_no bigint, skor_anomali double"
-_COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in ("scored_records", *_LEVEL_COUNTS))
-_BOARD_SCHEMA = f"kabupaten string, {_COUNTS_SCHEMA}, max_score double"
+_COUNTS = ("scored_records", *_LEVEL_COUNTS)
+_DISTRICT_RANGE = ("kabupaten", "range_no")
+_RECORD_SCHEMA = "record_no bigint, kabupaten string, range_no bigint"
+_BOARD_SCHEMA = f"kabupaten string, {', '.join(f'{n} bigint' for n in _COUNTS)}, max_score double"
 
 
 class AlertBoardStream(StreamJob):
     """Holds each record's newest valid score in state, and recounts the districts that changed.
 
-    ``records`` are the cleaned monthly records, which say what district a score belongs to.
-    Deliveries are reduced to one row per record before they meet them.
+    ``records`` are the cleaned monthly records, which say what district a score belongs to. They
+    are stored once per ``edition``; a later edition may add records. Records and scores lie in
+    ranges of record numbers, and each district has a subtotal per range. So a batch opens only the
+    ranges of its scores, and adds up subtotals for the rest.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, records: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        records: DataFrame,
+        edition: str = "first",
+        records_per_range: int = RECORDS_PER_RANGE,
+    ):
         super().__init__(spark, folder)
-        self._districts = records.select("record_no", "kabupaten").dropna()
-        self._arrived = BatchLog(spark, f"{folder}/arrived", _SCORE_SCHEMA)
-        self._scores = KeyedTable(
-            spark, f"{folder}/scores", f"{_SCORE_SCHEMA}, kabupaten string", ["record_no"]
-        )
-        self._board = KeyedTable(spark, f"{folder}/board", _BOARD_SCHEMA, ["kabupaten"])
+        self._range = F.expr(f"record_no div {records_per_range}")
+        self._records = records.select("record_no", "kabupaten", self._range.alias("range_no"))
+        self._districts = BatchLog(spark, f"{folder}/records-{edition}", _RECORD_SCHEMA, self._range)
+        score, subtotal = f"{_RECORD_SCHEMA}, skor_anomali double", f"range_no long, {_BOARD_SCHEMA}"
+        bucket = by_hash("kabupaten")
+        self._scores = KeyedTable(spark, f"{folder}/scores", score, ["record_no"], self._range)
+        self._subtotals = KeyedTable(spark, f"{folder}/ranges", subtotal, _DISTRICT_RANGE, bucket)
+        self._board = KeyedTable(spark, f"{folder}/board", _BOARD_SCHEMA, ["kabupaten"], bucket)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         valid = stream.where(is_probability(F.col("skor_anomali")) & F.col("record_no").isNotNull())
@@ -40,12 +55,16 @@ class AlertBoardStream(StreamJob):
         return valid.groupBy("record_no").agg(newest.alias("skor_anomali"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Once stored, the batch has a known size, so a small one spares the records a shuffle.
-        self._arrived.append(batch, batch_id)
-        arrived = self._arrived.read_batch(batch_id)
-        self._scores.upsert(arrived.join(self._districts, "record_no"), batch_id)
-        current = self._scores.groups_touched_by(batch_id, ["kabupaten"])
-        self._board.upsert(_count_levels(current), batch_id)
+        if not self._districts.has_batch(0):
+            self._districts.append(self._records.dropna(), 0)
+        arrived = checkpointed(batch)
+        located = arrived.join(self._districts.partitions_of(arrived, 0), "record_no")
+        changed = self._scores.upsert(located, batch_id)
+        scores = self._scores.groups_of(changed, _DISTRICT_RANGE, batch_id)
+        recounted = self._subtotals.upsert(_count_levels(scores), batch_id)
+        subtotals = self._subtotals.groups_of(recounted, ["kabupaten"], batch_id)
+        totals = {name: F.sum(name) for name in _COUNTS} | {"max_score": F.max("max_score")}
+        self._board.upsert(subtotals.groupBy("kabupaten").agg(*named(totals)), batch_id)
 
     def result(self) -> DataFrame:
         return self._board.read()
@@ -53,7 +72,7 @@ class AlertBoardStream(StreamJob):
 
 def _count_levels(scores: DataFrame) -> DataFrame:
     level = alert_level(F.col("skor_anomali"))
-    return scores.groupBy("kabupaten").agg(
+    return scores.groupBy(*_DISTRICT_RANGE).agg(
         F.count("*").alias("scored_records"),
         *named({column: F.count_if(level == name) for column, name in _LEVEL_COUNTS.items()}),
         F.max("skor_anomali").alias("max_score"),

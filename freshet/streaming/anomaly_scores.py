@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from freshet.models.classifiers import AnomalyBooster
 from freshet.models.scoring import anomaly_alerts
 from freshet.models.store import ModelStore
+from freshet.sources.store import Table
 from freshet.streaming.job import StreamJob
-from freshet.streaming.tables import BatchLog
+from freshet.streaming.tables import batch_name
 
 _SCORE_SCHEMA = """
     record_no bigint, label_banjir boolean, skor_anomali double, is_anomali boolean,
@@ -20,13 +21,13 @@ class AnomalyScoreStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, models: ModelStore):
         super().__init__(spark, folder)
         self._model = models.load(AnomalyBooster)
-        self._scores = BatchLog(spark, f"{folder}/scores", _SCORE_SCHEMA)
+        self._scores = Table(spark, f"{folder}/scores", _SCORE_SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return anomaly_alerts(self._model, stream).select(*self.result().columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._scores.append(batch, batch_id)
+        self._scores.write(batch, batch_name(batch_id))
 
     def result(self) -> DataFrame:
-        return self._scores.read().drop("batch_id")
+        return self._scores.read()

@@ -1,10 +1,9 @@
 """Keeping monthly flood totals per district current as reports arrive."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.cleaning.incidents import EVENT_KEY, IMPACTS, clean_incidents
-from freshet.functions.columns import all_of
 from freshet.streaming.job import StreamJob
 from freshet.streaming.tables import KeyedTable
 from freshet.warehouse.facts import DISTRICT_MONTH, impacts_by_month
@@ -12,34 +11,29 @@ from freshet.warehouse.facts import DISTRICT_MONTH, impacts_by_month
 _MONTH = "kabupaten string, tahun int, bulan int"
 _EVENT_SCHEMA = ", ".join([_MONTH, "tanggal date, provinsi string", *[f"{n} int" for n in IMPACTS]])
 _TOTALS_SCHEMA = ", ".join([_MONTH, *[f"{name} bigint" for name in ("flood_events", *IMPACTS)]])
-# Led by the month, which the date implies, so that the stored events lie in order of months.
-_EVENT_KEY = ("tahun", "bulan", *EVENT_KEY)
 
 
 class MonthlyImpactStream(StreamJob):
     """Holds each event's first report in state, and totals the months whose events changed.
 
-    A first report that arrives after its follow-up takes the follow-up's place. A batch skips the
-    stored events of years and months that it has no reports for.
+    A first report that arrives after its follow-up takes the follow-up's place. A batch opens only
+    the stored events of the years that it has reports for.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = KeyedTable(spark, f"{folder}/events", _EVENT_SCHEMA, _EVENT_KEY)
-        self._totals = KeyedTable(spark, f"{folder}/months", _TOTALS_SCHEMA, DISTRICT_MONTH)
+        year = F.col("tahun")
+        self._events = KeyedTable(spark, f"{folder}/events", _EVENT_SCHEMA, EVENT_KEY, year)
+        self._totals = KeyedTable(spark, f"{folder}/months", _TOTALS_SCHEMA, DISTRICT_MONTH, year)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return clean_incidents(stream).select(*DISTRICT_MONTH, "tanggal", "provinsi", *IMPACTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = Observation()
-        periods = [F.collect_set(name).alias(name) for name in ("tahun", "bulan")]
-        by_month = batch.sortWithinPartitions("tahun", "bulan").observe(arrived, *periods)
-        self._events.upsert(by_month, batch_id)
-        in_periods = all_of(F.col(name).isin(values) for name, values in arrived.get.items())
-        events = self._events.groups_touched_by(batch_id, DISTRICT_MONTH).where(in_periods)
+        arrived = self._events.upsert(batch, batch_id)
+        events = self._events.groups_of(arrived, DISTRICT_MONTH, batch_id)
         self._totals.upsert(impacts_by_month(events), batch_id)
 
     def result(self) -> DataFrame:

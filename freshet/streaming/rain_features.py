@@ -1,32 +1,42 @@
 """Keeping rain lags and rolling means current as monthly records arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from freshet.cleaning.environment import SUBDISTRICT, clean_environment
 from freshet.cleaning.features import RAIN_DEPTH, RAIN_FEATURES, rain_features, subdistrict_series
+from freshet.functions.columns import nulls_last
+from freshet.operators.combine import union_all
 from freshet.sources.extract import ENVIRONMENT, needed_columns
 from freshet.sources.workspace import checkpointed
 from freshet.streaming.job import StreamJob
-from freshet.streaming.tables import BatchLog, KeyedTable
+from freshet.streaming.tables import BatchLog, KeyedTable, by_hash
 
 _RECORD_SCHEMA = """
     record_no bigint, kabupaten string, kecamatan string, tahun int, bulan int, avg_rainfall double
 """
 _FEATURE_SCHEMA = ", ".join([_RECORD_SCHEMA, *[f"{name} double" for name in RAIN_FEATURES]])
+_SERIES_SCHEMA = "kabupaten string, kecamatan string, years array<struct<tahun: int, size: bigint>>"
+_SERIES_YEAR = (*SUBDISTRICT, "tahun")
 
 
 class RainFeatureStream(StreamJob):
     """Places each record in its series, and upserts it with the rows that look back at it.
 
     A late month can land anywhere, so whole series must be kept. They are in a table rather than
-    in per-key state, where one very long series would have to fit in a task.
+    in per-key state, where one very long series would have to fit in a task. A row per series
+    says how many records each of its years has, so a batch opens only the years within reach of its
+    new records.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._records = BatchLog(spark, f"{folder}/records", _RECORD_SCHEMA)
-        self._features = KeyedTable(spark, f"{folder}/features", _FEATURE_SCHEMA, ["record_no"])
+        year, bucket = F.col("tahun"), by_hash(*SUBDISTRICT)
+        self._records = BatchLog(spark, f"{folder}/records", _RECORD_SCHEMA, year)
+        self._series = KeyedTable(spark, f"{folder}/series", _SERIES_SCHEMA, SUBDISTRICT, bucket)
+        self._features = KeyedTable(
+            spark, f"{folder}/features", _FEATURE_SCHEMA, ["record_no"], year
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         cleaned = clean_environment(needed_columns(stream, ENVIRONMENT))
@@ -37,10 +47,39 @@ class RainFeatureStream(StreamJob):
             newest_input = F.max("batch_id").over(series.rowsBetween(-RAIN_DEPTH, 0))
             return {**rain_features(series), "is_revised": newest_input == batch_id}
 
-        self._records.append(batch, batch_id)
-        records = checkpointed(self._records.groups_touched_by(batch_id, SUBDISTRICT))
+        years = self._count_years(self._records.append(batch, batch_id), batch_id)
+        records = checkpointed(self._records.groups_of(_in_reach(years), _SERIES_YEAR, batch_id))
         computed = subdistrict_series(records).with_neighbours(records, columns, back=RAIN_DEPTH)
         self._features.upsert(computed.where("is_revised").drop("is_revised", "batch_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self._features.read()
+
+    def _count_years(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Update the touched series, and list their years with ``size`` and whether any is new."""
+        known = self._series.groups_of(arrived, SUBDISTRICT, batch_id - 1)
+        earlier = known.select(*SUBDISTRICT, F.inline("years"))
+        added = arrived.select(*_SERIES_YEAR, F.lit(1).alias("size"), "batch_id")
+        years = checkpointed(
+            union_all([earlier, added])
+            .groupBy(*_SERIES_YEAR)
+            .agg(F.sum("size").alias("size"), (F.count("batch_id") > 0).alias("is_new"))
+        )
+        listed = F.collect_list(F.struct("tahun", "size")).alias("years")
+        self._series.upsert(years.groupBy(*SUBDISTRICT).agg(listed), batch_id)
+        return years
+
+
+def _in_reach(years: DataFrame) -> DataFrame:
+    """The years of a series that have new records, or have records close enough to such a year."""
+    in_order = Window.partitionBy(*SUBDISTRICT).orderBy(*nulls_last("tahun"))
+    onwards = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    is_new, end = F.col("is_new"), F.col("end")
+    start = end - F.col("size")
+    since_new = start - F.max(F.when(is_new, end)).over(in_order)
+    until_new = F.min(F.when(is_new, start)).over(onwards) - end
+    return (
+        years.withColumn("end", F.sum("size").over(in_order))
+        .withColumn("records_between", F.least(since_new, until_new))
+        .where(F.col("records_between") < RAIN_DEPTH)
+    )

@@ -1,6 +1,6 @@
 """Warning as soon as a village's rain for the day passes the high or the critical limit."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.cleaning.weather import (
@@ -17,13 +17,11 @@ from freshet.operators.ordered import OrderedGroups
 from freshet.operators.picking import first_per_key
 from freshet.sources.schemas import SCHEMAS
 from freshet.streaming.job import StreamJob
-from freshet.streaming.tables import BatchLog, KeyedTable
+from freshet.streaming.tables import COMPACT_AFTER, BatchLog, KeyedTable, by_month
 
 # A level is reached once the day's rain exceeds the limit of the level below it.
 WARNING_LIMITS = {"tinggi": RISK_RAIN_LIMITS["sedang"], "kritis": RISK_RAIN_LIMITS["tinggi"]}
 STALE_AFTER_HOURS = 24
-# No fresh reading can arrive for a day this long past, with a day to spare for a disordered feed.
-_DAYS_OPEN = 2
 
 _VILLAGE_DAY = ("tanggal", *VILLAGE)
 _READING_SCHEMA = f"{SCHEMAS['weather_readings']}, tanggal date"
@@ -36,19 +34,22 @@ _LOG_SCHEMA = """
 class RainWarningStream(StreamJob):
     """Follows each village-day's running rain total over readings in order of arrival.
 
-    Exact copies count once, and readings older than a day on arrival are ignored. A day therefore
-    closes for good, so a batch needs only the wet readings of the last few days. They are kept in
-    a table, where copies and very busy villages are reduced before any shuffle.
+    Exact copies count once, and readings older than a day on arrival are ignored. The wet readings
+    are kept in a table by day, of which a batch opens only the days that it has rain for. Copies
+    and very busy villages are reduced before any shuffle.
 
     A warning is logged at once. It is written again only to correct it, when a later delivery
     brings readings that arrived no later than the warning was raised.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_after: int = COMPACT_AFTER):
         super().__init__(spark, folder)
-        self._wet = BatchLog(spark, f"{folder}/wet_readings", _READING_SCHEMA, _of_open_days)
+        day, key = F.unix_date("tanggal"), [*_VILLAGE_DAY, "status_risiko"]
+        self._wet = BatchLog(
+            spark, f"{folder}/wet_readings", _READING_SCHEMA, day, compact_after=compact_after
+        )
         self._log = KeyedTable(
-            spark, f"{folder}/log", _LOG_SCHEMA, [*_VILLAGE_DAY, "status_risiko"]
+            spark, f"{folder}/log", _LOG_SCHEMA, key, by_month("tanggal"), compact_after
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -57,21 +58,13 @@ class RainWarningStream(StreamJob):
         return usable_readings(wet).where(F.col("received_at") <= deadline)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = Observation()
-        first_day = F.min("tanggal").cast("string").alias("first_day")
-        if self._wet.append(batch.observe(arrived, first_day), batch_id):
-            recent = self._wet.read().where(F.col("tanggal") >= arrived.get["first_day"])
-            self._log.upsert(_warnings_due_to(batch_id, recent), batch_id)
+        readings = self._wet.partitions_of(self._wet.append(batch, batch_id), batch_id)
+        self._log.upsert(_warnings_due_to(batch_id, readings), batch_id)
 
     def result(self) -> DataFrame:
         return self._log.read()
 
 
-def _of_open_days(readings: DataFrame) -> DataFrame:
-    today = readings.agg(F.to_date(F.max("received_at"))).scalar()
-    return readings.where(F.col("tanggal") >= F.date_sub(today, _DAYS_OPEN))
-
-
 def _warnings_due_to(batch_id: int, readings: DataFrame) -> DataFrame:
     """The first arrival past each limit, if a reading new in this batch is part of its total."""
     is_new = (F.min("batch_id") == batch_id).alias("is_new")

@@ -1,24 +1,44 @@
-"""Tables to which each micro-batch writes only the rows that change."""
+"""Tables of which each micro-batch reads and writes only the partitions that it touches."""
 
+import posixpath
+from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.combine import lookup
 from freshet.operators.picking import last_per_key
-from freshet.sources.store import Table
+from freshet.sources.store import (
+    Revisions,
+    Table,
+    partition_number,
+    published_notes,
+    read_folders,
+    write_partitions,
+)
 
 COMPACT_AFTER = 32
-_WHOLE = "-whole"
+KEY_BUCKETS = 8
+
+
+def by_month(day: str) -> Column:
+    """A partition for each month of a date column."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def by_hash(*key: str) -> Column:
+    """A fixed number of partitions, for a table whose keys don't multiply over time."""
+    return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
 
 
 class BatchLog:
-    """Rows appended batch by batch, each marked with its ``batch_id``.
+    """Rows appended batch by batch, each marked with its ``batch_id``, in numbered partitions.
 
-    A replayed batch takes the place of its first attempt. So that reads stay quick, the log is
-    stored anew as one part after every ``compact_after`` batches, with only the rows that
-    ``still_needed`` leaves; reads start from there.
+    A batch is published with the list of folders that then make up the log. The next one starts
+    from that list, so it lists no history, and a replayed batch takes the place of its first
+    attempt. A partition spread over more than ``compact_after`` folders is stored anew in one,
+    through ``compacted``.
     """
 
     def __init__(
@@ -26,42 +46,83 @@ class BatchLog:
         spark: SparkSession,
         path: str,
         schema: str,
-        still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition: Column,
+        compacted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_after: int = COMPACT_AFTER,
     ):
-        self._table = Table(spark, path, f"{schema}, batch_id bigint")
-        self._still_needed = still_needed
+        self._spark = spark
+        self._path = path
+        self._schema = f"{schema}, batch_id bigint"
+        self._partition = F.coalesce(partition.cast("bigint"), F.lit(0))
+        self._compacted = compacted
         self._compact_after = compact_after
 
-    def append(self, rows: DataFrame, batch_id: int) -> int:
-        """Store a batch's rows and return their number."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and return them as stored."""
         marked = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        written = self._table.write(marked, _part_name(batch_id))
-        if len(self._live_parts()) > self._compact_after:
-            self._table.write(self._still_needed(self.read()), _part_name(batch_id) + _WHOLE)
-        return written
+        notes = {"live": self._live(batch_id - 1)}
+        with self._revisions(batch_id).publish(notes=notes) as folder:
+            added = self._write(marked, f"{folder}/added")
+            notes["live"] = self._compact(notes["live"] + added, f"{folder}/compacted")
+        return self._read(added)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch has been stored."""
+        return self._revisions(batch_id).exists()
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._table.read(self._live_parts())
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._table.read([_part_name(batch_id)])
-
-    def groups_touched_by(self, batch_id: int, group: Sequence[str]) -> DataFrame:
-        """The rows, from all batches, of the groups that occur in one batch. Null is a value."""
-        touched = self.read_batch(batch_id).select(*group).distinct()
-        return lookup(self.read(), touched, group, "left_semi", nulls_equal=True)
-
-    def _live_parts(self) -> list[str]:
-        parts = self._table.parts()
-        compacted = [index for index, part in enumerate(parts) if part.endswith(_WHOLE)]
-        return parts[max(compacted, default=0) :]
+        return self._read(self._live(None))
+
+    def partitions_of(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The partitions in which ``rows`` would fall, as they were after a batch."""
+        wanted = {number for (number,) in rows.select(self._partition).distinct().collect()}
+        return self._read([at for at in self._live(batch_id) if partition_number(at) in wanted])
+
+    def groups_of(self, rows: DataFrame, group: Sequence[str], batch_id: int) -> DataFrame:
+        """The groups that occur in ``rows``, as they were after a batch. Null is a value.
+
+        A group must lie within one partition.
+        """
+        touched = rows.select(*group).distinct()
+        stored = self.partitions_of(rows, batch_id)
+        return lookup(stored, touched, group, "left_semi", nulls_equal=True)
+
+    def _live(self, batch_id: int | None) -> list[str]:
+        """The folders of the log after a batch, or after the newest one."""
+        if batch_id is None or not self.has_batch(batch_id):
+            stored = map(int, Table(self._spark, self._path).parts())
+            earlier = [number for number in stored if batch_id is None or number < batch_id]
+            if not earlier:
+                return []
+            batch_id = max(earlier)
+        return published_notes(self._spark, self._revisions(batch_id).current())["live"]
+
+    def _compact(self, live: list[str], folder: str) -> list[str]:
+        spread = Counter(map(partition_number, live))
+        crowded = {at for at in live if spread[partition_number(at)] > self._compact_after}
+        if not crowded:
+            return live
+        rewritten = self._write(self._compacted(self._read(sorted(crowded))), folder)
+        return [at for at in live if at not in crowded] + rewritten
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        gathered = rows.withColumn("_number", self._partition).hint("rebalance", "_number")
+        names = write_partitions(gathered.drop("_number"), self._partition, folder)
+        return [posixpath.relpath(f"{folder}/{name}", self._path) for name in names]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return read_folders(self._spark, [f"{self._path}/{at}" for at in folders], self._schema)
+
+    def _revisions(self, batch_id: int) -> Revisions:
+        return Revisions(self._spark, f"{self._path}/{batch_name(batch_id)}")
 
 
 class KeyedTable:
-    """A table that takes upserts: batches log their changed rows, and each key's newest counts."""
+    """A table that takes upserts: batches log their changed rows, and each key's newest counts.
+
+    The ``partition`` must follow from the ``key``.
+    """
 
     def __init__(
         self,
@@ -69,26 +130,31 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
+        partition: Column,
         compact_after: int = COMPACT_AFTER,
     ):
         self._key = list(key)
-        self._log = BatchLog(spark, path, schema, self._newest, compact_after)
+        self._log = BatchLog(spark, path, schema, partition, self._newest, compact_after)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert ``rows`` (one per key), or put them in place of those with the same key."""
-        self._log.append(rows, batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Put ``rows`` (one per key) in place of any with the same key; return them as stored."""
+        return self._log.append(rows, batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._log.read()).drop("batch_id")
+        return self._current(self._log.read())
+
+    def groups_of(self, rows: DataFrame, group: Sequence[str], batch_id: int) -> DataFrame:
+        """The current rows of :meth:`BatchLog.groups_of`. A key must never change group."""
+        return self._current(self._log.groups_of(rows, group, batch_id))
 
-    def groups_touched_by(self, batch_id: int, group: Sequence[str]) -> DataFrame:
-        """All current rows of the groups that a batch changed. A key must never change group."""
-        return self._newest(self._log.groups_touched_by(batch_id, group)).drop("batch_id")
+    def _current(self, history: DataFrame) -> DataFrame:
+        return self._newest(history).drop("batch_id")
 
     def _newest(self, history: DataFrame) -> DataFrame:
         return last_per_key(history, self._key, ["batch_id"])
 
 
-def _part_name(batch_id: int) -> str:
+def batch_name(batch_id: int) -> str:
+    """The name of a batch's part in a table. Names sort in the order of the batches."""
     return f"{batch_id:012d}"

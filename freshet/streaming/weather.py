@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet.cleaning.weather import DAY_KEY, daily_weather
 from freshet.streaming.job import StreamJob
-from freshet.streaming.tables import KeyedTable
+from freshet.streaming.tables import KeyedTable, by_month
 
 _DAILY_SCHEMA = """
     provinsi string, kota_kabupaten string, kecamatan string, kelurahan_desa string,
@@ -18,14 +18,14 @@ class DailyWeatherStream(StreamJob):
     """Runs the batch roll-up as a stateful aggregation and upserts the days that change.
 
     There is no watermark, since a reading revises its day however late it is. The state has one
-    small row per village-day; keep it in the RocksDB state store on a cluster.
+    small row per village-day, which the recommended settings keep in RocksDB.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = KeyedTable(spark, f"{folder}/days", _DAILY_SCHEMA, DAY_KEY)
+        self._days = KeyedTable(spark, f"{folder}/days", _DAILY_SCHEMA, DAY_KEY, by_month("tanggal"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return daily_weather(stream)

@@ -7,19 +7,22 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from freshet.cleaning.duckdb_sql import DAILY_WEATHER, FEATURES
 from freshet.sources.schemas import SCHEMAS
+from freshet.sources.store import Table, partition_number
+from freshet.streaming import tables
 from freshet.streaming.alert_board import AlertBoardStream
 from freshet.streaming.impacts import MonthlyImpactStream
 from freshet.streaming.job import read_inbox
 from freshet.streaming.rain_features import RainFeatureStream
 from freshet.streaming.rain_warnings import RainWarningStream
-from freshet.streaming.tables import BatchLog, KeyedTable
+from freshet.streaming.tables import KeyedTable
 from freshet.streaming.weather import DailyWeatherStream
 from freshet.warehouse.duckdb_sql import MONTHLY_IMPACTS
 from tests.odd_tables import odd_tables
-from tests.rows import delivery, reading, report
+from tests.rows import delivery, reading, record, report
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, tuples
 
 
@@ -113,7 +116,8 @@ def test_a_cloudburst_raises_both_levels_and_later_rain_logs_nothing(spark, tmp_
 def test_a_replaced_score_leaves_the_alert_board(spark, tmp_path):
     districts = [(1, "Hulu"), (2, "Hulu"), (3, "Hilir"), (4, None)]
     records = frame(spark, districts, "record_no bigint, kabupaten string")
-    feed = Feed(spark, tmp_path, "score_deliveries", partial(AlertBoardStream, records=records))
+    board = partial(AlertBoardStream, records=records, records_per_range=2)
+    feed = Feed(spark, tmp_path, "score_deliveries", board)
 
     def board_after(*scores):
         return feed.deliver([delivery(*origin, skor_anomali=score) for *origin, score in scores])
@@ -126,18 +130,51 @@ def test_a_replaced_score_leaves_the_alert_board(spark, tmp_path):
     assert_same_rows(second, [("Hulu", 2, 1, 1, 0, 0, 0.5), ("Hilir", 1, 0, 0, 0, 0, 0.0)])
 
 
-def test_compaction_keeps_the_rows_and_shortens_reads(spark, tmp_path):
-    schema = "key string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
-    batches = {0: [("a", 0), (None, 0)], 1: [(None, 1)], 2: [("b", 2)], 3: [("a", 3)]}
-    for batch_id in (0, 1, 2, 2, 3):
+def test_a_catch_up_that_compacts_and_is_replayed_loses_no_warning(spark, tmp_path):
+    job = RainWarningStream(spark, str(tmp_path), compact_after=1)
+
+    def deliver(batch_id, hour, days):
+        rows = [reading(f"2024-01-{day:02} {hour}:00:00", curah_hujan_mm=60.0) for day in days]
+        job.store(job.changes(frame(spark, rows, "weather_readings")), batch_id)
+
+    deliver(0, 10, [1])
+    for _ in range(2):
+        deliver(1, 11, range(1, 11))
+    expected = [(day, "tinggi") for day in range(1, 11)] + [(1, "kritis")]
+    assert_same_rows(job.result().select(F.day("tanggal"), "status_risiko"), expected)
+
+
+def test_compaction_rewrites_only_crowded_partitions(spark, tmp_path):
+    schema = "key int, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], F.col("key"), compact_after=2)
+    batches = {0: [(1, 0), (2, 0), (None, 0)], 1: [(1, 1), (None, 1)], 2: [(1, 2)]}
+    for batch_id in (0, 1, 2, 2):
         table.upsert(frame(spark, batches[batch_id], schema), batch_id)
-    assert_same_rows(table.read(), [("a", 3), ("b", 2), (None, 1)])
-    assert len({path.split("/")[-3] for path in table.read().inputFiles()}) == 2
+    assert_same_rows(table.read(), [(1, 2), (2, 0), (None, 1)])
+    folders = [path.split("/")[-3:-1] for path in table.read().inputFiles()]
+    found = sorted((partition_number(name), origin) for origin, name in folders)
+    assert found == [(0, "added"), (0, "added"), (1, "compacted"), (2, "added")]
+
+
+def test_a_late_month_opens_only_the_years_in_reach_and_lists_no_table(spark, tmp_path, monkeypatch):
+    job, opened, read_folders = RainFeatureStream(spark, str(tmp_path)), set(), tables.read_folders
+
+    def deliver(batch_id, rows):
+        job.store(job.changes(frame(spark, rows, "environment_monthly")), batch_id)
+
+    def watched(session, folders, schema):
+        opened.update(partition_number(folder) for folder in folders if "/records/" in folder)
+        return read_folders(session, folders, schema)
+
+    deliver(0, [record(n, tahun=2000 + n // 12, bulan=1 + n % 12) for n in range(240)])
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "read_folders", watched)
+        patch.delattr(Table, "parts")
+        deliver(1, [record(999, tahun=2010, bulan=12, avg_rainfall=44.0)])
+    assert opened == {2008, 2009, 2010, 2011, 2012}
+    assert_same_rows(job.result().groupBy("rolling_avg_14").count(), [(30.0, 227), (31.0, 14)])
 
 
-def test_compaction_forgets_rows_that_are_no_longer_needed(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), "id bigint", lambda rows: rows.where("id > 0"), 1)
-    log.append(spark.range(2), 0)
-    log.append(spark.range(5, 6), 1)
-    assert_same_rows(log.read(), [(1, 0), (5, 1)])
+def test_state_is_kept_in_rocksdb(spark, tmp_path):
+    Feed(spark, tmp_path, "weather_readings", DailyWeatherStream).deliver([reading()])
+    assert list((tmp_path / "job/checkpoint/state").rglob("*.changelog"))
