@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from freshet.operators.ordered import OrderedGroups
+from freshet.sources.workspace import materialize
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -51,6 +54,17 @@ def read_csv_by_header(
     return typed.select(*[name for name in declared.names if name in names])
 
 
+def with_line_numbers(scan: DataFrame, name: str) -> DataFrame:
+    """Put a first column before the rows of a CSV scan that numbers them by file name and line."""
+    # One task reads a file from top to bottom, so its rows get consecutive positions.
+    origin = {"_file": F.input_file_name(), "_position": F.monotonically_increasing_id()}
+    rows = materialize(scan.withColumns(origin))
+    spans = rows.groupBy("_file").agg(F.count("*").alias("_size"), F.max("_position").alias("_last"))
+    ends = OrderedGroups(spans, [], ["_file"]).running_totals(spans, {"_end": F.col("_size")})
+    number = F.col("_end") - (F.col("_last") - F.col("_position"))
+    return rows.join(materialize(ends), "_file").select(number.alias(name), *scan.columns)
+
+
 def _integer(text: Column) -> Column:
     """Exports write a whole number as 1.0 if its column has gaps, and a 0/1 label as True."""
     return F.coalesce(text.try_cast("double").try_cast("int"), text.try_cast("boolean").cast("int"))

@@ -11,7 +11,7 @@ from freshet.functions.columns import as_rows, named
 from freshet.functions.text import mentions_flood
 from freshet.operators.combine import constant_rows, union_all
 from freshet.sources import files
-from freshet.sources.csv_files import read_csv_by_header
+from freshet.sources.csv_files import read_csv_by_header, with_line_numbers
 from freshet.sources.islands import INDONESIAN_ISLANDS
 from freshet.sources.schemas import SCHEMAS
 from freshet.sources.sheets import sheet_reports
@@ -107,8 +107,7 @@ class SourceFolder:
         if lacking:
             raise ValueError(f"{self.path(source)} lacks the columns {', '.join(lacking)}")
         if source in (INCIDENTS, ENVIRONMENT) and source.entry_order not in rows.columns:
-            # One task reads a file from top to bottom, so these numbers follow its lines.
-            return rows.select(F.monotonically_increasing_id().alias(source.entry_order), "*")
+            return with_line_numbers(rows, source.entry_order)
         return rows
 
 

@@ -23,10 +23,6 @@ SHEET_HEADERS = {
     "fasum_rusak": "Fasum Rusak",
 }
 
-# Spreadsheets store a date as the days since this one, with the time of day as a fraction.
-_SERIAL_EPOCH = "1899-12-30"
-_SERIAL_DATE = r"\A(\d{5})(\.\d+)?\z"
-
 
 def flood_reports_in_sheets(lines: DataFrame) -> DataFrame:
     """The flood reports among sheet lines, with columns found through each sheet's own header.
@@ -50,15 +46,12 @@ def sheet_reports(lines: DataFrame) -> DataFrame:
     """The sheets' flood reports in the form that cleaning takes.
 
     ``report_no`` numbers them by sheet and line. Reports from a sheet without kinds are called
-    floods, and dates stored as serial numbers are written out.
+    floods.
     """
     reports = materialize(flood_reports_in_sheets(lines))
     in_order = OrderedGroups(reports, [], ["sheet_id", "line_no"])
-    serial = F.nullif(F.regexp_extract("tanggal_kejadian", _SERIAL_DATE, 1), F.lit("")).cast("int")
-    written_out = F.date_format(F.date_add(F.lit(_SERIAL_EPOCH), serial), "dd/MM/yyyy")
     return (
         in_order.running_totals(reports, {"report_no": F.lit(1)})
-        .withColumn("tanggal_kejadian", F.coalesce(written_out, "tanggal_kejadian"))
         .fillna({"kejadian": "Banjir"})
         .select("report_no", *SHEET_HEADERS)
     )

@@ -1,17 +1,27 @@
-"""Spreadsheet exports read as lines: ``sheet_id``, ``line_no`` and the text of the ``cells``."""
+"""Spreadsheet exports read as lines: ``sheet_id``, ``line_no`` and the text of the ``cells``.
+
+Sheets that come as one file each are numbered in the order of their file names.
+"""
 
 import io
 import zipfile
 from collections.abc import Iterator
+from datetime import date, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.operators.ordered import OrderedGroups
 from freshet.sources.schemas import SCHEMAS
+from freshet.sources.sheets import SHEET_HEADERS
+from freshet.sources.workspace import materialize
 
-MAX_COLUMNS = 64
+_CSV_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_CSV_LINE = rf"(?=[^\r\n\x{{FEFF}}]){_CSV_CELL}(?:,{_CSV_CELL})*+"
+# Workbooks store a date as the days since this one, with the time of day as a fraction.
+_SERIAL_EPOCH = date(1899, 12, 30)
 
 
 def read_json_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,29 +32,46 @@ def read_json_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["incident_sheets"]).json(folder, mode="FAILFAST")
 
 
-def read_csv_sheets(spark: SparkSession, path: str, columns: int = MAX_COLUMNS) -> DataFrame:
-    """Sheets saved as one CSV file each. A line with more than ``columns`` cells is an error."""
-    names = [f"cell{index}" for index in range(columns + 1)]
-    schema = ", ".join(f"{name} string" for name in names)
-    too_wide = F.raise_error(f"a sheet in {path} has more than {columns} columns")
-    return spark.read.csv(path, schema, escape='"', multiLine=True).select(
-        F.xxhash64("_metadata.file_path").alias("sheet_id"),
-        # One task reads a file from top to bottom, so these numbers follow its lines.
-        F.monotonically_increasing_id().alias("line_no"),
-        F.when(F.isnull(names[-1]), F.array(*names[:-1])).otherwise(too_wide).alias("cells"),
+def read_csv_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """Sheets saved as one CSV file each. Lines may have any number of cells; blank ones are skipped.
+
+    Spark's CSV reader needs a fixed number of columns, so the text is divided by patterns instead.
+    """
+
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.rlike(r'(?s)\A".*"\z'), inside).otherwise(cell)
+
+    lines = F.posexplode(F.regexp_extract_all("value", F.lit(_CSV_LINE), 0))
+    cells = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({_CSV_CELL})"))
+    return (
+        spark.read.text(path, wholetext=True)
+        .select("_metadata.file_path", lines.alias("index", "line"))
+        .join(_sheet_numbers(spark, path), "file_path")
+        .select(
+            "sheet_id",
+            (F.col("index") + 1).cast("bigint").alias("line_no"),
+            F.transform(cells, unquoted).alias("cells"),
+        )
     )
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """The first worksheet of each ``.xlsx`` file. The format caps a sheet at about a million lines.
 
-    Cells come as they are stored, so a date cell is its serial number.
+    Numeric cells under the date header are written out as dates. All others come as stored.
     """
+    date_header, epoch = SHEET_HEADERS["tanggal_kejadian"], _SERIAL_EPOCH
+
+    def written_out(serial: str) -> str:
+        if not 0 < float(serial) < (date.max - epoch).days:
+            return serial
+        return f"{epoch + timedelta(float(serial)):%d/%m/%Y}"
 
     def text_of(element: ElementTree.Element) -> str:
         return "".join(piece.text or "" for piece in element.iterfind(".//{*}t"))
 
-    def cells_of(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+    def cells_of(row: ElementTree.Element, shared: list[str], header: list) -> list[str | None]:
         cells = []
         for cell in row.iterfind("{*}c"):
             column = 0
@@ -52,28 +79,39 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
                 column = 26 * column + ord(letter) - ord("A") + 1
             cells += [None] * (column - 1 - len(cells))
             value = cell.findtext("{*}v")
+            if value and cell.get("t", "n") == "n" and header[len(cells) :][:1] == [date_header]:
+                value = written_out(value)
             cells.append(shared[int(value)] if cell.get("t") == "s" else value or text_of(cell))
         return cells
 
-    def lines_of(content: bytes) -> Iterator[list[str | None]]:
+    def lines_of(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
         with zipfile.ZipFile(io.BytesIO(content)) as workbook:
-            shared = []
+            shared, header, line_no = [], [], 0
             if "xl/sharedStrings.xml" in workbook.namelist():
                 shared = list(map(text_of, ElementTree.XML(workbook.read("xl/sharedStrings.xml"))))
             for _, element in ElementTree.iterparse(workbook.open("xl/worksheets/sheet1.xml")):
                 if element.tag.endswith("}row"):
-                    yield cells_of(element, shared)
+                    cells, line_no = cells_of(element, shared, header), line_no + 1
+                    header = cells if line_no == 2 else header
+                    yield line_no, cells
                     element.clear()
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for sheet_id, content in zip(batch["sheet_id"], batch["content"]):
-                lines = [(sheet_id, *line) for line in enumerate(lines_of(content), start=1)]
-                yield pd.DataFrame(lines, columns=["sheet_id", "line_no", "cells"])
+            for file_path, content in zip(batch["file_path"], batch["content"]):
+                if lines := [(file_path, *line) for line in lines_of(content)]:
+                    yield pd.DataFrame(lines, columns=["file_path", "line_no", "cells"])
+
+    workbooks = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "content")
+    lines = workbooks.mapInPandas(unpack, "file_path string, line_no bigint, cells array<string>")
+    numbered = lines.join(_sheet_numbers(spark, path), "file_path")
+    return numbered.select("sheet_id", "line_no", "cells")
+
 
-    workbooks = spark.read.format("binaryFile").load(path)
-    contents = workbooks.select(F.xxhash64("path").alias("sheet_id"), "content")
-    return contents.mapInPandas(unpack, SCHEMAS["incident_sheets"])
+def _sheet_numbers(spark: SparkSession, path: str) -> DataFrame:
+    names = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    numbered = OrderedGroups(names, [], ["file_path"]).running_totals(names, {"sheet_id": F.lit(1)})
+    return materialize(numbered.select("file_path", "sheet_id"))
 
 
 READERS = {"json": read_json_sheets, "csv": read_csv_sheets, "xlsx": read_workbooks}

@@ -18,7 +18,7 @@ from freshet.sources.extract import (
     SourceFolder,
     extraction_report,
 )
-from freshet.sources.sheets import flood_reports_in_sheets
+from freshet.sources.sheets import SHEET_HEADERS, flood_reports_in_sheets
 from freshet.sources.tables import read_table
 from tests.support import assert_same_rows, frame, tuples, write_tables
 
@@ -143,6 +143,29 @@ def test_sheets_saved_as_csv(spark, tmp_path):
     )
 
 
+def test_a_sheet_of_a_hundred_columns_is_read_whole(spark, tmp_path):
+    gap = "," * 97
+    (tmp_path / "incident_sheets.csv").write_bytes(
+        f'\ufeff"Rekap\n"\r\nTanggal Kejadian,Kabupaten,{gap}Meninggal\r\n\r\n'
+        f'1/2/2020,"a ""b""",5" deep{gap}9\r\n12345,c'.encode()
+    )
+    events = events_in(SourceFolder(spark, str(tmp_path), sheet_format="csv"))
+    assert tuples(events) == [(date(2020, 2, 1), 'A "B"', 9)]
+
+
+@pytest.mark.parametrize("table", ["incident_sheets", "incident_reports"])
+def test_the_first_report_is_in_the_first_file_by_name(spark, tmp_path, table):
+    is_sheet = table == "incident_sheets"
+    header = "Rekap\n" * is_sheet + ",".join(SHEET_HEADERS.values() if is_sheet else SHEET_HEADERS)
+    (folder := tmp_path / f"{table}.csv").mkdir()
+    for number in range(1, 7):
+        line = f"\n1/2/2020,Banjir,Hulu,Barat,{number},0,0,0,0,0"
+        (folder / f"{number:02}.csv").write_text(header + line * number)
+    sources = SourceFolder(spark, str(tmp_path), "csv", "csv" if is_sheet else None)
+    events = clean_incidents(sources.read(INCIDENTS))
+    assert tuples(events.select("report_no", "korban_meninggal")) == [(1, 1)]
+
+
 def test_workbook_with_shared_text_gaps_and_date_cells(spark, tmp_path):
     shared = ["Rekap", "Tanggal Kejadian", "Kabupaten", "Meninggal", "05/03/2021"]
     rows = [
