@@ -23,8 +23,6 @@ VILLAGE = ("provinsi", "kota_kabupaten", "kecamatan", "kelurahan_desa")
 SITE = (*VILLAGE, "latitude", "longitude")
 DAY_KEY = (*SITE, "tanggal", "label_banjir")
 DECIMALS = 3
-# Up to this many different sky conditions get a counter each in the daily roll-up.
-COUNTED_CONDITIONS = 24
 
 # The parts of the key that a reading must have. They tell rows apart faster than names do, so
 # grouping starts with them.
@@ -75,7 +73,7 @@ def daily_weather(readings: DataFrame, apart_by: Sequence[str] = ()) -> DataFram
     """
     # Unusable readings are dropped as groups, since a filter would parse every time twice.
     is_usable = F.bool_and(all_present(_REQUIRED)).alias("is_usable")
-    measures = {**_daily_measures(), "kondisi_cuaca": _commonest_condition(readings)}
+    measures = {**_daily_measures(), "kondisi_cuaca": F.mode("kondisi_cuaca", deterministic=True)}
     return (
         clean_readings(readings)
         .groupBy(*_REQUIRED, *VILLAGE, *apart_by)
@@ -107,21 +105,3 @@ def _daily_measures() -> dict[str, Column]:
     measures = {name: F.avg(name) for name in MEASURE_RANGES}
     measures["curah_hujan_mm"] = F.zeroifnull(F.sum("curah_hujan_mm"))
     return {name: round_half_even(value, DECIMALS) for name, value in measures.items()}
-
-
-def _commonest_condition(readings: DataFrame) -> Column:
-    """An aggregate for the most frequent sky condition, the smallest on ties.
-
-    ``mode`` keeps an object per group, which makes Spark sort the readings instead of hashing
-    them, at nearly twice the cost. Counters avoid that if a look at the column finds few values.
-    """
-    condition, seen = F.col("kondisi_cuaca"), []
-    if not readings.isStreaming:
-        seen = readings.select(condition).dropna().distinct().take(COUNTED_CONDITIONS + 1)
-    if not 1 < len(seen) <= COUNTED_CONDITIONS:
-        return F.mode(condition, deterministic=True)
-    texts = sorted(text for (text,) in seen)
-    counts = [F.count_if(condition == text) for text in texts]
-    most = F.greatest(*counts)
-    first_with_most = F.array_position(F.array(*counts), most).cast("int")
-    return F.when(most > 0, F.element_at(F.lit(texts), first_with_most))

@@ -55,7 +55,7 @@ def reporting_places(usable: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     )
     overall = monthly.agg(
         F.zeroifnull(F.sum("readings")).alias("readings"),
-        *named({name: F.theta_union_agg(name) for name in sketches}),
+        *named({name: F.theta_union_agg(name, bits) for name in sketches}),
     )
     estimates = {name: F.theta_sketch_estimate(name) for name in sketches}
     return union_all([monthly, overall]).withColumns(estimates)

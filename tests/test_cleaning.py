@@ -8,7 +8,7 @@ import pytest
 from freshet.cleaning import queries
 from freshet.cleaning.datasets import read_daily_weather, read_environment
 from freshet.cleaning.features import all_features, numeric_features
-from freshet.cleaning.weather import COUNTED_CONDITIONS, daily_weather
+from freshet.cleaning.weather import daily_weather
 from freshet.models.sequences import forecast_windows, labelled_windows
 from freshet.reports.queries import risk_distribution
 from freshet.sources.tables import read_table
@@ -46,12 +46,12 @@ def test_a_day_with_both_labels_gives_two_rows(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("rare", [0, COUNTED_CONDITIONS], ids=["counters", "mode"])
-def test_commonest_condition_is_the_same_by_either_route(spark, tmp_path, rare):
+@pytest.mark.parametrize("rare", [0, 24], ids=["few_conditions", "many_conditions"])
+def test_commonest_condition_takes_one_shuffle_however_many_there_are(spark, tmp_path, rare):
     conditions = ["É", "É", "z", "z", "Z", None, None, None, *map(str, range(rare))]
     readings = [reading(kondisi_cuaca=condition) for condition in conditions]
     days = read_daily_weather(spark, write_tables(tmp_path, weather_readings=readings))
-    assert ("ObjectHashAggregate" in final_plan(days)) == bool(rare)
+    assert final_plan(days).count("Exchange") == 1
     assert tuples(days.select("kondisi_cuaca")) == [("z",)]
 
 
@@ -103,3 +103,8 @@ def test_a_report_scans_only_the_columns_it_uses(spark, small_dir):
     assert "ReadSchema: struct<avg_rainfall:double>" in final_plan(
         risk_distribution(spark, small_dir)
     )
+
+
+def test_planning_the_daily_weather_reads_nothing(spark, small_dir):
+    readings = read_table(spark, small_dir, "weather_readings")
+    assert daily_weather(readings.where("assert_true(received_at IS NULL) IS NULL")).columns

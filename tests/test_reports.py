@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.cleaning import duckdb_sql
+from freshet.cleaning.weather import usable_readings
 from freshet.evaluation.metric_files import collect_metrics, compare_models, comparison_bars
 from freshet.evaluation.queries import approx_roc_auc, ranking_metrics
 from freshet.evaluation.scores import estimated_auc, ranking_quality
 from freshet.reports import estimates, queries
 from freshet.reports.filters import DetailFilter, GlobalFilter
 from freshet.sources.store import Table
-from tests.rows import record, report
+from tests.rows import reading, record, report
 from tests.support import (
     assert_same_rows,
     frame,
@@ -155,3 +156,16 @@ def test_metric_files_are_collected_once_and_unreadable_ones_listed(spark, tmp_p
     assert tuples(Table(spark, f"{tmp_path}/unreadable_files").read()) == files[1:]
     bars = comparison_bars(compare_models(metric_files)).select("figure", "height")
     assert dict(tuples(bars)) == {"accuracy": 0, "f1": 0.5, "auc": 0, "cv_score": 0}
+
+
+def test_a_repeated_key_in_a_metric_file_takes_its_last_value(spark):
+    text = '{"accuracy": 0.1, "note": {"by": 1, "by": 2}, "accuracy": 0.5}'
+    files = frame(spark, [{"file_id": 1, "meta_json": text}], "model_meta_files")
+    assert tuples(compare_models(files).select("accuracy")) == [(0.5,)]
+
+
+def test_the_overall_count_of_places_is_as_exact_as_a_months(spark):
+    one = usable_readings(frame(spark, [reading(kecamatan="Satu")], "weather_readings"))
+    numbers = F.sequence(F.lit(1), F.lit(15_000)).cast("array<string>")
+    counts = estimates.reporting_places(one.withColumn("kelurahan_desa", F.explode(numbers)))
+    assert tuples(counts.select("villages")) == [(15_000,)] * 2
