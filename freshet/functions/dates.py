@@ -1,5 +1,6 @@
 """Strict date parsing that gives null instead of failing, and calendar attributes."""
 
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column
@@ -62,3 +63,8 @@ def day_name(date: Column) -> Column:
 def monday_week(date: Column) -> Column:
     """The number of the year's Mondays up to ``date``. Unlike the ISO week, it starts at 0."""
     return F.floor((F.dayofyear(date) + 6 - F.weekday(date)) / 7).cast("int")
+
+
+def local_time(moment: datetime | None = None) -> Column:
+    """A time without a zone as a column; by default the time at which the query runs."""
+    return F.localtimestamp() if moment is None else F.lit(str(moment)).cast("timestamp_ntz")

@@ -104,6 +104,14 @@ COUNTS_BY_SEASON_AND_RISK = f"""
 SELECT musim, status_risiko, count(*) AS total FROM ({ANALYSIS_VIEW}) GROUP BY musim, status_risiko
 """
 
+VIEW_ANALYSES = f"""
+SELECT report, provinsi, label_banjir, musim, status_risiko, rank_no, total, korban, avg_hujan,
+       avg_elevasi
+FROM (SELECT 'view_top_provinces' AS report, * FROM ({MOST_AFFECTED_PROVINCES})
+      UNION ALL BY NAME SELECT 'view_rain_by_label' AS report, * FROM ({MEANS_BY_FLOOD_LABEL})
+      UNION ALL BY NAME SELECT 'view_season_risk' AS report, * FROM ({COUNTS_BY_SEASON_AND_RISK}))
+"""
+
 _IN_YEARS = "year(tanggal) BETWEEN 2021 AND 2023"
 _IN_PROVINCES = "provinsi IN ('D.K. Jelvara', 'Tarumbe Barat', 'Selavi Barat')"
 

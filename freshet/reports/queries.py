@@ -14,8 +14,12 @@ from freshet.cleaning.features import numeric_features
 from freshet.reports import alerts, charts, detail, estimates, fact_summaries, overview
 from freshet.reports.filters import DetailFilter, GlobalFilter
 from freshet.reports.subtotals import Facts
+from freshet.reports.view_analyses import all_analyses
 from freshet.sources.tables import read_table
-from freshet.warehouse.queries import read_places
+from freshet.warehouse.queries import loaded_warehouse, read_places
+from freshet.warehouse.schema import TABLES
+from freshet.warehouse.storage import Warehouse
+from freshet.warehouse.view import register_analysis_view
 
 # The filter settings that the dashboard opens with.
 PRESET_FILTERS = {
@@ -82,6 +86,12 @@ def view_season_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_summaries.counts_by_season_and_risk(_facts(spark, data_dir))
 
 
+def stored_view_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse, then run the three standard analyses knowing only its folder."""
+    folder = loaded_warehouse(spark, data_dir, TABLES).root
+    return all_analyses(register_analysis_view(Warehouse(spark, folder)))
+
+
 def kpi_summary(
     spark: SparkSession, data_dir: str, filters: Mapping[str, GlobalFilter] = PRESET_FILTERS
 ) -> DataFrame:

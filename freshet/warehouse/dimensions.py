@@ -112,6 +112,11 @@ def load_environment(warehouse: Warehouse, environment: DataFrame) -> int:
     return warehouse.insert_absent(DIM_ENVIRONMENT, keyed)
 
 
+def month_start_weather(warehouse: Warehouse) -> DataFrame:
+    """The stored weather that facts can refer to. The files of other days are not opened."""
+    return warehouse.table(DIM_WEATHER).read(wanted=lambda partition: partition % 100 == 1)
+
+
 def with_place_names(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Add the names of the stored location that each row refers to."""
     return rows.join(warehouse.read(DIM_LOCATION).select("id_lokasi", *PLACE), "id_lokasi", "left")

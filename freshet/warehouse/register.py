@@ -18,7 +18,7 @@ def import_register(warehouse: Warehouse, register: DataFrame) -> int:
     if table.parts():
         raise ValueError(f"{table.path} already holds locations, whose keys could clash")
     warehouse.create(DIM_LOCATION)
-    return table.append(union_all([table.read(), register]))
+    return warehouse.append(DIM_LOCATION, union_all([table.read(), register]))
 
 
 def merge_places(warehouse: Warehouse, places: DataFrame) -> int:

@@ -15,12 +15,16 @@ SCORES = ("prediksi_rf", "prediksi_lstm", "skor_anomali")
 
 @dataclass(frozen=True)
 class Field:
-    """A stored column. ``default`` is a SQL expression; ``width`` limits text, in code points."""
+    """A stored column. ``default`` is a SQL expression; ``width`` limits text, in code points.
+
+    A write with a null in a ``required`` column fails, and none of its rows are stored.
+    """
 
     name: str
     data_type: str
     default: str | None = None
     width: int | None = None
+    required: bool = False
 
     def stored_from(self, source: str) -> str:
         """SQL for ``source`` as stored: typed, finite, cut to width, and defaulted if null."""
@@ -31,17 +35,24 @@ class Field:
             value = f"left({value}, {self.width})"
         if self.default is not None:
             value = f"coalesce({value}, {self.default})"
+        if self.required:
+            value = f"coalesce({value}, raise_error('the required column {self.name} is null'))"
         return f"{value} AS {self.name}"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table with a bigint surrogate ``key``. Dimensions also have a ``natural_key``."""
+    """A table with a bigint surrogate ``key``. Dimensions also have a ``natural_key``.
+
+    Large tables are divided by ``partition``, a SQL expression, and their files sorted by ``order``.
+    """
 
     name: str
     key: str
     fields: tuple[Field, ...]
     natural_key: tuple[str, ...] = ()
+    partition: str | None = None
+    order: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -62,7 +73,7 @@ class TableSpec:
 
     @property
     def _all_fields(self) -> tuple[Field, ...]:
-        return (Field(self.key, "bigint"), *self.fields)
+        return (Field(self.key, "bigint", required=True), *self.fields)
 
 
 def _fields(data_type: str, *names: str, **options) -> list[Field]:
@@ -125,7 +136,7 @@ DIM_DATE = TableSpec(
     key="id_waktu",
     natural_key=("tanggal",),
     fields=(
-        Field("tanggal", "date"),
+        Field("tanggal", "date", required=True),
         *_fields("int", "hari", "bulan", "tahun", "kuartal"),
         *_fields("string", "nama_bulan", "nama_hari", "musim"),
         *_fields("int", "semester", "minggu_ke"),
@@ -139,7 +150,8 @@ DIM_LOCATION = TableSpec(
     key="id_lokasi",
     natural_key=PLACE,
     fields=(
-        *_fields("string", *PLACE),
+        Field("provinsi", "string", required=True),
+        *_fields("string", "kabupaten", "kecamatan"),
         *_fields("double", "latitude", "longitude"),
         Field("pulau", "string", default="'Lainnya'"),
         Field("zona_risiko", "string", default="'Sedang'"),
@@ -151,8 +163,11 @@ DIM_WEATHER = TableSpec(
     "dim_weather",
     key="id_cuaca",
     natural_key=("tanggal", "id_lokasi"),
+    # Facts refer to the first day of a month only, so that day is kept apart from the rest.
+    partition="(year(tanggal) * 100 + month(tanggal)) * 100 + least(day(tanggal), 2)",
+    order=("tanggal",),
     fields=(
-        Field("tanggal", "date"),
+        Field("tanggal", "date", required=True),
         Field("id_lokasi", "bigint"),
         *_fields("double", *WEATHER_MEASURES),
         Field("kondisi_cuaca", "string"),
@@ -176,8 +191,12 @@ DIM_ENVIRONMENT = TableSpec(
 FACT_FLOOD = TableSpec(
     "fact_flood",
     key="id_fakta",
+    partition="id_waktu div 10000",
+    order=("id_waktu",),
     fields=(
-        *_fields("bigint", "record_no", "id_waktu", "id_lokasi", "id_cuaca", "id_lingkungan"),
+        Field("record_no", "bigint"),
+        *_fields("bigint", "id_waktu", "id_lokasi", required=True),
+        *_fields("bigint", "id_cuaca", "id_lingkungan"),
         *_fields("double", "curah_hujan_mm", "avg_rainfall", "max_rainfall"),
         *_fields("double", "suhu_celcius", "kelembapan_persen", "kecepatan_angin"),
         Field("kondisi_cuaca", "string", default="'Normal/Tidak Diketahui'"),
@@ -197,6 +216,7 @@ FACT_FLOOD = TableSpec(
         Field("sumber_data", "string", default="'incidents+environment+weather'"),
         _SNAPSHOT,
         _CREATED_AT,
+        Field("updated_at", "timestamp_ntz", default="localtimestamp()"),
     ),
 )
 

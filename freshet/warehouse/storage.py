@@ -1,14 +1,14 @@
 """The stored warehouse, and the ways rows get into it. All of them are safe to repeat."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.combine import absent_from, union_all
 from freshet.sources import files
-from freshet.sources.store import Table
+from freshet.sources.store import NothingStored, Table
 from freshet.warehouse.schema import TABLES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -31,15 +31,33 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The storage of one table."""
-        return Table(self.spark, f"{self.root}/{spec.name}", spec.ddl)
+        partition = F.expr(spec.partition) if spec.partition else None
+        return Table(self.spark, f"{self.root}/{spec.name}", spec.ddl, partition, spec.order)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows as stored now; none if it has not been written."""
         return self.table(spec).read()
 
+    def snapshot_stamp(self, spec: TableSpec, stamp: str | None = None) -> str:
+        """``stamp`` if a table holds that snapshot; without one, the stamp of its newest."""
+        stamps = self.table(spec).parts()
+        if not stamps or stamp not in (None, *stamps):
+            wanted = f"snapshot {stamp}" if stamp else "any snapshot"
+            raise NothingStored(f"{spec.name} in {self.root} has no rows of {wanted}")
+        return stamp or stamps[-1]
+
+    def read_snapshot(self, spec: TableSpec, stamp: str | None = None) -> DataFrame:
+        """The rows of one load, by default the newest; none if there has been no load."""
+        table = self.table(spec)
+        return table.read([self.snapshot_stamp(spec, stamp)] if stamp else table.parts()[-1:])
+
     def insert(self, spec: TableSpec, rows: DataFrame) -> int:
         """Append ``rows`` under new keys and return their number."""
-        inserted = self.table(spec).append(self._ready_to_store(spec, rows))
+        return self.append(spec, self._ready_to_store(spec, rows))
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Append ``rows`` exactly as they are and return their number."""
+        inserted = self.table(spec).append(rows, greatest_key=F.max(spec.key))
         log.info("%s: %d rows inserted", spec.name, inserted)
         return inserted
 
@@ -55,18 +73,11 @@ class Warehouse:
 
     def append_snapshot(self, spec: TableSpec, rows: DataFrame, stamp: str) -> int:
         """Store one snapshot's rows beside those of other snapshots and return their number."""
-        stamped = rows.withColumn("snapshot", F.lit(stamp))
-        written = self.table(spec).write(self._ready_to_store(spec, stamped), stamp)
+        stamped = self._ready_to_store(spec, rows.withColumn("snapshot", F.lit(stamp)))
+        written = self.table(spec).write(stamped, stamp, greatest_key=F.max(spec.key))
         log.info("%s: %d rows stored for snapshot %s", spec.name, written, stamp)
         return written
 
-    def update(self, spec: TableSpec, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite a table through ``change``, part by part."""
-        table = self.table(spec)
-        for part in table.parts():
-            stored = table.read([part])
-            table.write(change(stored).select(*stored.columns), part)
-
     def row_counts(self, specs: Iterable[TableSpec] = TABLES) -> DataFrame:
         """Each table's stored rows and distinct keys. ``is_absent`` flags a missing table."""
         return union_all(self._row_count(spec) for spec in specs)
@@ -90,12 +101,6 @@ class Warehouse:
         """
         self.create(spec)
         if spec.key not in rows.columns:
-            first = self._greatest_key(spec) + 1
+            first = max(filter(None, self.table(spec).figures("greatest_key")), default=0) + 1
             rows = rows.withColumn(spec.key, F.monotonically_increasing_id() + first)
         return spec.conform(rows)
-
-    def _greatest_key(self, spec: TableSpec) -> int:
-        if not self.table(spec).parts():
-            return 0
-        greatest = self.read(spec).select(spec.key).orderBy(F.desc(spec.key)).first()
-        return 0 if greatest is None else greatest[0]

@@ -5,12 +5,14 @@ import math
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from freshet.cleaning.datasets import Datasets
 from freshet.sources.extract import SourceFolder
 from freshet.sources.store import Table
 from freshet.warehouse import schema
+from freshet.warehouse.dimensions import month_start_weather
 from freshet.warehouse.facts import readable_facts
 from freshet.warehouse.incremental import WEATHER_HISTORY_SCHEMA, MonthlyWeatherLoads
 from freshet.warehouse.integrity import check_references
@@ -21,7 +23,7 @@ from freshet.warehouse.staging import stage
 from freshet.warehouse.storage import Warehouse
 from freshet.warehouse.view import VIEW_NAME, register_analysis_view
 from tests.rows import delivery, reading, record, report
-from tests.support import assert_same_rows, frame, tuples, write_tables
+from tests.support import assert_same_rows, final_plan, frame, settings, tuples, write_tables
 
 JANUARY, FEBRUARY = "20240131_0000", "20240229_0000"
 PLACE_SCHEMA = "provinsi string, kabupaten string, kecamatan string"
@@ -89,13 +91,14 @@ def test_later_loads_keep_every_stored_row_and_key(warehouse, tmp_path):
 
     stamps = warehouse.read(schema.FACT_FLOOD).select("record_no", "snapshot")
     assert_same_rows(stamps, [(1, JANUARY), (2, JANUARY), (5, FEBRUARY), (6, FEBRUARY)])
-    one_load = register_analysis_view(warehouse, stamp=FEBRUARY)
-    assert_same_rows(one_load.select("record_no"), [(5,), (6,)])
+    for stamp, shown in (None, [(5,), (6,)]), (JANUARY, [(1,), (2,)]):
+        assert_same_rows(register_analysis_view(warehouse, stamp=stamp).select("record_no"), shown)
 
 
 def test_scores_merge_in_any_order_and_change_nothing_else(spark, warehouse, tmp_path):
     load(warehouse, tmp_path / "in", JANUARY, **SOURCES)
-    scored = ["is_anomali", *schema.SCORES, *[f"{score}_origin" for score in schema.SCORES]]
+    origins = [f"{score}_origin" for score in schema.SCORES]
+    scored = ["is_anomali", "updated_at", *schema.SCORES, *origins]
     before = tuples(warehouse.read(schema.FACT_FLOOD).drop(*scored))
     newer = [delivery(5, 1, 9, skor_anomali=0.5), delivery(6, 1, 20, skor_anomali=math.nan)]
     older = [delivery(4, 1, 9, skor_anomali=0.1, prediksi_rf="tinggi"), delivery(7, None, 1)]
@@ -108,7 +111,60 @@ def test_scores_merge_in_any_order_and_change_nothing_else(spark, warehouse, tmp
     register_analysis_view(warehouse)
     shown = spark.sql(f"SELECT record_no, skor_anomali, is_anomali FROM {VIEW_NAME}")
     assert_same_rows(shown, [(1, 0.5, True), (2, None, False)])
-    assert set_aside_unmatched(warehouse, frame(spark, older, "score_deliveries")) == 1
+    resent = frame(spark, older * 2, "score_deliveries")
+    assert [set_aside_unmatched(warehouse, resent) for _ in range(2)] == [1, 0]
+
+
+def test_a_merge_rewrites_only_the_years_it_changes_in_the_newest_load(spark, warehouse):
+    keys = [(1, 20230101, 1), (2, 20240101, 1)]
+    facts = frame(spark, keys, "record_no long, id_waktu long, id_lokasi long")
+    for stamp in (JANUARY, FEBRUARY):
+        warehouse.append_snapshot(schema.FACT_FLOOD, facts, stamp)
+
+    def replaced_by(delivered, day):
+        before = set(warehouse.read(schema.FACT_FLOOD).inputFiles())
+        deliveries = frame(spark, [delivered], "score_deliveries")
+        merge_scores(warehouse, deliveries, merged_at=datetime(2025, 2, day))
+        return before - set(warehouse.read(schema.FACT_FLOOD).inputFiles())
+
+    (path,) = replaced_by(delivery(1, 2, 5, skor_anomali=0.9), 1)
+    assert FEBRUARY in path and "=2024/" in path
+    assert not replaced_by(delivery(1, 2, 5, skor_anomali=0.9), 2)
+    assert replaced_by(delivery(2, 2, 6, skor_anomali=0.9), 3)
+    scored = warehouse.read(schema.FACT_FLOOD).where("is_anomali")
+    assert tuples(scored.select("snapshot", "updated_at")) == [(FEBRUARY, datetime(2025, 2, 1))]
+
+
+def test_facts_open_no_weather_but_that_of_month_starts(spark, warehouse):
+    days = spark.range(60).select(F.date_add(F.lit("2024-01-01"), F.col("id").cast("int")))
+    warehouse.insert(schema.DIM_WEATHER, days.toDF("tanggal"))
+    opened = spark.read.parquet(*month_start_weather(warehouse).inputFiles())
+    assert_same_rows(opened.select("tanggal"), [(date(2024, 1, 1),), (date(2024, 2, 1),)])
+
+
+def test_the_views_joins_split_a_hot_location(spark, warehouse):
+    place = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 500)
+    columns = {"id_waktu": F.lit(20240101), "tanggal": F.lit(date(2024, 1, 1))}
+    facts = spark.range(30_000).withColumns(columns | {"id_lokasi": place, "slope": F.rand(0)})
+    places = facts.drop("id", "slope").distinct().withColumn("provinsi", F.lit("Barat"))
+    warehouse.append_snapshot(schema.FACT_FLOOD, facts, JANUARY)
+    warehouse.insert(schema.DIM_DATE, facts.limit(1))
+    for spec in (schema.DIM_LOCATION, schema.DIM_WEATHER):
+        warehouse.insert(spec, places)
+    tiny = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, tiny):
+        assert final_plan(register_analysis_view(warehouse)).count("skew=true") == 3
+
+
+def test_a_null_in_a_required_column_is_refused_by_name(spark, warehouse):
+    facts = frame(spark, [(20240101, 1), (20240101, None)], "id_waktu long, id_lokasi long")
+    with pytest.raises(PySparkException, match="required column id_lokasi is null"):
+        warehouse.append_snapshot(schema.FACT_FLOOD, facts, JANUARY)
+    assert warehouse.read(schema.FACT_FLOOD).isEmpty()
 
 
 def test_staging_cuts_text_fills_defaults_and_stores_no_infinity(spark, warehouse):
@@ -134,10 +190,9 @@ def test_absent_tables_are_flagged_and_changed_declarations_refused(warehouse):
 
 
 def test_reference_check_finds_orphans(spark, warehouse):
-    warehouse.insert(schema.DIM_LOCATION, frame(spark, [(1,), (2,)], "id_lokasi bigint"))
-    warehouse.insert(
-        schema.DIM_WEATHER, frame(spark, [(1,), (9,), (9,), (None,)], "id_lokasi bigint")
-    )
+    required = {"provinsi": F.lit("Barat"), "tanggal": F.lit(date(2024, 1, 1))}
+    for spec, keys in (schema.DIM_LOCATION, [1, 2]), (schema.DIM_WEATHER, [1, 9, 9, None]):
+        warehouse.insert(spec, frame(spark, zip(keys), "id_lokasi bigint").withColumns(required))
     findings = check_references(warehouse).where(F.col("child_table") == "dim_weather")
     assert tuples(findings) == [("dim_weather", "dim_location", 4, 1, 2, 1, 1)]
 
