@@ -2,16 +2,19 @@
 
 import argparse
 import logging
+import os
 from collections.abc import Callable, Sequence
 
 from freshet import commands
-from freshet.domain import RISK_LEVELS, SEASON_CODES
+from freshet.domain import ALARM_THRESHOLD, RISK_LEVELS, SEASON_CODES
 from freshet.models.recurrent_training import Schedule
 from freshet.operators.sampling import FOLDS
 from freshet.plans.stages import STAGES, Outputs
 from freshet.plans.streams import STREAM_NAMES
+from freshet.reports.view_analyses import ANALYSES
 from freshet.session import session_builder
 from freshet.sources.spreadsheet_files import READERS
+from freshet.sources.workspace import SHARED_FOLDER_VARIABLE
 from freshet.warehouse.view import VIEW_NAME
 
 log = logging.getLogger("freshet")
@@ -24,6 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         outputs = Outputs(session_builder().getOrCreate(), options.output)
+        os.environ.setdefault(SHARED_FOLDER_VARIABLE, f"{outputs.root}/work")
         options.command(options, outputs).show(options.show, truncate=False)
     except FileNotFoundError as missing:
         log.error("%s", missing)
@@ -54,11 +58,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--skip-sequence", action="store_true", help="don't train the sequence model")
     add("--recurrent", action="store_const", const=Schedule(), help="forecast with the network")
     add("--explain", action="store_true", help="store explanations of the anomaly model")
+    add("--weather-booster", action="store_true", help="always train a booster of daily weather")
     add("--folds", type=int, default=FOLDS, help="cross-validation folds; 0 for none")
 
     _add_source_options(declare(commands.audit), required=True)
 
-    for command in (commands.charts, commands.figures):
+    for command in (commands.charts, commands.figures, commands.critical):
         add = declare(command)
         add("--years", type=int, nargs=2, metavar=("FROM", "TO"), help="both ends count")
         add("--provinces", nargs="+", default=(), metavar="NAME")
@@ -72,12 +77,18 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (commands.export, commands.compare, commands.warn, commands.forecast):
         declare(command)
-    declare(commands.score)("--deliveries", help="Parquet files of scores made elsewhere")
+    declare(commands.villages)("--threshold", type=float, default=ALARM_THRESHOLD)
     declare(commands.check)
 
-    add = declare(commands.sql)
-    add("statement", help=f"for example: SELECT count(*) FROM {VIEW_NAME}")
-    add("--stamp", help="yyyyMMdd_HHmm of the only load that the view is to show")
+    def declare_for_one_load(command: Callable) -> Callable:
+        add = declare(command)
+        add("--stamp", help="yyyyMMdd_HHmm of the load to use instead of the newest")
+        return add
+
+    declare_for_one_load(commands.score)("--deliveries", help="Parquet files of outside scores")
+    declare_for_one_load(commands.analyse)("--report", choices=ANALYSES)
+    example = f"for example: SELECT count(*) FROM {VIEW_NAME}"
+    declare_for_one_load(commands.sql)("statement", help=example)
 
     add = declare(commands.stream)
     add("job", choices=STREAM_NAMES)

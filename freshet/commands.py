@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 
 from freshet.cleaning.features import without_indicators
 from freshet.evaluation.metric_files import compare_models
-from freshet.models.scoring import flood_forecasts, load_forecaster
+from freshet.models.classifiers import RiskForest
+from freshet.models.scoring import (
+    flood_forecasts,
+    load_booster_for,
+    load_forecaster,
+    village_alerts,
+)
 from freshet.plans.audit import audit_drops
+from freshet.plans.critical_districts import predictions_by_district
 from freshet.plans.dashboard import refresh_dashboard
 from freshet.plans.early_warning import publish_warnings, score_facts
 from freshet.plans.export import CHECK_SUMS, export_reports, export_totals
@@ -18,9 +25,11 @@ from freshet.reports.detail import investigation_rows, investigation_summary
 from freshet.reports.filters import DetailFilter, GlobalFilter
 from freshet.reports.overview import headline
 from freshet.reports.subtotals import Facts
+from freshet.reports.view_analyses import ANALYSES, all_analyses
 from freshet.sources.extract import SourceFolder
 from freshet.sources.schemas import SCHEMAS
 from freshet.sources.snapshots import new_stamp
+from freshet.sources.store import NothingStored
 from freshet.streaming.job import read_inbox
 from freshet.warehouse.dimensions import seen_places
 from freshet.warehouse.integrity import check_references
@@ -36,6 +45,7 @@ def run(options: Namespace, outputs: Outputs) -> DataFrame:
         skip_sequence=options.skip_sequence,
         recurrent=options.recurrent,
         explain=options.explain,
+        weather_booster=options.weather_booster,
         folds=options.folds,
     )
     return run_stages(sources, outputs, options.stage, options.skip_load, training, options.stamp)
@@ -57,6 +67,14 @@ def figures(options: Namespace, outputs: Outputs) -> DataFrame:
     return headline(events, Facts(records, seen_places(events, weather)), _global_filter(options))
 
 
+def critical(options: Namespace, outputs: Outputs) -> DataFrame:
+    """Show the districts that the risk model predicts critical, under the same filters."""
+    events, features, weather = map(outputs.snapshots.read, ("incidents", "features", "weather"))
+    forest, filters = outputs.models.load(RiskForest), {"choice": _global_filter(options)}
+    districts = predictions_by_district(forest, features, seen_places(events, weather), filters)
+    return districts.drop("filter_name").orderBy("predicted_critical", ascending=False)
+
+
 def detail(options: Namespace, outputs: Outputs) -> DataFrame:
     """List or sum up the monthly records of a district, season, risk level or flood label."""
     choice = DetailFilter(options.district, options.season, options.risk, options.flooded)
@@ -93,17 +111,35 @@ def forecast(options: Namespace, outputs: Outputs) -> DataFrame:
     return published.orderBy("prob_banjir", ascending=False)
 
 
+def villages(options: Namespace, outputs: Outputs) -> DataFrame:
+    """Publish each village-day's anomaly score and alert level from the stored weather booster."""
+    daily = outputs.snapshots.read("weather")
+    booster = load_booster_for(daily, outputs.models)
+    if booster is None:
+        raise NothingStored("no booster for daily weather; run the ml stage with --weather-booster")
+    alerts = village_alerts(booster, daily, options.threshold)
+    published = outputs.warnings.publish("village_alerts", alerts, new_stamp())
+    return published.where("is_anomali").orderBy("tanggal", "skor_anomali", ascending=False)
+
+
 def score(options: Namespace, outputs: Outputs) -> DataFrame:
     """Write the stored models' scores, or delivered ones, into the warehouse's facts."""
     warehouse = outputs.warehouse
+    stamp = warehouse.snapshot_stamp(FACT_FLOOD, options.stamp)
     if options.deliveries:
         reader = outputs.spark.read.schema(SCHEMAS["score_deliveries"])
         deliveries = reader.parquet(options.deliveries)
-        merge_scores(warehouse, deliveries)
-        set_aside_unmatched(warehouse, deliveries)
+        merge_scores(warehouse, deliveries, stamp)
+        set_aside_unmatched(warehouse, deliveries, stamp)
     else:
-        score_facts(warehouse, outputs.snapshots.read("features"), outputs.models)
-    return warehouse.read(FACT_FLOOD).select("record_no", *SCORES).summary("count")
+        score_facts(warehouse, outputs.snapshots.read("features", stamp), outputs.models, stamp)
+    return warehouse.read_snapshot(FACT_FLOOD, stamp).select("record_no", *SCORES).summary("count")
+
+
+def analyse(options: Namespace, outputs: Outputs) -> DataFrame:
+    """Run one of the standard analyses, or all three, on the stored warehouse's view."""
+    view = register_analysis_view(outputs.warehouse, stamp=options.stamp)
+    return ANALYSES.get(options.report, all_analyses)(view)
 
 
 def check(options: Namespace, outputs: Outputs) -> DataFrame:

@@ -3,7 +3,8 @@
 import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -22,17 +23,24 @@ from pyspark.sql import functions as F
 
 from freshet.domain import RISK_LEVELS, SEED
 from freshet.evaluation.scores import ranking_quality
+from freshet.models.capacity import ROWS_PER_CORE, room_for
 from freshet.models.examples import Examples, NoExamples, balanced_weights, flood_weights
 from freshet.session import map_concurrently
 from freshet.sources import files
 from freshet.sources.workspace import checkpointed, materialize
 
-_MOST_ROWS_PER_TASK = 1_000_000
+FOREST_NODES_SETTING = "spark.freshet.maxForestNodes"
+_DEFAULT_FOREST_NODES = 5_000_000
+_SMALL_FIT_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
 class Classifier(ABC):
-    """A fitted model that finds its features among a frame's columns by name."""
+    """A fitted model that finds its features among a frame's columns by name.
+
+    Spark ML samples within partitions, so their number is part of the recipe and is kept with the
+    model. The same examples, seed and ``partitions`` give the same model on any cluster.
+    """
 
     kind: ClassVar[str]
     model_type: ClassVar[type[Model]]
@@ -42,11 +50,15 @@ class Classifier(ABC):
 
     model: Model
     features: tuple[str, ...]
+    partitions: int
 
     @classmethod
     @abstractmethod
-    def fit(cls, train: Examples, **params) -> Self:
-        """Fit on ``train``. ``params`` override the Spark ML estimator's parameters."""
+    def fit(cls, train: Examples, partitions: int | None = None, **params) -> Self:
+        """Fit on ``train``. ``params`` override the Spark ML estimator's parameters.
+
+        Without ``partitions``, their number follows from that of the examples alone.
+        """
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of a flood, to a table or stream of complete rows."""
@@ -55,7 +67,11 @@ class Classifier(ABC):
 
     def description(self) -> dict:
         """What must be known, besides the fitted model, to use it."""
-        return {"fitur_cols": list(self.features), "classes": list(self.classes)}
+        return {
+            "fitur_cols": list(self.features),
+            "classes": list(self.classes),
+            "partitions": self.partitions,
+        }
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its description in a new folder."""
@@ -81,11 +97,15 @@ class Classifier(ABC):
         return scored.withColumn("probability", vector_to_array("probability")).drop("features")
 
     @classmethod
-    def _training_frame(cls, train: Examples, weigh: Callable[[Mapping], Mapping]) -> DataFrame:
+    @contextmanager
+    def _training_frame(
+        cls, train: Examples, weigh: Callable[[Mapping], Mapping], partitions: int | None
+    ) -> Iterator[tuple[DataFrame, int]]:
         """``features``, ``label`` and ``weight``, checkpointed in a layout set by the ids alone.
 
         Spark ML samples rows by position, so a fixed layout makes the fit repeatable, and lets a
-        lost executor's partitions come back exactly as they were.
+        lost executor's partitions come back exactly as they were. The block is entered once the
+        cluster has room for the fit, and also gets the number of partitions.
         """
         spark = train.rows.sparkSession
         sizes = train.class_sizes()
@@ -94,15 +114,16 @@ class Classifier(ABC):
         weights = weigh(sizes) if len(sizes) > 1 else {}
         label = F.array_position(F.lit(list(cls.classes)), F.col(train.target)).cast("int") - 1
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(cls.classes)}}
-        tasks = _task_count(spark, sum(sizes.values()), cls.fewest_rows_per_task)
-        laid_out = train.rows.repartition(tasks, *train.ids).sortWithinPartitions(*train.ids)
-        return checkpointed(
-            laid_out.select(
-                cls.vector(train.features).alias("features"),
-                label.cast("double").alias("label", metadata=nominal),
-                F.lit([weights.get(name, 1.0) for name in cls.classes])[label].alias("weight"),
-            )
+        total = sum(sizes.values())
+        partitions = partitions or _partitions_for(total, cls.fewest_rows_per_task)
+        laid_out = train.rows.repartition(partitions, *train.ids).sortWithinPartitions(*train.ids)
+        frame = laid_out.select(
+            cls.vector(train.features).alias("features"),
+            label.cast("double").alias("label", metadata=nominal),
+            F.lit([weights.get(name, 1.0) for name in cls.classes])[label].alias("weight"),
         )
+        with room_for(spark, total):
+            yield checkpointed(frame), partitions
 
 
 class RiskForest(Classifier):
@@ -121,13 +142,22 @@ class RiskForest(Classifier):
     }
 
     @classmethod
-    def fit(cls, train: Examples, **params) -> Self:
+    def fit(cls, train: Examples, partitions: int | None = None, **params) -> Self:
         forest = RandomForestClassifier(weightCol="weight", **(cls.PARAMS | params))
-        fitted = forest.fit(cls._training_frame(train, balanced_weights))
-        return cls(_giving_only_probability(fitted), train.features)
+        with cls._training_frame(train, balanced_weights, partitions) as (frame, partitions):
+            return cls(_giving_only_probability(forest.fit(frame)), train.features, partitions)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the likeliest level as ``prediksi_risiko``, and ``prob_<level>`` for each level."""
+        """Add the likeliest level as ``prediksi_risiko``, and ``prob_<level>`` for each level.
+
+        Every running task holds its own copy of the forest, so too large a one is refused.
+        """
+        limit = int(rows.sparkSession.conf.get(FOREST_NODES_SETTING, str(_DEFAULT_FOREST_NODES)))
+        if (nodes := self.model.totalNumNodes) > limit:
+            raise ValueError(
+                f"the forest has {nodes} nodes; train it with a larger minInstancesPerNode, or give "
+                f"each core more memory and raise {FOREST_NODES_SETTING}"
+            )
         likeliest = F.array_position("probability", F.array_max("probability")).cast("int")
         columns = {"prediksi_risiko": F.element_at(F.lit(list(self.classes)), likeliest)}
         for index, level in enumerate(self.classes):
@@ -152,10 +182,10 @@ class AnomalyBooster(Classifier):
     }
 
     @classmethod
-    def fit(cls, train: Examples, **params) -> Self:
+    def fit(cls, train: Examples, partitions: int | None = None, **params) -> Self:
         booster = GBTClassifier(weightCol="weight", **(cls.PARAMS | params))
-        fitted = booster.fit(cls._training_frame(train, flood_weights))
-        return cls(_giving_only_probability(fitted), train.features)
+        with cls._training_frame(train, flood_weights, partitions) as (frame, partitions):
+            return cls(_giving_only_probability(booster.fit(frame)), train.features, partitions)
 
 
 @dataclass(frozen=True)
@@ -175,28 +205,34 @@ class SequenceRegression(Classifier):
     window: int
 
     @classmethod
-    def fit(cls, train: Examples, validation: Examples | None = None, **params) -> Self:
+    def fit(
+        cls,
+        train: Examples,
+        partitions: int | None = None,
+        validation: Examples | None = None,
+        **params,
+    ) -> Self:
         """Fit with each ridge penalty, and keep the model that ranks ``validation`` best."""
-        frame = cls._training_frame(train, flood_weights)
         (window,) = train.rows.select(F.size("history")).first()
         scale = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
         multiply = PolynomialExpansion(inputCol="scaled", outputCol="terms", degree=2)
-        expansion = Pipeline(stages=[scale, multiply]).fit(frame)
 
         def fit_with(penalty: float) -> Self:
             regression = LogisticRegression(featuresCol="terms", weightCol="weight", tol=1e-4)
             regression.setParams(**({"regParam": penalty} | params))
             stages = [*expansion.stages, regression.fit(expansion.transform(frame))]
-            return cls(PipelineModel(stages), train.features, window)
+            return cls(PipelineModel(stages), train.features, partitions, window)
 
         def attempt(penalty: float) -> tuple[float, Self]:
             candidate = fit_with(penalty)
             scored = materialize(candidate.score(validation.rows).select(train.target, "score"))
             return ranking_quality(scored).first().roc_auc or 0.0, candidate
 
-        if validation is None:
-            return fit_with(cls.PENALTIES[0])
-        attempts = map_concurrently(frame.sparkSession, attempt, cls.PENALTIES)
+        with cls._training_frame(train, flood_weights, partitions) as (frame, partitions):
+            expansion = Pipeline(stages=[scale, multiply]).fit(frame)
+            if validation is None:
+                return fit_with(cls.PENALTIES[0])
+            attempts = map_concurrently(frame.sparkSession, attempt, cls.PENALTIES)
         return max(attempts, key=lambda attempted: attempted[0])[1]
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -230,16 +266,10 @@ class SequenceRegression(Classifier):
         return {**super().description(), "window": self.window}
 
 
-def fits_at_once(spark: SparkSession, rows: int) -> int:
-    """How many fits on ``rows`` examples the cluster has room for. Each caches its own copy."""
-    return max(1, spark.sparkContext.defaultParallelism * _MOST_ROWS_PER_TASK // rows)
-
-
 def _giving_only_probability(model: Model) -> Model:
     return model.setRawPredictionCol("").setPredictionCol("")
 
 
-def _task_count(spark: SparkSession, rows: int, fewest_rows_per_task: int) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(rows / fewest_rows_per_task))
-    return max(2, worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
+def _partitions_for(rows: int, fewest_rows_per_task: int) -> int:
+    worthwhile = min(_SMALL_FIT_PARTITIONS, math.ceil(rows / fewest_rows_per_task))
+    return max(2, worthwhile, math.ceil(rows / ROWS_PER_CORE))

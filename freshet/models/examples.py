@@ -1,9 +1,11 @@
 """The examples that each model learns from, and how their classes are balanced."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import wraps
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.cleaning import weather
@@ -18,6 +20,8 @@ from freshet.operators.combine import constant_rows
 from freshet.operators.sampling import fixed_sample
 from freshet.session import map_concurrently
 
+log = logging.getLogger(__name__)
+
 # The features of each model, in the order in which it sees them.
 LANDCOVER_FEATURES = (
     "lc_built_up",
@@ -55,10 +59,31 @@ FLOOD_LABEL = "label_banjir"
 MIN_MONTHLY_RECORDS = 50
 
 
-class NoExamples(ValueError):
+class TooFewExamples(ValueError):
+    """The examples don't suffice for what was asked."""
+
+
+class NoExamples(TooFewExamples):
     """There is nothing to train a model on."""
 
 
+def empty_without_examples(schema: str) -> Callable[[Callable], Callable]:
+    """Let a job whose rows describe examples return no rows, in ``schema``, if there are none."""
+
+    def decorate(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(job)
+        def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+            try:
+                return job(spark, *arguments, **options)
+            except NoExamples as reason:
+                log.warning("%s has no rows: %s", job.__name__, reason)
+                return constant_rows(spark, [], schema)
+
+        return run
+
+    return decorate
+
+
 @dataclass(frozen=True)
 class Examples:
     """Rows identified by ``ids``, from whose ``features`` a model is to predict ``target``."""

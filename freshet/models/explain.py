@@ -1,14 +1,16 @@
 """What the tree models rely on, and how the booster learned."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.domain import SEED
-from freshet.evaluation.scores import estimated_auc, ranking_quality
+from freshet.evaluation.scores import curve_areas, ranking_quality
 from freshet.functions.columns import named
 from freshet.models import leaves as leaves_module
 from freshet.models.classifiers import AnomalyBooster, RiskForest
@@ -25,6 +27,7 @@ cloudpickle.register_pickle_by_value(leaves_module)
 
 CHARTED_FEATURES = 15
 EXPLAINED_RECORDS = 500
+_CURVE_EDGES = 2000
 
 
 def split_importance(spark: SparkSession, model: RiskForest | AnomalyBooster) -> DataFrame:
@@ -80,7 +83,7 @@ def shapley_contributions(model: AnomalyBooster, leaves: Leaves, records: Exampl
 
     @F.pandas_udf("array<double>")
     def contributions(values: pd.Series) -> pd.Series:
-        return values.map(leaves.shapley_values)
+        return pd.Series(list(leaves.shapley_values(np.stack(values))))
 
     spread = records.rows.repartition(cores, *records.ids)
     explained = materialize(
@@ -106,21 +109,48 @@ def shapley_contributions(model: AnomalyBooster, leaves: Leaves, records: Exampl
 def learning_curve(model: AnomalyBooster, leaves: Leaves, split: Examples) -> DataFrame:
     """ROC AUC on all train and all test rows of the model cut to each number of rounds.
 
-    Each row passes through the trees once. Its scores per round go straight into quantile
-    sketches, so they are never shuffled or stored.
+    Each row passes through the trees once, and its task counts it in a histogram per round. The
+    edges are the scores of a sample, so the bins are about equally full however the scores bunch,
+    and each edge is a bin of its own, so ties stay ties. Only pairs within a bin are misjudged,
+    which moves an AUC by less than 0.001.
     """
     cores = split.rows.sparkSession.sparkContext.defaultParallelism
 
-    @F.pandas_udf("array<double>")
-    def staged(reached: pd.Series) -> pd.Series:
-        return pd.Series(list(leaves.staged_probabilities(np.stack(reached).astype(int))))
-
-    rows = split.rows.withColumn("features", model.vector(model.features))
+    def placed(rows: DataFrame) -> DataFrame:
+        vectors = rows.withColumn("features", model.vector(model.features))
+        kind = 2 * (F.col("split") == TEST).cast("int") + F.col(split.target).cast("int")
+        reached = vector_to_array("leaves").cast("array<int>")
+        in_leaves = model.model.copy().setLeafCol("leaves").transform(vectors)
+        return in_leaves.select(kind.alias("kind"), reached.alias("reached"))
+
+    sample = placed(split.sample(_CURVE_EDGES).rows).toArrow()["reached"].to_numpy()
+    edges = list(map(np.unique, leaves.staged_probabilities(np.stack(sample)).T))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((len(edges), 2 * _CURVE_EDGES + 1, 4), np.int64)
+        for batch in batches:
+            staged = leaves.staged_probabilities(np.stack(batch["reached"])).T
+            for histogram, cuts, scores in zip(counts, edges, staged):
+                bins = np.searchsorted(cuts, scores) + np.searchsorted(cuts, scores, "right")
+                np.add.at(histogram, (bins, batch["kind"].to_numpy()), 1)
+        filled = np.nonzero(counts)
+        yield pd.DataFrame(dict(zip(("index", "bin", "kind"), filled), n=counts[filled]))
+
+    rows = split.rows
     if rows.rdd.getNumPartitions() < cores:
         rows = rows.repartition(cores, *split.ids)
-    placed = model.model.copy().setLeafCol("leaves").transform(rows)
-    by_round = F.posexplode(staged(vector_to_array("leaves"))).alias("index", "score")
-    quality = estimated_auc(placed.select("split", split.target, by_round), ["index", "split"])
+    side, flooded = F.when(F.col("kind") >= 2, TEST).otherwise(TRAIN), F.col("kind") % 2
+    tally = {"floods": F.sum(flooded * F.col("n")), "others": F.sum((1 - flooded) * F.col("n"))}
+    from_highest = Window.partitionBy("index", "split").orderBy(F.desc("bin"))
+    bins = (
+        placed(rows)
+        .mapInPandas(count, "index int, bin int, kind int, n long")
+        .groupBy("index", side.alias("split"), "bin")
+        .agg(*named(tally))
+        .withColumn("true_pos", F.sum("floods").over(from_highest))
+        .withColumn("false_pos", F.sum("others").over(from_highest))
+    )
+    quality = curve_areas(bins, ["index", "split"])
 
     def on_side(name: str, value: Column) -> Column:
         return F.max(F.when(F.col("split") == name, value))

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import SparkSession
 
+_EXPLAINED_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Leaves:
@@ -33,21 +35,31 @@ class Leaves:
         first_leaf = np.searchsorted(self.tree, np.arange(reached.shape[1]))
         return 1 / (1 + np.exp(-self.log_odds[first_leaf + reached].cumsum(axis=1)))
 
-    def shapley_values(self, record: np.ndarray) -> np.ndarray:
-        """Each feature's exact contribution to a record's log-odds (path-dependent tree SHAP).
+    def shapley_values(self, records: np.ndarray) -> np.ndarray:
+        """Each feature's exact contribution to each record's log-odds (path-dependent tree SHAP).
 
         A leaf's weight is a product with one factor per feature: 0 or 1 if the feature is known,
         else its share. The Shapley value of such a game is the integral, as all features turn from
         unknown to known, of the product's derivative (Owen, 1972). That is a polynomial, so
         Gauss-Legendre quadrature gives it exactly.
         """
-        change = ((self.lower < record) & (record <= self.upper)) - self.share
         depth = int((self.share < 1).sum(axis=1).max())
-        values = np.zeros(len(record))
-        for node, weight in zip(*np.polynomial.legendre.leggauss(max(1, (depth + 1) // 2))):
-            factors = self.share + change * ((node + 1) / 2)
-            values += weight / 2 * (self.log_odds * factors.prod(axis=1)) @ (change / factors)
-        return values
+        nodes, weights = np.polynomial.legendre.leggauss(max(1, (depth + 1) // 2))
+        known, share = (nodes + 1) / 2, self.share[:, :, None]
+        # By leaf, feature and node: the factor and its log-derivative if the record fails or passes.
+        failed, passed = share * (1 - known), share + (1 - share) * known
+        slope_failed, slope_passed = -1 / (1 - known), (1 - share) / passed
+        if_all_fail = (self.log_odds[:, None] * weights / 2 * failed.prod(axis=1))[:, None]
+        gain, slope_gain = np.log(passed / failed), (slope_passed - slope_failed).swapaxes(1, 2)
+
+        def explain(some: np.ndarray) -> np.ndarray:
+            passes = ((self.lower[:, None] < some) & (some <= self.upper[:, None])).astype(float)
+            products = if_all_fail * np.exp(passes @ gain)
+            common = products.sum(axis=0) @ slope_failed
+            return common[:, None] + (passes * (products @ slope_gain)).sum(axis=0)
+
+        portions = np.array_split(records, 1 + len(records) // _EXPLAINED_AT_ONCE)
+        return np.concatenate([explain(some) for some in portions])
 
 
 def read_leaves(

@@ -11,7 +11,7 @@ from freshet.domain import ALARM_THRESHOLD
 from freshet.functions.columns import all_present
 from freshet.models import examples, explain, scoring, training
 from freshet.models.classifiers import AnomalyBooster, RiskForest
-from freshet.models.examples import Examples
+from freshet.models.examples import Examples, empty_without_examples
 from freshet.models.recurrent_training import train_recurrent_model
 from freshet.models.store import ModelStore
 from freshet.models.training import Training
@@ -20,6 +20,16 @@ from freshet.operators.combine import union_all
 from freshet.session import run_concurrently
 from freshet.sources.workspace import materialize, run_folder
 
+_RISK = "record_no bigint, status_risiko string"
+_FLOOD = "record_no bigint, label_banjir boolean"
+_VILLAGE_DAY = """
+    provinsi string, kota_kabupaten string, kecamatan string, kelurahan_desa string,
+    latitude double, longitude double, tanggal date, label_banjir boolean
+"""
+_TESTED = "split string, skor_anomali double, test_auc double"
+_SPREAD = "cv_mean double, cv_std double"
+_CHANCES = ", ".join(f"{name} double" for name in scoring.LEVEL_PROBABILITIES)
+
 
 def new_store(spark: SparkSession) -> ModelStore:
     """An empty model store in the shared folder."""
@@ -50,12 +60,14 @@ def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk examples split 80 to 20 at random, exactly so in every class."""
-    return sampling.stratified_split(_risk_labels(spark, data_dir), ["record_no"], "status_risiko")
+    labels = materialize(_risk_labels(spark, data_dir))
+    return sampling.stratified_split(labels, ["record_no"], "status_risiko")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk examples dealt into five folds with equal class shares."""
-    return sampling.deal_folds(_risk_labels(spark, data_dir), ["record_no"], "status_risiko")
+    labels = materialize(_risk_labels(spark, data_dir))
+    return sampling.deal_folds(labels, ["record_no"], "status_risiko")
 
 
 def stable_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +79,10 @@ def sequence_three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences split into train, validation and test sets with equal shares of floods."""
     labels = _sequence_examples(spark, data_dir).rows.select("record_no", "label_banjir")
     shares = training.SEQUENCE_SHARES
-    return sampling.stratified_split(labels, ["record_no"], "label_banjir", *shares)
+    return sampling.stratified_split(materialize(labels), ["record_no"], "label_banjir", *shares)
 
 
+@empty_without_examples(f"{_RISK}, split string, prediksi_risiko string, test_accuracy double")
 def risk_forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and save the risk forest, and return its level for every example."""
     trained = training.train_risk_model(_risk_examples(spark, data_dir), new_store(spark))
@@ -78,6 +91,7 @@ def risk_forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_no", "status_risiko", "split", "prediksi_risiko", accuracy)
 
 
+@empty_without_examples(f"{_RISK}, prediksi_risiko string, {_CHANCES}")
 def risk_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the risk forest, load it, and give every complete record a level."""
     store = new_store(spark)
@@ -87,18 +101,21 @@ def risk_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_examples(f"{_RISK}, fold int, prediksi_risiko string, fold_f1 double, {_SPREAD}")
 def risk_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold risk levels from five forests, with each fold's weighted F1."""
     validation = training.cross_validate_risk_model(_risk_examples(spark, data_dir))
     return _fold_report(validation, "status_risiko", F.col("prediksi_risiko"), "fold_f1")
 
 
+@empty_without_examples(f"{_FLOOD}, {_TESTED}")
 def anomaly_booster_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and save the anomaly booster on monthly features, and score every example."""
     trained = training.train_anomaly_model(_anomaly_examples(spark, data_dir), new_store(spark))
     return _scored_examples(trained, "skor_anomali", trained.metrics["auc_roc"])
 
 
+@empty_without_examples(f"{_VILLAGE_DAY}, {_TESTED}")
 def weather_anomaly_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and save the anomaly booster on daily weather alone, and score every example."""
     days = examples.weather_examples(materialize(read_daily_weather(spark, data_dir)))
@@ -106,6 +123,18 @@ def weather_anomaly_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_examples(trained, "skor_anomali", trained.metrics["auc_roc"])
 
 
+def weather_anomaly_score(
+    spark: SparkSession, data_dir: str, threshold: float = ALARM_THRESHOLD
+) -> DataFrame:
+    """Train and save the booster on daily weather, load it, and score every village's day."""
+    store, daily = new_store(spark), materialize(read_daily_weather(spark, data_dir))
+    days = examples.weather_examples(daily)
+    if not days.rows.isEmpty():
+        training.train_anomaly_model(days, store)
+    return scoring.village_alerts(scoring.load_booster_for(daily, store), daily, threshold)
+
+
+@empty_without_examples(f"{_FLOOD}, skor_anomali double, is_anomali boolean, level_alert string")
 def anomaly_batch_score(
     spark: SparkSession, data_dir: str, threshold: float = ALARM_THRESHOLD
 ) -> DataFrame:
@@ -117,6 +146,7 @@ def anomaly_batch_score(
     return alerts.select("record_no", "label_banjir", "skor_anomali", "is_anomali", "level_alert")
 
 
+@empty_without_examples(f"{_FLOOD}, fold int, skor_anomali double, fold_auc double, {_SPREAD}")
 def anomaly_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold anomaly scores from five boosters, with each fold's ROC AUC."""
     validation = training.cross_validate_anomaly_model(_anomaly_examples(spark, data_dir))
@@ -162,6 +192,13 @@ def sequence_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.report(trained.model.kind, "history")
 
 
+def recurrent_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the recurrent network and return its stored hits, misses and rates, epoch by epoch."""
+    store = new_store(spark)
+    trained = train_recurrent_model(_sequence_examples(spark, data_dir), store)
+    return store.report(trained.model.kind, "epoch_metrics")
+
+
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest and the booster, and rank the features that each relies on."""
     store = new_store(spark)
@@ -180,6 +217,10 @@ def anomaly_permutation_importance(spark: SparkSession, data_dir: str) -> DataFr
     return explain.permutation_importance(trained.model, test)
 
 
+@empty_without_examples(
+    "record_no bigint, skor_anomali double, base_value double, feature string, "
+    "feature_value double, contribution double, mean_abs_contribution double, rank_no int"
+)
 def anomaly_shapley_values(
     spark: SparkSession, data_dir: str, records: int = explain.EXPLAINED_RECORDS
 ) -> DataFrame:

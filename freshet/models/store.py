@@ -40,6 +40,11 @@ class ModelStore:
         self.spark = spark
         self.root = root
 
+    @property
+    def companions(self) -> Self:
+        """The store for a second model of a kind, trained on another source than the main one."""
+        return type(self)(self.spark, f"{self.root}/companions")
+
     def publish(
         self,
         model: StorableModel,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from freshet.evaluation import classes, scores
 from freshet.evaluation.folds import auc_by_fold, weighted_f1_by_fold
-from freshet.models.classifiers import AnomalyBooster, RiskForest, SequenceRegression, fits_at_once
-from freshet.models.examples import Examples, NoExamples
+from freshet.models.classifiers import AnomalyBooster, RiskForest, SequenceRegression
+from freshet.models.examples import Examples, NoExamples, TooFewExamples
 from freshet.models.explain import split_importance
 from freshet.models.sequences import WINDOW
 from freshet.models.store import ModelStore, StorableModel
@@ -51,12 +51,13 @@ class CrossValidation:
 def hold_out(
     examples: Examples, test_share: float = 0.2, validation_share: float = 0.0
 ) -> Examples:
-    """Store the examples with a stratified ``split``, so that they are computed only once.
+    """Store the examples with a stratified ``split``.
 
-    The split leaves them grouped by class. They are evened out, as scoring them is slow.
+    Splitting reads them several times, so they are stored before it too. It leaves them grouped by
+    class. They are evened out, as scoring them is slow.
     """
     shares = (test_share, validation_share)
-    rows = stratified_split(examples.rows, examples.ids, examples.target, *shares)
+    rows = stratified_split(materialize(examples.rows), examples.ids, examples.target, *shares)
     return examples.with_rows(materialize(rows.hint("rebalance")))
 
 
@@ -118,7 +119,7 @@ def train_anomaly_model(
 def train_sequence_model(examples: Examples, store: ModelStore) -> Training:
     """Train and publish the sequence model. Validation rows only choose among fitted models."""
     split = hold_out_sequences(examples)
-    model = SequenceRegression.fit(side(split, TRAIN), side(split, VALIDATION))
+    model = SequenceRegression.fit(side(split, TRAIN), validation=side(split, VALIDATION))
     return publish_forecaster(store, model, split)
 
 
@@ -133,14 +134,16 @@ def publish_forecaster(
 
 def cross_validate_risk_model(examples: Examples, folds: int = FOLDS, **params) -> CrossValidation:
     """Score every example with a forest that never saw it, and each fold by weighted F1."""
-    return _cross_validate(examples, partial(RiskForest.fit, **params), _f1_by_fold, folds)
+    stored = examples.with_rows(materialize(examples.rows))
+    return _cross_validate(stored, partial(RiskForest.fit, **params), _f1_by_fold, folds)
 
 
 def cross_validate_anomaly_model(
     examples: Examples, folds: int = FOLDS, **params
 ) -> CrossValidation:
     """Score every example with a booster that never saw it, and each fold by ROC AUC."""
-    return _cross_validate(examples, partial(AnomalyBooster.fit, **params), auc_by_fold, folds)
+    stored = examples.with_rows(materialize(examples.rows))
+    return _cross_validate(stored, partial(AnomalyBooster.fit, **params), auc_by_fold, folds)
 
 
 def _test_flood_model(model: StorableModel, split: Examples) -> tuple[dict, dict[str, DataFrame]]:
@@ -174,16 +177,17 @@ def _publish(
 def _cross_validate(examples: Examples, fit: Fit, judge: Judge, folds: int) -> CrossValidation:
     spark = examples.rows.sparkSession
     dealt = materialize(deal_folds(examples.rows, examples.ids, examples.target, folds))
-    filled, total = dealt.agg(F.collect_set("fold"), F.count("*")).first()
+    (filled,) = dealt.agg(F.collect_set("fold")).first()
+    if not filled:
+        raise NoExamples("there are no complete examples to cross-validate on")
     if len(filled) < 2:
-        raise NoExamples("cross-validation needs a class with at least two examples")
+        raise TooFewExamples("cross-validation needs a class with at least two examples")
 
     def predict(fold: int) -> DataFrame:
         model = fit(examples.with_rows(dealt.where(F.col("fold") != fold)))
         return materialize(model.score(dealt.where(F.col("fold") == fold)).drop(*examples.features))
 
-    at_most = fits_at_once(spark, total)
-    predictions = union_all(map_concurrently(spark, predict, sorted(filled), at_most))
+    predictions = union_all(map_concurrently(spark, predict, sorted(filled)))
     judged = judge(predictions).collect()
     fold_scores = [(row.fold, row.fold_score) for row in judged]
     per_fold = F.broadcast(constant_rows(spark, fold_scores, "fold int, fold_score double"))
@@ -200,7 +204,7 @@ def _fit_and_validate(
             return ()
         try:
             validation = _cross_validate(split, fit, judge, folds)
-        except NoExamples as reason:
+        except TooFewExamples as reason:
             log.warning("not cross-validated: %s", reason)
             return ()
         return validation.mean, validation.std

@@ -1,5 +1,6 @@
 """End-to-end jobs over a folder of Parquet sources. Each writes to an output folder of its own."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,10 +8,17 @@ from pyspark.sql import functions as F
 
 from freshet.cleaning.datasets import Datasets, read_daily_weather, read_environment, read_incidents
 from freshet.cleaning.features import all_features, publish_features, without_indicators
-from freshet.models.examples import anomaly_examples, risk_examples, sequence_examples
+from freshet.models.classifiers import RiskForest
+from freshet.models.examples import (
+    anomaly_examples,
+    empty_without_examples,
+    risk_examples,
+    sequence_examples,
+)
 from freshet.models.training import train_anomaly_model, train_risk_model, train_sequence_model
 from freshet.operators.combine import union_all
 from freshet.plans.audit import audit_drops
+from freshet.plans.critical_districts import predictions_by_district
 from freshet.plans.dashboard import refresh_dashboard
 from freshet.plans.early_warning import publish_warnings, score_facts
 from freshet.plans.export import export_reports, export_totals
@@ -25,7 +33,7 @@ from freshet.sources.snapshots import new_stamp
 from freshet.sources.workspace import materialize, run_folder
 from freshet.warehouse import schema
 from freshet.warehouse.load import load_warehouse
-from freshet.warehouse.queries import loaded_warehouse
+from freshet.warehouse.queries import loaded_warehouse, read_places
 from freshet.warehouse.view import register_analysis_view
 
 
@@ -99,6 +107,25 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_models(outputs.snapshots, outputs.models)
 
 
+@empty_without_examples(
+    "filter_name string, kabupaten string, provinsi string, records bigint, rule_critical bigint, "
+    "predicted_critical bigint, agreeing bigint, critical_districts bigint"
+)
+def predicted_critical_districts(
+    spark: SparkSession, data_dir: str, filters: Mapping[str, GlobalFilter] = PRESET_FILTERS
+) -> DataFrame:
+    """Train and save the forest, load it, and count its critical districts under each filter."""
+    models, features = _outputs(spark).models, _stored_features(spark, data_dir)
+    train_risk_model(risk_examples(features), models)
+    places = read_places(spark, data_dir)
+    return predictions_by_district(models.load(RiskForest), features, places, filters)
+
+
+@empty_without_examples(
+    "kabupaten string, kecamatan string, record_no bigint, tanggal date, max_rainfall double, "
+    "risiko_index double, status_risiko string, prediksi_risiko string, skor_anomali double, "
+    "level_alert string, emergency boolean, critical_districts bigint"
+)
 def early_warning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest and the booster, then publish each sub-district's current warning."""
     outputs, features = _outputs(spark), _stored_features(spark, data_dir)

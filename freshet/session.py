@@ -17,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streams that accept any lateness never drop state, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs repeat the same expressions, so let all of them share the code compiled for those.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -33,19 +38,15 @@ def session_builder(app_name: str = "freshet") -> SparkSession.Builder:
 
 
 def map_concurrently(
-    spark: SparkSession,
-    action: Callable[[Item], Result],
-    items: Iterable[Item],
-    at_most: int | None = None,
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply ``action`` to a handful of items at once, so that their Spark jobs share the cluster.
 
-    ``at_most`` limits how many run at the same time. Results keep the order of ``items``, and the
-    first failure is raised once all have ended. The threads inherit the caller's job group and
-    tags, so cancelling the caller cancels them.
+    Results keep the order of ``items``, and the first failure is raised once all have ended. The
+    threads inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
     items = list(items)
-    with ThreadPoolExecutor(max_workers=at_most or max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
 

@@ -8,7 +8,7 @@ from freshet.cli import main
 from freshet.models.duckdb_sql import LABELLED_WINDOWS, RISK_EXAMPLES
 from freshet.plans.dashboard import read_chart
 from freshet.plans.streams import STREAM_NAMES, stream_job
-from freshet.reports.duckdb_sql import KEY_FIGURES
+from freshet.reports.duckdb_sql import COUNTS_BY_SEASON_AND_RISK, KEY_FIGURES
 from freshet.sources.schemas import SCHEMAS
 from freshet.streaming.job import read_inbox
 from freshet.warehouse.duckdb_sql import FACTS
@@ -80,6 +80,21 @@ def test_figures_and_badge_follow_the_year_range(printed, small_dir):
     assert_same_rows([(float(mean_rain),)], tuples(run_sql(rain, small_dir)))
 
 
+def test_one_analysis_runs_alone_on_the_stored_warehouse(printed, small_dir):
+    found = [(*pair, int(n)) for *pair, n in printed("analyse", "--report", "view_season_risk")]
+    assert_same_rows(found, tuples(run_sql(COUNTS_BY_SEASON_AND_RISK, small_dir)))
+
+
+def test_no_district_is_predicted_critical_where_nothing_passes(printed, caplog):
+    assert printed("critical", "--provinces", "Nowhere") == []
+    assert "predicted critical: {'choice': 0}" in caplog.text
+
+
+def test_village_alerts_need_a_booster_of_daily_weather(finished, caplog):
+    assert main(["villages", "--output", finished[0].root]) == 1
+    assert "--weather-booster" in caplog.text
+
+
 def test_no_badge_is_shown_for_a_province_without_facts(printed):
     assert printed("figures", "--provinces", "Nowhere") == [["0"] * 5 + ["NULL"] * 2]
 

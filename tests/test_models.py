@@ -4,10 +4,12 @@ The ensembles are kept small here, since their size changes only how long a fit
 """
 
 import math
+from concurrent.futures import ThreadPoolExecutor, wait
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from freshet.cleaning.features import all_features
 from freshet.cleaning.weather import DAY_KEY
 from freshet.evaluation.metric_files import metric_rows
 from freshet.models import examples, explain, queries, scoring, training
-from freshet.models.classifiers import AnomalyBooster, RiskForest, fits_at_once
+from freshet.models.capacity import room_for
+from freshet.models.classifiers import FOREST_NODES_SETTING, AnomalyBooster, RiskForest
 from freshet.models.store import ModelStore
 from freshet.models.training import side
 from freshet.operators.sampling import fixed_sample
@@ -24,7 +27,7 @@ from freshet.sources.workspace import materialize
 from freshet.streaming.anomaly_scores import AnomalyScoreStream
 from freshet.streaming.job import read_inbox
 from tests.rows import record
-from tests.support import assert_same_rows, pairwise_auc, tuples, write_tables
+from tests.support import assert_same_rows, pairwise_auc, settings, tuples, write_tables
 
 ROUNDS = 6
 
@@ -92,6 +95,17 @@ def test_booster_auc_is_that_of_its_held_out_scores(booster, store):
     assert sum(store.report("booster", "alarm_outcomes").first()[:4]) == tested.count()
 
 
+def test_partitions_follow_the_examples_not_the_cores_and_are_saved(forest, store, monkeypatch):
+    train = forest.examples.with_rows(forest.examples.rows.union(forest.examples.rows))
+    fitted = []
+    for cores in (2, 400):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = RiskForest.fit(train, numTrees=2, maxDepth=3)
+        fitted.append((model.partitions, model.model.featureImportances))
+    assert fitted[0] == fitted[1] and fitted[0][0] > 2
+    assert store.load(RiskForest).partitions == forest.model.partitions
+
+
 def test_fit_does_not_depend_on_the_layout_of_its_rows(booster):
     train = side(booster.examples, "train")
     refitted = AnomalyBooster.fit(train.with_rows(train.rows.repartition(5)), maxIter=ROUNDS)
@@ -155,7 +169,8 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(booster, store):
         / len(values)
         for player in players
     ]
-    assert leaves.shapley_values(values) == pytest.approx(expected, abs=1e-9)
+    _, found = leaves.shapley_values(np.stack([values * 0, values]))
+    assert found == pytest.approx(expected, abs=1e-9)
 
 
 def test_learning_curve_follows_the_model_tree_by_tree(booster, store):
@@ -189,9 +204,34 @@ def test_cross_validation_scores_agree_with_the_out_of_fold_predictions(features
     )
 
 
-def test_folds_are_fitted_one_by_one_once_each_fills_the_cluster(spark):
-    assert fits_at_once(spark, 10**12) == 1
-    assert fits_at_once(spark, 10**5) >= 5
+def test_fits_wait_for_each_other_only_when_they_would_overfill_the_cluster(spark):
+    def fit(rows):
+        with room_for(spark, rows):
+            return rows
+
+    with ThreadPoolExecutor() as pool:
+        with room_for(spark, 10**5):
+            small, huge = pool.submit(fit, 10**5), pool.submit(fit, 10**12)
+            assert small.result(timeout=30) and not wait([huge], timeout=0.5).done
+        assert huge.result(timeout=30)
+
+
+def test_examples_are_computed_once_however_they_are_split(spark, tiny_blocks):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def costly_label(number):
+        computed.add(1)
+        return number % 3 == 0
+
+    rows = spark.range(200).select(F.col("id"), costly_label("id").alias("label_banjir"))
+    assert training.hold_out(examples.Examples(rows, (), ids=("id",))).rows.count() == 200
+    assert computed.value == 200
+
+
+def test_a_forest_too_large_for_the_tasks_is_refused(spark, forest):
+    with settings(spark, {FOREST_NODES_SETTING: "100"}), pytest.raises(ValueError, match="nodes"):
+        forest.model.score(forest.examples.rows)
 
 
 def test_cross_validation_cannot_memorise_random_labels(features):

@@ -7,7 +7,10 @@ from datetime import date
 import pytest
 
 from freshet.cleaning.duckdb_sql import CLEAN_ENVIRONMENT
+from freshet.cli import main
+from freshet.models.classifiers import AnomalyBooster
 from freshet.models.duckdb_sql import RISK_EXAMPLES
+from freshet.models.examples import WEATHER_FEATURES
 from freshet.models.recurrent import RecurrentModel
 from freshet.models.recurrent_training import Schedule
 from freshet.models.scoring import load_forecaster
@@ -116,24 +119,29 @@ def test_options_choose_the_network_and_store_explanations(outputs, tmp_path):
     assert {name: outputs.models.report("booster", name).count() for name in sizes} == sizes
 
 
-def test_the_forest_alone_scores_when_the_other_models_cannot(spark, outputs, tmp_path):
+def test_a_companion_scores_records_when_the_booster_learned_weather(spark, outputs, tmp_path):
     measured = {"kelembapan_persen": 80.0, "kecepatan_angin_kmh": 5.0}
+    complete = [reading(latitude=float(n), **measured) for n in range(20)]
     folder = write_tables(
         tmp_path / "in",
         environment_monthly=[record(n) for n in range(10)],
-        weather_readings=[reading(latitude=float(n), **measured) for n in range(20)],
+        weather_readings=[*complete, reading(latitude=-1.0)],
     )
     options = replace(QUICK, folds=0, skip_sequence=True)
     for stage in ("etl", "ml"):
         run_stages(SourceFolder(spark, folder), outputs, stage, training=options)
-    assert outputs.models.has("booster")
+    assert outputs.models.load(AnomalyBooster).features == WEATHER_FEATURES
 
     features = outputs.snapshots.read("features")
     score_facts(outputs.warehouse, features, outputs.models)
-    facts = outputs.warehouse.read(FACT_FLOOD)
-    assert tuples(facts.select(*SCORES)) == [("sedang", None, None)] * 10
+    scores = tuples(outputs.warehouse.read(FACT_FLOOD).select(*SCORES))
+    assert scores == [("sedang", None, pytest.approx(0.1, abs=0.1))] * 10
     alerts = publish_warnings(features, outputs.models, outputs.warnings, STAMP)
-    assert tuples(alerts.select("prediksi_risiko", "level_alert")) == [("sedang", None)]
+    assert tuples(alerts.select("prediksi_risiko", "level_alert")) == [("sedang", "Normal")]
+    assert main(["villages", "--threshold", "0", "--output", outputs.root]) == 0
+    days = outputs.warnings.read("village_alerts")
+    assert days.where("is_anomali").count() == 20
+    assert [day[-3:] for day in tuples(days.where("latitude < 0"))] == [(None, False, None)]
 
 
 def test_snapshots_are_described_as_read_back(spark, tmp_path):
