@@ -8,11 +8,13 @@ encoding.
 In a unigram model a piece weighs its negative log-probability. The scores of a BPE model are merge
 ranks, and their sum would choose other pieces than merging does. But a sequence is the result of
 merging exactly if every two neighbours are (Berglund and van der Merwe, 2023). So there a state
-remembers the last piece, and an arc weighs one if it may follow that piece and infinity if not.
+remembers the last piece, and an arc weighs 0 if it may follow that piece and infinity if not.
 """
 
 import math
 import re
+from collections import defaultdict
+from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -67,7 +69,7 @@ class Lexicon:
         # The trie of the pieces: a state is a prefix, and is final if that is a piece.
         self._is_final = {piece[:end]: False for piece in pieces for end in range(2, len(piece))}
         self._is_final |= dict.fromkeys(pieces, True)
-        self._weights_after: dict[str, dict[str, float]] = {}
+        self._weights_after: dict[str, dict[str, float]] = defaultdict(dict)
 
     def spanned_byte_pairs(self) -> np.ndarray:
         """A table by two bytes: whether an arc may read both. If not, all paths meet between."""
@@ -80,35 +82,32 @@ class Lexicon:
     def shortest_path(self, text: str) -> list[int]:
         """The ids along the lightest path through the composition with ``text``.
 
-        Its states are a position and a remembered piece. They are expanded in the order of their
-        positions, and only if a path of finite weight reaches them.
+        Dijkstra's search builds the composition as it goes. Of equally light paths it extends the
+        one that has read most, so it mostly walks straight to the end. Only one state per position
+        can be reached at a finite weight, so positions stand for states.
         """
-        is_final, is_bpe, size = self._is_final, self._is_bpe, len(text)
-        reached = {0: {"": (0.0, "", None)}}
-        for start in range(size):
-            arcs = [text[start]]
-            for end in range(start + 2, size + 1):
-                final = is_final.get(prefix := text[start:end])
-                if final is None:
-                    break
-                if final:
-                    arcs.append(prefix)
-            for last, path in reached.pop(start, {}).items():
-                weights = self._weights_after.setdefault(last, {})
-                for piece in arcs:
-                    weight = weights.get(piece)
-                    if weight is None:
-                        weight = weights[piece] = self._weight(last, piece)
-                    if weight < math.inf:
-                        rivals = reached.setdefault(start + len(piece), {})
-                        state, total = piece if is_bpe else "", path[0] + weight
-                        if state not in rivals or total < rivals[state][0]:
-                            rivals[state] = total, piece, path
-
-        ids, path = [], min(reached[size].values())
-        while path[1]:
-            _, piece, path = path
+        is_final, size, settled = self._is_final, len(text), set()
+        # A path is its weight, the characters left, and its last arc's start, piece and origin.
+        waiting, path = [], (0.0, size, 0, "", None)
+        while unread := path[1]:
+            if unread not in settled:
+                settled.add(unread)
+                start, last = size - unread, path[3] if self._is_bpe else ""
+                weights, piece, final = self._weights_after[last], text[start], True
+                while final is not None:
+                    unread -= 1
+                    if final:
+                        if piece not in weights:
+                            weights[piece] = self._weight(last, piece)
+                        if (total := path[0] + weights[piece]) < math.inf:
+                            heappush(waiting, (total, unread, start, piece, path))
+                    final = is_final.get(piece := piece + text[-unread]) if unread else None
+            path = heappop(waiting)
+
+        ids = []
+        while piece := path[3]:
             ids += self._ids.get(piece) or [self._byte_ids[byte] for byte in piece.encode()[::-1]]
+            path = path[4]
         return ids[::-1]
 
     def forget_weights(self, at_most: int) -> None:
@@ -119,7 +118,7 @@ class Lexicon:
     def _weight(self, last: str, piece: str) -> float:
         if not self._is_bpe:
             return self._costs.get(piece, self._fallback_cost)
-        return 1.0 if self._survive_merging(last, piece) else math.inf
+        return 0.0 if self._survive_merging(last, piece) else math.inf
 
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces, best rank first, gives those two."""
