@@ -1,11 +1,14 @@
 """What the operators share on the Spark side: input columns, samples and stored steps."""
 
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.sources.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_switching = Lock()
 
 
 def doc_id() -> Column:
@@ -42,12 +45,15 @@ def stored(rows: DataFrame) -> DataFrame:
     A job of several large steps then needs the executors' disks for one step at a time.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    with _switching:
+        was_off = settings.get(_SHUFFLE_CLEANUP) == "false"
+        settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            with _switching:
+                settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:

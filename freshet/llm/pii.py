@@ -51,15 +51,9 @@ class SpanClassifier:
                 probability.alias("probability"),
             )
 
-        def without_enclosed(spans: Column, reach: Column) -> Column:
-            return F.filter(
-                spans,
-                lambda span, at: span["is_base"] | (span["end"] > element_or_zero(reach, at - 1)),
-            )
-
         judged = F.transform(F.sort_array(candidates(text)), classified)
         accepted = F.filter(judged, lambda span: span["probability"] >= threshold)
-        return let(accepted, lambda spans: let(_reach(spans), lambda to: without_enclosed(spans, to)))
+        return let(accepted, _without_enclosed)
 
 
 def train_span_classifier(docs: DataFrame) -> SpanClassifier:
@@ -129,6 +123,15 @@ def mask_personal_data(
     return docs.withColumn("text", let(spans, with_spans))
 
 
+def _without_enclosed(spans: Column) -> Column:
+    def reaching_further(reach: Column) -> Column:
+        return F.filter(
+            spans, lambda span, at: span["is_base"] | (span["end"] > element_or_zero(reach, at - 1))
+        )
+
+    return let(_reach(spans), reaching_further)
+
+
 def _reach(spans: Column) -> Column:
     """For each span, the greatest end so far."""
     return running(spans["end"], F.greatest)

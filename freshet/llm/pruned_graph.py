@@ -87,7 +87,7 @@ class PrunedGraph:
             distances, is_open = np.hstack([distances, measured]), np.hstack([is_open, is_new])
 
     def _prune(self, nodes: np.ndarray, candidates: np.ndarray, options: GraphOptions) -> None:
-        """Give nodes edges to their nearest candidates, but for those a kept edge leads close to."""
+        """Link nodes to their nearest candidates, except those that a kept edge leads near."""
         rows, points = np.arange(len(nodes)), self.vectors[candidates]
         distances = 1 - np.einsum("ijk,ik->ij", points, self.vectors[nodes])
         distances[candidates < 0] = np.inf

@@ -94,7 +94,8 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     cosine don't. A null or wordless text gets the share of good examples, and without examples
     every score is 0.5. Repeated rows and rows without an id each get their result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.__dict__)
+    # Only the arrays are broadcast, as executors may not be able to import the class.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(batches: Batches) -> Batches:
         voters = QualityModel(**shared.value)

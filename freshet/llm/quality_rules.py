@@ -7,7 +7,7 @@ documents per second spent. The verdict is one expression per row and needs no s
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -230,6 +230,6 @@ def _measured(known: Sequence[str], body: Callable[[Measures], Column]) -> Colum
         return let(F.array(*map(compute, known)), with_known)
 
     def with_text(text: Column) -> Column:
-        return let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: with_words(text, words))
+        return let(F.regexp_extract_all(text, F.lit(WORD), 0), partial(with_words, text))
 
     return let(whole_text(), with_text)

@@ -38,7 +38,8 @@ class PieceCodec:
     """A SentencePiece model file, compiled once and sent to the tasks that use it."""
 
     def __init__(self, model_path: str):
-        self._normalise, self._lexicon, self._surfaces = compile_model(Path(model_path).read_bytes())
+        content = Path(model_path).read_bytes()
+        self._normalise, self._lexicon, self._surfaces = compile_model(content)
 
     def encode(self, docs: DataFrame, *more: Column | str) -> DataFrame:
         """Every row's ``doc_id``, any ``more`` columns, and the ``ids`` of its whole text.
@@ -51,7 +52,8 @@ class PieceCodec:
         def encode_chunks(chunks: list[str]) -> Ragged:
             lexicon.forget_weights(_REMEMBERED_WEIGHTS)
             paths = list(map(lexicon.shortest_path, chunks))
-            return np.fromiter(chain.from_iterable(paths), np.int32), np.array(list(map(len, paths)))
+            ids = np.fromiter(chain.from_iterable(paths), np.int32)
+            return ids, np.fromiter(map(len, paths), np.int64)
 
         def encode(batches: Batches) -> Batches:
             cache = ChunkCache(encode_chunks)
@@ -100,8 +102,8 @@ class PieceCodec:
                     yield batch[some].append_column("text", texts)
 
         ids = F.coalesce(F.col("ids").try_cast("array<int>"), F.array()).alias("ids")
-        rows = encoded.select(doc_id(), *more, ids)
-        return rows.mapInArrow(decode, StructType([*rows.schema, StructField("text", StringType())]))
+        rows, added = encoded.select(doc_id(), *more, ids), StructField("text", StringType())
+        return rows.mapInArrow(decode, StructType([*rows.schema, added]))
 
 
 def _spelling(surface: str | bytes, drops_space: bool = False) -> bytes:

@@ -72,7 +72,8 @@ def _shared_seeds(texts: DataFrame, window: int) -> DataFrame:
     role = F.col("place") % _ROLES
     follows = role == _FOLLOWER
     page = F.xxhash64("doc_id", F.expr(f"place div {_ROLES * _COUNTS * _PAGE_BYTES}"))
-    in_order = Window.partitionBy("seed", F.when(follows, F.col("doc_id"))).orderBy("doc_id", "place")
+    salt = F.when(follows, F.col("doc_id"))
+    in_order = Window.partitionBy("seed", salt).orderBy("doc_id", "place")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_shared = (role == _SHARED) | (F.first("doc_id").over(whole) < F.last("doc_id").over(whole))
     met = stored(

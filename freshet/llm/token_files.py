@@ -46,7 +46,7 @@ def write_token_files(
 
     A file ends with the document that brings it to ``file_tokens``. A null or empty text has the
     end id alone. Rows without an id come first; rows that share one are all stored, ordered by a
-    hash of their text. An empty table gives an empty manifest. An existing corpus is never replaced.
+    hash of their text. An empty table gives an empty manifest. No corpus is ever replaced.
     """
     if files.exists(docs.sparkSession, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a corpus")

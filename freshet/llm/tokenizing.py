@@ -38,7 +38,7 @@ class ChunkCache:
         self._forget()
 
     def ids_of(self, data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> Ragged:
-        """The ids of the texts in ``data`` and their offsets. ``is_cut`` marks the chunks' starts."""
+        """The ids of the texts in ``data`` and their offsets. ``is_cut`` marks chunk starts."""
         if self._chunks.nbytes > _REMEMBERED_BYTES:
             self._forget()
         is_cut = np.append(is_cut, True)

@@ -36,14 +36,15 @@ def digits(match):
     return [int(digit) for digit in re.findall("[0-9]", match)]
 
 
-def passes_luhn(numbers):
-    return sum(sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(numbers[::-1])) % 10 == 0
+def is_card_number(numbers):
+    luhn = sum(sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(numbers[::-1]))
+    return 14 <= len(numbers) <= 19 and luhn % 10 == 0
 
 
 BASE = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda f: 14 <= len(digits(f)) <= 19 and passes_luhn(digits(f))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda found: is_card_number(digits(found))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
 }
 

@@ -96,7 +96,8 @@ def test_quality_rule_verdicts(result, medium_dir):
 def test_packed_pieces(result, texts, plain_ids):
     ids, pieces = {n: plain_ids(text) for n, text in texts.items()}, result(queries.packed_pieces)
     for doc_id, start, length, crc, doc_tokens, _, _ in tuples(pieces):
-        assert (crc, doc_tokens) == (checksum(ids[doc_id][start : start + length]), len(ids[doc_id]))
+        assert crc == checksum(ids[doc_id][start : start + length])
+        assert doc_tokens == len(ids[doc_id])
     room = 1024 * len(pieces["sequence_id"].unique())
     assert sum(pieces["length"].to_pylist()) == sum(map(len, ids.values())) > 0.995 * room
 
