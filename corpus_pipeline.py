@@ -38,7 +38,7 @@ def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row's tokens into sequences: one row per piece, with its ids and their checksum."""
+    """Pack every row's tokens into sequences: one row per piece, with its ids and checksum."""
     return pack_documents(docs, default_encoder()).select(
         "doc_id", "start", "length", ids_checksum(), "doc_tokens", "sequence_id", "offset", "ids"
     )
