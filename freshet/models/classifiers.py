@@ -155,8 +155,8 @@ class RiskForest(Classifier):
         limit = int(rows.sparkSession.conf.get(FOREST_NODES_SETTING, str(_DEFAULT_FOREST_NODES)))
         if (nodes := self.model.totalNumNodes) > limit:
             raise ValueError(
-                f"the forest has {nodes} nodes; train it with a larger minInstancesPerNode, or give "
-                f"each core more memory and raise {FOREST_NODES_SETTING}"
+                f"the forest has {nodes} nodes; train it with a larger minInstancesPerNode, "
+                f"or give each core more memory and raise {FOREST_NODES_SETTING}"
             )
         likeliest = F.array_position("probability", F.array_max("probability")).cast("int")
         columns = {"prediksi_risiko": F.element_at(F.lit(list(self.classes)), likeliest)}

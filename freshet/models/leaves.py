@@ -46,7 +46,7 @@ class Leaves:
         depth = int((self.share < 1).sum(axis=1).max())
         nodes, weights = np.polynomial.legendre.leggauss(max(1, (depth + 1) // 2))
         known, share = (nodes + 1) / 2, self.share[:, :, None]
-        # By leaf, feature and node: the factor and its log-derivative if the record fails or passes.
+        # By leaf, feature and node: the factor and its log-derivative on failing and on passing.
         failed, passed = share * (1 - known), share + (1 - share) * known
         slope_failed, slope_passed = -1 / (1 - known), (1 - share) / passed
         if_all_fail = (self.log_odds[:, None] * weights / 2 * failed.prod(axis=1))[:, None]

@@ -41,6 +41,8 @@ ANALYSES = {
 
 def all_analyses(view: DataFrame) -> DataFrame:
     """The rows of every analysis under its name as ``report``, null in the others' columns."""
-    stacked = union_all(run(view).withColumn("report", F.lit(name)) for name, run in ANALYSES.items())
+    stacked = union_all(
+        analyse(view).withColumn("report", F.lit(name)) for name, analyse in ANALYSES.items()
+    )
     groups = ("report", "provinsi", "label_banjir", "musim", "status_risiko")
     return stacked.select(*groups, *stacked.drop(*groups).columns)

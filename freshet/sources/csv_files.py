@@ -59,7 +59,9 @@ def with_line_numbers(scan: DataFrame, name: str) -> DataFrame:
     # One task reads a file from top to bottom, so its rows get consecutive positions.
     origin = {"_file": F.input_file_name(), "_position": F.monotonically_increasing_id()}
     rows = materialize(scan.withColumns(origin))
-    spans = rows.groupBy("_file").agg(F.count("*").alias("_size"), F.max("_position").alias("_last"))
+    spans = rows.groupBy("_file").agg(
+        F.count("*").alias("_size"), F.max("_position").alias("_last")
+    )
     ends = OrderedGroups(spans, [], ["_file"]).running_totals(spans, {"_end": F.col("_size")})
     number = F.col("_end") - (F.col("_last") - F.col("_position"))
     return rows.join(materialize(ends), "_file").select(number.alias(name), *scan.columns)

@@ -33,7 +33,7 @@ def read_json_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Sheets saved as one CSV file each. Lines may have any number of cells; blank ones are skipped.
+    """Sheets saved as one CSV file each. Lines may be of any width; blank ones are skipped.
 
     Spark's CSV reader needs a fixed number of columns, so the text is divided by patterns instead.
     """

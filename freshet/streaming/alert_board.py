@@ -42,9 +42,11 @@ class AlertBoardStream(StreamJob):
         super().__init__(spark, folder)
         self._range = F.expr(f"record_no div {records_per_range}")
         self._records = records.select("record_no", "kabupaten", self._range.alias("range_no"))
-        self._districts = BatchLog(spark, f"{folder}/records-{edition}", _RECORD_SCHEMA, self._range)
-        score, subtotal = f"{_RECORD_SCHEMA}, skor_anomali double", f"range_no long, {_BOARD_SCHEMA}"
-        bucket = by_hash("kabupaten")
+        self._districts = BatchLog(
+            spark, f"{folder}/records-{edition}", _RECORD_SCHEMA, self._range
+        )
+        score = f"{_RECORD_SCHEMA}, skor_anomali double"
+        subtotal, bucket = f"range_no bigint, {_BOARD_SCHEMA}", by_hash("kabupaten")
         self._scores = KeyedTable(spark, f"{folder}/scores", score, ["record_no"], self._range)
         self._subtotals = KeyedTable(spark, f"{folder}/ranges", subtotal, _DISTRICT_RANGE, bucket)
         self._board = KeyedTable(spark, f"{folder}/board", _BOARD_SCHEMA, ["kabupaten"], bucket)

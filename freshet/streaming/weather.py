@@ -25,7 +25,8 @@ class DailyWeatherStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = KeyedTable(spark, f"{folder}/days", _DAILY_SCHEMA, DAY_KEY, by_month("tanggal"))
+        month = by_month("tanggal")
+        self._days = KeyedTable(spark, f"{folder}/days", _DAILY_SCHEMA, DAY_KEY, month)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return daily_weather(stream)

@@ -44,7 +44,7 @@ class Field:
 class TableSpec:
     """A table with a bigint surrogate ``key``. Dimensions also have a ``natural_key``.
 
-    Large tables are divided by ``partition``, a SQL expression, and their files sorted by ``order``.
+    Large tables are divided by ``partition``, a SQL expression, and sorted by ``order``.
     """
 
     name: str

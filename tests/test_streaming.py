@@ -156,7 +156,7 @@ def test_compaction_rewrites_only_crowded_partitions(spark, tmp_path):
     assert found == [(0, "added"), (0, "added"), (1, "compacted"), (2, "added")]
 
 
-def test_a_late_month_opens_only_the_years_in_reach_and_lists_no_table(spark, tmp_path, monkeypatch):
+def test_a_late_month_opens_only_years_in_reach_and_lists_no_table(spark, tmp_path, monkeypatch):
     job, opened, read_folders = RainFeatureStream(spark, str(tmp_path)), set(), tables.read_folders
 
     def deliver(batch_id, rows):
