@@ -47,8 +47,10 @@ def shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     The columns are ``home``, ``doc_id``, ``version``, ``start`` and ``text``. If a string of
     ``window`` bytes is in two documents, all its occurrences lie in stretches with the same home.
     """
+    # A seed's role depends on its slice, so a task that is run again must see the same slices.
+    in_order = texts.sortWithinPartitions("doc_id", "version").select("doc_id", "text")
     wanted = (
-        _shared_seeds(texts.select("doc_id", "text"), window)
+        _shared_seeds(in_order, window)
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("place", "home")).alias("seeds"))
