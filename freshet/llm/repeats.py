@@ -25,11 +25,12 @@ from freshet.llm.arrays import (
 from freshet.llm.corpus import as_bytes, doc_id, stored, unused_name, version, whole_text
 from freshet.llm.expressions import let
 from freshet.llm.run_length_index import RunLengthIndex
-from freshet.llm.shared_stretches import SHORTEST_WINDOW, shared_stretches
-from freshet.operators.combine import lookup
+from freshet.llm.shared_stretches import SHORTEST_WINDOW, regrouped, shared_stretches
+from freshet.operators.combine import lookup, union_all
 
 MIN_BYTES = 50
 INDEX_BYTES = 256 << 10
+_RANGE = ("doc_id", "version", "start", "end")
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
 
@@ -76,7 +77,7 @@ def _with_spans(docs: DataFrame, name: str, window: int, index_bytes: int) -> Da
     if window < SHORTEST_WINDOW:
         raise ValueError(f"repeats must be at least {SHORTEST_WINDOW} bytes long")
     texts = as_bytes(docs, version().alias("version")).where(F.col("doc_id").isNotNull())
-    found = _merged(_repeated_ranges(stored(shared_stretches(texts, window)), window, index_bytes))
+    found = _merged(_repeated_ranges(shared_stretches(texts, window), window, index_bytes))
     theirs = F.col(name)
     is_own = (F.col("doc_id") == theirs["doc_id"]) & (version() == theirs["version"])
     joined = docs.join(stored(found).select(F.struct("*").alias(name)), is_own, "left")
@@ -87,8 +88,31 @@ def _repeated_ranges(stretches: DataFrame, window: int, index_bytes: int) -> Dat
     """Byte ranges, which may overlap, that cover all windows that an earlier document has.
 
     A home with more text than one index takes is dealt out to several. Each of them settles all
-    copies of a window but its earliest, and only those few are then compared across the indexes.
+    copies of a window but its earliest. Those are given finer homes and indexed again, and the few
+    that are crowded even then are compared window by window.
     """
+    found = []
+    for _ in ("by page", "by seed"):
+        matched = _matched(stored(stretches), window, index_bytes)
+        found.append(matched.where("text IS NULL").select(*_RANGE))
+        unsettled = matched.where("text IS NOT NULL")
+        if unsettled.isEmpty():
+            return union_all(found)
+        stretches = regrouped(unsettled, window)
+
+    start, shift = F.col("start"), F.col("shift")
+    windows = (
+        unsettled.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("text") - window)))
+        .withColumns({"start": start + shift, "end": start + shift + window})
+        .select(*_RANGE, F.substring("text", shift + 1, window).alias("bytes"))
+    )
+    earliest = windows.groupBy("bytes").agg(F.min("doc_id").alias("earliest"))
+    later = lookup(windows, earliest, ["bytes"], "inner").where("doc_id > earliest")
+    return union_all([*found, later.select(*_RANGE)])
+
+
+def _matched(stretches: DataFrame, window: int, index_bytes: int) -> DataFrame:
+    """The ranges that the indexes find repeated, and, with their ``text``, the unsettled ones."""
     crowded = (
         stretches.groupBy("home")
         .agg(F.ceil(F.sum(F.length("text")) / index_bytes).alias("n_parts"))
@@ -111,19 +135,8 @@ def _repeated_ranges(stretches: DataFrame, window: int, index_bytes: int) -> Dat
             for some in portions(batch["n_bytes"].to_numpy(), index_bytes):
                 yield from _match_groups(batch[some], window)
 
-    place = ["doc_id", "version", "start", "end"]
-    schema = "doc_id long, version long, start long, end long, unsettled binary"
-    matched = stored(groups.mapInArrow(match, schema))
-    start, shift = F.col("start"), F.col("shift")
-    windows = (
-        matched.where(F.col("unsettled").isNotNull())
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("unsettled") - window)))
-        .withColumns({"start": start + shift, "end": start + shift + window})
-        .select(*place, F.substring("unsettled", shift + 1, window).alias("bytes"))
-    )
-    earliest = windows.groupBy("bytes").agg(F.min("doc_id").alias("earliest"))
-    later = lookup(windows, earliest, ["bytes"], "inner").where("doc_id > earliest")
-    return matched.where(F.col("unsettled").isNull()).select(*place).union(later.select(*place))
+    schema = "doc_id long, version long, start long, end long, text binary"
+    return stored(groups.mapInArrow(match, schema))
 
 
 def _match_groups(groups: pa.RecordBatch, window: int) -> Batches:
@@ -148,7 +161,7 @@ def _match_groups(groups: pa.RecordBatch, window: int) -> Batches:
                 "version": stretches.field("version").take(rows),
                 "start": starts,
                 "end": starts + sizes,
-                "unsettled": content,
+                "text": content,
             }
         )
 

@@ -26,12 +26,15 @@ from freshet.llm.arrays import (
 )
 from freshet.llm.corpus import stored
 
+Arrays = tuple[np.ndarray, ...]
+
 SHORTEST_WINDOW = 16
 _PAGE_BYTES = 4 << 10
 _LONGEST_STRETCH = 16 << 10
 _COMBINED_BYTES = 8 << 20
 _HASHED_AT_ONCE = 32 << 10
 _COPIED_AT_ONCE = 1 << 20
+_STRETCHES = "home long, doc_id long, version long, start long, text binary"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # There is a seed for every 13 bytes or so, which makes theirs the largest shuffle. To keep it
@@ -57,10 +60,33 @@ def shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     )
     return texts.join(wanted, "doc_id").mapInArrow(
         lambda batches: (part for batch in sliced(batches) for part in _cut_out(batch, window)),
-        "home long, doc_id long, version long, start long, text binary",
+        _STRETCHES,
     )
 
 
+def regrouped(stretches: DataFrame, window: int) -> DataFrame:
+    """The same windows in short stretches whose homes are seeds of three quarters of a window.
+
+    Equal windows still meet, but those that only shared a page or a common phrase part ways.
+    """
+
+    def cut(batches: Batches) -> Batches:
+        for batch in sliced(batches, _COPIED_AT_ONCE // 8):
+            data, offsets = flat_bytes(batch["text"])
+            rows, starts, counts, seeds = _runs(data, offsets, window, 3 * window // 4)
+            yield pa.record_batch(
+                {
+                    "home": seeds,
+                    "doc_id": batch["doc_id"].take(rows),
+                    "version": batch["version"].take(rows),
+                    "start": batch["start"].to_numpy()[rows] + starts,
+                    "text": excerpts(data, offsets[rows] + starts, counts + window - 1),
+                }
+            )
+
+    return stretches.mapInArrow(cut, _STRETCHES)
+
+
 def _shared_seeds(texts: DataFrame, window: int) -> DataFrame:
     """``doc_id``, ``place`` and ``home`` of each occurrence of a seed that several documents have.
 
@@ -89,33 +115,37 @@ def _shared_seeds(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _seeds(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """One row for each run of windows that have the same seed."""
-    data, offsets = flat_bytes(batch["text"])
-    starts, seeds = _seed_changes(data, offsets, window)
+    rows, starts, counts, seeds = _runs(*flat_bytes(batch["text"]), window, window // 2)
+    doc_ids = batch["doc_id"].to_numpy()[rows]
+    places = (starts * _COUNTS + counts) * _ROLES + _roles(seeds, doc_ids)
+    return pa.record_batch({"seed": seeds, "doc_id": doc_ids, "place": places})
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, window: int, length: int) -> Arrays:
+    """Runs of windows with the same seed of ``length``: each one's text, start, count and seed."""
+    starts, seeds = _seed_changes(data, offsets, window, length)
     rows = np.searchsorted(offsets, starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(data)), offsets[rows + 1] - window + 1)
     runs, starts, counts = _in_parts(starts - offsets[rows], (ends - starts).clip(0), _COUNTS - 1)
-    seeds, doc_ids = seeds[runs], batch["doc_id"].to_numpy()[rows[runs]]
-    places = (starts * _COUNTS + counts) * _ROLES + _roles(seeds, doc_ids)
-    return pa.record_batch({"seed": seeds, "doc_id": doc_ids, "place": places})
+    return rows[runs], starts, counts, seeds[runs]
 
 
-def _seed_changes(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _seed_changes(data: np.ndarray, offsets: np.ndarray, window: int, length: int) -> Arrays:
     """The windows that begin a text or have another seed than the one before, and their seeds."""
     is_start = np.zeros(len(data) + 1, bool)
     is_start[offsets] = True
     found = [np.empty((2, 0), np.int64)]
     for first in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
         before = min(first, 1)
-        seeds = _window_seeds(data[first - before : first + _HASHED_AT_ONCE + window - 1], window)
+        some = data[first - before : first + _HASHED_AT_ONCE + window - 1]
+        seeds = _window_seeds(some, window, length)
         is_new = changes(seeds)[before:]
         new = np.flatnonzero(is_new | is_start[first : first + len(is_new)])
         found.append(np.stack([first + new, seeds[before + new] & _SEED_MASK]))
     return tuple(np.concatenate(found, axis=1))
 
 
-def _window_seeds(data: np.ndarray, window: int) -> np.ndarray:
-    length = window // 2
+def _window_seeds(data: np.ndarray, window: int, length: int) -> np.ndarray:
     words = eight_bytes_at(data)
     hashes = np.zeros(len(data) - length + 1, np.uint64)
     for shift in [*range(0, length - 8, 8), length - 8]:
@@ -167,7 +197,7 @@ def _cut_out(batch: pa.RecordBatch, window: int) -> Batches:
         )
 
 
-def _in_parts(starts: np.ndarray, lengths: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
+def _in_parts(starts: np.ndarray, lengths: np.ndarray, longest: int) -> Arrays:
     """Cut ranges into parts of at most ``longest``: each part's range, start and length."""
     n_parts = -(-lengths // longest)
     whole, skipped = owners(n_parts), ranges(np.zeros_like(n_parts), n_parts) * longest
