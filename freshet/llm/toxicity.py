@@ -155,19 +155,22 @@ def calibrate(gains: DataFrame, labels: DataFrame) -> Thresholds:
 
 
 def _telling_words(uses: DataFrame, toxic_share: float) -> DataFrame:
-    """The words that are surely commoner in one class than chance explains, with that ``label``.
+    """The words that point surely and strongly to one class, with that ``label``.
 
-    ``purity`` is the Wilson lower bound on the class's share of the documents that use the word.
+    ``purity``, the Wilson lower bound on the class's share of the documents that use the word, must
+    exceed its share of all documents. Among many examples, common words that lean only slightly
+    achieve that too, so a word must also halve the chance of the other class.
     """
     n, toxic, z = F.col("n"), F.col("toxic"), _STANDARD_ERRORS
     leans_toxic = toxic > toxic_share
     share = F.when(leans_toxic, toxic).otherwise(1 - toxic)
+    usual = F.when(leans_toxic, toxic_share).otherwise(1 - toxic_share)
     margin = z * F.sqrt(share * (1 - share) / n + z**2 / (4 * n * n))
     purity = (share + z**2 / (2 * n) - margin) / (1 + z**2 / n)
     return (
         uses.groupBy("word")
         .agg(F.count("*").alias("n"), F.avg("label").alias("toxic"))
-        .where((n > 1) & (purity > F.when(leans_toxic, toxic_share).otherwise(1 - toxic_share)))
+        .where((n > 1) & (purity > usual) & (1 - share < (1 - usual) / 2))
         .select("word", leans_toxic.cast("int").alias("label"), purity.alias("purity"))
     )
 

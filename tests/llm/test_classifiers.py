@@ -4,10 +4,11 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from freshet.llm.corpus import labelled_sample
 from freshet.llm.quality_classifier import QualityModel, score_quality, train_quality_model
-from freshet.llm.toxicity import Thresholds, calibrate, score_toxicity
+from freshet.llm.toxicity import Thresholds, calibrate, score_toxicity, train_dictionaries
 from tests.llm.documents import AWKWARD, documents, prose
 from tests.support import assert_same_rows, frame, tuples
 
@@ -63,6 +64,13 @@ def test_toxicity_is_learned_and_found_at_the_end_of_a_long_text(spark):
     assert dict(scores)[900] == dict(scores)[901] == 0
 
 
+def test_a_common_word_that_leans_only_slightly_enters_no_dictionary(spark):
+    labels = [(n, int(n < 200)) for n in range(2000)]
+    rows = [(n, f"{n} {'blorx the' if toxic else 'the' * (n % 2)}") for n, toxic in labels]
+    toxic = train_dictionaries(documents(spark, rows), frame(spark, labels, LABELS)).toxic
+    assert [xxhash.xxh64_digest(word)[::-1] in toxic for word in ("blorx", "the")] == [True, False]
+
+
 def test_thresholds_fall_between_the_classes(spark):
     measured = [(1, 0, 0.0), (2, 20, 2.0), (3, 9, 6.0), (4, 30, 40.0)]
     gains = frame(spark, measured, "doc_id long, peak long, spread double")
