@@ -30,6 +30,8 @@ from freshet.operators.combine import lookup, union_all
 
 MIN_BYTES = 50
 INDEX_BYTES = 256 << 10
+# What handling a stretch costs besides indexing its text, in bytes of text.
+_STRETCH_OVERHEAD = 200
 _RANGE = ("doc_id", "version", "start", "end")
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
@@ -115,7 +117,7 @@ def _matched(stretches: DataFrame, window: int, index_bytes: int) -> DataFrame:
     """The ranges that the indexes find repeated, and, with their ``text``, the unsettled ones."""
     crowded = (
         stretches.groupBy("home")
-        .agg(F.ceil(F.sum(F.length("text")) / index_bytes).alias("n_parts"))
+        .agg(F.ceil(F.sum(F.length("text") + _STRETCH_OVERHEAD) / index_bytes).alias("n_parts"))
         .where("n_parts > 1")
     )
     groups = (
