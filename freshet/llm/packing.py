@@ -23,7 +23,7 @@ from freshet.llm.tokenizing import DocumentEncoder
 SEQUENCE_TOKENS = 1024
 OPEN_SEQUENCES = 64
 MAX_PADDING = 8
-_TASKS_PER_MERGE = 64
+_TASKS_PER_MERGE = 8
 _SEQUENCE_BITS = 36
 _ID_BYTES = 4
 _PIECES_PER_BATCH = 1024
@@ -96,7 +96,7 @@ def pack_documents(
 
     A piece has its ``doc_id``, its ``start`` in the document, its ``length``, the document's
     ``doc_tokens``, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian
-    unsigned 32-bit integers. Every id is in exactly one piece. At most one sequence for every 64
+    unsigned 32-bit integers. Every id is in exactly one piece. At most one sequence for every eight
     input partitions lacks more than ``max_padding`` ids. Sequence ids are unique, not consecutive.
 
     A null or empty text has the end id alone. Repeated rows and rows without an id are each packed.
