@@ -205,7 +205,7 @@ KINDS = (
 
 # Labelers that vote against a span of any kind, as patterns for its text or either context.
 _OBJECTIONS = {
-    "placeholder": ("value", r"(?i)(\w)\1{5}|changeme|^(\S{1,40}+) \2\b"),
+    "placeholder": ("value", r"(?i)([a-z*])\1{5}|changeme|^(\d)(?:\W?\2)++\z|^(\p{L}++) \3\b"),
     "impersonal": ("value", _whole_word(IMPERSONAL_WORDS)),
     "counter_cue": ("before", _just_before(COUNTER_CUES)),
     "inside_token": ("before", r"[\w/-]\z"),
