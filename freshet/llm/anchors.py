@@ -9,6 +9,7 @@ blocks, each with its own code and a share of the threshold, such that close fin
 within the share in at least one block. No link is lost.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
@@ -26,6 +27,8 @@ from freshet.operators.combine import union_all
 COVERING_RADIUS = 1
 TILE_SIDE = 1024
 _COMPARISONS_AT_ONCE = 1 << 20
+# Roughly what sending a fingerprint to one more anchor costs, in comparisons.
+_COPY_COST = 100
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,17 @@ class CoveringCode:
         """The number of bits that the Hamming code checks."""
         return 2 ** ((self.width + 1).bit_length() - 1) - 1
 
+    @property
+    def n_anchors(self) -> int:
+        """The number of anchors."""
+        return 2**self.width // (self.length + 1)
+
+    @property
+    def copies(self) -> float:
+        """The mean number of anchors that a fingerprint is sent to."""
+        distances = range(COVERING_RADIUS + self.threshold + 1)
+        return sum(math.comb(self.width, distance) for distance in distances) / (self.length + 1)
+
     def flips_by_syndrome(self) -> list[list[int]]:
         """For each syndrome, the bit masks that lead to the anchors in reach, the home's first."""
         masks = [[] for _ in range(self.length + 1)]
@@ -76,6 +90,21 @@ def covering_codes(max_distance: int, blocks: int) -> list[CoveringCode]:
     ]
 
 
+def cheapest_blocks(n_fingerprints: int, max_distance: int) -> int:
+    """The number of blocks that links so many distinct fingerprints with the least work.
+
+    At distance 4, three blocks send about 30 copies of each fingerprint and compare one pair in
+    4,500. Two blocks send about 190 copies and compare one pair in 700,000, which pays from about
+    70 million fingerprints up. The links are the same.
+    """
+
+    def work(blocks: int) -> float:
+        codes = covering_codes(max_distance, blocks)
+        return sum(code.copies * (_COPY_COST + n_fingerprints / code.n_anchors) for code in codes)
+
+    return min((3, 2), key=work)
+
+
 def close_links(
     fingerprints: DataFrame, max_distance: int, blocks: int, tile_side: int = TILE_SIDE
 ) -> DataFrame:

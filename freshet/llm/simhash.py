@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshet.llm.anchors import close_links
+from freshet.llm.anchors import cheapest_blocks, close_links
 from freshet.llm.arrays import Batches, sliced
 from freshet.llm.components import connected_components
 from freshet.llm.corpus import as_bytes, stored, unused_name, version
@@ -17,7 +17,6 @@ from freshet.operators.combine import lookup
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-BLOCKS = 3
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
 
@@ -42,7 +41,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    blocks: int = BLOCKS,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` (the 64 bits as a long) and ``component_id``.
 
@@ -51,9 +50,8 @@ def near_duplicate_groups(
     and link like any other. Repeated rows each get their result. A row without an id links too, but
     names no component; a component of such rows alone has a null id.
 
-    ``blocks`` only changes the cost; see :mod:`freshet.llm.anchors`. At distance 4, three blocks
-    send about 30 copies of each distinct fingerprint and compare one pair in 4,500. Two blocks send
-    about 190 copies and compare one pair in 700,000, which pays from a billion fingerprints up.
+    ``blocks`` only changes the cost. By default it follows from the number of distinct
+    fingerprints; see :func:`freshet.llm.anchors.cheapest_blocks`.
     """
     members = _members(docs, shingle_words, max_distance, blocks)
     names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -64,7 +62,7 @@ def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    blocks: int = BLOCKS,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Keep, with all its columns, one row of each of the :func:`near_duplicate_groups`.
 
@@ -89,7 +87,9 @@ def drop_near_duplicates(
     )
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int, blocks: int) -> DataFrame:
+def _members(
+    docs: DataFrame, shingle_words: int, max_distance: int, blocks: int | None
+) -> DataFrame:
     """Every row's fingerprint, with the smallest fingerprint of its component as ``group``."""
 
     def fingerprint(batches: Batches) -> Batches:
@@ -100,7 +100,10 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, blocks: int
 
     texts = as_bytes(docs, version().alias("version"))
     rows = stored(texts.mapInArrow(fingerprint, "doc_id long, version long, fingerprint long"))
-    links = close_links(stored(rows.select("fingerprint").distinct()), max_distance, blocks)
+    distinct = stored(rows.select("fingerprint").distinct())
+    if blocks is None:
+        blocks = cheapest_blocks(distinct.count(), max_distance)
+    links = close_links(distinct, max_distance, blocks)
     parents = connected_components(links).withColumnRenamed("node", "fingerprint")
     return rows.join(parents, "fingerprint", "left").select(
         "doc_id", "version", "fingerprint", F.coalesce("parent", "fingerprint").alias("group")

@@ -7,7 +7,13 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from freshet.llm.anchors import COVERING_RADIUS, CoveringCode, close_links, covering_codes
+from freshet.llm.anchors import (
+    COVERING_RADIUS,
+    CoveringCode,
+    cheapest_blocks,
+    close_links,
+    covering_codes,
+)
 from freshet.llm.components import LINKS, connected_components
 from freshet.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.documents import AWKWARD, documents, prose, with_extras
@@ -39,7 +45,8 @@ def close_pairs(values, distance=4):
     return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("blocks", [None, 2])
+def test_groups_equal_those_of_comparing_all_pairs(spark, blocks):
     base = prose(1, 900)
     rows = AWKWARD + [(n, f"{base} {prose(n, n)}") for n in range(12)] + [(50, base.upper())]
     rows += [(100 + n, prose(2, 30)) for n in range(15)] + [(None, prose(2, 30))]
@@ -52,7 +59,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 
     assert max(map(len, groups.values())) > 3
     expected = [(doc_id, value, smallest(value)) for doc_id, value in prints]
-    assert_same_rows(near_duplicate_groups(documents(spark, rows)), expected)
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), blocks=blocks), expected)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
@@ -83,6 +90,13 @@ def test_every_word_has_one_home_within_the_covering_radius():
     assert max(mask.bit_count() for mask in homes) == COVERING_RADIUS
 
 
+def test_large_corpora_get_the_code_with_more_anchors():
+    assert [cheapest_blocks(n, 4) for n in (0, 10**7, 10**8, 10**11)] == [3, 3, 2, 2]
+    for code in covering_codes(4, 2) + covering_codes(4, 3):
+        masks = code.flips_by_syndrome()
+        assert code.copies == sum(map(len, masks)) / len(masks)
+
+
 @pytest.mark.parametrize("distance", range(8))
 def test_block_thresholds_cannot_all_be_exceeded(distance):
     assert sum(code.threshold + 1 for code in covering_codes(distance, 3)) == distance + 1
