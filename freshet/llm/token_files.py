@@ -89,17 +89,11 @@ def read_token_files(
     """The stored documents, or only those with the given ``doc_ids``.
 
     The columns are ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, and
-    ``ids`` as little-endian unsigned 32-bit integers. Files that cannot hold a wanted document are
-    not opened, and frames of other documents are not fetched. A damaged frame fails the job.
+    ``ids`` as little-endian unsigned 32-bit integers. Only files that may hold a wanted document
+    get a task, and frames of other documents are not fetched. A damaged frame fails the job.
     """
     wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
 
-    def may_hold_wanted(first: int | None, last: int | None) -> bool:
-        if wanted is None or last is None:
-            return wanted is None
-        before = 0 if first is None else np.searchsorted(wanted, first)
-        return before < np.searchsorted(wanted, last, "right")
-
     def read_file(reader: FrameReader, start: int) -> Batches:
         numbers = range(len(reader.doc_ids))
         if wanted is not None:
@@ -117,11 +111,24 @@ def read_token_files(
     def read(batches: Batches) -> Batches:
         file_system, path = FileSystem.from_uri(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            if may_hold_wanted(entry["first_doc_id"], entry["last_doc_id"]):
-                with file_system.open_input_file(f"{path}/{entry['file']}") as file:
-                    yield from read_file(FrameReader(file), entry["start"])
+            with file_system.open_input_file(f"{path}/{entry['file']}") as file:
+                yield from read_file(FrameReader(file), entry["start"])
 
     manifest = spark.read.parquet(f"{folder}/manifest")
+    if wanted is not None:
+        manifest = _files_spanning(manifest, wanted)
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids binary"
     )
+
+
+def _files_spanning(manifest: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """The files whose range of ids includes one of the sorted ``wanted`` ones."""
+
+    def spanning(batches: Batches) -> Batches:
+        for batch in batches:
+            firsts = batch["first_doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+            lasts = batch["last_doc_id"].to_numpy()
+            yield batch.filter(wanted.searchsorted(firsts) < wanted.searchsorted(lasts, "right"))
+
+    return manifest.where("last_doc_id IS NOT NULL").mapInArrow(spanning, manifest.schema)

@@ -63,5 +63,7 @@ def test_a_corpus_comes_back_whole_in_order_or_in_part(spark, tmp_path, encoder,
     wanted = {-7, 50, 905, 12345}
     some = read_token_files(spark, folder, wanted)
     assert_same_rows(some, [row for row in stored if row[0] in wanted])
+    assert read_token_files(spark, folder, [50]).rdd.getNumPartitions() == 1
+    assert read_token_files(spark, folder, []).isEmpty()
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, []), encoder, folder)
