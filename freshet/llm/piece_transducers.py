@@ -2,8 +2,8 @@
 
 The normaliser is deterministic, so composing it with a text just rewrites the text. The lexicon is
 weighted and ambiguous: it reads any piece and writes its id, or reads one character and writes its
-bytes. Its composition with a text is a lattice, whose shortest path in the tropical semiring is the
-encoding.
+bytes, which all stand for the unknown piece in a model without byte fallback. Its composition with
+a text is a lattice, whose shortest path in the tropical semiring is the encoding.
 
 In a unigram model a piece weighs its negative log-probability. The scores of a BPE model are merge
 ranks, and their sum would choose other pieces than merging does. But a sequence is the result of
@@ -60,11 +60,18 @@ class Normaliser:
 class Lexicon:
     """The weighted transducer from normalised text to ids, with byte fallback."""
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], is_bpe: bool):
+    def __init__(
+        self,
+        pieces: dict[str, tuple[int, float]],
+        byte_ids: dict[int, int],
+        unknown_id: int,
+        is_bpe: bool,
+    ):
+        self.unknown_id = unknown_id
         self._ids = {piece: (number,) for piece, (number, _) in pieces.items()}
         self._costs = {piece: -score for piece, (_, score) in pieces.items()}
         self._fallback_cost = max(self._costs.values()) + _UNKNOWN_PENALTY
-        self._byte_ids = byte_ids
+        self._byte_ids = [byte_ids.get(byte, unknown_id) for byte in range(256)]
         self._is_bpe = is_bpe
         # The trie of the pieces: a state is a prefix, and is final if that is a piece.
         self._is_final = {piece[:end]: False for piece in pieces for end in range(2, len(piece))}
@@ -137,21 +144,21 @@ class Lexicon:
 def compile_model(content: bytes) -> tuple[Normaliser, Lexicon, list[str | bytes]]:
     """The normaliser and lexicon of a model file, and what each id stands for when decoding.
 
-    Supported are BPE and unigram models with byte fallback, whose pieces carry their space in front
-    and are neither user-defined nor marked unused.
+    Supported are BPE and unigram models, with or without byte fallback, whose pieces carry their
+    space in front and are neither user-defined nor marked unused.
     """
     model, kind = ModelProto.FromString(content), ModelProto.SentencePiece
     trainer, spec = model.trainer_spec, model.normalizer_spec
     if (
         trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM)
-        or not (trainer.byte_fallback and spec.escape_whitespaces)
+        or not spec.escape_whitespaces
         or trainer.treat_whitespace_as_suffix
         or model.denormalizer_spec.precompiled_charsmap
         or any(entry.type in (kind.USER_DEFINED, kind.UNUSED) for entry in model.pieces)
     ):
-        raise ValueError("only plain BPE and unigram models with byte fallback are supported")
+        raise ValueError("only plain BPE and unigram models are supported")
 
-    pieces, byte_ids, surfaces = {}, [0] * 256, []
+    pieces, byte_ids, surfaces = {}, {}, []
     for number, entry in enumerate(model.pieces):
         if entry.type == kind.NORMAL:
             pieces[entry.piece] = number, entry.score
@@ -162,7 +169,9 @@ def compile_model(content: bytes) -> tuple[Normaliser, Lexicon, list[str | bytes
         else:
             surfaces.append(trainer.unk_surface.encode() if entry.type == kind.UNKNOWN else b"")
     normaliser = Normaliser(_rules(spec), spec.remove_extra_whitespaces, spec.add_dummy_prefix)
-    return normaliser, Lexicon(pieces, byte_ids, trainer.model_type == TrainerSpec.BPE), surfaces
+    unknown_id = [entry.type for entry in model.pieces].index(kind.UNKNOWN)
+    lexicon = Lexicon(pieces, byte_ids, unknown_id, trainer.model_type == TrainerSpec.BPE)
+    return normaliser, lexicon, surfaces
 
 
 def _rules(spec: NormalizerSpec) -> dict[str, str]:

@@ -45,6 +45,7 @@ class PieceCodec:
         """Every row's ``doc_id``, any ``more`` columns, and the ``ids`` of its whole text.
 
         A null or empty text has no ids. Repeated rows and rows without an id each get their result.
+        Without byte fallback, a run of characters that the model lacks gives one unknown id.
         """
         normalise, lexicon = self._normalise, self._lexicon
         is_spanned = lexicon.spanned_byte_pairs()
@@ -61,6 +62,7 @@ class PieceCodec:
                 texts = [normalise(_as_text(text)) for text in batch["text"].to_pylist()]
                 data, offsets = flat_bytes(pa.array(texts, pa.binary()))
                 ids, bounds = cache.ids_of(data, offsets, ~is_spanned[np.roll(data, 1), data])
+                ids, bounds = _once_per_run(ids, bounds, lexicon.unknown_id)
                 column = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
                 yield batch.drop_columns("text").append_column("ids", column)
 
@@ -106,6 +108,13 @@ class PieceCodec:
         return rows.mapInArrow(decode, StructType([*rows.schema, added]))
 
 
+def _once_per_run(ids: np.ndarray, bounds: np.ndarray, value: int) -> Ragged:
+    """The texts' ids and their bounds, with each run of ``value`` in a text shortened to one."""
+    places = np.flatnonzero(ids == value)
+    surplus = np.setdiff1d(places[1:][np.diff(places) == 1], bounds)
+    return np.delete(ids, surplus), bounds - np.searchsorted(surplus, bounds)
+
+
 def _spelling(surface: str | bytes, drops_space: bool = False) -> bytes:
     if isinstance(surface, bytes):
         return surface

@@ -19,11 +19,16 @@ def public_model():
     return ModelProto.FromString(Path(vocabulary_path(SENTENCE_PIECE_FILE)).read_bytes())
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram"])
+@pytest.fixture(scope="module", params=["bpe", "unigram", "bpe_no_bytes", "unigram_no_bytes"])
 def codecs(request, tmp_path_factory):
-    """The public model, and a variant with made-up unigram scores and a full normaliser."""
+    """The public model, varied by made-up unigram scores, a full normaliser and no byte pieces."""
     model, path = public_model(), tmp_path_factory.mktemp("pieces") / "pieces.model"
-    if request.param == "unigram":
+    if request.param.endswith("no_bytes"):
+        model.trainer_spec.byte_fallback = False
+        for piece in model.pieces:
+            if piece.type == piece.BYTE:
+                piece.type = piece.CONTROL
+    if request.param.startswith("unigram"):
         draw = random.Random(0)
         model.trainer_spec.model_type = TrainerSpec.UNIGRAM
         for piece in model.pieces:
@@ -57,8 +62,8 @@ def test_decoding_equals_the_library_and_skips_what_is_no_id(spark, codecs):
     assert_same_rows(ours.decode(rows).select("doc_id", "text"), expected)
 
 
-def test_a_model_without_byte_fallback_is_refused():
+def test_a_model_with_user_defined_pieces_is_refused():
     model = public_model()
-    model.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="byte fallback"):
+    model.pieces.add(piece="<turn>", type=ModelProto.SentencePiece.USER_DEFINED)
+    with pytest.raises(ValueError, match="plain BPE and unigram"):
         compile_model(model.SerializeToString())
