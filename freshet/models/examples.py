@@ -68,7 +68,7 @@ class NoExamples(TooFewExamples):
 
 
 def empty_without_examples(schema: str) -> Callable[[Callable], Callable]:
-    """Let a job whose rows describe examples return no rows, in ``schema``, if there are none."""
+    """Let a job that trains a model return no rows, in ``schema``, if it has no examples."""
 
     def decorate(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         @wraps(job)
@@ -84,6 +84,16 @@ def empty_without_examples(schema: str) -> Callable[[Callable], Callable]:
     return decorate
 
 
+def train_if_possible(train: Callable[..., object], *arguments) -> bool:
+    """Run a training and say whether it had examples. One without any is logged and skipped."""
+    try:
+        train(*arguments)
+    except NoExamples as reason:
+        log.warning("a model is skipped: %s", reason)
+        return False
+    return True
+
+
 @dataclass(frozen=True)
 class Examples:
     """Rows identified by ``ids``, from whose ``features`` a model is to predict ``target``."""

@@ -199,6 +199,9 @@ def recurrent_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.report(trained.model.kind, "epoch_metrics")
 
 
+@empty_without_examples(
+    "model_kind string, feature string, importance double, rank_no int, charted boolean"
+)
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest and the booster, and rank the features that each relies on."""
     store = new_store(spark)
@@ -210,6 +213,9 @@ def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(explain.split_importance(spark, trained.model) for trained in trainings)
 
 
+@empty_without_examples(
+    "feature string, base_auc double, shuffled_auc double, auc_drop double, rank_no int"
+)
 def anomaly_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the booster and measure the test ROC AUC it loses when each feature is shuffled."""
     trained = training.train_anomaly_model(_anomaly_examples(spark, data_dir), new_store(spark))
@@ -232,6 +238,9 @@ def anomaly_shapley_values(
     return explain.shapley_contributions(trained.model, leaves, sample)
 
 
+@empty_without_examples(
+    "round_no int, train_rows bigint, test_rows bigint, train_auc double, test_auc double"
+)
 def booster_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the booster and follow its train and test ROC AUC round by round."""
     store = new_store(spark)

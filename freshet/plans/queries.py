@@ -14,6 +14,7 @@ from freshet.models.examples import (
     empty_without_examples,
     risk_examples,
     sequence_examples,
+    train_if_possible,
 )
 from freshet.models.training import train_anomaly_model, train_risk_model, train_sequence_model
 from freshet.operators.combine import union_all
@@ -138,16 +139,20 @@ def early_warning_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_model_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the facts, train the three models, and write their scores into the fact table."""
+    """Load the facts, train the three models, and write their scores into the fact table.
+
+    A model without examples is skipped, and its column stays null.
+    """
     models, features = _outputs(spark).models, _stored_features(spark, data_dir)
-    warehouse, *_ = run_concurrently(
+    warehouse, *trained = run_concurrently(
         spark,
         partial(loaded_warehouse, spark, data_dir),
-        partial(train_risk_model, risk_examples(features), models),
-        partial(train_sequence_model, sequence_examples(features), models),
-        partial(train_anomaly_model, anomaly_examples(features), models),
+        partial(train_if_possible, train_risk_model, risk_examples(features), models),
+        partial(train_if_possible, train_sequence_model, sequence_examples(features), models),
+        partial(train_if_possible, train_anomaly_model, anomaly_examples(features), models),
     )
-    score_facts(warehouse, features, models)
+    if any(trained):
+        score_facts(warehouse, features, models)
     register_analysis_view(warehouse)
     return warehouse.read(schema.FACT_FLOOD).select(
         "record_no", "status_risiko", "label_banjir", *schema.SCORES, "is_anomali"
