@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from freshet.domain import RISK_LEVELS, SEED
 from freshet.evaluation.scores import ranking_quality
-from freshet.models.capacity import ROWS_PER_CORE, room_for
+from freshet.models.capacity import room_for
 from freshet.models.examples import Examples, NoExamples, balanced_weights, flood_weights
 from freshet.session import map_concurrently
 from freshet.sources import files
@@ -31,7 +31,9 @@ from freshet.sources.workspace import checkpointed, materialize
 
 FOREST_NODES_SETTING = "spark.freshet.maxForestNodes"
 _DEFAULT_FOREST_NODES = 5_000_000
-_SMALL_FIT_PARTITIONS = 8
+_SMALL_FIT_ROWS, _SMALL_FIT_PARTITIONS = 800_000, 8
+# Each stage of a fit waits for its last task, and dozens divide evenly among many core counts.
+_PARTITION_STEP = 12
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class Classifier(ABC):
     classes: ClassVar[tuple] = (False, True)
     # Fitting runs many short stages, so tasks that are too small cost more than they help.
     fewest_rows_per_task: ClassVar[int] = 15_000
+    most_rows_per_task: ClassVar[int] = 250_000
 
     model: Model
     features: tuple[str, ...]
@@ -92,6 +95,13 @@ class Classifier(ABC):
         """A row's features as the vector that the model takes."""
         return array_to_vector(F.array(*features).cast("array<double>"))
 
+    @classmethod
+    def partitions_for(cls, rows: int) -> int:
+        """The number of partitions in which so many examples are fitted."""
+        if rows <= _SMALL_FIT_ROWS:
+            return max(2, min(_SMALL_FIT_PARTITIONS, math.ceil(rows / cls.fewest_rows_per_task)))
+        return _PARTITION_STEP * math.ceil(rows / (_PARTITION_STEP * cls.most_rows_per_task))
+
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
         scored = self.model.transform(rows.withColumn("features", self.vector(self.features)))
         return scored.withColumn("probability", vector_to_array("probability")).drop("features")
@@ -115,7 +125,7 @@ class Classifier(ABC):
         label = F.array_position(F.lit(list(cls.classes)), F.col(train.target)).cast("int") - 1
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(cls.classes)}}
         total = sum(sizes.values())
-        partitions = partitions or _partitions_for(total, cls.fewest_rows_per_task)
+        partitions = partitions or cls.partitions_for(total)
         laid_out = train.rows.repartition(partitions, *train.ids).sortWithinPartitions(*train.ids)
         frame = laid_out.select(
             cls.vector(train.features).alias("features"),
@@ -133,6 +143,8 @@ class RiskForest(Classifier):
     model_type = RandomForestClassificationModel
     classes = RISK_LEVELS
     fewest_rows_per_task = 2_500
+    # Every task sends a histogram for each of the many nodes, so fewer and larger ones pay.
+    most_rows_per_task = 500_000
     PARAMS = {
         "numTrees": 200,
         "maxDepth": 15,
@@ -268,8 +280,3 @@ class SequenceRegression(Classifier):
 
 def _giving_only_probability(model: Model) -> Model:
     return model.setRawPredictionCol("").setPredictionCol("")
-
-
-def _partitions_for(rows: int, fewest_rows_per_task: int) -> int:
-    worthwhile = min(_SMALL_FIT_PARTITIONS, math.ceil(rows / fewest_rows_per_task))
-    return max(2, worthwhile, math.ceil(rows / ROWS_PER_CORE))
