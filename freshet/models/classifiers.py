@@ -13,7 +13,6 @@ from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
-    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import PolynomialExpansion, StandardScaler
@@ -25,12 +24,14 @@ from freshet.domain import RISK_LEVELS, SEED
 from freshet.evaluation.scores import ranking_quality
 from freshet.models.capacity import room_for
 from freshet.models.examples import Examples, NoExamples, balanced_weights, flood_weights
+from freshet.models.forest import Forest, saved_nodes
 from freshet.session import map_concurrently
 from freshet.sources import files
-from freshet.sources.workspace import checkpointed, materialize
+from freshet.sources.workspace import checkpointed, materialize, temporary_folder
 
 FOREST_NODES_SETTING = "spark.freshet.maxForestNodes"
-_DEFAULT_FOREST_NODES = 5_000_000
+# Enough for 200 full trees of depth 15.
+_DEFAULT_FOREST_NODES = 200 * 2**16
 _SMALL_FIT_ROWS, _SMALL_FIT_PARTITIONS = 800_000, 8
 # Each stage of a fit waits for its last task, and dozens divide evenly among many core counts.
 _PARTITION_STEP = 12
@@ -51,7 +52,7 @@ class Classifier(ABC):
     fewest_rows_per_task: ClassVar[int] = 15_000
     most_rows_per_task: ClassVar[int] = 250_000
 
-    model: Model
+    model: Model | Forest
     features: tuple[str, ...]
     partitions: int
 
@@ -88,7 +89,8 @@ class Classifier(ABC):
         features, classes = description.pop("fitur_cols"), description.pop("classes")
         if tuple(classes) != cls.classes:
             raise ValueError(f"the model in {folder} was trained on other classes: {classes}")
-        return cls(cls.model_type.load(f"{folder}/model"), tuple(features), **description)
+        model = cls._load_model(spark, f"{folder}/model", len(features))
+        return cls(model, tuple(features), **description)
 
     @classmethod
     def vector(cls, features: Sequence[str]) -> Column:
@@ -102,6 +104,10 @@ class Classifier(ABC):
             return max(2, min(_SMALL_FIT_PARTITIONS, math.ceil(rows / cls.fewest_rows_per_task)))
         return _PARTITION_STEP * math.ceil(rows / (_PARTITION_STEP * cls.most_rows_per_task))
 
+    @classmethod
+    def _load_model(cls, spark: SparkSession, path: str, feature_count: int) -> Model | Forest:
+        return cls.model_type.load(path)
+
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
         scored = self.model.transform(rows.withColumn("features", self.vector(self.features)))
         return scored.withColumn("probability", vector_to_array("probability")).drop("features")
@@ -140,7 +146,6 @@ class RiskForest(Classifier):
     """A random forest that gives a monthly record one of the four risk levels."""
 
     kind = "forest"
-    model_type = RandomForestClassificationModel
     classes = RISK_LEVELS
     fewest_rows_per_task = 2_500
     # Every task sends a histogram for each of the many nodes, so fewer and larger ones pay.
@@ -157,12 +162,14 @@ class RiskForest(Classifier):
     def fit(cls, train: Examples, partitions: int | None = None, **params) -> Self:
         forest = RandomForestClassifier(weightCol="weight", **(cls.PARAMS | params))
         with cls._training_frame(train, balanced_weights, partitions) as (frame, partitions):
-            return cls(_giving_only_probability(forest.fit(frame)), train.features, partitions)
+            nodes = _grow(forest, frame)
+        model = Forest.of(nodes, len(train.features), len(cls.classes))
+        return cls(model, train.features, partitions)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest level as ``prediksi_risiko``, and ``prob_<level>`` for each level.
 
-        Every running task holds its own copy of the forest, so too large a one is refused.
+        Every Python worker holds its own copy of the forest, so too large a one is refused.
         """
         limit = int(rows.sparkSession.conf.get(FOREST_NODES_SETTING, str(_DEFAULT_FOREST_NODES)))
         if (nodes := self.model.totalNumNodes) > limit:
@@ -176,6 +183,14 @@ class RiskForest(Classifier):
             columns[f"prob_{level}"] = F.col("probability")[index]
         return self._with_probabilities(rows).withColumns(columns).drop("probability")
 
+    @classmethod
+    def _load_model(cls, spark: SparkSession, path: str, feature_count: int) -> Forest:
+        return Forest.of(saved_nodes(spark, path), feature_count, len(cls.classes))
+
+    def _with_probabilities(self, rows: DataFrame) -> DataFrame:
+        values = F.array(*self.features).cast("array<double>")
+        return rows.withColumn("probability", self.model.probabilities(values))
+
 
 class AnomalyBooster(Classifier):
     """Gradient-boosted trees that recognise the conditions of a flood."""
@@ -278,5 +293,12 @@ class SequenceRegression(Classifier):
         return {**super().description(), "window": self.window}
 
 
+def _grow(forest: RandomForestClassifier, frame: DataFrame) -> DataFrame:
+    """Fit trees and move their nodes from the driver's memory to shared storage."""
+    path = f"{temporary_folder(frame.sparkSession)}/trees"
+    forest.fit(frame).save(path)
+    return saved_nodes(frame.sparkSession, path)
+
+
 def _giving_only_probability(model: Model) -> Model:
     return model.setRawPredictionCol("").setPredictionCol("")

@@ -38,6 +38,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which lasts until the application ends."""
+    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/freshet")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -51,6 +56,6 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     reader prune columns and gives the planner its real size.
     """
     spark = rows.sparkSession
-    path = files.make_temporary_folder(spark, f"{shared_folder(spark)}/freshet") + "/rows"
+    path = f"{temporary_folder(spark)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
