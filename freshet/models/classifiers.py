@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
+import numpy as np
 from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -25,6 +26,7 @@ from freshet.evaluation.scores import ranking_quality
 from freshet.models.capacity import room_for
 from freshet.models.examples import Examples, NoExamples, balanced_weights, flood_weights
 from freshet.models.forest import Forest, saved_nodes
+from freshet.operators.combine import union_all
 from freshet.session import map_concurrently
 from freshet.sources import files
 from freshet.sources.workspace import checkpointed, materialize, temporary_folder
@@ -35,6 +37,8 @@ _DEFAULT_FOREST_NODES = 200 * 2**16
 _SMALL_FIT_ROWS, _SMALL_FIT_PARTITIONS = 800_000, 8
 # Each stage of a fit waits for its last task, and dozens divide evenly among many core counts.
 _PARTITION_STEP = 12
+# While trees grow, the executors cache several numbers per row and tree.
+_ROWS_TIMES_TREES, _FEWEST_TREES_AT_ONCE = 100_000_000, 25
 
 
 @dataclass(frozen=True)
@@ -162,7 +166,7 @@ class RiskForest(Classifier):
     def fit(cls, train: Examples, partitions: int | None = None, **params) -> Self:
         forest = RandomForestClassifier(weightCol="weight", **(cls.PARAMS | params))
         with cls._training_frame(train, balanced_weights, partitions) as (frame, partitions):
-            nodes = _grow(forest, frame)
+            nodes = _grow_in_groups(forest, frame, partitions)
         model = Forest.of(nodes, len(train.features), len(cls.classes))
         return cls(model, train.features, partitions)
 
@@ -293,6 +297,21 @@ class SequenceRegression(Classifier):
         return {**super().description(), "window": self.window}
 
 
+def _grow_in_groups(forest: RandomForestClassifier, frame: DataFrame, partitions: int) -> DataFrame:
+    """The nodes of all trees. With many rows, only some trees grow at a time, each on all rows.
+
+    Trees are independent, so this is the same method, but the driver holds one group at most.
+    Spark ML adds a partition's number to the seed, so the groups' seeds lie that far apart.
+    """
+    trees, groups = forest.getNumTrees(), []
+    at_once = max(_FEWEST_TREES_AT_ONCE, _ROWS_TIMES_TREES // frame.count())
+    for index, numbers in enumerate(np.array_split(range(trees), math.ceil(trees / at_once))):
+        seed = forest.getSeed() + index * partitions
+        nodes = _grow(forest.copy().setNumTrees(len(numbers)).setSeed(seed), frame)
+        groups.append(nodes.withColumn("treeID", F.col("treeID") + int(numbers[0])))
+    return union_all(groups)
+
+
 def _grow(forest: RandomForestClassifier, frame: DataFrame) -> DataFrame:
     """Fit trees and move their nodes from the driver's memory to shared storage."""
     path = f"{temporary_folder(frame.sparkSession)}/trees"
