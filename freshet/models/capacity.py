@@ -6,7 +6,8 @@ from threading import Condition
 
 from pyspark.sql import SparkSession
 
-ROWS_PER_CORE = 1_000_000
+# A cached example takes up to a kilobyte.
+ROWS_PER_CORE = 500_000
 
 _changed = Condition()
 _rows_in_use: list[int] = []

@@ -1,10 +1,27 @@
 """How fits on many examples are divided, so that no task and no driver holds too much."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import pytest
 
+from freshet.models.capacity import room_for
 from freshet.models.classifiers import AnomalyBooster
 
 
 @pytest.mark.parametrize("rows, partitions", [(100, 2), (480_000, 8), (4_800_000, 24)])
 def test_a_large_booster_is_spread_over_more_than_eight_tasks(rows, partitions):
     assert AnomalyBooster.partitions_for(rows) == partitions
+
+
+def test_two_fits_that_each_keep_all_cores_busy_take_turns(spark):
+    rows = 400_000 * spark.sparkContext.defaultParallelism
+
+    def fit():
+        with room_for(spark, rows):
+            return True
+
+    with ThreadPoolExecutor() as pool:
+        with room_for(spark, rows):
+            second = pool.submit(fit)
+            assert not wait([second], timeout=0.5).done
+        assert second.result(timeout=30)
