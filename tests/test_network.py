@@ -68,3 +68,11 @@ def test_best_epoch_is_published_and_forecasts_after_loading(spark, medium_dir,
     assert np.mean(losses) == pytest.approx(best.val_loss)
     forecasts = flood_forecasts(model, features).where("next_label IS NOT NULL AND prob_banjir > 0")
     assert forecasts.count() == best.examples
+
+
+def test_a_training_step_does_not_split_and_rejoin_its_gates(monkeypatch):
+    network, rng = Network(inputs=3), np.random.default_rng(0)
+    weights, batch = network.initial_weights(1), rng.normal(size=(4, 7, 3))
+    for slow in ("hsplit", "hstack"):
+        monkeypatch.delattr(np, slow)
+    assert network.gradient(weights, batch, np.ones(4), np.ones(4), rng).shape == weights.shape
