@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from freshet.cleaning.datasets import read_environment
 from freshet.cleaning.features import numeric_features
+from freshet.evaluation.scores import auc_in_one_pass
 from freshet.models.examples import sequence_examples
 from freshet.models.network import Network
 from freshet.models.recurrent import RecurrentModel
@@ -76,3 +78,20 @@ def test_a_training_step_does_not_split_and_rejoin_its_gates(monkeypatch):
     for slow in ("hsplit", "hstack"):
         monkeypatch.delattr(np, slow)
     assert network.gradient(weights, batch, np.ones(4), np.ones(4), rng).shape == weights.shape
+
+
+def test_an_epoch_is_judged_exactly_from_one_scoring_of_each_row(spark):
+    scores = [0.0, 1.0, 0.5, 0.5 + 1e-9, 0.5 + 2e-9, 0.25, 1e-300]
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def costly_score(number):
+        computed.add(1)
+        return scores[number % 7]
+
+    labelled = spark.range(90).selectExpr("id", "id % 2 AS side", "id % 11 < 4 AS label_banjir")
+    scored = labelled.withColumn("score", costly_score("id"))
+    found = auc_in_one_pass(scored, ["side"], cases=F.col("floods") + F.col("others"))
+    aucs = [pairwise_auc((n % 11 < 4, scores[n % 7]) for n in range(at, 90, 2)) for at in (0, 1)]
+    assert [(row.roc_auc, row.cases) for row in sorted(found.collect())] == [(a, 45) for a in aucs]
+    assert computed.value == 90
