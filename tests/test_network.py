@@ -95,3 +95,10 @@ def test_an_epoch_is_judged_exactly_from_one_scoring_of_each_row(spark):
     aucs = [pairwise_auc((n % 11 < 4, scores[n % 7]) for n in range(at, 90, 2)) for at in (0, 1)]
     assert [(row.roc_auc, row.cases) for row in sorted(found.collect())] == [(a, 45) for a in aucs]
     assert computed.value == 90
+
+
+def test_training_runs_ahead_only_when_no_measure_can_change_its_course():
+    stalled = [epochs([0.5] * done, [0.7] * done) for done in range(11)]
+    waits = [len(done) + 1 for done in stalled if not Schedule().outlasts_next_epoch(done)]
+    assert waits == [6, 11]
+    assert not Schedule(max_epochs=3).outlasts_next_epoch(stalled[2])
