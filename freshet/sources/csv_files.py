@@ -20,11 +20,15 @@ _DIALECT = {
 # An empty field is always null. Naming another null text keeps a quoted "" as empty text.
 _READING = {"multiLine": True, "nullValue": "\uffff", "enforceSchema": False}
 _WRITING = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+ROWS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of UTF-8 files, one per partition, each with a header line."""
-    rows.write.options(**_DIALECT, **_WRITING).csv(path)
+    """Write a new folder of UTF-8 files, each with a header line.
+
+    A reader cannot split a file, so a large partition is written as several.
+    """
+    rows.write.options(**_DIALECT, **_WRITING, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

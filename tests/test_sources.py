@@ -186,3 +186,11 @@ def test_workbook_with_shared_text_gaps_and_date_cells(spark, tmp_path):
         events_in(SourceFolder(spark, str(tmp_path), sheet_format="xlsx")),
         [(date(2020, 1, 2), "Wéda", 0), (date(2021, 3, 5), None, 2)],
     )
+
+
+def test_a_large_partition_becomes_files_that_several_tasks_read(spark, tmp_path):
+    rows = spark.range(300_000, numPartitions=1)
+    write_csv(rows, str(tmp_path / "out"))
+    found = read_csv(spark, str(tmp_path / "out"), rows.schema)
+    assert found.rdd.getNumPartitions() == 2
+    assert tuples(found.selectExpr("count(id)", "sum(id)")) == [(300_000, sum(range(300_000)))]
