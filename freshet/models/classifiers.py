@@ -136,12 +136,14 @@ class Classifier(ABC):
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(cls.classes)}}
         total = sum(sizes.values())
         partitions = partitions or cls.partitions_for(total)
-        laid_out = train.rows.repartition(partitions, *train.ids).sortWithinPartitions(*train.ids)
-        frame = laid_out.select(
+        examples = train.rows.select(
+            *train.ids,
             cls.vector(train.features).alias("features"),
             label.cast("double").alias("label", metadata=nominal),
             F.lit([weights.get(name, 1.0) for name in cls.classes])[label].alias("weight"),
         )
+        laid_out = examples.repartition(partitions, *train.ids).sortWithinPartitions(*train.ids)
+        frame = laid_out.drop(*train.ids)
         with room_for(spark, total):
             yield checkpointed(frame), partitions
 
@@ -230,6 +232,8 @@ class SequenceRegression(Classifier):
 
     kind = "sequence"
     model_type = PipelineModel
+    # With all its products, an example takes a kilobyte.
+    most_rows_per_task = 100_000
     PENALTIES = (0.005, 0.05)
     QUICK_FEATURES = ("avg_rainfall", "soil_moisture", "musim_encoded")
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 import pytest
 
 from freshet.models.capacity import room_for
-from freshet.models.classifiers import AnomalyBooster
+from freshet.models.classifiers import AnomalyBooster, SequenceRegression
 
 
 @pytest.mark.parametrize("rows, partitions", [(100, 2), (480_000, 8), (4_800_000, 24)])
@@ -25,3 +25,8 @@ def test_two_fits_that_each_keep_all_cores_busy_take_turns(spark):
             second = pool.submit(fit)
             assert not wait([second], timeout=0.5).done
         assert second.result(timeout=30)
+
+
+@pytest.mark.parametrize("rows", [800_000, 800_001, 3_700_000, 22_000_000, 10**9])
+def test_a_task_of_the_sequence_model_gets_a_bounded_share(rows):
+    assert rows / SequenceRegression.partitions_for(rows) <= 100_000
