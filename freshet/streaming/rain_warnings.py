@@ -13,9 +13,12 @@ from freshet.cleaning.weather import (
 from freshet.domain import RISK_RAIN_LIMITS
 from freshet.functions.columns import as_rows
 from freshet.functions.numbers import finite, round_half_even
+from freshet.functions.text import standard_names
 from freshet.operators.ordered import OrderedGroups
 from freshet.operators.picking import first_per_key
+from freshet.operators.sieve import Sieve
 from freshet.sources.schemas import SCHEMAS
+from freshet.sources.workspace import checkpointed
 from freshet.streaming.job import StreamJob
 from freshet.streaming.tables import COMPACT_AFTER, BatchLog, KeyedTable, by_month
 
@@ -59,12 +62,25 @@ class RainWarningStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         readings = self._wet.partitions_of(self._wet.append(batch, batch_id), batch_id)
-        self._log.upsert(_warnings_due_to(batch_id, readings), batch_id)
+        self._log.upsert(_warnings_due_to(batch_id, _of_very_wet_days(readings)), batch_id)
 
     def result(self) -> DataFrame:
         return self._log.read()
 
 
+def _of_very_wet_days(readings: DataFrame) -> DataFrame:
+    """All readings of the village-days that may pass a limit, found by shuffling two numbers each.
+
+    Rain is positive, so copies and clashing hashes only raise a total, and no warning is lost.
+    """
+    village_day = F.xxhash64("tanggal", *standard_names(*VILLAGE).values())
+    totals = readings.groupBy(village_day.alias("key")).agg(F.sum("curah_hujan_mm").alias("rain"))
+    very_wet = Sieve(totals.where(F.col("rain") >= min(WARNING_LIMITS.values())), F.col("key"))
+    keyed = readings.withColumn("key", village_day)
+    candidates, _ = very_wet.split(keyed, F.col("key"))
+    return checkpointed(candidates.drop("key"))
+
+
 def _warnings_due_to(batch_id: int, readings: DataFrame) -> DataFrame:
     """The first arrival past each limit, if a reading new in this batch is part of its total."""
     is_new = (F.min("batch_id") == batch_id).alias("is_new")

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.operators import sieve
+from freshet.streaming.rain_warnings import RainWarningStream
 from freshet.warehouse import schema
 from freshet.warehouse.scores import merge_scores
 from freshet.warehouse.storage import Warehouse
-from tests.rows import delivery
+from tests.rows import delivery, reading
 from tests.support import frame, settings, shuffled_rows, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -32,3 +33,14 @@ def test_a_merge_shuffles_only_the_facts_that_have_a_delivery(spark, tmp_path):
     stored = warehouse.read(schema.FACT_FLOOD)
     assert 0 < sum(counts) < 100
     assert tuples(stored.selectExpr("count(*)", "count_if(is_anomali)")) == [(2000, 1)]
+
+
+def test_drizzle_is_shuffled_only_to_be_stored(spark, tmp_path):
+    times = [f"2024-01-01 03:{n // 60:02d}:{n % 60:02d}" for n in range(1000)]
+    drizzle = [reading(time, kelurahan_desa="Kering", curah_hujan_mm=0.01) for time in times]
+    storm = [reading(kelurahan_desa=name, curah_hujan_mm=30.0) for name in ("BASAH", " basah")]
+    job = RainWarningStream(spark, str(tmp_path))
+    with shuffled_rows(spark) as counts:
+        job.store(job.changes(frame(spark, drizzle + storm, "weather_readings")), 0)
+    assert sum(count >= len(drizzle) for count in counts) == 1
+    assert tuples(job.result().select("kelurahan_desa", "rain_mm")) == [("Basah", 60.0)]
