@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.operators.combine import lookup
+from freshet.operators.combine import lookup, union_all
 from freshet.operators.picking import last_per_key
+from freshet.operators.sieve import Sieve
 from freshet.sources.store import (
     Revisions,
     Table,
@@ -141,8 +142,11 @@ class KeyedTable:
         return self._log.append(rows, batch_id)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._log.read())
+        """The current rows. Of those that were never replaced, only a hash is shuffled."""
+        history, key = self._log.read(), F.xxhash64(*self._key)
+        repeated = history.groupBy(key.alias("key")).count().where("count > 1")
+        revised, others = Sieve(repeated, F.col("key")).split(history, key)
+        return union_all([self._current(revised), others.drop("batch_id")])
 
     def groups_of(self, rows: DataFrame, group: Sequence[str], batch_id: int) -> DataFrame:
         """The current rows of :meth:`BatchLog.groups_of`. A key must never change group."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from freshet.operators import sieve
 from freshet.streaming.rain_warnings import RainWarningStream
+from freshet.streaming.tables import KeyedTable
 from freshet.warehouse import schema
 from freshet.warehouse.scores import merge_scores
 from freshet.warehouse.storage import Warehouse
@@ -44,3 +45,13 @@ def test_drizzle_is_shuffled_only_to_be_stored(spark, tmp_path):
         job.store(job.changes(frame(spark, drizzle + storm, "weather_readings")), 0)
     assert sum(count >= len(drizzle) for count in counts) == 1
     assert tuples(job.result().select("kelurahan_desa", "rain_mm")) == [("Basah", 60.0)]
+
+
+def test_only_replaced_rows_are_compared_when_a_table_is_read(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id double, value int", ["id"], F.lit(0))
+    table.upsert(spark.range(500).selectExpr("double(id)", "1 AS value"), 0)
+    table.upsert(frame(spark, [(-0.0, 2), (7.0, 2)], "id double, value int"), 1)
+    compared, newest = [], table._newest
+    monkeypatch.setattr(table, "_newest", lambda rows: compared.append(rows) or newest(rows))
+    assert sorted(tuples(table.read())) == [(n, 2 if n in (0, 7) else 1) for n in range(500)]
+    assert [rows.count() for rows in compared] == [4]
