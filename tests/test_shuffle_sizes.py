@@ -3,14 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
+from freshet.cleaning.datasets import Datasets
 from freshet.operators import sieve
+from freshet.sources.extract import SourceFolder
+from freshet.sources.workspace import materialize
 from freshet.streaming.rain_warnings import RainWarningStream
 from freshet.streaming.tables import KeyedTable
 from freshet.warehouse import schema
+from freshet.warehouse.facts import load_facts
+from freshet.warehouse.load import load_warehouse
 from freshet.warehouse.scores import merge_scores
 from freshet.warehouse.storage import Warehouse
-from tests.rows import delivery, reading
-from tests.support import frame, settings, shuffled_rows, tuples
+from tests.rows import delivery, reading, record, report
+from tests.support import frame, settings, shuffled_rows, tuples, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -55,3 +60,16 @@ def test_only_replaced_rows_are_compared_when_a_table_is_read(spark, tmp_path, m
     monkeypatch.setattr(table, "_newest", lambda rows: compared.append(rows) or newest(rows))
     assert sorted(tuples(table.read())) == [(n, 2 if n in (0, 7) else 1) for n in range(500)]
     assert [rows.count() for rows in compared] == [4]
+
+
+def test_records_find_their_district_and_its_month_in_one_shuffle(spark, tmp_path):
+    records = [record(n, name_2="Hulu", name_3=f"Desa {n}") for n in range(300)]
+    reports = [report(1, kabupaten="Hulu")]
+    folder = write_tables(tmp_path, environment_monthly=records, incident_reports=reports)
+    data, stamp = Datasets.from_tables(spark, folder), "20240131_0000"
+    warehouse, features = Warehouse(spark, f"{folder}/warehouse"), materialize(data.features)
+    load_warehouse(warehouse, data, SourceFolder(spark, folder).islands(), stamp, schema.STAR[:-1])
+    with settings(spark, NO_BROADCAST), shuffled_rows(spark) as counts:
+        assert load_facts(warehouse, features, data.incidents, stamp) == len(records)
+    by_date_and_by_district = [len(records)] * 2
+    assert [count for count in counts if count > 100] == by_date_and_by_district
