@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -104,7 +105,12 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in {stage for job in jobs for stage in job.stageIds}:
-        counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        try:
+            counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        except Py4JJavaError:
+            # A long session forgets skipped stages first, and those shuffle nothing.
+            if tracker.getStageInfo(stage) is not None:
+                raise
 
 
 @contextmanager
