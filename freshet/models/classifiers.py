@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from freshet.domain import RISK_LEVELS, SEED
 from freshet.evaluation.scores import ranking_quality
+from freshet.models.binned import BINNED_PARAMS, BinnedExamples
+from freshet.models.boosting import boost
 from freshet.models.capacity import room_for
 from freshet.models.examples import Examples, NoExamples, balanced_weights, flood_weights
 from freshet.models.forest import Forest, saved_nodes
@@ -39,6 +41,10 @@ _SMALL_FIT_ROWS, _SMALL_FIT_PARTITIONS = 800_000, 8
 _PARTITION_STEP = 12
 # While trees grow, the executors cache several numbers per row and tree.
 _ROWS_TIMES_TREES, _FEWEST_TREES_AT_ONCE = 100_000_000, 25
+# Spark ML's tasks start sooner, but take much longer per row than those on binned examples.
+_FEWEST_BINNED_ROWS = 200_000
+# So many binned examples take the memory of one that Spark ML caches.
+_BINNED_PER_CACHED = 16
 
 
 @dataclass(frozen=True)
@@ -116,6 +122,32 @@ class Classifier(ABC):
         scored = self.model.transform(rows.withColumn("features", self.vector(self.features)))
         return scored.withColumn("probability", vector_to_array("probability")).drop("features")
 
+    @classmethod
+    def _label(cls, train: Examples) -> Column:
+        return F.array_position(F.lit(list(cls.classes)), F.col(train.target)).cast("int") - 1
+
+    @classmethod
+    def _class_weights(cls, sizes: Mapping, weigh: Callable[[Mapping], Mapping]) -> list[float]:
+        weights = weigh(sizes) if len(sizes) > 1 else {}
+        return [weights.get(name, 1.0) for name in cls.classes]
+
+    @classmethod
+    def _binned_tasks(cls, spark: SparkSession, rows: int, partitions: int) -> int:
+        return partitions
+
+    @classmethod
+    @contextmanager
+    def _binned(
+        cls, train: Examples, weigh: Callable[[Mapping], Mapping], partitions: int | None
+    ) -> Iterator[tuple[BinnedExamples, int]]:
+        """What :meth:`_training_frame` gives, for trees that grow from binned examples."""
+        spark, sizes = train.rows.sparkSession, train.class_sizes()
+        total, weights = sum(sizes.values()), cls._class_weights(sizes, weigh)
+        partitions = partitions or cls.partitions_for(total)
+        label, tasks = cls._label(train), cls._binned_tasks(spark, total, partitions)
+        with room_for(spark, total // _BINNED_PER_CACHED):
+            yield BinnedExamples.of(train, label, weights, partitions, tasks), partitions
+
     @classmethod
     @contextmanager
     def _training_frame(
@@ -131,8 +163,7 @@ class Classifier(ABC):
         sizes = train.class_sizes()
         if not sizes:
             raise NoExamples(f"there are no complete examples to train the {cls.kind} model on")
-        weights = weigh(sizes) if len(sizes) > 1 else {}
-        label = F.array_position(F.lit(list(cls.classes)), F.col(train.target)).cast("int") - 1
+        label = cls._label(train)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(cls.classes)}}
         total = sum(sizes.values())
         partitions = partitions or cls.partitions_for(total)
@@ -140,7 +171,7 @@ class Classifier(ABC):
             *train.ids,
             cls.vector(train.features).alias("features"),
             label.cast("double").alias("label", metadata=nominal),
-            F.lit([weights.get(name, 1.0) for name in cls.classes])[label].alias("weight"),
+            F.lit(cls._class_weights(sizes, weigh))[label].alias("weight"),
         )
         laid_out = examples.repartition(partitions, *train.ids).sortWithinPartitions(*train.ids)
         frame = laid_out.drop(*train.ids)
@@ -217,8 +248,19 @@ class AnomalyBooster(Classifier):
     @classmethod
     def fit(cls, train: Examples, partitions: int | None = None, **params) -> Self:
         booster = GBTClassifier(weightCol="weight", **(cls.PARAMS | params))
-        with cls._training_frame(train, flood_weights, partitions) as (frame, partitions):
-            return cls(_giving_only_probability(booster.fit(frame)), train.features, partitions)
+        if _is_worth_binning(train, params):
+            with cls._binned(train, flood_weights, partitions) as (binned, partitions):
+                model = boost(binned, booster)
+        else:
+            with cls._training_frame(train, flood_weights, partitions) as (frame, partitions):
+                model = booster.fit(frame)
+        return cls(_giving_only_probability(model), train.features, partitions)
+
+    @classmethod
+    def _binned_tasks(cls, spark: SparkSession, rows: int, partitions: int) -> int:
+        """The jobs are short, so each gets one wave of well-filled tasks. The model is the same."""
+        cores = spark.sparkContext.defaultParallelism
+        return min(partitions, cores, math.ceil(rows / cls.most_rows_per_task))
 
 
 @dataclass(frozen=True)
@@ -301,6 +343,12 @@ class SequenceRegression(Classifier):
         return {**super().description(), "window": self.window}
 
 
+def _is_worth_binning(train: Examples, params: Mapping) -> bool:
+    """Whether there are many examples, and no parameter that only Spark ML's own fit follows."""
+    is_usual = params.keys() <= BINNED_PARAMS and params.get("maxDepth") != 0
+    return is_usual and train.rows.count() >= _FEWEST_BINNED_ROWS
+
+
 def _grow_in_groups(forest: RandomForestClassifier, frame: DataFrame, partitions: int) -> DataFrame:
     """The nodes of all trees. With many rows, only some trees grow at a time, each on all rows.
 
