@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from freshet.domain import RISK_LEVELS, SEED
 from freshet.evaluation.scores import ranking_quality
+from freshet.models.bagging import bag
 from freshet.models.binned import BINNED_PARAMS, BinnedExamples
 from freshet.models.boosting import boost
 from freshet.models.capacity import room_for
@@ -198,8 +199,12 @@ class RiskForest(Classifier):
     @classmethod
     def fit(cls, train: Examples, partitions: int | None = None, **params) -> Self:
         forest = RandomForestClassifier(weightCol="weight", **(cls.PARAMS | params))
-        with cls._training_frame(train, balanced_weights, partitions) as (frame, partitions):
-            nodes = _grow_in_groups(forest, frame, partitions)
+        if _is_worth_binning(train, params):
+            with cls._binned(train, balanced_weights, partitions) as (binned, partitions):
+                nodes = bag(binned, forest)
+        else:
+            with cls._training_frame(train, balanced_weights, partitions) as (frame, partitions):
+                nodes = _grow_in_groups(forest, frame, partitions)
         model = Forest.of(nodes, len(train.features), len(cls.classes))
         return cls(model, train.features, partitions)
 
