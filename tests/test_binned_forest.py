@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from freshet.domain import RISK_LEVELS
-from freshet.models import bagging, binned, classifiers
+from freshet.models import bagging, binned, classifiers, histograms
 from freshet.models.classifiers import RiskForest
 from freshet.models.examples import Examples
 from freshet.models.scoring import LEVEL_PROBABILITIES
@@ -52,3 +52,29 @@ def test_parameters_that_only_spark_ml_follows_leave_the_fit_to_it(spark, monkey
     monkeypatch.setattr(classifiers, "_FEWEST_BINNED_ROWS", 1)
     model = RiskForest.fit(made_up_examples(spark, 300), numTrees=2, minInfoGain=0.9)
     assert model.model.totalNumNodes == 2
+
+
+@pytest.mark.parametrize("depth", [0, 3, 7, 10])
+def test_rows_are_counted_in_their_node_after_passing_the_top_levels_as_bits(depth):
+    rng, tree, nodes = np.random.default_rng(depth), histograms.leaves_with(np.zeros((1, 3))), [0]
+    bins, (labels, copies) = rng.integers(32, size=(5, 3001), dtype="u1"), rng.choice(4, (2, 3001))
+    found_in = np.zeros(3001, int)
+    for _ in range(depth):
+        parents, size = np.delete(nodes, slice(4, None, 5)), len(tree.left)
+        tests = rng.integers(5, size=len(parents)), rng.integers(31, size=len(parents))
+        tree = histograms.split(tree, (parents, *tests, 0, np.zeros((len(parents), 2, 3))))
+        nodes, left = np.arange(size, len(tree.left)), tree.left[found_in]
+        goes_right = bins[tree.feature[found_in], np.arange(3001)] > tree.cut[found_in]
+        found_in = np.where(left < 0, found_in, left + goes_right)
+    wanted = np.delete(nodes, slice(2, None, 3))
+    features = histograms.draw_features([0], len(wanted), 5, 2)
+    counts, expected = np.zeros((2, len(wanted), 2, 4, 32), np.int32)
+    for (place, choice), feature in np.ndenumerate(features):
+        rows = found_in == wanted[place]
+        np.add.at(expected[place, choice], (labels[rows], bins[feature, rows]), copies[rows])
+
+    block = histograms.Block((0, 0), bins, labels)
+    route = histograms.route_to(*tree[:3], wanted, depth)
+    histograms.count_classes(counts, block, histograms.above_cuts(bins), copies, route, features)
+    assert np.array_equal(counts, expected) and counts.any()
+    assert route.steps == max(0, depth - 7)
