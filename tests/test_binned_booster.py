@@ -1,12 +1,14 @@
 """Boosting on binned examples, held against Spark ML's own fit."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from freshet.models import binned, boosting, classifiers
+from freshet.models import binned, boosting, classifiers, histograms
 from freshet.models.classifiers import AnomalyBooster
 from freshet.models.examples import Examples
 from freshet.models.leaves import read_leaves
@@ -88,3 +90,23 @@ def test_a_single_label_gives_trees_without_splits(spark, monkeypatch):
     model = AnomalyBooster.fit(train, partitions=8, maxIter=2)
     assert model.model.totalNumNodes == 2
     assert scores(model, train) == pytest.approx(expected)
+
+
+def test_a_level_neither_unpacks_a_cache_nor_walks_the_workers_imports(spark, monkeypatch):
+    count, count_block, levels = boosting._count, histograms.residual_histograms, []
+    tracked = spark.sparkContext.accumulator(0)
+
+    def count_and_note(rows, *level):
+        levels.append(rows.getStorageLevel())
+        return count(rows, *level)
+
+    def count_block_and_note(*arguments):
+        tracked.add(len(gc.get_objects()) > 25_000)
+        return count_block(*arguments)
+
+    monkeypatch.setattr(classifiers, "_FEWEST_BINNED_ROWS", 1)
+    monkeypatch.setattr(boosting, "_count", count_and_note)
+    monkeypatch.setattr(boosting, "residual_histograms", count_block_and_note)
+    AnomalyBooster.fit(made_up_examples(spark, 300), maxIter=1)
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
+    assert tracked.value == 0
