@@ -3,6 +3,9 @@
 Each level of a tree is one job: tasks count their blocks, and the driver chooses the splits from
 the summed histograms. Of two sibling nodes only the smaller is counted; the other is what remains
 of their parent. Draws are seeded by round and block, so a lost task is simply run again.
+
+Handing a block to a Python worker costs more than counting it, so blocks are cached packed, with
+their margins and the bits of their drawn rows. Residuals are worked out where they are needed.
 """
 
 import json
@@ -24,9 +27,11 @@ from freshet.models.histograms import (
     draw_features,
     leaf_means,
     leaves_with,
+    packed,
     residual_histograms,
     settle_imports,
     split,
+    unpacked,
 )
 from freshet.operators.combine import constant_rows
 from freshet.sources import files
@@ -64,7 +69,7 @@ def boost(examples: BinnedExamples, booster: GBTClassifier) -> GBTClassification
         return tree
 
     trees, before = [], None
-    rows = examples.blocks().map(lambda block: (block, 0.0))
+    rows = examples.blocks().map(lambda block: (packed(Block(*block)), None, None))
     try:
         for number in range(len(rates)):
             latest = (trees[-1], rates[number - 1]) if trees else (None, 0.0)
@@ -81,27 +86,28 @@ def boost(examples: BinnedExamples, booster: GBTClassifier) -> GBTClassification
 
 
 def _next_round(tree: Tree | None, rate: float, seeds: list[int], share: float) -> Callable:
-    """What gives a block its margins after ``tree``, its residuals and its newly drawn rows."""
+    """What gives a packed block its margins after ``tree``, and its newly drawn rows."""
 
     def advance(state: tuple) -> tuple:
-        (key, bins, labels), margins, *_ = state
-        residuals = signs = 2 * labels.astype(np.float32) - 1
+        stored, margins, _ = state
+        key, bins, labels = unpacked(*stored)
         if tree is not None:
-            margins = margins + rate * leaf_means(tree, bins)
-            residuals = 2 * (signs - np.tanh(margins))
+            margins = (0.0 if margins is None else margins) + rate * leaf_means(tree, bins)
         drawn = np.random.default_rng([*seeds, *key]).random(len(labels), np.float32) < share
-        return state[0], margins, np.rint(residuals / RESIDUAL_UNIT).astype(np.int32), drawn
+        return stored, margins, np.packbits(drawn)
 
     return advance
 
 
 def _count(rows: RDD, tree: Tree, nodes: np.ndarray) -> np.ndarray:
+    def count_block(stored: tuple, margins: np.ndarray | None, drawn: np.ndarray) -> np.ndarray:
+        block = unpacked(*stored)
+        is_drawn = np.unpackbits(drawn, count=len(block.labels)).view(bool)
+        return residual_histograms(block, margins, is_drawn, tree, nodes)
+
     def count(states: Iterator[tuple]) -> Iterator[np.ndarray]:
         settle_imports()
-        yield sum(
-            residual_histograms(Block(*block), residuals, drawn, tree, nodes)
-            for block, _, residuals, drawn in states
-        )
+        yield sum(count_block(*state) for state in states)
 
     counted, tasks = rows.mapPartitions(count), rows.getNumPartitions()
     if tasks <= _HISTOGRAMS_ADDED_AT_ONCE:

@@ -1,6 +1,7 @@
 """Boosting on binned examples, held against Spark ML's own fit."""
 
 import gc
+import pickle
 
 import numpy as np
 import pytest
@@ -110,3 +111,15 @@ def test_a_level_neither_unpacks_a_cache_nor_walks_the_workers_imports(spark, mo
     AnomalyBooster.fit(made_up_examples(spark, 300), maxIter=1)
     assert levels and all(level.deserialized and level.useDisk for level in levels)
     assert tracked.value == 0
+
+
+@pytest.mark.parametrize("features, row_bytes", [(1, 5), (2, 6), (4, 7), (11, 12), (12, 12)])
+def test_a_round_caches_every_bin_and_label_in_few_bytes(features, row_bytes):
+    rng, rows = np.random.default_rng(0), 10_001
+    bins = rng.integers(32, size=(features, rows), dtype="u1")
+    block = histograms.Block((3, 4), bins, rng.integers(2, size=rows, dtype="u1"))
+    advance = boosting._next_round(histograms.leaves_with(np.ones((1, 3))), 0.5, [0], 0.8)
+    stored, margins, _ = state = advance((histograms.packed(block), None, None))
+    assert all(map(np.array_equal, histograms.unpacked(*stored), block))
+    assert margins.tolist() == [0.5] * rows
+    assert len(pickle.dumps(state)) < (row_bytes + 0.5) * rows
