@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar, Self
 
 import numpy as np
@@ -25,6 +26,7 @@ from freshet.domain import RISK_LEVELS, SEED
 from freshet.evaluation.scores import ranking_quality
 from freshet.models.bagging import bag
 from freshet.models.binned import BINNED_PARAMS, BinnedExamples
+from freshet.models.boosted_trees import BoostedTrees
 from freshet.models.boosting import boost
 from freshet.models.capacity import room_for
 from freshet.models.examples import Examples, NoExamples, balanced_weights, flood_weights
@@ -75,10 +77,9 @@ class Classifier(ABC):
         Without ``partitions``, their number follows from that of the examples alone.
         """
 
+    @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of a flood, to a table or stream of complete rows."""
-        scored = self._with_probabilities(rows)
-        return scored.withColumn("score", F.col("probability")[1]).drop("probability")
+        """Add the model's results to a table or stream of complete rows."""
 
     def description(self) -> dict:
         """What must be known, besides the fitted model, to use it."""
@@ -106,7 +107,7 @@ class Classifier(ABC):
     @classmethod
     def vector(cls, features: Sequence[str]) -> Column:
         """A row's features as the vector that the model takes."""
-        return array_to_vector(F.array(*features).cast("array<double>"))
+        return array_to_vector(feature_values(features))
 
     @classmethod
     def partitions_for(cls, rows: int) -> int:
@@ -119,10 +120,6 @@ class Classifier(ABC):
     def _load_model(cls, spark: SparkSession, path: str, feature_count: int) -> Model | Forest:
         return cls.model_type.load(path)
 
-    def _with_probabilities(self, rows: DataFrame) -> DataFrame:
-        scored = self.model.transform(rows.withColumn("features", self.vector(self.features)))
-        return scored.withColumn("probability", vector_to_array("probability")).drop("features")
-
     @classmethod
     def _label(cls, train: Examples) -> Column:
         return F.array_position(F.lit(list(cls.classes)), F.col(train.target)).cast("int") - 1
@@ -223,16 +220,14 @@ class RiskForest(Classifier):
         columns = {"prediksi_risiko": F.element_at(F.lit(list(self.classes)), likeliest)}
         for index, level in enumerate(self.classes):
             columns[f"prob_{level}"] = F.col("probability")[index]
-        return self._with_probabilities(rows).withColumns(columns).drop("probability")
+        probabilities = self.model.probabilities(feature_values(self.features))
+        scored = rows.withColumn("probability", probabilities)
+        return scored.withColumns(columns).drop("probability")
 
     @classmethod
     def _load_model(cls, spark: SparkSession, path: str, feature_count: int) -> Forest:
         return Forest.of(saved_nodes(spark, path), feature_count, len(cls.classes))
 
-    def _with_probabilities(self, rows: DataFrame) -> DataFrame:
-        values = F.array(*self.features).cast("array<double>")
-        return rows.withColumn("probability", self.model.probabilities(values))
-
 
 class AnomalyBooster(Classifier):
     """Gradient-boosted trees that recognise the conditions of a flood."""
@@ -261,6 +256,15 @@ class AnomalyBooster(Classifier):
                 model = booster.fit(frame)
         return cls(_giving_only_probability(model), train.features, partitions)
 
+    @cached_property
+    def arrays(self) -> BoostedTrees:
+        """The model's trees in the form in which tasks apply them."""
+        return BoostedTrees.of(SparkSession.active(), self.model)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the probability of a flood, to a table or stream of complete rows."""
+        return rows.withColumn("score", self.arrays.probability(feature_values(self.features)))
+
     @classmethod
     def _binned_tasks(cls, spark: SparkSession, rows: int, partitions: int) -> int:
         """The jobs are short, so each gets one wave of well-filled tasks. The model is the same."""
@@ -348,6 +352,11 @@ class SequenceRegression(Classifier):
         return {**super().description(), "window": self.window}
 
 
+def feature_values(features: Sequence[str]) -> Column:
+    """A row's ``features`` as an array of doubles."""
+    return F.array(*features).cast("array<double>")
+
+
 def _is_worth_binning(train: Examples, params: Mapping) -> bool:
     """Whether there are many examples, and no parameter that only Spark ML's own fit follows."""
     is_usual = params.keys() <= BINNED_PARAMS and params.get("maxDepth") != 0

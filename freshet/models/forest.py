@@ -32,6 +32,34 @@ def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/data")
 
 
+def flat_nodes(nodes: DataFrame, *figures: Column | str) -> DataFrame:
+    """Some :func:`saved_nodes` as plain columns: their places and tests, and more ``figures``."""
+    return nodes.select("treeID", "nodeData.*").select(
+        "treeID",
+        "id",
+        "leftChild",
+        "rightChild",
+        F.col("split.featureIndex").alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        *figures,
+    )
+
+
+def tree_arrays(tree: pd.DataFrame) -> tuple:
+    """From a tree's :func:`flat_nodes`, each one's test, right and left child and leaf number.
+
+    A leaf is its own child, so a record that has arrived stays while the others go on.
+    """
+    splits = tree.leftChild.to_numpy() >= 0
+    children = np.where(splits[:, None], tree[["rightChild", "leftChild"]], tree[["id"]])
+    return (
+        np.where(splits, tree.feature, 0),
+        tree.threshold.to_numpy(copy=True),
+        children.ravel(),
+        np.cumsum(~splits, dtype=np.int32) - 1,
+    )
+
+
 @dataclass(frozen=True)
 class Forest:
     """The stored ``nodes``, the ``trees`` as arrays, and two figures under Spark ML's names."""
@@ -45,23 +73,14 @@ class Forest:
     def of(cls, nodes: DataFrame, feature_count: int, class_count: int) -> Self:
         """The forest of some :func:`saved_nodes`. All trees count alike in the importances."""
         weights = {f"class_{n}": F.col("impurityStats")[n] for n in range(class_count)}
-        flat = nodes.select("treeID", "nodeData.*").select(
-            "treeID",
-            "id",
-            "gain",
-            "leftChild",
-            "rightChild",
-            F.col("split.featureIndex").alias("feature"),
-            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            *named(weights),
-        )
+        flat = flat_nodes(nodes, "gain", *named(weights))
         total, trees, gains = nodes.count(), {}, {}
         portions = math.ceil(total / _NODES_READ_AT_ONCE)
         for portion in range(portions):
             some = flat.where(F.col("treeID") % portions == portion).toArrow().to_pandas()
             for number, tree in some.sort_values("id").groupby("treeID"):
                 splits, by_class = tree.leftChild.to_numpy() >= 0, tree[list(weights)].to_numpy()
-                trees[number] = _as_arrays(tree, splits, by_class)
+                trees[number] = (*tree_arrays(tree), _shares(by_class[~splits]))
                 gained = (tree.gain * by_class.sum(axis=1))[splits]
                 gains[number] = _shares(np.bincount(tree.feature[splits], gained, feature_count))
         importances = DenseVector(_shares(sum(gains[number] for number in sorted(gains))))
@@ -90,21 +109,6 @@ class Forest:
         return class_probabilities(features)
 
 
-def _as_arrays(tree: pd.DataFrame, splits: np.ndarray, by_class: np.ndarray) -> tuple:
-    """Each node's test, right and left child and leaf number, and each leaf's class shares.
-
-    A leaf is its own child, so a record that has arrived stays while the others go on.
-    """
-    children = np.where(splits[:, None], tree[["rightChild", "leftChild"]], tree[["id"]])
-    return (
-        np.where(splits, tree.feature, 0),
-        tree.threshold.to_numpy(copy=True),
-        children.ravel(),
-        np.cumsum(~splits, dtype=np.int32) - 1,
-        _shares(by_class[~splits]),
-    )
-
-
 def _shares(amounts: np.ndarray) -> np.ndarray:
     totals = amounts.sum(axis=-1, keepdims=True)
     return amounts / np.where(totals == 0, 1, totals)

@@ -6,7 +6,7 @@ import pickle
 import numpy as np
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import functions as F
 
 from freshet.models import binned, boosting, classifiers, histograms
@@ -123,3 +123,16 @@ def test_a_round_caches_every_bin_and_label_in_few_bytes(features, row_bytes):
     assert all(map(np.array_equal, histograms.unpacked(*stored), block))
     assert margins.tolist() == [0.5] * rows
     assert len(pickle.dumps(state)) < (row_bytes + 0.5) * rows
+
+
+@pytest.mark.parametrize("fewest_binned, depth", [(1, 6), (10**6, 9)])
+def test_scores_are_those_of_spark_ml_without_its_walk(spark, monkeypatch, fewest_binned, depth):
+    monkeypatch.setattr(classifiers, "_FEWEST_BINNED_ROWS", fewest_binned)
+    train = made_up_examples(spark, 2001)
+    model = AnomalyBooster.fit(train, maxIter=3, maxDepth=depth)
+    rain = F.when(F.col("id") > 0, F.col("id") % 60 / 2).otherwise(np.nan)
+    on_thresholds = train.with_rows(train.rows.withColumn("rain", rain))
+    vectors = on_thresholds.rows.withColumn("features", model.vector(model.features))
+    expected = [row.probability[1] for row in sorted(model.model.transform(vectors).collect())]
+    monkeypatch.setattr(GBTClassificationModel, "transform", None)
+    assert scores(model, on_thresholds) == pytest.approx(expected, abs=1e-14)
