@@ -1,11 +1,12 @@
 """What the tree models rely on, and how the booster learned."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from freshet.domain import SEED
 from freshet.evaluation.scores import curve_areas, ranking_quality
 from freshet.functions.columns import named
 from freshet.models import leaves as leaves_module
-from freshet.models.classifiers import AnomalyBooster, RiskForest
+from freshet.models.classifiers import AnomalyBooster, RiskForest, feature_values
+from freshet.models.descent import Descent, by_feature
 from freshet.models.examples import Examples
 from freshet.models.leaves import Leaves, read_leaves
 from freshet.models.store import ModelStore
@@ -28,6 +30,8 @@ cloudpickle.register_pickle_by_value(leaves_module)
 CHARTED_FEATURES = 15
 EXPLAINED_RECORDS = 500
 _CURVE_EDGES = 2000
+# Edges are looked up among the sorted scores, which pays once those are many more.
+_BATCHES_SORTED_AT_ONCE = 8
 
 
 def split_importance(spark: SparkSession, model: RiskForest | AnomalyBooster) -> DataFrame:
@@ -114,39 +118,44 @@ def learning_curve(model: AnomalyBooster, leaves: Leaves, split: Examples) -> Da
     and each edge is a bin of its own, so ties stay ties. Only pairs within a bin are misjudged,
     which moves an AUC by less than 0.001.
     """
-    cores = split.rows.sparkSession.sparkContext.defaultParallelism
-
-    def placed(rows: DataFrame) -> DataFrame:
-        vectors = rows.withColumn("features", model.vector(model.features))
-        kind = 2 * (F.col("split") == TEST).cast("int") + F.col(split.target).cast("int")
-        reached = vector_to_array("leaves").cast("array<int>")
-        in_leaves = model.model.copy().setLeafCol("leaves").transform(vectors)
-        return in_leaves.select(kind.alias("kind"), reached.alias("reached"))
-
-    sample = placed(split.sample(_CURVE_EDGES).rows).toArrow()["reached"].to_numpy()
-    edges = list(map(np.unique, leaves.staged_probabilities(np.stack(sample)).T))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((len(edges), 2 * _CURVE_EDGES + 1, 4), np.int64)
-        for batch in batches:
-            staged = leaves.staged_probabilities(np.stack(batch["reached"])).T
-            for histogram, cuts, scores in zip(counts, edges, staged):
-                bins = np.searchsorted(cuts, scores) + np.searchsorted(cuts, scores, "right")
-                np.add.at(histogram, (bins, batch["kind"].to_numpy()), 1)
-        filled = np.nonzero(counts)
-        yield pd.DataFrame(dict(zip(("index", "bin", "kind"), filled), n=counts[filled]))
+    cores, trees = split.rows.sparkSession.sparkContext.defaultParallelism, model.arrays.trees
+    values = feature_values(model.features).alias("values")
+
+    def staged(through: Descent, records: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        ends = zip(trees.value, through.leaves(by_feature(records.combine_chunks())))
+        return leaves.staged_log_odds(leaf.take(node) for (*_, leaf, _), node in ends)
+
+    sample = split.sample(_CURVE_EDGES).rows.select(values).toArrow()["values"]
+    edges = [
+        np.unique([-np.inf, *scores, *np.nextafter(scores, np.inf), np.inf])
+        for scores in staged(Descent(trees.value), sample)
+    ]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        through = Descent(trees.value)
+        counts = np.zeros((len(edges), 4, 2 * _CURVE_EDGES + 1), np.int64)
+        while some := list(islice(batches, _BATCHES_SORTED_AT_ONCE)):
+            records = pa.Table.from_batches(some).sort_by("kind")
+            kind_ends = np.searchsorted(records["kind"].to_numpy(), [1, 2, 3])
+            for histograms, cuts, scores in zip(counts, edges, staged(through, records["values"])):
+                for histogram, of_kind in zip(histograms, np.split(scores, kind_ends)):
+                    histogram[: len(cuts) - 1] += np.diff(np.sort(of_kind).searchsorted(cuts))
+        others, floods = counts[:, ::2], counts[:, 1::2]
+        filled = np.nonzero(others + floods)
+        names = ["index", "is_test", "bin", "floods", "others"]
+        yield pa.record_batch([*filled, floods[filled], others[filled]], names)
 
     rows = split.rows
     if rows.rdd.getNumPartitions() < cores:
         rows = rows.repartition(cores, *split.ids)
-    side, flooded = F.when(F.col("kind") >= 2, TEST).otherwise(TRAIN), F.col("kind") % 2
-    tally = {"floods": F.sum(flooded * F.col("n")), "others": F.sum((1 - flooded) * F.col("n"))}
+    kind = 2 * (F.col("split") == TEST).cast("int") + F.col(split.target).cast("int")
+    side = F.when(F.col("is_test") == 1, TEST).otherwise(TRAIN)
     from_highest = Window.partitionBy("index", "split").orderBy(F.desc("bin"))
     bins = (
-        placed(rows)
-        .mapInPandas(count, "index int, bin int, kind int, n long")
+        rows.select(kind.alias("kind"), values)
+        .mapInArrow(count, "index long, is_test long, bin long, floods long, others long")
         .groupBy("index", side.alias("split"), "bin")
-        .agg(*named(tally))
+        .agg(*named({label: F.sum(label) for label in ("floods", "others")}))
         .withColumn("true_pos", F.sum("floods").over(from_highest))
         .withColumn("false_pos", F.sum("others").over(from_highest))
     )

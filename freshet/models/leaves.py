@@ -3,6 +3,7 @@
 The table's size depends on the number and depth of the trees, never on the data.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,10 +31,12 @@ class Leaves:
         """The model's output when no feature is known."""
         return float(self.log_odds @ self.share.prod(axis=1))
 
-    def staged_probabilities(self, reached: np.ndarray) -> np.ndarray:
-        """The probability after each round, from the number of the leaf reached in each tree."""
-        first_leaf = np.searchsorted(self.tree, np.arange(reached.shape[1]))
-        return 1 / (1 + np.exp(-self.log_odds[first_leaf + reached].cumsum(axis=1)))
+    def staged_log_odds(self, reached: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """The records' log-odds after each round, from the numbers of their leaves tree by tree."""
+        total = 0.0
+        for tree, numbers in enumerate(reached):
+            total = total + self.log_odds[np.searchsorted(self.tree, tree) :].take(numbers)
+            yield total
 
     def shapley_values(self, records: np.ndarray) -> np.ndarray:
         """Each feature's exact contribution to each record's log-odds (path-dependent tree SHAP).

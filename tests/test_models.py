@@ -191,6 +191,22 @@ def test_learning_curve_follows_the_model_tree_by_tree(booster, store):
     assert curve[-1].train_auc > curve[0].train_auc
 
 
+def test_learning_curve_counts_every_batch_without_a_walk_by_spark_ml(
+    spark, booster, store, monkeypatch
+):
+    monkeypatch.setattr(type(booster.model.model), "transform", None)
+    leaves = explain.stored_leaves(store, booster.model)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        curve = sorted(explain.learning_curve(booster.model, leaves, booster.examples).collect())
+    test = side(booster.examples, "test").rows.toPandas()
+    values = test[list(booster.model.features)].to_numpy(float)[:, None]
+    added = ((leaves.lower < values) & (values <= leaves.upper)).all(axis=2) * leaves.log_odds
+    staged = np.cumsum([added[:, leaves.tree == tree].sum(axis=1) for tree in range(ROUNDS)], 0)
+    aucs = [pairwise_auc(zip(test.label_banjir, scores.tolist())) for scores in staged]
+    assert [row.test_auc for row in curve] == pytest.approx(aucs, abs=0.001)
+    assert {row.train_rows + row.test_rows for row in curve} == {booster.examples.rows.count()}
+
+
 def test_cross_validation_scores_agree_with_the_out_of_fold_predictions(features):
     all_examples = examples.anomaly_examples(features)
     validation = training.cross_validate_anomaly_model(all_examples, maxIter=2)
