@@ -53,12 +53,11 @@ def hold_out(
 ) -> Examples:
     """Store the examples with a stratified ``split``.
 
-    Splitting reads them several times, so they are stored before it too. It leaves them grouped by
-    class. They are evened out, as scoring them is slow.
+    Splitting reads them several times, so they are stored before it too.
     """
     shares = (test_share, validation_share)
     rows = stratified_split(materialize(examples.rows), examples.ids, examples.target, *shares)
-    return examples.with_rows(materialize(rows.hint("rebalance")))
+    return examples.with_rows(materialize(rows))
 
 
 def hold_out_sequences(examples: Examples) -> Examples:

@@ -6,14 +6,19 @@ therefore don't depend on row order or file layout, and a retried task repeats i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.domain import SEED
-from freshet.operators.ordered import OrderedGroups
+from freshet.functions.columns import named
+from freshet.operators.combine import join_with_equal_nulls
+from freshet.operators.ordered import OrderedGroups, min_block_rows
+from freshet.sources.workspace import materialize
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 FOLDS = 5
+# The leading bits of a random draw, which part every stratum into bands of like size.
+_BAND_BITS = 12
 
 
 def random_draw(ids: Sequence[str], seed: int) -> Column:
@@ -40,16 +45,44 @@ def stratified_split(
     """Add ``split``, with shares that are exact to the nearest row in every stratum.
 
     ``validation_share`` is a share of the rows left once the test rows are set aside.
+
+    The sides follow each other in the order of :func:`shuffle_within`. Many rows are not sorted
+    for that, but counted in narrow bands of their draw. Only the bands in which a side ends are
+    numbered; all other rows stay where they are, however wide. Strata are classes, and so few.
     """
     size = F.col("draw_total")
     test_end = F.round(size * test_share)
-    validation_end = test_end + F.round((size - test_end) * validation_share)
-    split = (
-        F.when(F.col("draw") <= test_end, TEST)
-        .when(F.col("draw") <= validation_end, VALIDATION)
-        .otherwise(TRAIN)
+    ends = {TEST: test_end, VALIDATION: test_end + F.round((size - test_end) * validation_share)}
+
+    def with_split(placed: DataFrame, place: Column, ends: dict[str, Column]) -> DataFrame:
+        split = F.when(place <= ends[TEST], TEST).when(place <= ends[VALIDATION], VALIDATION)
+        return placed.select(*rows.columns, split.otherwise(TRAIN).alias("split"))
+
+    if rows.count() <= min_block_rows(rows.sparkSession):
+        return with_split(shuffle_within(rows, ids, [stratum], seed), F.col("draw"), ends)
+
+    band, before, through = map(F.col, ("_band", "_before", "_through"))
+    banded = rows.withColumn("_band", F.shiftright(random_draw(ids, seed), 64 - _BAND_BITS))
+    last_bands = {f"_{name}": F.max(F.when(through <= end, band)) for name, end in ends.items()}
+    is_cut = F.exists(F.array(*ends.values()), lambda end: (before < end) & (end < through))
+    cut_bands = F.map_from_entries(F.collect_list(F.when(is_cut, F.struct(band, before))))
+    limits = (
+        banded.groupBy(stratum, band)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_through", F.sum("_rows").over(Window.partitionBy(stratum).orderBy(band)))
+        .withColumn("_before", through - F.col("_rows"))
+        .withColumn("draw_total", F.sum("_rows").over(Window.partitionBy(stratum)))
+        .groupBy(stratum)
+        .agg(*named(last_bands | {"_cut_bands": cut_bands, "_size": F.max(size)}))
+    )
+    placed = join_with_equal_nulls(banded, F.broadcast(materialize(limits)), [stratum], "inner")
+    placed = placed.withColumn("_before", F.try_element_at("_cut_bands", band)).drop("_cut_bands")
+    whole, cut = placed.where(before.isNull()), materialize(placed.where(before.isNotNull()))
+    numbered = shuffle_within(cut, ids, [stratum, "_band"], seed).withColumns(
+        {"draw": before + F.col("draw"), "draw_total": F.col("_size")}
     )
-    return shuffle_within(rows, ids, [stratum], seed).select(*rows.columns, split.alias("split"))
+    by_band = with_split(whole, band, {name: F.col(f"_{name}") for name in ends})
+    return by_band.union(with_split(numbered, F.col("draw"), ends))
 
 
 def deal_folds(

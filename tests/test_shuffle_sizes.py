@@ -1,10 +1,15 @@
 """Rows that cannot affect a result stay out of the shuffles. All rows are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from freshet.cleaning.datasets import Datasets
-from freshet.operators import sieve
+from freshet.models.examples import Examples
+from freshet.models.training import hold_out
+from freshet.operators import sampling, sieve
+from freshet.operators.ordered import BLOCK_ROWS_SETTING
 from freshet.sources.extract import SourceFolder
 from freshet.sources.workspace import materialize
 from freshet.streaming.rain_warnings import RainWarningStream
@@ -73,3 +78,18 @@ def test_records_find_their_district_and_its_month_in_one_shuffle(spark, tmp_pat
         assert load_facts(warehouse, features, data.incidents, stamp) == len(records)
     by_date_and_by_district = [len(records)] * 2
     assert [count for count in counts if count > 100] == by_date_and_by_district
+
+
+@pytest.mark.parametrize("shares", [(0.15, 0.18), (0.2, 0.0), (0.0, 1.0)])
+def test_a_split_shuffles_only_the_rows_near_the_end_of_a_side(spark, monkeypatch, shares):
+    rows = spark.range(9000, numPartitions=2).selectExpr(
+        "nullif(id div 3, 7) AS id",
+        "CASE WHEN id = 0 THEN 'lone' WHEN id % 10 > 0 THEN string(id % 10 < 3) END AS label",
+    )
+    examples = Examples(rows, (), "label", ("id",))
+    sorted_whole = Counter(tuples(hold_out(examples, *shares).rows))
+    monkeypatch.setattr(sampling, "_BAND_BITS", 6, raising=False)
+    with settings(spark, {BLOCK_ROWS_SETTING: "64"}), shuffled_rows(spark) as counts:
+        split = hold_out(examples, *shares)
+    assert Counter(tuples(split.rows)) == sorted_whole
+    assert 0 < max(counts) < 600
