@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from freshet.cleaning.datasets import read_environment
 from freshet.cleaning.features import numeric_features
 from freshet.evaluation.scores import auc_in_one_pass
-from freshet.models.examples import sequence_examples
+from freshet.models import recurrent_training
+from freshet.models.examples import Examples, sequence_examples
 from freshet.models.network import Network
 from freshet.models.recurrent import RecurrentModel
 from freshet.models.recurrent_training import Epoch, Schedule, train_recurrent_model
@@ -102,3 +103,17 @@ def test_training_runs_ahead_only_when_no_measure_can_change_its_course():
     waits = [len(done) + 1 for done in stalled if not Schedule().outlasts_next_epoch(done)]
     assert waits == [6, 11]
     assert not Schedule(max_epochs=3).outlasts_next_epoch(stalled[2])
+
+
+def test_an_epoch_is_measured_in_single_precision_and_loaded_in_double(spark, tmp_path):
+    rows = spark.range(200).selectExpr(
+        "id", "array_repeat(array(double(id), id % 7), 7) AS history", "id % 3 = 0 AS label_banjir"
+    )
+    train = Examples(rows, ("rain", "slope"), ids=("id",))
+    measured = recurrent_training._AveragingTrainer(train, Schedule(), 1).run_epoch(1, 0.001)
+    measured.save(spark, str(tmp_path))
+    loaded = RecurrentModel.load(spark, str(tmp_path))
+    assert (measured.weights.dtype, loaded.weights.dtype) == (np.float32, np.float64)
+    assert np.array_equal(measured.weights, loaded.weights)
+    single, double = (dict(tuples(m.score(rows).select("id", "score"))) for m in (measured, loaded))
+    assert single == pytest.approx(double, abs=1e-6) and single != double
