@@ -70,7 +70,8 @@ class BinnedExamples:
 
         laid_out = train.rows.repartition(partitions, *train.ids).sortWithinPartitions(*train.ids)
         blocks = laid_out.select(columns).mapInArrow(to_blocks, _BLOCK_SCHEMA)
-        dealt = blocks.repartitionById(tasks, F.col("part").cast("int"))
+        in_turn = F.col("number") * partitions + F.col("part")
+        dealt = blocks.repartitionById(tasks, in_turn.cast("int"))
         return cls(checkpointed(dealt), edges, np.array(weights))
 
     def blocks(self) -> RDD:

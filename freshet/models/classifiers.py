@@ -228,6 +228,12 @@ class RiskForest(Classifier):
     def _load_model(cls, spark: SparkSession, path: str, feature_count: int) -> Forest:
         return Forest.of(saved_nodes(spark, path), feature_count, len(cls.classes))
 
+    @classmethod
+    def _binned_tasks(cls, spark: SparkSession, rows: int, partitions: int) -> int:
+        """Each level waits for its last task, so tasks fill whole waves. The model is the same."""
+        cores = min(partitions, spark.sparkContext.defaultParallelism)
+        return cores * math.ceil(rows / (cores * cls.most_rows_per_task))
+
 
 class AnomalyBooster(Classifier):
     """Gradient-boosted trees that recognise the conditions of a flood."""

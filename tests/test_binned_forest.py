@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
@@ -78,3 +79,21 @@ def test_rows_are_counted_in_their_node_after_passing_the_top_levels_as_bits(dep
     histograms.count_classes(counts, block, histograms.above_cuts(bins), copies, route, features)
     assert np.array_equal(counts, expected) and counts.any()
     assert route.steps == max(0, depth - 7)
+
+
+def test_blocks_are_dealt_evenly_to_whole_waves_of_tasks_for_the_same_forest(spark, monkeypatch):
+    train, dealt, found = made_up_examples(spark, 4200), [], []
+
+    def note_and_bag(examples, forest):
+        dealt.append(examples.blocks().glom().map(len).collect())
+        return bagging.bag(examples, forest)
+
+    monkeypatch.setattr(classifiers, "_FEWEST_BINNED_ROWS", 1)
+    monkeypatch.setattr(classifiers, "bag", note_and_bag)
+    monkeypatch.setattr(binned, "_BLOCK_ROWS", 400)
+    for cores in (2, 3):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = RiskForest.fit(train, partitions=3, numTrees=2, maxDepth=3)
+        found.append(probabilities(model, train))
+    assert dealt == [[6, 6], [4, 4, 4]]
+    assert np.array_equal(*found)
