@@ -167,4 +167,5 @@ def learning_curve(model: AnomalyBooster, leaves: Leaves, split: Examples) -> Da
     cases = F.col("positives") + F.col("negatives")
     sizes = {f"{name}_rows": F.zeroifnull(on_side(name, cases)) for name in (TRAIN, TEST)}
     aucs = {f"{name}_auc": on_side(name, F.col("roc_auc")) for name in (TRAIN, TEST)}
-    return quality.groupBy((F.col("index") + 1).alias("round_no")).agg(*named(sizes | aucs))
+    round_no = (F.col("index") + 1).cast("int").alias("round_no")
+    return quality.groupBy(round_no).agg(*named(sizes | aucs))
