@@ -5,7 +5,7 @@ import pickle
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from freshet.models import binned, boosting, classifiers, histograms
 from freshet.models.classifiers import AnomalyBooster
 from freshet.models.examples import Examples
 from freshet.models.leaves import read_leaves
+from freshet.session import map_concurrently
 
 WITHOUT_CHANCE = {"subsamplingRate": 1.0, "featureSubsetStrategy": "all"}
 
@@ -113,6 +114,24 @@ def test_a_level_neither_unpacks_a_cache_nor_walks_the_workers_imports(spark, mo
     assert tracked.value == 0
 
 
+def test_the_levels_of_a_tree_share_one_rdd_and_no_other_fit_disturbs_them(spark, monkeypatch):
+    train, collect, collected = made_up_examples(spark, 3000), RDD.collect, []
+
+    def collect_and_note(rows):
+        collected.append(rows.id())
+        return collect(rows)
+
+    def fit(seed):
+        return AnomalyBooster.fit(train, maxIter=2, seed=seed)
+
+    monkeypatch.setattr(classifiers, "_FEWEST_BINNED_ROWS", 1)
+    monkeypatch.setattr(RDD, "collect", collect_and_note)
+    alone = fit(1)
+    assert (len(collected), len(set(collected))) == (12, 2)
+    beside_others, *_ = map_concurrently(spark, fit, [1, 2, 3])
+    assert np.array_equal(scores(beside_others, train), scores(alone, train))
+
+
 @pytest.mark.parametrize("features, row_bytes", [(1, 5), (2, 6), (4, 7), (11, 12), (12, 12)])
 def test_a_round_caches_every_bin_and_label_in_few_bytes(features, row_bytes):
     rng, rows = np.random.default_rng(0), 10_001

@@ -1,11 +1,13 @@
 """How fits on many examples are divided, so that no task and no driver holds too much."""
 
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import ExitStack
 
 import pytest
+from pyspark import SparkContext
 
 from freshet.models.capacity import room_for
-from freshet.models.classifiers import AnomalyBooster, SequenceRegression
+from freshet.models.classifiers import AnomalyBooster, RiskForest, SequenceRegression
 
 
 @pytest.mark.parametrize("rows, partitions", [(100, 2), (480_000, 8), (4_800_000, 24)])
@@ -27,6 +29,17 @@ def test_two_fits_that_each_keep_all_cores_busy_take_turns(spark):
         assert second.result(timeout=30)
 
 
+@pytest.mark.parametrize(
+    "fits, rows, tasks", [(1, 450_000, 8), (2, 450_000, 8), (12, 450_000, 2), (12, 2_900_000, 6)]
+)
+def test_forests_side_by_side_take_fewer_but_bounded_tasks(spark, monkeypatch, fits, rows, tasks):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    with ExitStack() as running:
+        for _ in range(fits):
+            running.enter_context(room_for(spark, 1))
+        assert RiskForest._binned_tasks(spark, rows, partitions=8) == tasks
+
+
 @pytest.mark.parametrize("rows", [800_000, 800_001, 3_700_000, 22_000_000, 10**9])
 def test_a_task_of_the_sequence_model_gets_a_bounded_share(rows):
     assert rows / SequenceRegression.partitions_for(rows) <= 100_000
