@@ -7,14 +7,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.models.descent import Descent, by_feature
+from freshet.models.descent import Descent, by_feature, gathered
 from freshet.models.forest import flat_nodes, saved_nodes, tree_arrays
 from freshet.sources.workspace import temporary_folder
 
@@ -41,11 +40,9 @@ class BoostedTrees:
 
         @F.arrow_udf("double")
         def flood_probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            through = Descent(trees.value)
-            for records in batches:
-                log_odds, ends = np.zeros(len(records)), through.leaves(by_feature(records))
-                for (*_, added), node in zip(trees.value, ends):
-                    log_odds += added.take(node)
-                yield pa.array(1 - 1 / (1 + np.exp(log_odds)))
+            through, log_odds = Descent(trees.value), [added for *_, added in trees.value]
+            for some in gathered(batches):
+                values = by_feature(pa.concat_arrays(some))
+                yield pa.array(through.probabilities(values, log_odds))
 
         return flood_probability(features)

@@ -4,13 +4,15 @@ The trees of an ensemble repeat the same few hundred tests. Each is answered onc
 bit per row, and the top levels of every tree are then passed eight rows to a byte.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Sized
 
 import numpy as np
 import pyarrow as pa
 
 # Further down, a level has so many nodes that following each row by itself is cheaper.
 TOP_LEVELS = 7
+# With fewer rows, calling NumPy for each level of each tree takes longer than its work.
+_ROWS_AT_ONCE = 50_000
 
 
 def top_levels(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
@@ -46,6 +48,18 @@ def by_feature(records: pa.ListArray) -> np.ndarray:
     return records.flatten().to_numpy(zero_copy_only=False).reshape(len(records), -1).T.copy()
 
 
+def gathered(batches: Iterator[Sized]) -> Iterator[list]:
+    """Consecutive Arrow ``batches`` in lists with enough rows to be worth a descent."""
+    some, rows = [], 0
+    for batch in batches:
+        some.append(batch)
+        if (rows := rows + len(batch)) >= _ROWS_AT_ONCE:
+            yield some
+            some, rows = [], 0
+    if rows:
+        yield some
+
+
 class Descent:
     """Fitted trees, each given by its nodes' feature, threshold, and right and left child."""
 
@@ -67,15 +81,30 @@ class Descent:
 
     def leaves(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """Tree by tree, the node in which each row ends. ``values`` are :func:`by_feature`."""
+        for ends, ways in self._arrivals(values):
+            yield ways if ends is None else ends.take(ways)
+
+    def probabilities(self, values: np.ndarray, log_odds: Sequence[np.ndarray]) -> np.ndarray:
+        """Each row's probability, where ``log_odds`` are what each tree's nodes add to them."""
+        total = np.zeros(values.shape[1])
+        for added, (ends, ways) in zip(log_odds, self._arrivals(values)):
+            total += (added if ends is None else added[ends]).take(ways, mode="wrap")
+        return 1 - 1 / (1 + np.exp(total))
+
+    def _arrivals(self, values: np.ndarray) -> Iterator[tuple[np.ndarray | None, np.ndarray]]:
+        """Tree by tree, its ways' ends and each row's way; for a deep one, None and the nodes."""
         length, cells = values.shape[1], values.ravel()
         rows, answers = np.arange(length), np.empty((len(self._tests), -(-length // 8)), np.uint8)
         for bits, (feature, threshold) in zip(answers, self._tests):
             np.invert(np.packbits(values[feature] <= threshold), out=bits)
         for (feature, threshold, children), (tests, ends) in zip(self._trees, self._tops):
-            node = ends.take(ways_down(answers, tests, length))
-            if len(tests) == TOP_LEVELS:
-                before, starts, children = None, feature * np.intp(length), children.astype(np.intp)
-                while not np.array_equal(before, node):
-                    goes_left = cells.take(starts.take(node) + rows) <= threshold.take(node)
-                    before, node = node, children.take(node + node + goes_left)
-            yield node
+            ways = ways_down(answers, tests, length)
+            if len(tests) < TOP_LEVELS:
+                yield ends, ways
+                continue
+            node = ends.take(ways)
+            before, starts, children = None, feature * np.intp(length), children.astype(np.intp)
+            while not np.array_equal(before, node):
+                goes_left = cells.take(starts.take(node) + rows) <= threshold.take(node)
+                before, node = node, children.take(node + node + goes_left)
+            yield None, node

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freshet.cleaning.datasets import read_daily_weather, read_environment
 from freshet.cleaning.features import all_features, numeric_features
+from freshet.cleaning.weather import DAY_KEY
 from freshet.domain import ALARM_THRESHOLD
 from freshet.functions.columns import all_present
 from freshet.models import examples, explain, scoring, training
@@ -127,7 +128,7 @@ def weather_anomaly_score(
     spark: SparkSession, data_dir: str, threshold: float = ALARM_THRESHOLD
 ) -> DataFrame:
     """Train and save the booster on daily weather, load it, and score every village's day."""
-    store, daily = new_store(spark), materialize(read_daily_weather(spark, data_dir))
+    store, daily = new_store(spark), materialize(_daily_measures(spark, data_dir))
     days = examples.weather_examples(daily)
     if not days.rows.isEmpty():
         training.train_anomaly_model(days, store)
@@ -253,6 +254,11 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric_features(read_environment(spark, data_dir))
 
 
+def _daily_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily weather without its commonest sky, for which Spark would sort all readings."""
+    return read_daily_weather(spark, data_dir).select(*DAY_KEY, *examples.WEATHER_FEATURES)
+
+
 def _risk_examples(spark: SparkSession, data_dir: str) -> Examples:
     return examples.risk_examples(all_features(read_environment(spark, data_dir)))
 
