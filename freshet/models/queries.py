@@ -119,7 +119,7 @@ def anomaly_booster_train(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_examples(f"{_VILLAGE_DAY}, {_TESTED}")
 def weather_anomaly_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and save the anomaly booster on daily weather alone, and score every example."""
-    days = examples.weather_examples(materialize(read_daily_weather(spark, data_dir)))
+    days = examples.weather_examples(_daily_measures(spark, data_dir))
     trained = training.train_anomaly_model(days, new_store(spark))
     return _scored_examples(trained, "skor_anomali", trained.metrics["auc_roc"])
 

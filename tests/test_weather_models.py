@@ -42,6 +42,14 @@ def test_days_to_score_are_rolled_up_without_sorting_the_readings(spark, three_w
     assert "HashAggregate" in stored_plans[0] and "ObjectHashAggregate" not in stored_plans[0]
 
 
+def test_days_to_train_on_are_rolled_up_unsorted_and_stored_once_before_their_split(
+    spark, three_weeks, stored_plans
+):
+    assert queries.weather_anomaly_train(spark, three_weeks).count() == 21
+    rolled_up, _ = stored_plans
+    assert "HashAggregate" in rolled_up and "ObjectHashAggregate" not in rolled_up
+
+
 def test_small_batches_are_scored_together_and_each_row_keeps_its_score(spark, monkeypatch):
     rows = spark.range(0, 103, 1, 1).selectExpr("id", "id % 17 rain", "id % 17 > 9 label_banjir")
     model = AnomalyBooster.fit(Examples(rows, ("rain",), ids=("id",)), maxIter=2)
