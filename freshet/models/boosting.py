@@ -24,7 +24,9 @@ from freshet.models.histograms import (
     Block,
     Tree,
     best_splits,
+    deflated,
     draw_features,
+    inflated,
     keep_freed_memory,
     leaf_means,
     leaves_with,
@@ -32,7 +34,6 @@ from freshet.models.histograms import (
     residual_histograms,
     settle_imports,
     split,
-    unpacked,
 )
 from freshet.operators.combine import constant_rows
 from freshet.sources import files
@@ -94,10 +95,10 @@ def _next_round(tree: Tree | None, rate: float, seeds: list[int], share: float)
 
     def advance(state: tuple) -> tuple:
         stored, margins, _ = state
-        key, bins, labels = unpacked(*stored)
+        key, _, words, _ = stored
         if tree is not None:
-            margins = (0.0 if margins is None else margins) + rate * leaf_means(tree, bins)
-        drawn = np.random.default_rng([*seeds, *key]).random(len(labels), np.float32) < share
+            margins = (0.0 if margins is None else margins) + rate * leaf_means(tree, stored)
+        drawn = np.random.default_rng([*seeds, *key]).random(len(words[0]), np.float32) < share
         return stored, margins, np.packbits(drawn)
 
     return advance
@@ -109,17 +110,13 @@ def _histograms(rows: RDD) -> RDD:
     Defining an RDD costs the driver more than running it, so one serves all levels of a tree.
     """
 
-    def count(states: Iterator[tuple]) -> Iterator[np.ndarray]:
+    def count(states: Iterator[tuple]) -> Iterator[tuple]:
         settle_imports()
         keep_freed_memory()
         level = TaskContext.get().getLocalProperty(_LEVEL_PROPERTY)
         *tests, nodes = map(np.array, json.loads(level))
-        tree, sums = Tree(*tests, gain=None, totals=None), 0
-        for stored, margins, drawn in states:
-            block = unpacked(*stored)
-            is_drawn = np.unpackbits(drawn, count=len(block.labels)).view(bool)
-            sums += residual_histograms(block, margins, is_drawn, tree, nodes)
-        yield sums
+        none = np.zeros(1, np.int64)
+        yield deflated(sum((residual_histograms(*state, tests, nodes) for state in states), none))
 
     return rows.mapPartitions(count)
 
@@ -129,9 +126,9 @@ def _count(rows: RDD, histograms: RDD, tree: Tree, nodes: np.ndarray) -> np.ndar
     level = json.dumps([part.tolist() for part in (*tree[:3], nodes)])
     rows.context.setLocalProperty(_LEVEL_PROPERTY, level)
     if (tasks := rows.getNumPartitions()) <= _HISTOGRAMS_ADDED_AT_ONCE:
-        return sum(histograms.collect())
+        return sum(map(inflated, histograms.collect()))
     depth = math.ceil(math.log(tasks, _HISTOGRAMS_ADDED_AT_ONCE))
-    return histograms.treeReduce(operator.add, depth)
+    return histograms.map(inflated).treeReduce(operator.add, depth)
 
 
 def _as_model(

@@ -144,6 +144,36 @@ def test_a_round_caches_every_bin_and_label_in_few_bytes(features, row_bytes):
     assert len(pickle.dumps(state)) < (row_bytes + 0.5) * rows
 
 
+@pytest.mark.parametrize("features, depth", [(12, 0), (5, 2), (4, 5), (11, 9)])
+def test_only_the_counted_rows_are_unpacked_and_their_sums_are_exact(monkeypatch, features, depth):
+    rng, rows, sizes, unpack = np.random.default_rng(depth), 30_001, [], histograms.unpacked
+    bins = rng.integers(32, size=(features, rows), dtype="u1")
+    labels, drawn = rng.integers(2, size=(2, rows), dtype="u1")
+    tree, found_in = histograms.leaves_with(np.zeros((1, 3))), np.zeros(rows, int)
+    for _ in range(depth):
+        parents = np.flatnonzero(tree.left < 0)
+        tests = rng.integers(features, size=len(parents)), rng.integers(31, size=len(parents))
+        tree = histograms.split(tree, (parents, *tests, 0, np.zeros((len(parents), 2, 3))))
+        goes_right = bins[tree.feature[found_in], np.arange(rows)] > tree.cut[found_in]
+        found_in = tree.left[found_in] + goes_right
+    nodes, expected = np.flatnonzero(tree.left < 0)[::2], np.zeros((2**10, features, 32, 2, 2), int)
+    for feature, values in enumerate(bins):
+        np.add.at(expected, (found_in, feature, values, 0, labels), drawn)
+    expected[..., 1, :] = expected[..., 0, :] * [-1, 1] / histograms.RESIDUAL_UNIT
+
+    def unpack_and_note(*parts):
+        sizes.append(len((block := unpack(*parts)).labels))
+        return block
+
+    monkeypatch.setattr(histograms, "unpacked", unpack_and_note)
+    stored = histograms.packed(histograms.Block((0, 0), bins, labels))
+    found = histograms.residual_histograms(stored, None, np.packbits(drawn), tree[:3], nodes)
+    assert np.array_equal(found, expected[nodes])
+    assert np.array_equal(histograms.inflated(sent := histograms.deflated(found)), found)
+    assert len(pickle.dumps(sent)) < found.nbytes / 3
+    assert sizes == [drawn[np.isin(found_in, nodes)].sum()]
+
+
 @pytest.mark.parametrize("fewest_binned, depth", [(1, 6), (10**6, 9)])
 def test_scores_are_those_of_spark_ml_without_its_walk(spark, monkeypatch, fewest_binned, depth):
     monkeypatch.setattr(classifiers, "_FEWEST_BINNED_ROWS", fewest_binned)
